@@ -1,0 +1,10 @@
+"""Lets executors run this package's few Python helpers without having it installed."""
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the functions and classes of a module along with each task that uses them."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,0 +1,63 @@
+"""Aggregations and row selections that many jobs share."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pursewatch.functions.dates import month_number
+from pursewatch.operators.joins import with_scalars
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """Group by ``keys`` and name each aggregate, given as a SQL expression, by its keyword."""
+    return frame.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+
+
+def totals(payments: DataFrame, *keys: str) -> DataFrame:
+    """The row count (``transactions``) and net amount (``spend``) of each group of payments."""
+    return aggregate(payments, keys, transactions="count(*)", spend="sum(amount)")
+
+
+def roll_up(finer_totals: DataFrame, *keys: str) -> DataFrame:
+    """Add totals up to coarser groups."""
+    return aggregate(finer_totals, keys, transactions="sum(transactions)", spend="sum(spend)")
+
+
+def purchases(payments: DataFrame) -> DataFrame:
+    """Payments of a positive amount to a named supplier: no refunds, zeros or blank names."""
+    return payments.where("amount > 0 AND supplier != ''")
+
+
+def with_month_number(payments: DataFrame) -> DataFrame:
+    """Add ``month_no`` from the payment's date; the stored ``month`` text is not relied on."""
+    return payments.withColumn("month_no", month_number("date"))
+
+
+def month_span(dated: DataFrame) -> DataFrame:
+    """One row with the lowest and highest ``month_no``, as ``first_month`` and ``last_month``."""
+    return aggregate(dated, [], first_month="min(month_no)", last_month="max(month_no)")
+
+
+def fill_months(monthly: DataFrame, keys: Sequence[str], span: DataFrame) -> DataFrame:
+    """Give every series a row for each month of ``span``; added rows have null measures.
+
+    ``monthly`` has one row per ``keys`` and ``month_no``. Each row also emits the missing months
+    that follow it, and a series' first row those before it, so no calendar has to be joined.
+    """
+    series = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY month_no)"
+    measures = [name for name in monthly.columns if name not in (*keys, "month_no")]
+    return (
+        with_scalars(monthly, span)
+        .selectExpr(
+            "*",
+            f"IF(row_number() {series} = 1, first_month, month_no) AS fill_from",
+            f"coalesce(lead(month_no) {series} - 1, last_month) AS fill_to",
+        )
+        .selectExpr("*", "explode(sequence(fill_from, fill_to)) AS filled")
+        .selectExpr(
+            *keys,
+            "filled AS month_no",
+            *(f"IF(filled = month_no, {name}, NULL) AS {name}" for name in measures),
+        )
+    )

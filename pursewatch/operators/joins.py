@@ -1,0 +1,71 @@
+"""Joins that stay balanced when one key holds a large part of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pursewatch.operators.partitioning import estimated_bytes
+from pursewatch.sources.storage import materialise
+
+BROADCAST_SETTING = "spark.pursewatch.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 << 20
+
+# Estimates come from compressed files, so they must be this many times under the limit.
+_COMPRESSION_ALLOWANCE = 8
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
+_HOT_SHARE = 0.005
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be badly skewed, to a ``lookup`` with few rows per key.
+
+    Keys match as in a ``groupBy``, so null equals null. ``how`` is 'inner', 'left', 'left_semi'
+    or 'left_anti'. A lookup that is plainly small is broadcast at once. Any other is written out
+    uncompressed to learn its true size, and broadcast if that is within
+    ``spark.pursewatch.broadcastBytes``. Beyond it both sides are shuffled, with hot keys salted.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if estimated_bytes(lookup) * _COMPRESSION_ALLOWANCE > limit:
+        lookup = materialise(lookup, _UNCOMPRESSED)
+        if estimated_bytes(lookup) > limit:
+            return _join_salted(rows, lookup, keys, how)
+    return _join(rows, F.broadcast(lookup), keys, how)
+
+
+def with_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table, such as grand totals, through a scalar subquery."""
+    scalars = one_row.selectExpr("struct(*)").scalar().alias("_scalars")
+    return rows.select("*", scalars).selectExpr("* EXCEPT (_scalars)", "_scalars.*")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Scatter the rows of each hot key over all partitions, and copy its lookup rows to them."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = _hot_hashes(rows, key_hash)
+    if not hot_hashes:
+        return _join(rows, lookup.hint("merge"), keys, how)
+    hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
+    # The salt depends on the row's values alone, so a retried task sends each row the same way.
+    salted = rows.selectExpr("*", f"IF({hot}, pmod(hash(*), {salts}), 0) AS _salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({hot}, {salts - 1}, 0))) AS _salt")
+    return _join(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
+    """The at most 200 keys with over 0.5% of the rows each, from a sketch of fixed size."""
+    most = int(1 / _HOT_SHARE)
+    total, frequent = rows.selectExpr(
+        "count(*)", f"approx_top_k({key_hash}, {most}, {10 * most})"
+    ).first()
+    return [value for value, count in frequent if count > total * _HOT_SHARE]

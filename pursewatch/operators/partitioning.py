@@ -1,0 +1,21 @@
+"""What is known about the size of a DataFrame before it is computed."""
+
+from pyspark.sql import DataFrame
+
+# Spark gives a scan task at least this many bytes, however many cores stand idle.
+_SMALLEST_SCAN_BYTES = 4 << 20
+_SMALLEST_TASK_BYTES = 512 << 10
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, which starts from file sizes and credits no filter."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Deal a small input out to more cores before costly work. A large one is left as it is."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(frame)
+    if 2 * _SMALLEST_TASK_BYTES <= size < cores * _SMALLEST_SCAN_BYTES // 2:
+        return frame.repartition(min(cores, size // _SMALLEST_TASK_BYTES))
+    return frame

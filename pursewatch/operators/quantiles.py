@@ -1,0 +1,86 @@
+"""Exact quantiles of payment amounts, without sorting any group as a whole."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from pursewatch.operators.grouping import aggregate
+from pursewatch.operators.joins import join_lookup
+
+MEDIAN = "median"
+DISTRIBUTION = {
+    "min": 0.0,
+    "quartile_25": 0.25,
+    "median": MEDIAN,
+    "quartile_75": 0.75,
+    "percentile_95": 0.95,
+    "max": 1.0,
+}
+
+# Bands keep the order of amounts and are each about 0.8% wide, so there are at most 11,000.
+_BAND = "int(sign(amount) * log1p(abs(double(amount)) * 100) * 128) AS band"
+
+
+def nearest_position(fraction: float, size: str) -> str:
+    """SQL for the zero-based position of a quantile among ``size`` ascending values."""
+    return f"bigint(floor(({size} - 1) * {fraction} + 0.5))"
+
+
+def exact_quantiles(
+    payments: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float | str],
+    pools: str | None = None,
+) -> DataFrame:
+    """One row per group with its ``transactions`` and a column for each entry of ``quantiles``.
+
+    A fraction picks the amount at the nearest position; ``MEDIAN`` is the middle amount or the
+    mean of the middle two. Groups are the values of ``keys``. Where groups overlap, ``pools`` is
+    SQL that maps those keys to an array of structs, one for each group the payments belong to.
+
+    A first pass counts payments per narrow band of amounts, which shows the band that each wanted
+    position falls in. A second pass ranks only the distinct amounts inside those bands.
+    """
+    positions = {name: _positions(quantile) for name, quantile in quantiles.items()}
+    banded = payments.selectExpr(*keys, "amount", _BAND)
+    histogram = aggregate(banded, [*keys, "band"], held="count(*)")
+    group = list(keys)
+    if pools:
+        pooled = histogram.selectExpr("*", f"inline({pools})")
+        group, histogram = pooled.columns[len(histogram.columns) :], pooled
+
+    partition = f"PARTITION BY {', '.join(group)}" if group else ""
+    bands_up_to = f"{partition} ORDER BY band RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    wanted = histogram.selectExpr(
+        "* EXCEPT (held)",
+        f"coalesce(sum(held) OVER ({bands_up_to} 1 PRECEDING), 0) AS below",
+        f"sum(held) OVER ({bands_up_to} CURRENT ROW) AS through",
+        f"sum(held) OVER ({bands_up_to} UNBOUNDED FOLLOWING) AS transactions",
+    ).where(" OR ".join(_holds(position) for pair in positions.values() for position in pair))
+
+    amounts = aggregate(
+        join_lookup(banded, wanted, [*keys, "band"]),
+        [*group, "transactions", "below", "amount"],
+        held="count(*)",
+    )
+    in_band = f"PARTITION BY {', '.join([*group, 'below'])} ORDER BY amount"
+    placed = amounts.selectExpr(
+        "* EXCEPT (below)", f"below + sum(held) OVER ({in_band}) AS through"
+    ).selectExpr("*", "through - held AS below")
+    picks = {name: _mean_of_amounts_at(pair) for name, pair in positions.items()}
+    return aggregate(placed, [*group, "transactions"], **picks)
+
+
+def _positions(quantile: float | str) -> tuple[str, ...]:
+    if quantile == MEDIAN:
+        return "(transactions - 1) div 2", "transactions div 2"
+    return (nearest_position(quantile, "transactions"),)
+
+
+def _holds(position: str) -> str:
+    return f"({position} >= below AND {position} < through)"
+
+
+def _mean_of_amounts_at(positions: Sequence[str]) -> str:
+    amounts = [f"max(IF({_holds(position)}, amount, NULL))" for position in positions]
+    return amounts[0] if len(amounts) == 1 else f"({' + '.join(amounts)}) / 2"

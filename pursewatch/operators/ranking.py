@@ -1,0 +1,57 @@
+"""Ranks and running totals that never sort a growing table in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pursewatch.operators.grouping import aggregate
+from pursewatch.operators.joins import join_lookup
+from pursewatch.sources.storage import materialise
+
+Order = Sequence[Column | str]
+
+
+def top_rows(frame: DataFrame, order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows with their ``rank``. Each task passes on only its own best."""
+    best = frame.orderBy(*order).limit(limit)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group with their ``rank``.
+
+    Spark applies the limit inside each task before the shuffle, so a huge group does no harm.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("rank", rank).where(f"rank <= {limit}")
+
+
+def rank_all(frame: DataFrame, order: Order, running: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank``, from 1 without gaps, over a table of any size; ``order`` must have no ties.
+
+    Each column in ``running`` also gets ``running_<name>``, its sum through this row, and
+    ``overall_<name>``. Rows are cut into ordered slices that are ranked side by side, and each
+    slice starts from the totals of those before it.
+    """
+    # Range bounds are sampled anew by every job, so the slices must be stored before use.
+    sliced = materialise(
+        frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice")
+    )
+    sums = {"_rows": "count(*)", **{f"_{name}": f"sum({name})" for name in running}}
+    earlier = "OVER (ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    offsets = aggregate(sliced, ["_slice"], **sums).selectExpr(
+        "_slice",
+        *(f"coalesce(sum({name}) {earlier}, 0) AS {name}_before" for name in sums),
+        *(f"sum(_{name}) OVER () AS overall_{name}" for name in running),
+    )
+    so_far = (
+        Window.partitionBy("_slice")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    columns = {"rank": F.col("_rows_before") + F.row_number().over(so_far)}
+    for name in running:
+        columns[f"running_{name}"] = F.col(f"_{name}_before") + F.sum(name).over(so_far)
+    ranked = join_lookup(sliced, offsets, ["_slice"]).withColumns(columns)
+    return ranked.drop("_slice", *(f"{name}_before" for name in sums))

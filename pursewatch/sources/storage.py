@@ -1,0 +1,82 @@
+"""Shared storage for intermediate tables and for outputs that were given no folder."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from pathlib import Path
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+T = TypeVar("T")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
+
+    Only a single-machine session may go without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="pursewatch-")).as_uri())
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a folder in shared storage that nothing has used yet."""
+    return f"{shared_folder(spark)}/pursewatch/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialise(frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+    """Compute ``frame`` once into shared storage and read it from there.
+
+    The table outlives lost executors, cuts lineage, and tells the optimizer its true size.
+    It is removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "scratch")
+    frame.write.options(**(options or {})).parquet(folder)
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def materialise_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialise independent tables side by side."""
+    steps = (partial(materialise, frame) for frame in frames)
+    return side_by_side(frames[0].sparkSession, *steps)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at once, so that one's last tasks leave no core idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders directly under ``parent`` that Spark has finished writing."""
+    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+    markers = file_system.globStatus(pattern) or []
+    return [marker.getPath().getParent().getName() for marker in markers]
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
