@@ -1,0 +1,45 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from pursewatch.operators.grouping import aggregate
+from pursewatch.operators.joins import join_lookup
+from pursewatch.sources.storage import materialise
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From undirected edges ``a`` and ``b``, each linked ``node`` and its ``component``.
+
+    Every step merges each node into whichever of itself and its neighbours hashes lowest. The
+    graph shrinks by a constant factor on average, so even a long chain takes logarithmically many
+    steps, and no neighbour list is ever gathered. A component is named by one of its nodes.
+    """
+    edges = materialise(edges.select("a", "b"))
+    merges = []
+    for step in count():
+        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        draws = (f"struct(xxhash64({step}, {end}) AS lot, {end} AS id)" for end in ends.columns)
+        merge = aggregate(ends, ["node"], component=f"min(least({', '.join(draws)})).id")
+        merges.append(materialise(merge))
+        edges = materialise(
+            _rename(_rename(edges, "a", merges[-1]), "b", merges[-1])
+            .where("a != b")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            .distinct()
+        )
+        if edges.isEmpty():
+            break
+    components = merges.pop()
+    while merges:
+        components = materialise(_rename(merges.pop(), "component", components))
+    return components
+
+
+def _rename(frame: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by what they were merged into, if anything."""
+    merged_into = merge.selectExpr(f"node AS {column}", "component AS merged_into")
+    return join_lookup(frame, merged_into, [column], "left").selectExpr(
+        f"* EXCEPT ({column}, merged_into)", f"coalesce(merged_into, {column}) AS {column}"
+    )

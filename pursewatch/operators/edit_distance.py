@@ -1,0 +1,105 @@
+"""Finding every pair of strings within two edits of each other, without comparing all pairs.
+
+Cut a string into three segments, and two edits must leave one of them whole (Li, Deng, Wang and
+Feng, "Pass-Join", VLDB 2011). Strings that agree on a segment form a block, and what remains of
+them is still within two edits, so a crowded block can be split again in the same way. Only small
+blocks are ever compared, and no pair is lost.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from pursewatch.operators.grouping import aggregate
+from pursewatch.operators.joins import join_lookup
+from pursewatch.sources.storage import materialise
+
+MAX_EDITS = 2
+LARGEST_BLOCK = 256
+
+_SEGMENTS = MAX_EDITS + 1
+_BLOCK = ["scope", "block"]
+
+
+def close_pairs(strings: DataFrame, largest_block: int = LARGEST_BLOCK) -> DataFrame:
+    """From distinct rows of ``scope`` and ``text``, each scope's pairs one or two edits apart.
+
+    A pair appears once, as ``scope``, ``shorter``, ``longer`` and ``edits``.
+    """
+    entries = _blocks_by_length(strings)
+    settled = []
+    while True:
+        crowded = materialise(
+            aggregate(
+                entries.where(f"size >= {_SEGMENTS}"),
+                _BLOCK,
+                members="count(*)",
+                two_sided="min(is_shorter) != max(is_shorter)",
+            ).where(f"members > {largest_block}")
+        )
+        if crowded.isEmpty():
+            return _compare(reduce(DataFrame.union, settled, entries))
+        settled.append(join_lookup(entries, crowded, _BLOCK, "left_anti"))
+        to_split = join_lookup(entries, crowded.where("two_sided"), _BLOCK, "left_semi")
+        entries = materialise(_split(to_split).distinct())
+
+
+def _blocks_by_length(strings: DataFrame) -> DataFrame:
+    """Enter each string as a pair's shorter side, and once for each length a partner could have.
+
+    ``rest`` is an entry's part not yet matched, and ``size`` the length of the shorter side's.
+    """
+    return (
+        strings.selectExpr("*", f"explode(sequence(-1, {MAX_EDITS})) AS excess")
+        .selectExpr("*", "length(text) - greatest(excess, 0) AS size")
+        .where("size >= 0")
+        .selectExpr(
+            "scope",
+            "xxhash64(size) AS block",
+            "excess < 0 AS is_shorter",
+            "text",
+            "text AS rest",
+            "size",
+        )
+    )
+
+
+def _split(entries: DataFrame) -> DataFrame:
+    """Move each entry into one block per segment that it could share, and cut that segment out.
+
+    On the longer side the segment may have moved, but by no more than the edits that can lie
+    before it, and by no less than the edits after it can make up for.
+    """
+    excess = "(length(rest) - size)"
+    edits_after = f"({MAX_EDITS} - segment)"
+    shifts = f"""sequence(greatest(-segment, {excess} - {edits_after}),
+                          least(segment, {excess} + {edits_after}))"""
+    return (
+        entries.selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS segment")
+        .selectExpr("*", f"explode(IF(is_shorter, array(0), {shifts})) AS shift")
+        .selectExpr(
+            "*",
+            f"int(segment * size div {_SEGMENTS}) + shift AS start",
+            f"int((segment + 1) * size div {_SEGMENTS}) + shift AS stop",
+        )
+        .selectExpr(
+            "scope",
+            "xxhash64(block, segment, substr(rest, start + 1, stop - start)) AS block",
+            "is_shorter",
+            "text",
+            "left(rest, start) || substr(rest, stop + 1) AS rest",
+            "size - (stop - start) AS size",
+        )
+    )
+
+
+def _compare(entries: DataFrame) -> DataFrame:
+    shorter = entries.where("is_shorter").selectExpr(*_BLOCK, "text AS shorter")
+    longer = entries.where("NOT is_shorter").selectExpr(*_BLOCK, "text AS longer")
+    return (
+        shorter.join(longer, _BLOCK)
+        .where("length(shorter) < length(longer) OR shorter < longer")
+        .selectExpr("* EXCEPT (block)", f"levenshtein(shorter, longer, {MAX_EDITS}) AS edits")
+        .where("edits > 0")
+        .distinct()
+    )
