@@ -6,6 +6,7 @@ aggregation of the ledger, the whole fit runs on a row per department and month.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pursewatch.functions.dates import month_label
 from pursewatch.operators.grouping import aggregate, fill_months, with_month_number
@@ -57,6 +58,7 @@ def forecast_spend(payments: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFr
         _with_forecast(months)
         .where("ahead > 0")
         .withColumn("month", month_label("month_no"))
+        .withColumn("actual", F.expr("IF(kind = 'future', NULL, actual)"))
         .select("department", "month", "kind", "actual", "year_before", "forecast")
     )
 

@@ -33,7 +33,8 @@ def segment_suppliers(payments: DataFrame, segments: int = 6, seed: int = 1) ->
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = materialise(_with_features(profiles))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02).fit(points.select("features"))
+    # The default block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(

@@ -1,35 +1,104 @@
-"""Finding themes in the text of uncategorised payments, as candidates for new rules."""
+"""Finding themes in the text of uncategorised payments, as candidates for new rules.
+
+This is spherical k-means on TF-IDF vectors, written as joins. It starts from the commonest words
+instead of random points, so the same payments always give the same themes.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.functions.text import payment_text
 from pursewatch.operators.grouping import aggregate, roll_up, totals
+from pursewatch.operators.joins import join_lookup, with_scalars
 from pursewatch.operators.ranking import top_per_group
 from pursewatch.sources.storage import materialise
 
-# Words of bookkeeping that say nothing about what was bought.
+# Words of grammar and bookkeeping that say nothing about what was bought.
 STOP_WORDS = (
-    "and", "for", "the", "with", "ref", "incl", "vat", "exp", "costs", "charges", "other", "non",
-    "misc", "annual", "monthly", "final", "extra", "phase", "tier", "lot", "year", "end",
+    "and", "for", "the", "with", "per", "see", "off", "ref", "incl", "vat", "exp", "costs",
+    "charges", "other", "non", "recov", "misc", "annual", "monthly", "final", "extra", "phase",
+    "tier", "lot", "year", "end",
 )
-WORDLESS_THEME = 0
+NO_THEME = 0
 
-_HASHED_WORDS = 1 << 14
+# A text joins its nearest theme only if the cosine between them reaches this.
+MIN_SIMILARITY = 0.2
 
 
 def discover_themes(
-    payments: DataFrame, themes: int = 20, typical_words: int = 6, seed: int = 1
+    payments: DataFrame, themes: int = 40, typical_words: int = 5, refinements: int = 2
 ) -> DataFrame:
     """Cluster payments by the words in their description and expense type; one row per theme.
 
-    Themes are numbered from 1 by their payments, and theme 0 gathers those with no usable word,
-    so the rows add up to all payments given. A theme's ``typical_words`` are frequent inside it
-    and rare outside. Each distinct set of words is clustered once, however often it was paid.
+    Themes are numbered from 1 by their payments, and theme 0 gathers those that resemble none, so
+    the rows add up to all payments given. A theme's ``typical_words`` are frequent inside it and
+    rare outside. Each distinct set of words is clustered once, however often it was paid.
     """
-    assigned = materialise(_cluster(materialise(_wordings(payments)), themes, seed))
+    wordings = materialise(_wordings(payments))
+    terms = materialise(_terms(wordings))
+    members = _by_commonest_word(terms, themes)
+    for _ in range(refinements):
+        members = materialise(_by_nearest_centre(terms, members))
+    return _describe(wordings.join(members, "wording", "left"), typical_words)
+
+
+def _wordings(payments: DataFrame) -> DataFrame:
+    """Each distinct set of ``words`` with its totals and its commonest text as an ``example``."""
+    texts = totals(payments.withColumn("text", payment_text()), "text")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), 0)
+    telling_words = F.sort_array(F.array_except(words, F.expr(f"array{STOP_WORDS}")))
+    return aggregate(
+        texts.withColumn("words", telling_words),
+        ["words"],
+        wording="sha2(array_join(words, ' '), 256)",
+        example="min(struct(-transactions, text)).text",
+        transactions="sum(transactions)",
+        spend="sum(spend)",
+    )
+
+
+def _terms(wordings: DataFrame) -> DataFrame:
+    """One row per wording and word, with the word's ``weight`` in the wording's unit vector."""
+    terms = wordings.selectExpr("wording", "transactions", "explode(words) AS word")
+    frequencies = with_scalars(
+        aggregate(terms, ["word"], word_payments="sum(transactions)"),
+        aggregate(wordings, [], all_payments="sum(transactions)"),
+    ).selectExpr("word", "word_payments", "log1p(all_payments / word_payments) AS rarity")
+    return join_lookup(terms, frequencies, ["word"]).selectExpr(
+        "*", "rarity / sqrt(sum(rarity * rarity) OVER (PARTITION BY wording)) AS weight"
+    )
+
+
+def _by_commonest_word(terms: DataFrame, themes: int) -> DataFrame:
+    """Group wordings by their commonest word, and start a cluster from each largest group."""
+    grouped = aggregate(
+        terms, ["wording", "transactions"], cluster="min(struct(-word_payments, word)).word"
+    )
+    sizes = aggregate(grouped, ["cluster"], payments="sum(transactions)")
+    largest = sizes.orderBy(F.desc("payments"), "cluster").limit(themes)
+    return join_lookup(grouped, largest, ["cluster"]).select("wording", "cluster")
+
+
+def _by_nearest_centre(terms: DataFrame, members: DataFrame) -> DataFrame:
+    centres = materialise(
+        aggregate(
+            terms.join(members, "wording"), ["cluster", "word"], pull="sum(weight * transactions)"
+        )
+    )
+    lengths = aggregate(centres, ["cluster"], length="sqrt(sum(pull * pull))")
+    similarities = aggregate(
+        join_lookup(join_lookup(terms, centres, ["word"]), lengths, ["cluster"]),
+        ["wording", "cluster"],
+        similarity="bround(sum(weight * pull / length), 9)",
+    )
+    return aggregate(
+        similarities.where(f"similarity >= {MIN_SIMILARITY}"),
+        ["wording"],
+        cluster="min(struct(-similarity, cluster)).cluster",
+    )
+
+
+def _describe(assigned: DataFrame, typical_words: int) -> DataFrame:
     usage = roll_up(assigned.selectExpr("*", "explode(words) AS word"), "cluster", "word")
     scored = usage.selectExpr(
         "*", "pow(transactions, 2) / sum(transactions) OVER (PARTITION BY word) AS typicality"
@@ -47,38 +116,9 @@ def discover_themes(
         transactions="sum(transactions)",
         spend="sum(spend)",
     )
-    place = """row_number() OVER (PARTITION BY cluster IS NULL
-                                  ORDER BY transactions DESC, example_text)"""
+    place = "row_number() OVER (PARTITION BY cluster IS NULL ORDER BY transactions DESC, cluster)"
     return sizes.join(vocabulary, "cluster", "left").selectExpr(
-        f"IF(cluster IS NULL, {WORDLESS_THEME}, {place}) AS theme",
+        f"IF(cluster IS NULL, {NO_THEME}, {place}) AS theme",
         "coalesce(typical_words, '') AS typical_words",
         *sizes.columns[1:],
     )
-
-
-def _wordings(payments: DataFrame) -> DataFrame:
-    """Each distinct set of ``words`` with its totals and its commonest text as an ``example``."""
-    texts = totals(payments.withColumn("text", payment_text()), "text")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), 0)
-    telling_words = F.sort_array(F.array_except(words, F.expr(f"array{STOP_WORDS}")))
-    return aggregate(
-        texts.withColumn("words", telling_words),
-        ["words"],
-        example="min(struct(-transactions, text)).text",
-        transactions="sum(transactions)",
-        spend="sum(spend)",
-    )
-
-
-def _cluster(wordings: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Add ``cluster`` by k-means on unit TF-IDF vectors; it is null for an empty set of words."""
-    wordless = wordings.where("size(words) = 0").selectExpr("*", "int(NULL) AS cluster")
-    worded = wordings.where("size(words) > 0").selectExpr("*", "1 + ln(transactions) AS weight")
-    if worded.isEmpty():
-        return wordless
-    hashing = HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="tf")
-    counted = hashing.transform(worded)
-    weighted = IDF(inputCol="tf", outputCol="tf_idf").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="tf_idf", outputCol="features").transform(weighted)
-    k_means = KMeans(k=themes, seed=seed, maxIter=10, weightCol="weight", predictionCol="cluster")
-    return k_means.fit(vectors).transform(vectors).select(wordless.columns).union(wordless)

@@ -92,6 +92,7 @@ def load_lines(
     blocks = with_layout(read_blocks(csv_files(inbox), encoding, piece_bytes), layouts)
     records = (
         blocks.selectExpr("*", f"{_STATUS} AS status", f"struct({positions}) AS column_of")
+        .where("records_before = 0 OR status = 'loaded'")
         .selectExpr("*", "posexplode_outer(IF(status = 'loaded', records, NULL)) AS (place, cells)")
         .selectExpr(
             "path",

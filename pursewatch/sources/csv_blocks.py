@@ -35,7 +35,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``header``: the cells of the first record, none for an empty file."""
 
     def header(content: bytes) -> Iterator[tuple]:
-        yield (next(_records(content, "utf-8"), []),)
+        yield (next(split_records(content, "utf-8"), []),)
 
     return _expand_content(files, "header array<string>", header)
 
@@ -54,10 +54,10 @@ def read_blocks(
     """
 
     def cut(content: bytes) -> Iterator[tuple]:
-        return _pieces(content, piece_bytes)
+        return cut_into_pieces(content, piece_bytes)
 
     def parse(content: bytes) -> Iterator[tuple]:
-        header, *records = list(_records(content, encoding)) or [[]]
+        header, *records = list(split_records(content, encoding)) or [[]]
         yield header, records, max(map(len, records), default=0)
 
     whole = spread_if_small(files.where(f"size_bytes <= {piece_bytes}")).selectExpr(
@@ -79,12 +79,8 @@ def read_blocks(
     )
 
 
-def _reader(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(_LONGEST_CELL)
-    return filter(None, csv.reader(lines))
-
-
-def _records(content: bytes, encoding: str) -> Iterator[list[str]]:
+def split_records(content: bytes, encoding: str) -> Iterator[list[str]]:
+    """The cells of each record in a file, the header first."""
     text = content.removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")
     text, hidden = _LONE_CR.subn(_HIDDEN_CR, text)
     records = _reader(io.StringIO(text, newline=""))
@@ -93,7 +89,7 @@ def _records(content: bytes, encoding: str) -> Iterator[list[str]]:
     return records
 
 
-def _pieces(content: bytes, piece_bytes: int) -> Iterator[tuple[bytes, int, int]]:
+def cut_into_pieces(content: bytes, piece_bytes: int) -> Iterator[tuple[bytes, int, int]]:
     """Cut a file at record ends into smaller files that each start with its header."""
     stream = io.BytesIO(content)
     stream.seek(len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0)
@@ -101,15 +97,21 @@ def _pieces(content: bytes, piece_bytes: int) -> Iterator[tuple[bytes, int, int]
     next(records, None)
     header = content[: stream.tell()]
     starts, counts, widest = [stream.tell()], [0], 0
-    for count, record in enumerate(records, start=1):
-        widest = max(widest, len(record))
-        if starts[-1] + piece_bytes <= stream.tell() < len(content):
-            starts.append(stream.tell())
+    record_start = stream.tell()
+    for count, record in enumerate(records):
+        if record_start >= starts[-1] + piece_bytes:
+            starts.append(record_start)
             counts.append(count)
+        record_start, widest = stream.tell(), max(widest, len(record))
     for start, end, count in zip(starts, [*starts[1:], len(content)], counts, strict=True):
         yield header + content[start:end], count, widest
 
 
+def _reader(lines: Iterable[str]) -> Iterator[list[str]]:
+    csv.field_size_limit(_LONGEST_CELL)
+    return filter(None, csv.reader(lines))
+
+
 def _expand_content(
     files: DataFrame, added: str, expand: Callable[[bytes], Iterable[tuple]]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pursewatch.operators.joins import join_lookup
-from pursewatch.sources.storage import finished_folders
+from pursewatch.sources.storage import finished_folders, read_table
 from pursewatch.sources.tables import literal_table
 
 CHANGES_PER_SNAPSHOT = 16
@@ -65,12 +65,11 @@ class KeyedTable:
     ) -> None:
         """Insert or replace ``rows`` by key; those matching ``delete_where`` delete their key."""
         version = self._next_version() if version is None else version
-        earlier = self._versions(before=version)
-        if not earlier["snapshot"]:
-            self.replace(rows.where(f"NOT ({delete_where})"), version)
+        changes = rows.selectExpr("*", f"({delete_where}) IS TRUE AS _deleted")
+        if not self._versions(before=version)["snapshot"]:
+            self.replace(changes.where("NOT _deleted"), version)
             return
-        changes = rows.withColumn("_deleted", F.expr(delete_where)).to(self._stored_schema)
-        self._write(changes, "changes", version)
+        self._write(changes.to(self._stored_schema), "changes", version)
         if len(self._versions()["changes"]) >= CHANGES_PER_SNAPSHOT:
             self.replace(self.read(), version)
 
@@ -99,7 +98,7 @@ class KeyedTable:
         return max(versions["snapshot"] + versions["changes"], default=-1) + 1
 
     def _read(self, kind: str, version: int) -> DataFrame:
-        stored = self.spark.read.schema(self._stored_schema).parquet(self._path(kind, version))
+        stored = read_table(self.spark, self._path(kind, version), self._stored_schema)
         return stored.withColumn("_version", F.lit(version))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:

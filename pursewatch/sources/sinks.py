@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pursewatch.sources.storage import exists, side_by_side
+from pursewatch.sources.storage import exists, literally, read_table, side_by_side
 from pursewatch.sources.tables import literal_table
 
 # Common CSV instead of Spark's own dialect: quotes are doubled and no cell is trimmed.
@@ -22,7 +22,7 @@ _CSV_DIALECT = {
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Store ``frame`` as Parquet and return the stored table."""
     frame.write.mode("overwrite").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return read_table(frame.sparkSession, folder, frame.schema)
 
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -35,7 +35,7 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 def write_once(frame: DataFrame, folder: str) -> DataFrame:
     """The table in ``folder``, which is written from ``frame`` unless a finished one is there."""
     if exists(frame.sparkSession, f"{folder}/_SUCCESS"):
-        return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+        return read_table(frame.sparkSession, folder, frame.schema)
     return write_table(frame, folder)
 
 
@@ -47,13 +47,13 @@ def write_csv(frame: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. CSV cannot tell null text from '', so both become ''."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine="true", mode="FAILFAST")
-    return reader.csv(folder).fillna("")
+    return reader.csv(literally(folder)).fillna("")
 
 
 def write_json(frame: DataFrame, folder: str) -> DataFrame:
     """Store each row as one JSON object, leaving out null fields, and return the stored rows."""
     frame.write.mode("overwrite").json(folder, ignoreNullFields=True)
-    return frame.sparkSession.read.schema(frame.schema).json(folder, mode="FAILFAST")
+    return frame.sparkSession.read.schema(frame.schema).json(literally(folder), mode="FAILFAST")
 
 
 def write_text(frame: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
@@ -79,4 +79,4 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     nothing = literal_table(spark, [], schema)
     if not exists(spark, folder):
         return nothing
-    return spark.read.schema(schema).parquet(folder).selectExpr(*nothing.columns)
+    return read_table(spark, folder, schema).selectExpr(*nothing.columns)

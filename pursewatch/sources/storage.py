@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +38,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pursewatch/{purpose}-{uuid.uuid4().hex}"
 
 
+def literally(location: str) -> str:
+    """A location with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
+def read_table(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+    """A Parquet table whose schema is known, which spares the job that would infer it."""
+    return spark.read.schema(schema).parquet(literally(folder))
+
+
 def materialise(frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once into shared storage and read it from there.
 
@@ -48,7 +59,7 @@ def materialise(frame: DataFrame, options: dict[str, str] | None = None) -> Data
     frame.write.options(**(options or {})).parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return read_table(spark, folder, frame.schema)
 
 
 def materialise_all(*frames: DataFrame) -> list[DataFrame]:
@@ -66,7 +77,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders directly under ``parent`` that Spark has finished writing."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
+    file_system, pattern = _locate(spark, f"{literally(parent)}/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]
 
