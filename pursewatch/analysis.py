@@ -14,7 +14,7 @@ from pursewatch.operators.categories import classify
 from pursewatch.operators.grouping import aggregate
 from pursewatch.operators.joins import with_scalars
 from pursewatch.rules import RuleBook
-from pursewatch.sources.deliveries import list_delivery_tree, read_delivery_tree
+from pursewatch.sources.deliveries import read_delivery_tree
 from pursewatch.sources.sinks import write_csv, write_json, write_table, write_tables, write_text
 from pursewatch.sources.storage import materialise, side_by_side
 
@@ -54,8 +54,8 @@ def analyse_folder(
     """Run on a tree of ``<department>/<name>.csv`` files, by default with the built-in rules."""
     rules = rules or RuleBook.built_in(spark)
     _check(rules)
-    inbox = read_delivery_tree(spark, input_dir)
-    return _run(inbox, list_delivery_tree(spark, input_dir), rules, output_dir, options)
+    tree = read_delivery_tree(spark, input_dir)
+    return _run(tree.inbox, tree.paths, rules, output_dir, options)
 
 
 def analyse_inbox(

@@ -1,7 +1,11 @@
 """The seam between these jobs and whichever language model a team has access to."""
 
+import json
+import os
 import pkgutil
 import time
+import urllib.request
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import SparkSession
@@ -11,6 +15,8 @@ from pursewatch.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 MODEL_SETTING = "spark.pursewatch.languageModel"
+URL_SETTING = f"{MODEL_SETTING}.url"
+KEY_VARIABLE = "PURSEWATCH_MODEL_KEY"
 
 
 class LanguageModel(Protocol):
@@ -26,10 +32,47 @@ class ModelUnavailable(RuntimeError):
     """A model gave no answer, however often it was asked."""
 
 
+@dataclass(frozen=True)
+class ChatEndpoint:
+    """A model behind a chat-completions address, which most model hosts and servers offer.
+
+    The key, if one is needed, is read from ``PURSEWATCH_MODEL_KEY`` where the request is made, so
+    it never appears in a plan or travels with a task.
+    """
+
+    name: str
+    url: str
+    max_tokens: int = 2000
+    timeout_seconds: float = 120
+
+    def reply(self, instructions: str, material: str) -> str:
+        body = {
+            "model": self.name,
+            "max_tokens": self.max_tokens,
+            "messages": [
+                {"role": "system", "content": instructions},
+                {"role": "user", "content": material},
+            ],
+        }
+        request = urllib.request.Request(
+            self.url, json.dumps(body).encode(), {"Content-Type": "application/json"}
+        )
+        if key := os.environ.get(KEY_VARIABLE):
+            request.add_unredirected_header("Authorization", f"Bearer {key}")
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            return json.load(response)["choices"][0]["message"]["content"]
+
+
 def configured_model(spark: SparkSession) -> LanguageModel | None:
-    """The model built by the ``module:factory`` named in ``spark.pursewatch.languageModel``."""
-    factory = spark.conf.get(MODEL_SETTING, None)
-    return pkgutil.resolve_name(factory)() if factory else None
+    """The model that ``spark.pursewatch.languageModel`` names, if any.
+
+    With ``spark.pursewatch.languageModel.url`` that is a model's name at that address; without,
+    it is a ``module:factory`` that builds any ``LanguageModel``.
+    """
+    name, url = spark.conf.get(MODEL_SETTING, None), spark.conf.get(URL_SETTING, None)
+    if not name:
+        return None
+    return ChatEndpoint(name, url) if url else pkgutil.resolve_name(name)()
 
 
 def ask(

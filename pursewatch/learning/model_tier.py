@@ -18,6 +18,7 @@ from pursewatch.operators.joins import join_lookup
 from pursewatch.operators.ranking import top_per_group
 from pursewatch.schemas import UNCATEGORISED
 from pursewatch.sources.keyed_table import KeyedTable
+from pursewatch.sources.storage import materialise
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -75,11 +76,14 @@ def classify_with_model(
     fails or its reply is unusable, its payments stay uncategorised until the next run.
     """
     menu = _menu(keywords)
-    asked = payments.select(
-        "payment_id",
-        F.lit(model.name).alias("model"),
-        F.md5(F.lit(json.dumps(list(menu)))).alias("choices"),
-        F.trim(F.regexp_replace(F.lower(payment_text()), r"[\d\s]++", " ")).alias("question"),
+    question = F.trim(F.regexp_replace(F.lower(payment_text()), r"[\d\s]++", " "))
+    asked = materialise(
+        payments.select(
+            "payment_id",
+            F.lit(model.name).alias("model"),
+            F.md5(F.lit(json.dumps(list(menu)))).alias("choices"),
+            question.alias("question"),
+        )
     )
 
     def answer_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

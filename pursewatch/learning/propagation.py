@@ -9,6 +9,9 @@ from pursewatch.sources.storage import materialise
 
 _TYPE = ["department", "expense_type"]
 
+# Categories spread independently, so a row carries a bundle of them, one in each of these columns.
+_LANES = [f"score_{lane}" for lane in range(8)]
+
 
 def propagate_categories(payments: DataFrame, lookup: DataFrame, steps: int = 10) -> DataFrame:
     """A ``score`` per category for each expense type without a rule; only positive ones are given.
@@ -26,28 +29,47 @@ def propagate_categories(payments: DataFrame, lookup: DataFrame, steps: int = 10
             aggregate(usable, [*_TYPE, "supplier"], weight="count(*)"), lookup, "category"
         )
     )
+    places = (
+        lookup.select("category")
+        .distinct()
+        .selectExpr("category", "row_number() OVER (ORDER BY category) - 1 AS number")
+        .selectExpr("*", f"number div {len(_LANES)} AS bundle", f"number % {len(_LANES)} AS lane")
+    )
+    ruled_links = join_lookup(links, places, ["category"]).selectExpr(
+        "*", *(f"double(lane = {lane}) AS {name}" for lane, name in enumerate(_LANES))
+    )
+    open_links = _open_links(links).repartition("supplier").sortWithinPartitions("supplier")
+    open_links.persist()
+    try:
+        scores = from_rules = _add_up(_pass_through_suppliers(ruled_links, open_links))
+        for _ in range(steps - 1):
+            received = _pass_through_suppliers(join_lookup(open_links, scores, _TYPE), open_links)
+            scores = _add_up(received.union(from_rules))
+    finally:
+        open_links.unpersist()
+    unbundled = scores.selectExpr("*", f"posexplode(array({', '.join(_LANES)})) AS (lane, score)")
+    named = join_lookup(unbundled.where("score > 0"), places, ["bundle", "lane"])
+    return named.select(*_TYPE, "category", "score")
+
+
+def _open_links(links: DataFrame) -> DataFrame:
+    """The links of unruled types, with the ``uptake`` that turns a supplier's sum into means."""
     supplier_weights = aggregate(links, ["supplier"], supplier_weight="sum(weight)")
     unruled = links.where("category IS NULL").drop("category")
     type_weights = aggregate(unruled, _TYPE, type_weight="sum(weight)")
     weighed = join_lookup(join_lookup(unruled, type_weights, _TYPE), supplier_weights, ["supplier"])
     uptake = "weight / type_weight / supplier_weight AS uptake"
-    open_links = materialise(weighed.selectExpr(*unruled.columns, uptake))
-    open_links = open_links.repartition("supplier").persist()
+    return materialise(weighed.selectExpr(*unruled.columns, uptake))
 
-    def pass_to_types(contributions: DataFrame, mass: str) -> DataFrame:
-        at_suppliers = aggregate(contributions, ["supplier", "category"], mass=f"sum({mass})")
-        return open_links.join(at_suppliers.hint("merge"), "supplier").selectExpr(
-            *_TYPE, "category", "uptake * mass AS score"
-        )
 
-    def add_up(received: DataFrame) -> DataFrame:
-        return materialise(aggregate(received, [*_TYPE, "category"], score="sum(score)"))
+def _pass_through_suppliers(scored_links: DataFrame, open_links: DataFrame) -> DataFrame:
+    sums = {name: f"sum(weight * {name})" for name in _LANES}
+    at_suppliers = aggregate(scored_links, ["supplier", "bundle"], **sums)
+    return open_links.join(at_suppliers.hint("merge"), "supplier").selectExpr(
+        *_TYPE, "bundle", *(f"uptake * {name} AS {name}" for name in _LANES)
+    )
 
-    try:
-        scores = from_rules = add_up(pass_to_types(links.where("category IS NOT NULL"), "weight"))
-        for _ in range(steps - 1):
-            received = pass_to_types(join_lookup(open_links, scores, _TYPE), "weight * score")
-            scores = add_up(received.union(from_rules))
-        return scores
-    finally:
-        open_links.unpersist()
+
+def _add_up(received: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in _LANES}
+    return materialise(aggregate(received, [*_TYPE, "bundle"], **sums))

@@ -4,7 +4,6 @@ A null supplier counts as one supplier and '' as another. Limits on amounts and
 strict; the limit on days is inclusive.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -15,6 +14,7 @@ from pursewatch.functions.money import one_decimal, percent_or_null, pounds, sha
 from pursewatch.operators.grouping import aggregate, totals
 from pursewatch.operators.joins import join_lookup
 from pursewatch.schemas import ANOMALY_COLUMNS
+from pursewatch.sources.storage import reusable
 
 HIGH_PAYMENT = "high_payment"
 DUPLICATE_PATTERN = "duplicate_pattern"
@@ -62,12 +62,14 @@ def high_payments(payments: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def payment_series(payments: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+def payment_series(payments: DataFrame, *finer_keys: str) -> DataFrame:
     """The ``count`` and sorted distinct ``dates`` of each department, supplier and amount.
 
     A series holds each calendar day at most once, however many payments it has, and every task
     reduces its own rows before the one shuffle. This also works on a stream.
     """
+    # Spark sorts quickest when the first key alone tells most rows apart.
+    keys = ["amount", "supplier", "department", *finer_keys]
     return aggregate(payments, keys, count="count(*)", dates="sort_array(collect_set(date))")
 
 
@@ -146,7 +148,7 @@ def concentration_findings(
 
 def supplier_concentration(payments: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Findings for suppliers with too large a share of a department's spend or payments."""
-    supplier_totals = totals(payments, "department", "supplier")
+    supplier_totals = reusable(totals(payments, "department", "supplier"))
     return concentration_findings(supplier_totals, limits).selectExpr(*ANOMALY_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from pursewatch.operators.grouping import aggregate
 from pursewatch.operators.joins import join_lookup
 from pursewatch.operators.keywords import keyword_matcher
 from pursewatch.schemas import UNCATEGORISED
+from pursewatch.sources.storage import materialise
 
 
 class Tier(IntEnum):
@@ -68,17 +69,24 @@ def classify_by_supplier_history(classified: DataFrame) -> DataFrame:
     ``support`` counts the supplier's payments in that category and ``share`` is their part of all
     its categorised ones. Ties go to the first name; a blank supplier has no history.
     """
-    history = classified.where(f"tier != {Tier.NONE} AND supplier != ''")
+    # One pass counts each supplier's history and keeps the open payments one by one.
+    tallies = materialise(
+        aggregate(
+            classified.selectExpr("*", f"IF(tier = {Tier.NONE}, payment_id, NULL) AS open_id"),
+            ["supplier", "category", "open_id"],
+            payments="count(*)",
+        )
+    )
     usual = aggregate(
-        aggregate(history, ["supplier", "category"], payments="count(*)"),
+        tallies.where("open_id IS NULL AND supplier != ''"),
         ["supplier"],
         category="min(struct(-payments, category)).category",
         support="max(payments)",
         share="max(payments) / sum(payments)",
     )
-    open_payments = uncategorised(classified).select("payment_id", "supplier")
+    open_payments = tallies.where("open_id IS NOT NULL").select("open_id", "supplier")
     return join_lookup(open_payments, usual, ["supplier"], "left").selectExpr(
-        "payment_id",
+        "open_id AS payment_id",
         f"coalesce(category, '{UNCATEGORISED}') AS category",
         "coalesce(support, 0) AS support",
         "share",

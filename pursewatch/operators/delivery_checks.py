@@ -119,3 +119,23 @@ def repeated_deliveries(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
             "spend",
         )
     )
+
+
+def date_swaps(lines: DataFrame) -> DataFrame:
+    """Loaded lines whose date was probably written month first, with their ``likely_date``.
+
+    Such a date is a real day, so loading cannot reject it and the payment lands in the wrong
+    month. It shows when most of a file lies in one month, and swapping would put the line there.
+    """
+    kept = ingest.kept_payments(lines, "path", "record_no")
+    main_months = aggregate(
+        aggregate(kept, ["path", "month"], lines="count(*)"),
+        ["path"],
+        file_month="IF(2 * max(lines) > sum(lines), max_by(month, lines), NULL)",
+    )
+    return (
+        join_lookup(kept.where("day(date) <= 12"), main_months, ["path"])
+        .where("month != file_month AND date_format(date, 'yyyy-dd') = file_month")
+        .select("path", "record_no", "supplier", "amount", "date")
+        .selectExpr("*", "make_date(year(date), day(date), month(date)) AS likely_date")
+    )

@@ -38,7 +38,7 @@ def rolling_concentration(
         least_transactions="min(period_transactions)",
         least_spend="min(abs(nullif(period_spend, 0)))",
     )
-    history = "OVER (PARTITION BY department, supplier)"
+    history = "OVER (PARTITION BY supplier, department)"
     contenders = (
         join_lookup(monthly, leanest, ["department"])
         .selectExpr(
@@ -126,7 +126,7 @@ def shared_suppliers(classified: DataFrame) -> DataFrame:
     sales = aggregate(
         purchases(classified), ["category", "supplier", "department"], spend="sum(amount)"
     ).selectExpr(
-        "*", "sort_array(collect_set(department) OVER (PARTITION BY category, supplier)) AS buyers"
+        "*", "sort_array(collect_set(department) OVER (PARTITION BY supplier, category)) AS buyers"
     )
     with_partner = (
         aggregate(

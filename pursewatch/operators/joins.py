@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pursewatch.operators.partitioning import estimated_bytes
+from pursewatch.sources.sizing import estimated_bytes
 from pursewatch.sources.storage import materialise
 
 BROADCAST_SETTING = "spark.pursewatch.broadcastBytes"
@@ -56,8 +56,10 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if not hot_hashes:
         return _join(rows, lookup.hint("merge"), keys, how)
     hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
-    # The salt depends on the row's values alone, so a retried task sends each row the same way.
-    salted = rows.selectExpr("*", f"IF({hot}, pmod(hash(*), {salts}), 0) AS _salt")
+    # Unlike a random salt, this one sends each row the same way when a lost task is run again.
+    numbers = [f"`{name}`" for name, kind in rows.dtypes if kind == "bigint"]
+    salt = f"pmod(hash({', '.join(['spark_partition_id()', *numbers])}), {salts})"
+    salted = rows.selectExpr("*", f"IF({hot}, {salt}, 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, IF({hot}, {salts - 1}, 0))) AS _salt")
     return _join(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 COMPILED_KEYWORDS_SETTING = "spark.pursewatch.maxCompiledKeywords"
 DEFAULT_COMPILED_KEYWORDS = 5_000
 _KEYWORDS_PER_PATTERN = 200
+_KEYWORDS_PER_SCREEN = 12
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
 
 
@@ -62,9 +63,9 @@ class _CompiledKeywords:
 
     def with_categories(self, frame: DataFrame, texts: dict[str, Column]) -> DataFrame:
         patterns = [
-            (category, self._pattern(keywords[start : start + _KEYWORDS_PER_PATTERN]))
+            (category, self._pattern(chunk))
             for (_, category), keywords in self._ranked.items()
-            for start in range(0, len(keywords), _KEYWORDS_PER_PATTERN)
+            for chunk in _chunks(keywords, _KEYWORDS_PER_PATTERN)
         ]
 
         @F.arrow_udf("string")
@@ -75,7 +76,10 @@ class _CompiledKeywords:
 
     def with_keywords(self, frame: DataFrame, texts: dict[str, Column]) -> DataFrame:
         distinct = sorted({keyword for keywords in self._ranked.values() for keyword in keywords})
-        patterns = [(keyword, self._pattern([keyword])) for keyword in distinct]
+        patterns = {
+            self._pattern(screened): {keyword: self._pattern([keyword]) for keyword in screened}
+            for screened in _chunks(distinct, _KEYWORDS_PER_SCREEN)
+        }
 
         @F.arrow_udf("array<string>")
         def keywords_in(batch: pa.Array) -> pa.Array:
@@ -90,6 +94,10 @@ class _CompiledKeywords:
         return f"(?:^|[^{WORD_CHARACTERS}])(?:{any_keyword})(?:$|[^{WORD_CHARACTERS}])"
 
 
+def _chunks(keywords: Sequence[str], size: int) -> list[Sequence[str]]:
+    return [keywords[start : start + size] for start in range(0, len(keywords), size)]
+
+
 def _first_match(texts: pa.Array, patterns: Sequence[tuple[str, str]]) -> pa.Array:
     encoded = texts.dictionary_encode()
     labels = pa.nulls(len(encoded.dictionary), pa.string())
@@ -99,13 +107,17 @@ def _first_match(texts: pa.Array, patterns: Sequence[tuple[str, str]]) -> pa.Arr
     return labels.take(encoded.indices)
 
 
-def _all_matches(texts: pa.Array, patterns: Sequence[tuple[str, str]]) -> pa.Array:
+def _all_matches(texts: pa.Array, patterns: dict[str, dict[str, str]]) -> pa.Array:
+    """Single keywords are looked for only in the texts that pass the screen of their group."""
     encoded = texts.fill_null("").dictionary_encode()
     labels = [[] for _ in range(len(encoded.dictionary))]
-    for label, pattern in patterns:
-        found = pc.match_substring_regex(encoded.dictionary, pattern, ignore_case=True)
-        for position in pc.indices_nonzero(found).to_pylist():
-            labels[position].append(label)
+    for screen, keywords in patterns.items():
+        passed = pc.match_substring_regex(encoded.dictionary, screen, ignore_case=True)
+        places, candidates = pc.indices_nonzero(passed), encoded.dictionary.filter(passed)
+        for keyword, pattern in keywords.items():
+            found = pc.match_substring_regex(candidates, pattern, ignore_case=True)
+            for place in places.filter(found).to_numpy():
+                labels[place].append(keyword)
     return pa.array(labels, pa.list_(pa.string())).take(encoded.indices)
 
 

@@ -17,8 +17,8 @@ DISTRIBUTION = {
     "max": 1.0,
 }
 
-# Bands keep the order of amounts and are each about 0.8% wide, so there are at most 11,000.
-_BAND = "int(sign(amount) * log1p(abs(double(amount)) * 100) * 128) AS band"
+# Bands keep the order of amounts and are each about 3% wide, so there are fewer than 2,700.
+_BAND = "int(sign(amount) * log1p(abs(double(amount)) * 100) * 32) AS band"
 
 
 def nearest_position(fraction: float, size: str) -> str:

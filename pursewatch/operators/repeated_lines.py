@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from pursewatch.operators.grouping import aggregate
 from pursewatch.operators.joins import join_lookup
-from pursewatch.schemas import STANDARD_COLUMNS
+from pursewatch.schemas import STANDARD_COLUMNS, STANDARD_TYPES
+from pursewatch.sources.storage import materialise
 
 # The same line can be published again in another file, so the file and month say nothing.
 LINE_COLUMNS = tuple(name for name in STANDARD_COLUMNS if name not in ("source_file", "month"))
@@ -13,19 +14,23 @@ LINE_COLUMNS = tuple(name for name in STANDARD_COLUMNS if name not in ("source_f
 def surplus_copies(payments: DataFrame) -> DataFrame:
     """Every copy of a line but the first loaded, with the ``kept_payment_id`` of that first.
 
-    Null text equals ''. Lines are compared by SHA-256, so that finding the few that repeat
-    shuffles a short digest instead of all their text.
+    Null text equals ''. A first pass shuffles only a hash of each line; the few rows whose hash
+    repeats are then compared column by column.
     """
-    cells = ", ".join(f"coalesce(string({name}), '')" for name in LINE_COLUMNS)
-    digested = payments.selectExpr("*", f"unhex(sha2(to_json(array({cells})), 256)) AS line")
-    repeated = aggregate(
-        digested,
-        ["line"],
-        copies="count(*)",
-        kept_payment_id="min(struct(loaded_at, payment_id)).payment_id",
-    ).where("copies > 1")
-    copies = join_lookup(digested, repeated.drop("copies"), ["line"])
-    return copies.where("payment_id != kept_payment_id").drop("line")
+    cells = ", ".join(
+        f"coalesce({name}, '') AS {name}" if STANDARD_TYPES[name] == "string" else name
+        for name in LINE_COLUMNS
+    )
+    hashed = payments.selectExpr("*", f"xxhash64(struct({cells})) AS line_hash")
+    shared = aggregate(hashed, ["line_hash"], uses="count(*)").where("uses > 1").drop("uses")
+    suspects = materialise(join_lookup(hashed, shared, ["line_hash"], "left_semi")).selectExpr(
+        "*", f"struct({cells}) AS line"
+    )
+    key = ["line_hash", "line"]
+    firsts = aggregate(
+        suspects, key, kept_payment_id="min(struct(loaded_at, payment_id)).payment_id"
+    )
+    return join_lookup(suspects, firsts, key).where("payment_id != kept_payment_id").drop(*key)
 
 
 def without_copies(payments: DataFrame, surplus: DataFrame) -> DataFrame:

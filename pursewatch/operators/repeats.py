@@ -85,7 +85,7 @@ def cross_department_duplicates(payments: DataFrame, limits: Limits = DEFAULT_LI
     """
     key = ["supplier", "amount", "department", "date"]
     bought = purchases(payments).select("payment_id", *key)
-    bill = "PARTITION BY supplier, amount"
+    bill = "PARTITION BY amount, supplier"
     days = limits.window_days
     nearby = f"ORDER BY unix_date(date) RANGE BETWEEN {days} PRECEDING AND {days} FOLLOWING"
     matches = (
@@ -134,7 +134,7 @@ def near_duplicates(
     """
     kind = ["department", "supplier", "expense_type"]
     key = [*kind, "day", "amount"]
-    block = [*kind, "period", "band"]
+    block = ["block_hash", *kind, "period", "band"]
     bought = (
         purchases(payments)
         .fillna("", ["expense_type"])
@@ -148,8 +148,8 @@ def near_duplicates(
         offer_age="offered_on - max(day)",
         offer_id="max_by(first_id, day)",
     )
-    by_amount = f"OVER (PARTITION BY {', '.join(block)}, offered_on ORDER BY amount)"
-    neighbours = offers.selectExpr(
+    by_amount = f"OVER (PARTITION BY day_hash, {', '.join(block)}, offered_on ORDER BY amount)"
+    neighbours = offers.selectExpr("*", "xxhash64(block_hash, offered_on) AS day_hash").selectExpr(
         "*",
         f"lag(struct(offer_age, offer_id, amount)) {by_amount} AS below",
         f"lead(struct(offer_age, offer_id, amount)) {by_amount} AS above",
@@ -185,13 +185,16 @@ def _offers_in_blocks(cells: DataFrame, kind: list[str], days: int, tolerance: f
     def band(shift: float) -> str:
         return f"floor((ln(double(amount)) + {shift}D) / {8 * reach}D)"
 
-    in_block = f"OVER (PARTITION BY {', '.join(kind)}, period, band)"
+    # The hash changes no block; leading with it lets the sort compare numbers instead of names.
+    block = ", ".join([*kind, "period", "band"])
+    in_block = f"OVER (PARTITION BY block_hash, {block})"
     periods = f"sequence(floor(day / {period_days}), floor((day + {days}) / {period_days}))"
     first_day = f"int(greatest(day, period * {period_days}))"
     last_day = f"int(least(day + {days}, (period + 1) * {period_days} - 1))"
     return (
         cells.selectExpr("*", f"explode(sequence({band(-reach)}, {band(reach)})) AS band")
         .selectExpr("*", f"band = {band(0.0)} AS at_home", f"explode({periods}) AS period")
+        .selectExpr("*", f"xxhash64({block}) AS block_hash")
         .selectExpr("*", f"min(amount) {in_block} < max(amount) {in_block} AS varied")
         .where("varied")
         .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS offered_on")

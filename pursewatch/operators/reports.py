@@ -1,6 +1,6 @@
 """Where the money went: headline figures, league tables and drill-down totals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pursewatch.functions.dates import month_label, month_number
@@ -10,12 +10,11 @@ from pursewatch.operators.joins import with_scalars
 from pursewatch.operators.quantiles import DISTRIBUTION, exact_quantiles
 from pursewatch.operators.ranking import top_rows
 from pursewatch.schemas import UNCATEGORISED
+from pursewatch.sources.storage import materialise
 
 TOP = 5
 CUBE_DIMENSIONS = ("department", "expense_area", "category", "year")
 
-_SHARES = ("transactions", "spend", "pct_of_total_spend", "pct_of_total_transactions")
-
 
 def supplier_totals(payments: DataFrame) -> DataFrame:
     """Totals per department and supplier, from which several reports can be read in one go."""
@@ -90,20 +89,12 @@ def overview(per_supplier: DataFrame, distribution: DataFrame) -> DataFrame:
     )
 
 
-def with_shares(groups: DataFrame, everything: DataFrame) -> DataFrame:
-    """Add each group's percent of the spend and rows in ``everything``; 0 where that nets to 0."""
-    overall = aggregate(everything, [], all_rows="sum(transactions)", all_spend="sum(spend)")
-    return with_scalars(groups, overall).select(
-        *groups.columns,
-        percent("spend", "all_spend").alias("pct_of_total_spend"),
-        percent("transactions", "all_rows").alias("pct_of_total_transactions"),
-    )
-
-
 def top_by_spend(groups: DataFrame, key: str, limit: int = TOP) -> DataFrame:
     """From totals per ``key``, those that spend most. Shares are of all groups, not of the top."""
-    leaders = top_rows(groups, [F.desc("spend"), key], limit).select("rank", *groups.columns)
-    return with_shares(leaders, groups)
+    leaders = top_rows(groups, [F.desc("spend"), key], limit)
+    overall = aggregate(groups, [], all_rows="sum(transactions)", all_spend="sum(spend)")
+    shares = _shares("all_spend", "all_rows")
+    return with_scalars(leaders, overall).select("rank", *groups.columns, *shares)
 
 
 def top_departments(per_supplier: DataFrame, limit: int = TOP) -> DataFrame:
@@ -121,15 +112,17 @@ def top_departments(per_supplier: DataFrame, limit: int = TOP) -> DataFrame:
 def category_spend(per_category: DataFrame, by: str = "spend") -> DataFrame:
     """From totals per category, all categories with their shares, ranked by the measure ``by``."""
     rank = F.row_number().over(Window.orderBy(F.desc(by), "category")).alias("rank")
-    return with_shares(per_category, per_category).select("category", rank, *_SHARES)
+    return per_category.select("category", rank, "transactions", "spend", *_shares())
 
 
 def monthly_trends(per_month: DataFrame) -> DataFrame:
     """From ``monthly_totals``, each month that has payments with its shares, oldest first."""
-    return with_shares(per_month, per_month).select(
+    return per_month.select(
         month_label("month_no").alias("period"),
         F.expr("row_number() OVER (ORDER BY month_no) AS rank"),
-        *_SHARES,
+        "transactions",
+        "spend",
+        *_shares(),
     )
 
 
@@ -145,30 +138,48 @@ def uncategorised_rate(per_category: DataFrame) -> DataFrame:
 def spend_cube(classified: DataFrame) -> DataFrame:
     """Totals and exact supplier counts for every subset of ``CUBE_DIMENSIONS``; null means all.
 
-    A plain cube with a distinct count would shuffle every supplier once per cell it touches.
-    Here each supplier's finest cells are brought together and rolled up where they lie, so that
-    the last step only has to count rows.
+    Sums are cubed from the finest cells. Counting distinct suppliers that way would shuffle each
+    one once per cell it touches, so instead a supplier's finest cells are brought together and
+    rolled up where they lie, and the last step only has to count rows.
     """
     dimensioned = classified.fillna("", ["expense_area"]).withColumn("year", F.year("date"))
-    finest = aggregate(
-        dimensioned,
-        ["supplier", *CUBE_DIMENSIONS],
-        transactions="count(*)",
-        spend="sum(amount)",
-        refunds="sum(least(amount, 0))",
+    finest = materialise(
+        aggregate(
+            dimensioned,
+            ["supplier", *CUBE_DIMENSIONS],
+            transactions="count(*)",
+            spend="sum(amount)",
+            refunds="sum(least(amount, 0))",
+        )
     )
     sums = {name: f"sum({name})" for name in ("transactions", "spend", "refunds")}
-    subsets = (
-        finest.repartition("supplier")
-        .selectExpr("*", f"explode(sequence(0, {2 ** len(CUBE_DIMENSIONS) - 1})) AS subset")
-        .selectExpr(
-            "supplier",
-            *(
-                f"IF(getbit(subset, {bit}) = 1, {name}, NULL) AS {name}"
-                for bit, name in enumerate(CUBE_DIMENSIONS)
-            ),
-            *sums,
-        )
+    amounts = _in_every_subset(aggregate(finest, CUBE_DIMENSIONS, **sums), *sums)
+    suppliers = aggregate(
+        _in_every_subset(finest.repartition("supplier"), "supplier").distinct(),
+        CUBE_DIMENSIONS,
+        suppliers="count(*)",
     )
-    per_supplier = aggregate(subsets, ["supplier", *CUBE_DIMENSIONS], **sums)
-    return aggregate(per_supplier, CUBE_DIMENSIONS, **sums, unique_suppliers="count(*)")
+    both = amounts.unionByName(suppliers, allowMissingColumns=True)
+    return aggregate(both, CUBE_DIMENSIONS, **sums, unique_suppliers="sum(suppliers)")
+
+
+def _in_every_subset(cells: DataFrame, *kept: str) -> DataFrame:
+    """Repeat each cell for every subset of the dimensions. Unlike a cube, this keeps partitions."""
+    subsets = f"explode(sequence(0, {2 ** len(CUBE_DIMENSIONS) - 1})) AS subset"
+    return cells.selectExpr("*", subsets).selectExpr(
+        *kept,
+        *(
+            f"IF(getbit(subset, {bit}) = 1, {name}, NULL) AS {name}"
+            for bit, name in enumerate(CUBE_DIMENSIONS)
+        ),
+    )
+
+
+def _shares(
+    all_spend: str = "sum(spend) OVER ()", all_rows: str = "sum(transactions) OVER ()"
+) -> list[Column]:
+    """A group's percents of all spend and rows. The defaults suit a list of months or categories."""
+    return [
+        percent("spend", all_spend).alias("pct_of_total_spend"),
+        percent("transactions", all_rows).alias("pct_of_total_transactions"),
+    ]

@@ -70,18 +70,23 @@ def extend_supplier_sketches(stored: DataFrame, new_payments: DataFrame) -> Data
 def supplier_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct suppliers in each month, its trailing year, and all months so far."""
 
-    def suppliers_within(months: str) -> str:
-        span = f"PARTITION BY department ORDER BY month_no RANGE {months} PRECEDING"
-        return f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({span}))"
-
-    return sketches.withColumn("month", month_label("month_no")).selectExpr(
-        "department",
-        "month",
-        "transactions",
-        "hll_sketch_estimate(sketch) AS month_suppliers",
-        f"{suppliers_within('11')} AS year_suppliers",
-        f"{suppliers_within('UNBOUNDED')} AS suppliers_to_date",
+    def merged(months_before: str) -> str:
+        span = f"PARTITION BY department ORDER BY month_no RANGE {months_before} PRECEDING"
+        return f"hll_union_agg(sketch) OVER ({span})"
+
+    spans = sketches.withColumn("month", month_label("month_no")).selectExpr(
+        "*",
+        "sketch AS month_suppliers",
+        f"{merged('11')} AS year_suppliers",
+        f"{merged('UNBOUNDED')} AS suppliers_to_date",
+    )
+    # A sketch that was never merged estimates from the order in which it met the names. Merging
+    # it with itself leaves an estimate that depends on the set of names alone.
+    estimates = (
+        f"hll_sketch_estimate(hll_union({name}, {name})) AS {name}"
+        for name in ("month_suppliers", "year_suppliers", "suppliers_to_date")
     )
+    return spans.selectExpr("department", "month", "transactions", *estimates)
 
 
 def frequent_suppliers(payments: DataFrame) -> DataFrame:

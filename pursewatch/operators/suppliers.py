@@ -125,7 +125,7 @@ def _close_cores(addresses: DataFrame) -> DataFrame:
 
 def _firm_duplicates(by_firm: DataFrame, limits: Limits) -> DataFrame:
     days = (
-        anomalies.payment_series(by_firm, [*SERIES_KEY, "spelling"])
+        anomalies.payment_series(by_firm, "spelling")
         .selectExpr("*", f"{anomalies.repeats_closely(limits)} AS flagged_alone")
         .selectExpr("*", "posexplode(dates) AS (place, date)")
     )

@@ -104,7 +104,7 @@ def supplier_outliers(
 
 
 def _with_sorted_quartiles(bought: DataFrame) -> DataFrame:
-    group = "PARTITION BY department, supplier"
+    group = "PARTITION BY supplier, department"
     placed = bought.selectExpr(
         "*",
         f"row_number() OVER ({group} ORDER BY amount) - 1 AS place",

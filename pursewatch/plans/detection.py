@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pursewatch.operators import anomalies, findings, repeats, thresholds
+from pursewatch.operators import anomalies, findings, repeats, thresholds, warning_signs
 from pursewatch.plans.common import as_result, classified_payments, ledger_anomalies, output_folder
 from pursewatch.schemas import ANOMALY_COLUMNS
 from pursewatch.sources.sinks import write_csv, write_table
@@ -91,6 +91,23 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_result(repeats.match_refunds(Tables(spark, data_dir).payments))
 
 
+def unrecovered_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List repeated payments that no refund has made good, with the sum still to recover."""
+    return as_result(warning_signs.unrecovered_duplicates(Tables(spark, data_dir).payments))
+
+
+def unfamiliar_supplier_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find large sums paid to suppliers that are new to a department, or were long dormant."""
+    tables = Tables(spark, data_dir)
+    return as_result(warning_signs.unfamiliar_suppliers(tables.payments, tables.thresholds))
+
+
+def threshold_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether a department's payments crowd just under its high-payment threshold."""
+    tables = Tables(spark, data_dir)
+    return as_result(warning_signs.threshold_bunching(tables.payments, tables.thresholds))
+
+
 def anomaly_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count findings in total and by type, severity and department."""
     return findings.breakdowns(ledger_anomalies(Tables(spark, data_dir)))

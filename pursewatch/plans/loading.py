@@ -76,3 +76,10 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that came more than once, and the payments a plain load would count again."""
     tables = Tables(spark, data_dir)
     return as_result(delivery_checks.repeated_deliveries(tables.inbox, tables.layouts))
+
+
+def suspected_date_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find loaded lines that fall in the wrong month because their date was written month first."""
+    tables = Tables(spark, data_dir)
+    lines = materialise(ingest.load_lines(tables.inbox, tables.layouts).drop(*ingest.RAW_COLUMNS))
+    return as_result(delivery_checks.date_swaps(lines))

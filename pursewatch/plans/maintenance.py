@@ -10,7 +10,7 @@ from pursewatch.plans.common import as_result, classified_payments, output_folde
 from pursewatch.schemas import STANDARD_COLUMNS
 from pursewatch.sources.keyed_table import KeyedTable
 from pursewatch.sources.sinks import write_once, write_table
-from pursewatch.sources.storage import materialise
+from pursewatch.sources.storage import fingerprint, materialise
 from pursewatch.sources.tables import Tables
 
 
@@ -39,12 +39,15 @@ def refresh_monthly_totals(
 ) -> DataFrame:
     """Restate the stored monthly category ``totals`` after deliveries; shows them before and after.
 
-    The ledger is read only by the first run into a folder, which stores each file's share of the
-    totals. Later runs need those shares and the inbox alone.
+    Each file's share of the totals is stored too. While the ledger and the rules stay as they
+    are, later runs work from those shares and classify nothing but the deliveries.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "refresh_monthly_totals")
-    of_ledger = write_once(refresh.file_totals(classified_payments(tables)), f"{folder}/per_file")
+    inputs = fingerprint(tables.payments, tables.lookup, tables.keywords)
+    of_ledger = write_once(
+        refresh.file_totals(classified_payments(tables)), f"{folder}/per_file/{inputs}"
+    )
     opening = roll_up(of_ledger, *refresh.TOTALS_KEY)
     totals = KeyedTable.like(opening, f"{folder}/totals", refresh.TOTALS_KEY)
     if not totals.exists():

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pursewatch.functions.shipping import ship_with_tasks
-from pursewatch.operators.partitioning import spread_if_small
+from pursewatch.sources.sizing import spread_if_small
 
 ship_with_tasks(__name__)
 
@@ -91,9 +91,9 @@ def split_records(content: bytes, encoding: str) -> Iterator[list[str]]:
 
 def cut_into_pieces(content: bytes, piece_bytes: int) -> Iterator[tuple[bytes, int, int]]:
     """Cut a file at record ends into smaller files that each start with its header."""
-    stream = io.BytesIO(content)
+    stream = io.BytesIO(re.sub(_LONE_CR.pattern.encode(), b" ", content))
     stream.seek(len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0)
-    records = _reader(_LONE_CR.sub(" ", line.decode("latin-1")) for line in stream)
+    records = _reader(line.decode("latin-1") for line in stream)
     next(records, None)
     header = content[: stream.tell()]
     starts, counts, widest = [stream.tell()], [0], 0

@@ -1,40 +1,45 @@
 """A folder tree of publishers' CSV files, read as an inbox with one row per file."""
 
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.sources.tables import literal_table
 
-_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+# The most that one binary value can hold, less a margin for the row around it.
+LARGEST_FILE_BYTES = 2_000_000_000
+
+_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.csv",
+    "ignoreCorruptFiles": "true",
+    "ignoreMissingFiles": "true",
+}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_AS_INBOX = (
-    "path",
-    "CAST(modificationTime AS timestamp_ntz) AS delivered_at",
-    "content",
-    "length AS size_bytes",
-)
 
 
-def read_delivery_tree(spark: SparkSession, root: str) -> DataFrame:
+@dataclass(frozen=True)
+class DeliveryTree:
+    """The files of a tree that could be read, and the ``paths`` of all that were found."""
+
+    inbox: DataFrame
+    paths: DataFrame
+
+
+def read_delivery_tree(spark: SparkSession, root: str) -> DeliveryTree:
     """The ``*.csv`` files at any depth under ``root``, delivered when they were last modified.
 
-    Like every Spark file source, this passes over names that start with '_' or '.'. A file that
-    cannot be read is logged and left out; ``list_delivery_tree`` still names it.
+    Like every Spark file source, this passes over names that start with '_' or '.'.
     """
-    reader = spark.read.format("binaryFile").options(**_OPTIONS)
-    files = reader.options(ignoreCorruptFiles="true", ignoreMissingFiles="true").load(root)
-    empty = list_delivery_tree(spark, root).join(files.select("path"), "path", "left_anti")
-    return files.selectExpr(*_AS_INBOX).unionByName(
-        empty.selectExpr("path", "X'' AS content", "0L AS size_bytes"), allowMissingColumns=True
+    files = spark.read.format("binaryFile").options(**_OPTIONS).load(root)
+    # Spark lists empty files but never scans them, so their names come from its listing.
+    listed = ([unquote(uri).replace(":///", ":/", 1)] for uri in files.inputFiles())
+    paths = literal_table(spark, listed, "path string")
+    empty = paths.join(files.select("path"), "path", "left_anti").selectExpr(
+        "path", "X'' AS content", "0L AS size_bytes"
     )
-
-
-def list_delivery_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path`` of every CSV file in Spark's listing, which unlike its scan has empty files."""
-    listed = spark.read.format("binaryFile").options(**_OPTIONS).load(root).inputFiles()
-    paths = ([unquote(uri).replace(":///", ":/", 1)] for uri in listed)
-    return literal_table(spark, paths, "path string")
+    return DeliveryTree(_as_inbox(files).unionByName(empty, allowMissingColumns=True), paths)
 
 
 def stream_delivery_tree(
@@ -45,4 +50,13 @@ def stream_delivery_tree(
     reader = reader.options(**_OPTIONS, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(root).selectExpr(*_AS_INBOX)
+    return _as_inbox(reader.load(root))
+
+
+def _as_inbox(files: DataFrame) -> DataFrame:
+    return files.where(f"length <= {LARGEST_FILE_BYTES}").selectExpr(
+        "path",
+        "CAST(modificationTime AS timestamp_ntz) AS delivered_at",
+        "content",
+        "length AS size_bytes",
+    )

@@ -1,12 +1,12 @@
-"""Writers for published results. Each replaces the earlier version of its output."""
+"""Writers for published results. Each replaces its own earlier output, and nothing else."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pursewatch.sources.storage import exists, literally, read_table, side_by_side
+from pursewatch.sources.storage import claim, exists, literally, read_table, side_by_side
 from pursewatch.sources.tables import literal_table
 
 # Common CSV instead of Spark's own dialect: quotes are doubled and no cell is trimmed.
@@ -21,7 +21,7 @@ _CSV_DIALECT = {
 
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Store ``frame`` as Parquet and return the stored table."""
-    frame.write.mode("overwrite").parquet(folder)
+    _replacing(frame, folder).parquet(folder)
     return read_table(frame.sparkSession, folder, frame.schema)
 
 
@@ -41,7 +41,7 @@ def write_once(frame: DataFrame, folder: str) -> DataFrame:
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Publish ``frame`` as headed UTF-8 CSV files; without rows, only the header is written."""
-    frame.write.mode("overwrite").options(**_CSV_DIALECT, emptyValue="").csv(folder)
+    _replacing(frame, folder).options(**_CSV_DIALECT, emptyValue="").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -52,13 +52,13 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def write_json(frame: DataFrame, folder: str) -> DataFrame:
     """Store each row as one JSON object, leaving out null fields, and return the stored rows."""
-    frame.write.mode("overwrite").json(folder, ignoreNullFields=True)
+    _replacing(frame, folder).json(folder, ignoreNullFields=True)
     return frame.sparkSession.read.schema(frame.schema).json(literally(folder), mode="FAILFAST")
 
 
 def write_text(frame: DataFrame, folder: str, split_by: Sequence[str] = ()) -> None:
     """Publish the ``text`` column as plain text, in one subfolder per value of ``split_by``."""
-    frame.select(*split_by, "text").write.mode("overwrite").partitionBy(*split_by).text(folder)
+    _replacing(frame.select(*split_by, "text"), folder).partitionBy(*split_by).text(folder)
 
 
 def append_batch(
@@ -80,3 +80,8 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if not exists(spark, folder):
         return nothing
     return read_table(spark, folder, schema).selectExpr(*nothing.columns)
+
+
+def _replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
+    claim(frame.sparkSession, folder)
+    return frame.write.mode("overwrite")

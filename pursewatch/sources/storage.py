@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from pathlib import Path
 from typing import TypeVar
 
@@ -13,8 +13,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pursewatch.sources.sizing import estimated_bytes
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_CHEAP_BYTES = 8 << 20
+
 T = TypeVar("T")
 
 
@@ -62,6 +66,11 @@ def materialise(frame: DataFrame, options: dict[str, str] | None = None) -> Data
     return read_table(spark, folder, frame.schema)
 
 
+def reusable(frame: DataFrame) -> DataFrame:
+    """Materialise a table that is needed twice, unless it is quicker to compute than to store."""
+    return frame if estimated_bytes(frame) <= _CHEAP_BYTES else materialise(frame)
+
+
 def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialise independent tables side by side."""
     steps = (partial(materialise, frame) for frame in frames)
@@ -88,6 +97,28 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Mark ``folder`` as an output of this library, unless it holds someone else's files.
+
+    Only a claimed folder is ever written over, so a mistyped path cannot cost anyone their data.
+    The mark lies beside the folder, where it survives a write that stops halfway.
+    """
+    file_system, path = _locate(spark, folder)
+    _, mark = _locate(spark, f"{folder}/../.{path.getName()}.pursewatch")
+    if file_system.exists(mark):
+        return
+    if file_system.exists(path) and file_system.listStatusIterator(path).hasNext():
+        raise FileExistsError(f"{folder} holds files that no job of this library wrote.")
+    file_system.create(mark).close()
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A short text that changes whenever a file of the given stored tables does."""
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    files = reduce(DataFrame.union, (table.selectExpr(f"{stamp} AS stamp") for table in tables))
+    return files.selectExpr("hex(coalesce(bit_xor(DISTINCT stamp), 0))").first()[0]
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -68,6 +68,15 @@ def test_a_later_load_extends_stored_sketches(spark, data_dir, payments):
     check_supplier_counts(rows(sketches.supplier_counts(extended)), payments)
 
 
+def test_repeating_or_reordering_payments_changes_no_supplier_count(spark, data_dir):
+    def counts(ledger):
+        estimated = sketches.supplier_counts(sketches.supplier_sketches(ledger))
+        return rows(estimated.drop("transactions"))
+
+    ledger = Tables(spark, data_dir).payments
+    assert counts(ledger.union(ledger).repartition(5)) == counts(ledger.coalesce(1))
+
+
 def test_all_frequent_suppliers_are_found_and_no_rare_one(spark, data_dir, payments):
     sizes = Counter(department for department, *_ in payments)
     exact = Counter((department, supplier) for department, _, supplier, _ in payments if supplier)

@@ -1,5 +1,6 @@
 """Work handed to a language model. The models and their replies are made up for the tests."""
 
+import io
 import json
 import uuid
 from dataclasses import dataclass
@@ -9,7 +10,14 @@ import pytest
 
 from pursewatch import schemas
 from pursewatch.functions.shipping import ship_with_tasks
-from pursewatch.learning.language_model import MODEL_SETTING, ModelUnavailable, ask
+from pursewatch.learning.language_model import (
+    KEY_VARIABLE,
+    MODEL_SETTING,
+    URL_SETTING,
+    ModelUnavailable,
+    ask,
+    configured_model,
+)
 from pursewatch.learning.model_tier import classify_with_model
 from pursewatch.plans import modelling, reporting
 from pursewatch.sources.tables import literal_table
@@ -65,6 +73,25 @@ def test_a_failing_request_is_tried_again_but_not_forever():
         ask(FlakyModel(failures=3), "", "{}", pause=0)
 
 
+def test_a_configured_address_gets_a_chat_request(spark, configure, monkeypatch):
+    requests = []
+
+    def answer(request, timeout):
+        requests.append(request)
+        return io.BytesIO(b'{"choices": [{"message": {"content": "A briefing."}}]}')
+
+    # The address and the key are made up, and no connection is opened.
+    configure({MODEL_SETTING: "some-model", URL_SETTING: "https://models.invalid/chat/completions"})
+    monkeypatch.setenv(KEY_VARIABLE, "not-a-real-key")
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    assert ask(configured_model(spark), "Be brief.", "{}") == "A briefing."
+    (request,) = requests
+    assert request.get_header("Authorization") == "Bearer not-a-real-key"
+    body = json.loads(request.data)
+    assert body["model"] == "some-model"
+    assert [message["content"] for message in body["messages"]] == ["Be brief.", "{}"]
+
+
 def test_each_text_is_asked_about_once_unless_the_answer_was_unusable(spark, keywords, tmp_path):
     texts = ["Routers ref 1", "ROUTERS  ref 22", "Plea hearing", "Odds and ends", None]
     payments = ledger(spark, [payment(expense_type="", description=text) for text in texts])

@@ -135,7 +135,7 @@ def test_a_folder_tree_reads_like_an_inbox(spark, layouts, tmp_path):
     for path, content in files.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
-    lines = ingest.load_lines(read_delivery_tree(spark, str(tmp_path)), layouts)
+    lines = ingest.load_lines(read_delivery_tree(spark, str(tmp_path)).inbox, layouts)
     assert rows(lines, "department", "source_file", "status") == [
         ("2025", "a.csv", "unknown_department"),
         ("HMRC", "a+b %20 (1) é.csv", "loaded"),

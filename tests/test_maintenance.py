@@ -84,6 +84,9 @@ def test_stored_totals_follow_deliveries_and_count_none_twice(spark, data, tmp_p
     add_rows(data, "spend_files", [LATER_FILE])
     assert actions() == ["unchanged", "unchanged", "updated"]
     assert rows(stored.read(), "spend") == [(3,), (30,), (5000,)]
+    add_rows(data, "payments", numbered([payment(1, department="DfT")], first_id=4))
+    assert actions() == ["unchanged", "unchanged", "updated"]
+    assert rows(stored.read(), "spend") == [(3,), (31,), (5000,)]
 
 
 def test_the_register_marks_resolved_findings_and_reopens_them(spark, data, tmp_path):
