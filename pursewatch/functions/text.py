@@ -27,6 +27,11 @@ def clean_supplier(text: Column | str) -> Column:
     return F.upper(strip(text))
 
 
+def fold_case(text: Column | str) -> Column:
+    """Lower case for comparing, in which Greek sigma no longer depends on its place in a word."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def payment_text() -> Column:
     """A payment's expense type and description as one text, without blanks or repetition."""
     parts = "array_distinct(array(nullif(expense_type, ''), nullif(description, '')))"

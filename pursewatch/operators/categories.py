@@ -3,11 +3,10 @@
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pursewatch.operators.grouping import aggregate
 from pursewatch.operators.joins import join_lookup
-from pursewatch.operators.keywords import keyword_matcher
+from pursewatch.operators.keywords import with_first_match
 from pursewatch.schemas import UNCATEGORISED
 from pursewatch.sources.storage import materialise
 
@@ -34,27 +33,20 @@ def classify(
 
     The steps are the direct ``lookup`` (pass None to skip it), keywords in the description, and
     keywords in the expense type. What is left is 'Uncategorised'. Payments are not shuffled, and
-    the text of those that the lookup decides is never searched.
+    a text is searched only if the steps before it have decided nothing.
     """
     payments = payments.drop("category", "tier")
     if lookup is None:
         looked_up = payments.selectExpr("*", "string(NULL) AS _by_lookup")
     else:
         looked_up = with_lookup_category(payments, lookup, "_by_lookup")
-    searched = keyword_matcher(keywords, whole_words).with_categories(
-        looked_up,
-        {
-            "_by_description": F.expr("IF(_by_lookup IS NULL, description, NULL)"),
-            "_by_expense_type": F.expr("IF(_by_lookup IS NULL, expense_type, NULL)"),
-        },
-    )
-    return searched.selectExpr(
-        "* EXCEPT (_by_lookup, _by_description, _by_expense_type)",
-        f"coalesce(_by_lookup, _by_description, _by_expense_type, '{UNCATEGORISED}') AS category",
-        f"""CASE WHEN _by_lookup IS NOT NULL THEN {Tier.LOOKUP}
-                 WHEN _by_description IS NOT NULL THEN {Tier.DESCRIPTION}
-                 WHEN _by_expense_type IS NOT NULL THEN {Tier.EXPENSE_TYPE}
-                 ELSE {Tier.NONE} END AS tier""",
+    searched = with_first_match(looked_up, keywords, ["description", "expense_type"], whole_words)
+    decision = f"""CASE WHEN _by_lookup IS NOT NULL
+        THEN struct({Tier.LOOKUP} AS place, _by_lookup AS category)
+        ELSE coalesce(keyword_match, struct({Tier.NONE} AS place, '{UNCATEGORISED}' AS category))
+        END AS _decision"""
+    return searched.selectExpr("* EXCEPT (_by_lookup, keyword_match)", decision).selectExpr(
+        "* EXCEPT (_decision)", "_decision.category", "_decision.place AS tier"
     )
 
 

@@ -1,172 +1,149 @@
 """Finding category keywords in text, ignoring case but not accents.
 
-A keyword table of ordinary size is compiled into a few patterns that Arrow runs over whole
-batches, once per distinct text. That needs no shuffle, and is several times faster than the JVM's
-backtracking expressions. A larger table is matched by a join instead.
+Keywords are literal and match anywhere, so 'IT' is found in 'audit'. Null text and empty keywords
+match nothing. A keyword table of ordinary size becomes part of the plan's expressions, which needs
+no shuffle. A table over ``spark.pursewatch.maxCompiledKeywords`` is matched by a join instead.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
-from typing import Protocol
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pursewatch.functions.shipping import ship_with_tasks
-from pursewatch.functions.text import WORD_CHARACTERS
+from pursewatch.functions.text import WORD_CHARACTERS, fold_case
 from pursewatch.operators.grouping import aggregate
 from pursewatch.operators.joins import join_lookup
 
-ship_with_tasks(__name__)
-
 COMPILED_KEYWORDS_SETTING = "spark.pursewatch.maxCompiledKeywords"
-DEFAULT_COMPILED_KEYWORDS = 5_000
-_KEYWORDS_PER_PATTERN = 200
-_KEYWORDS_PER_SCREEN = 12
+DEFAULT_COMPILED_KEYWORDS = 1_000
+
+_KEYWORDS_PER_PATTERN = 32
+_SCREENED_LETTERS = 3
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
 
+# Java looks behind by whole code points only if the pattern itself holds one beyond 16 bits.
+_WORD_START = f"(?<![{WORD_CHARACTERS}\N{DESERET SMALL LETTER LONG I}])"
+_WORD_END = f"(?![{WORD_CHARACTERS}])"
+
+
+def with_first_match(
+    frame: DataFrame, keywords: DataFrame, texts: Sequence[str], whole_words: bool = False
+) -> DataFrame:
+    """Add ``keyword_match`` for the first of the columns ``texts`` that holds a keyword, or null.
+
+    The match has that column's ``place``, counted from 1, and the ``category`` of its best
+    keyword: the lowest priority, then the first name. With ``whole_words``, an occurrence counts
+    only if no letter or digit touches it.
+    """
+    needles = _needles(keywords)
+    rules = _collect_if_few(needles)
+    if rules is None:
+        names = {f"_best_in_{text}": text for text in texts}
+        best = "min(struct(priority, category)).category"
+        searched = _join_texts(frame, needles, names, best, whole_words)
+        outcomes = [
+            F.when(F.isnotnull(name), _match(place, F.col(name)))
+            for place, name in enumerate(names, start=1)
+        ]
+    else:
+        names = {f"_folded_{text}": fold_case(text) for text in texts}
+        searched = frame.withColumns(names)
+        patterns = list(_patterns_by_rank(rules, whole_words))
+        outcomes = [
+            F.when(F.rlike(name, pattern), _match(place, category))
+            for place, name in enumerate(names, start=1)
+            for pattern, category in patterns
+        ]
+    no_match = F.expr("CAST(NULL AS struct<place: int, category: string>)")
+    return searched.withColumn("keyword_match", F.coalesce(*outcomes, no_match)).drop(*names)
 
-class KeywordMatcher(Protocol):
-    """Both methods add one column per entry of ``texts``, named by its key."""
 
-    def with_categories(self, frame: DataFrame, texts: dict[str, Column]) -> DataFrame:
-        """The category of the best keyword in each text (lowest priority, then name), or null."""
+def with_keyword_lists(frame: DataFrame, keywords: DataFrame, lists: Mapping[str, str]) -> DataFrame:
+    """Add a column per key of ``lists``, with the distinct keywords in the column that it names."""
+    needles = _needles(keywords)
+    rules = _collect_if_few(needles)
+    if not rules:
+        found = _join_texts(frame, needles, lists, "collect_set(keyword)", whole_words=False)
+        return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    needle_of = {rule.keyword: rule.needle for rule in rules}
+    spelled, folded = F.lit(list(needle_of)), F.lit(list(needle_of.values()))
 
-    def with_keywords(self, frame: DataFrame, texts: dict[str, Column]) -> DataFrame:
-        """The list of distinct keywords in each text, as the keyword table spells them."""
+    def keywords_in(text: Column) -> Column:
+        return F.filter(spelled, lambda _, place: F.contains(text, F.get(folded, place)))
 
+    found = F.transform(F.array(*map(fold_case, lists.values())), keywords_in)
+    columns = {name: F.get("_found", place) for place, name in enumerate(lists)}
+    return frame.withColumn("_found", found).withColumns(columns).drop("_found")
 
-def keyword_matcher(keywords: DataFrame, whole_words: bool = False) -> KeywordMatcher:
-    """A matcher for literal keywords. Null text and empty keywords match nothing.
 
-    Keywords match anywhere, so 'IT' is found in 'audit'. With ``whole_words``, an occurrence
-    counts only if no letter or digit touches it.
-    """
-    settings = keywords.sparkSession.conf
+def _needles(keywords: DataFrame) -> DataFrame:
+    usable = keywords.where("keyword != ''")
+    return usable.select("priority", "category", fold_case("keyword").alias("needle"), "keyword")
+
+
+def _collect_if_few(needles: DataFrame) -> list[Row] | None:
+    """All rows in order of rank, or None if there are too many to be part of a plan."""
+    settings = needles.sparkSession.conf
     limit = int(settings.get(COMPILED_KEYWORDS_SETTING, str(DEFAULT_COMPILED_KEYWORDS)))
-    usable = keywords.where("keyword != ''").select("priority", "category", "keyword")
-    rules = usable.take(limit + 1)
-    if len(rules) > limit:
-        return _JoinedKeywords(usable, whole_words)
-    return _CompiledKeywords(rules, whole_words)
-
-
-class _CompiledKeywords:
-    def __init__(self, rules: Sequence[Row], whole_words: bool):
-        self._whole_words = whole_words
-        self._ranked = defaultdict(list)
-        for priority, category, keyword in sorted(set(rules)):
-            self._ranked[priority, category].append(keyword)
-
-    def with_categories(self, frame: DataFrame, texts: dict[str, Column]) -> DataFrame:
-        patterns = [
-            (category, self._pattern(chunk))
-            for (_, category), keywords in self._ranked.items()
-            for chunk in _chunks(keywords, _KEYWORDS_PER_PATTERN)
-        ]
+    rules = needles.take(limit + 1)
+    return sorted(rules) if len(rules) <= limit else None
+
+
+def _match(place: int, category: Column) -> Column:
+    return F.named_struct(F.lit("place"), F.lit(place), F.lit("category"), category)
+
 
-        @F.arrow_udf("string")
-        def keyword_category(batch: pa.Array) -> pa.Array:
-            return _first_match(batch, patterns)
-
-        return frame.withColumns({name: keyword_category(text) for name, text in texts.items()})
-
-    def with_keywords(self, frame: DataFrame, texts: dict[str, Column]) -> DataFrame:
-        distinct = sorted({keyword for keywords in self._ranked.values() for keyword in keywords})
-        patterns = {
-            self._pattern(screened): {keyword: self._pattern([keyword]) for keyword in screened}
-            for screened in _chunks(distinct, _KEYWORDS_PER_SCREEN)
-        }
-
-        @F.arrow_udf("array<string>")
-        def keywords_in(batch: pa.Array) -> pa.Array:
-            return _all_matches(batch, patterns)
-
-        return frame.withColumns({name: keywords_in(text) for name, text in texts.items()})
-
-    def _pattern(self, keywords: Sequence[str]) -> str:
-        any_keyword = "|".join(map(re.escape, keywords))
-        if not self._whole_words:
-            return any_keyword
-        return f"(?:^|[^{WORD_CHARACTERS}])(?:{any_keyword})(?:$|[^{WORD_CHARACTERS}])"
-
-
-def _chunks(keywords: Sequence[str], size: int) -> list[Sequence[str]]:
-    return [keywords[start : start + size] for start in range(0, len(keywords), size)]
-
-
-def _first_match(texts: pa.Array, patterns: Sequence[tuple[str, str]]) -> pa.Array:
-    encoded = texts.dictionary_encode()
-    labels = pa.nulls(len(encoded.dictionary), pa.string())
-    for label, pattern in reversed(patterns):
-        found = pc.match_substring_regex(encoded.dictionary, pattern, ignore_case=True)
-        labels = pc.if_else(found, label, labels)
-    return labels.take(encoded.indices)
-
-
-def _all_matches(texts: pa.Array, patterns: dict[str, dict[str, str]]) -> pa.Array:
-    """Single keywords are looked for only in the texts that pass the screen of their group."""
-    encoded = texts.fill_null("").dictionary_encode()
-    labels = [[] for _ in range(len(encoded.dictionary))]
-    for screen, keywords in patterns.items():
-        passed = pc.match_substring_regex(encoded.dictionary, screen, ignore_case=True)
-        places, candidates = pc.indices_nonzero(passed), encoded.dictionary.filter(passed)
-        for keyword, pattern in keywords.items():
-            found = pc.match_substring_regex(candidates, pattern, ignore_case=True)
-            for place in places.filter(found).to_numpy():
-                labels[place].append(keyword)
-    return pa.array(labels, pa.list_(pa.string())).take(encoded.indices)
-
-
-class _JoinedKeywords:
-    """Joins each position of each distinct text to the keywords that begin like it."""
-
-    def __init__(self, keywords: DataFrame, whole_words: bool):
-        longest_fit = f"array_max(filter(array{_ANCHOR_LENGTHS}, size -> size <= length(needle)))"
-        self._whole_words = whole_words
-        self._keywords = (
-            keywords.distinct()
-            .withColumn("needle", _fold_case("keyword"))
-            .selectExpr("*", f"left(needle, {longest_fit}) AS anchor")
-        )
-
-    def with_categories(self, frame: DataFrame, texts: dict[str, Column]) -> DataFrame:
-        return self._attach(frame, texts, "min(struct(priority, category)).category")
-
-    def with_keywords(self, frame: DataFrame, texts: dict[str, Column]) -> DataFrame:
-        found = self._attach(frame, texts, "sort_array(collect_set(keyword))")
-        return found.withColumns({name: F.coalesce(name, F.array()) for name in texts})
-
-    def _attach(self, frame: DataFrame, texts: dict[str, Column], summary: str) -> DataFrame:
-        distinct = frame.select(F.explode(F.array(*texts.values())).alias("_text")).distinct()
-        per_text = aggregate(self._occurrences(distinct), ["_text"], _found=summary)
-        for name, text in texts.items():
-            found = per_text.withColumnRenamed("_found", name)
-            frame = join_lookup(frame.withColumn("_text", text), found, ["_text"], "left")
-        return frame.drop("_text")
-
-    def _occurrences(self, texts: DataFrame) -> DataFrame:
-        anchors = ", ".join(f"substr(haystack, place, {size})" for size in _ANCHOR_LENGTHS)
-        places = (
-            texts.where("_text != ''")
-            .withColumn("haystack", _fold_case("_text"))
-            .selectExpr("*", "explode(sequence(1, length(haystack))) AS place")
-            .selectExpr("*", f"explode(array_distinct(array({anchors}))) AS anchor")
-        )
-        found = join_lookup(places, self._keywords, ["anchor"]).where(
-            "substr(haystack, place, length(needle)) = needle"
-        )
-        if not self._whole_words:
-            return found
-        neighbours = F.expr(
-            "substr(' ' || haystack, place, 1) || substr(haystack, place + length(needle), 1)"
-        )
-        return found.where(~neighbours.rlike(f"[{WORD_CHARACTERS}]"))
-
-
-def _fold_case(text: str) -> Column:
-    """Lower case, with the letters that have two small forms brought to one."""
-    return F.translate(F.lower(text), "ςſµ", "σsμ")
+def _patterns_by_rank(rules: Sequence[Row], whole_words: bool) -> Iterator[tuple[Column, Column]]:
+    """Regular expressions with the category that each stands for, the best-ranked first."""
+    for (_, category), ranked in groupby(rules, lambda rule: (rule.priority, rule.category)):
+        needles = sorted({rule.needle for rule in ranked})
+        for start in range(0, len(needles), _KEYWORDS_PER_PATTERN):
+            pattern = _any_of(needles[start : start + _KEYWORDS_PER_PATTERN], whole_words)
+            yield F.lit(pattern), F.lit(category)
+
+
+def _any_of(needles: Sequence[str], whole_words: bool) -> str:
+    """A regular expression that finds any of ``needles``.
+
+    Java tries every alternative at every place in a text. Looking ahead at the first letters rules
+    most places out in one step, which makes the search about three times faster.
+    """
+    first_letters = zip(*(needle[:_SCREENED_LETTERS] for needle in needles), strict=False)
+    screen = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in first_letters)
+    start, end = (_WORD_START, _WORD_END) if whole_words else ("", "")
+    return f"(?={screen}){start}(?:{'|'.join(map(re.escape, needles))}){end}"
+
+
+def _join_texts(
+    frame: DataFrame, needles: DataFrame, texts: Mapping[str, str], summary: str, whole_words: bool
+) -> DataFrame:
+    """Add a column per key of ``texts``, with the aggregate ``summary`` of that text's keywords."""
+    distinct = frame.select(F.explode(F.array(*texts.values())).alias("_text")).distinct()
+    per_text = aggregate(_occurrences(distinct, needles, whole_words), ["_text"], _found=summary)
+    for name, text in texts.items():
+        frame = join_lookup(frame, per_text.toDF(text, name), [text], "left")
+    return frame
+
+
+def _occurrences(texts: DataFrame, needles: DataFrame, whole_words: bool) -> DataFrame:
+    """Join each place in each text to the keywords that begin like it, and keep the true hits."""
+    longest_fit = f"array_max(filter(array{_ANCHOR_LENGTHS}, size -> size <= length(needle)))"
+    anchored = needles.distinct().selectExpr("*", f"left(needle, {longest_fit}) AS anchor")
+    anchors = ", ".join(f"substr(haystack, place, {size})" for size in _ANCHOR_LENGTHS)
+    places = (
+        texts.where("_text != ''")
+        .withColumn("haystack", fold_case("_text"))
+        .selectExpr("*", "explode(sequence(1, length(haystack))) AS place")
+        .selectExpr("*", f"explode(array_distinct(array({anchors}))) AS anchor")
+    )
+    found = join_lookup(places, anchored, ["anchor"]).where(
+        "substr(haystack, place, length(needle)) = needle"
+    )
+    if not whole_words:
+        return found
+    neighbours = F.expr(
+        "substr(' ' || haystack, place, 1) || substr(haystack, place + length(needle), 1)"
+    )
+    return found.where(~neighbours.rlike(f"[{WORD_CHARACTERS}]"))

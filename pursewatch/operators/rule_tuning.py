@@ -7,7 +7,7 @@ from pursewatch.functions.money import percent
 from pursewatch.operators.categories import Tier, classify, with_lookup_category
 from pursewatch.operators.grouping import aggregate, roll_up, totals
 from pursewatch.operators.joins import join_lookup, with_scalars
-from pursewatch.operators.keywords import keyword_matcher
+from pursewatch.operators.keywords import with_keyword_lists
 from pursewatch.operators.ranking import rank_all, top_per_group
 from pursewatch.sources.storage import materialise
 from pursewatch.sources.tables import literal_table
@@ -121,23 +121,25 @@ def keyword_effectiveness(classified: DataFrame, keywords: DataFrame) -> DataFra
     """For every keyword and its category: payments that contain it, and how often it prevailed.
 
     Wins and losses count only payments whose deciding text holds the keyword: the description at
-    tier 1 and the expense type at tier 2.
+    tier 1 and the expense type at tier 2. Payments with the same wording are searched once.
     """
-    searched = keyword_matcher(keywords).with_keywords(
-        classified, {"in_description": F.col("description"), "in_type": F.col("expense_type")}
+    wordings = totals(classified, "description", "expense_type", "category", "tier")
+    searched = with_keyword_lists(
+        wordings, keywords, {"in_description": "description", "in_type": "expense_type"}
     )
     occurrences = searched.selectExpr(
         "*", "explode(array_union(in_description, in_type)) AS keyword"
     ).selectExpr(
         "keyword",
-        "amount",
+        "transactions",
+        "spend",
         f"""IF(tier = {Tier.DESCRIPTION} AND array_contains(in_description, keyword)
                OR tier = {Tier.EXPENSE_TYPE} AND array_contains(in_type, keyword),
                category, NULL) AS outcome""",
     )
     rules = keywords.select("keyword", "category").distinct()
     return aggregate(
-        rules.join(totals(occurrences, "keyword", "outcome"), "keyword", "left"),
+        rules.join(roll_up(occurrences, "keyword", "outcome"), "keyword", "left"),
         ["keyword", "category"],
         matches="coalesce(sum(transactions), 0)",
         wins="sum(IF(outcome = category, transactions, 0))",

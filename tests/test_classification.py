@@ -79,12 +79,14 @@ def test_keywords_are_literal_and_ignore_case_but_not_accents(spark, either_matc
 
 def test_whole_words_may_touch_no_letter_or_digit(spark, either_matcher):
     expected = dict.fromkeys(["it", "it-desk", "audit of IT", "my_it", "a\nit\n", "c++ kit"], "IT")
-    expected |= dict.fromkeys(["audit", "it2", "éit", "東it", "c++11"], "Uncategorised")
+    expected |= dict.fromkeys(["audit", "it2", "éit", "東it", "𠀀it", "c++11"], "Uncategorised")
     keywords = [("IT", "IT", 1), ("C++", "IT", 1)]
     assert categories_of(spark, expected, keywords, whole_words=True) == expected
 
 
-def test_thousands_of_keywords_keep_their_priorities(spark):
+@pytest.mark.parametrize("most_compiled", ["1000", "3000"])
+def test_thousands_of_keywords_keep_their_priorities(spark, configure, most_compiled):
+    configure({COMPILED_KEYWORDS_SETTING: most_compiled})
     keywords = [(f"code{n}x", f"Category {n % 3}", n % 3) for n in range(3000)]
     expected = {"code2999x": "Category 2", "code2999x code2997x": "Category 0"}
     assert categories_of(spark, expected, keywords, whole_words=True) == expected
