@@ -68,7 +68,7 @@ def column_profile(
 
 
 def misencoded_files(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The part of the inbox that belongs to known departments and is not valid UTF-8."""
+    """From an inbox of whole files, those of known departments that are not valid UTF-8."""
     invalid = ingest.csv_files(inbox).where("NOT is_valid_utf8(string(content))")
     known = join_lookup(invalid, layouts.select("department"), ["department"], "left_semi")
     return known.select(inbox.columns)
@@ -86,7 +86,7 @@ def compare_loads(lines_before: DataFrame, lines_after: DataFrame) -> DataFrame:
 
 
 def repeated_deliveries(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Loadable files that repeat an earlier delivery of their department byte for byte.
+    """In an inbox of whole files, those that load and repeat an earlier one of their department.
 
     Files are compared by SHA-256, so their bytes are not shuffled. Copies load exactly like
     their original, so only the original of each repeated group is parsed.

@@ -1,8 +1,9 @@
 """Loading publishers' differently laid out CSV files into one table of payments.
 
 An *inbox* has one row per delivered file: ``path``, ``delivered_at``, ``content`` and
-``size_bytes``. ``load_lines`` parses it once; the payments, the audit and the rejected records
-are all views of those lines.
+``size_bytes``. Only a huge file of a folder tree comes as several pieces, which say how many
+``records_before`` them the file has and how many cells its ``widest`` record. ``load_lines``
+parses an inbox once; the payments, the audit and the rejected records are views of those lines.
 """
 
 from pyspark.sql import DataFrame
@@ -56,7 +57,8 @@ def with_layout(files: DataFrame, layouts: DataFrame, how: str = "left") -> Data
 
 def discover_files(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every CSV file with its department, and whether that department has a layout."""
-    return with_layout(csv_files(inbox).drop("content"), layouts).selectExpr(
+    files = csv_files(inbox).where("records_before = 0").drop("content")
+    return with_layout(files, layouts).selectExpr(
         "path", "department", "source_file", "required IS NOT NULL AS known", "size_bytes"
     )
 
@@ -66,8 +68,8 @@ def check_headers(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
 
     Names compare exactly, outer spaces and case included. Column order never matters.
     """
-    files = with_layout(read_headers(csv_files(inbox)), layouts, "inner")
-    return files.selectExpr(
+    headers = read_headers(csv_files(inbox).where("records_before = 0"))
+    return with_layout(headers, layouts, "inner").selectExpr(
         "path",
         "department",
         "size(array_except(required, header)) = 0 AS accepted",

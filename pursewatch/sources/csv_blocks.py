@@ -1,34 +1,18 @@
-"""Splits the bytes of delivered CSV files into records, each file under its own header.
+"""Splits delivered CSV files into blocks of records, each file under its own header.
 
 Spark's CSV source binds columns by position and takes one schema per scan, which puts values in
-the wrong columns when publishers reorder theirs. So files are read as bytes, and tasks hand them
-to Python's standard CSV reader. All that follows, from binding to cleaning, is Spark expressions.
+the wrong columns when publishers reorder theirs. So files are read as bytes and split in tasks.
+All that follows, from binding to cleaning, is Spark expressions.
 """
 
-import codecs
-import csv
-import io
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from pursewatch.functions.shipping import ship_with_tasks
-from pursewatch.sources.sizing import spread_if_small
-
-ship_with_tasks(__name__)
+from pursewatch.sources.csv_records import cut_into_pieces, expand_content, split_records
+from pursewatch.sources.sizing import estimated_bytes, spread_if_small
 
 PIECE_BYTES = 4 << 20
-_BATCH_BYTES = 1 << 20
-_LONGEST_CELL = 2**31 - 1
-
-# Records end at LF or CRLF only. A lone CR is hidden from the reader behind a lone surrogate,
-# which decoded text cannot contain.
-_LONE_CR = re.compile("\r(?!\n)")
-_HIDDEN_CR = chr(0xDC0D)
 
 
 def read_headers(files: DataFrame) -> DataFrame:
@@ -37,7 +21,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     def header(content: bytes) -> Iterator[tuple]:
         yield (next(split_records(content, "utf-8"), []),)
 
-    return _expand_content(files, "header array<string>", header)
+    return expand_content(files, "header array<string>", header)
 
 
 def read_blocks(
@@ -47,99 +31,38 @@ def read_blocks(
 
     A block has the file's ``header``, its ``records`` as lists of cells, the number of
     ``records_before`` it in the file, and the cell count of the whole file's ``widest`` record.
-    Empty lines are no records, a byte-order mark is dropped and undecodable bytes become U+FFFD.
 
     Files stay where the scan put them, except those over ``piece_bytes``: these are cut at record
-    ends and dealt out, so that one giant delivery is parsed and cleaned by many tasks.
+    ends and dealt out, so that one giant delivery is parsed and cleaned by many tasks. An inbox
+    that takes less room than one piece is not searched for such files.
     """
 
-    def cut(content: bytes) -> Iterator[tuple]:
-        return cut_into_pieces(content, piece_bytes)
-
     def parse(content: bytes) -> Iterator[tuple]:
         header, *records = list(split_records(content, encoding)) or [[]]
         yield header, records, max(map(len, records), default=0)
 
-    whole = spread_if_small(files.where(f"size_bytes <= {piece_bytes}")).selectExpr(
-        "*", "0L AS records_before", "0 AS widest"
-    )
-    pieces = _expand_content(
-        files.where(f"size_bytes > {piece_bytes}"),
-        "content binary, records_before bigint, widest int",
-        cut,
-    ).repartition(files.sparkSession.sparkContext.defaultParallelism, "path", "records_before")
-    blocks = _expand_content(
-        whole.unionByName(pieces).withColumnRenamed("widest", "widest_elsewhere"),
-        "header array<string>, records array<array<string>>, widest_here int",
-        parse,
-    )
-    return blocks.selectExpr(
-        "* EXCEPT (widest_here, widest_elsewhere)",
-        "greatest(widest_here, widest_elsewhere) AS widest",
+    if estimated_bytes(files) <= piece_bytes:
+        pieces = spread_if_small(files)
+    else:
+        ordinary = spread_if_small(files.where(f"size_bytes <= {piece_bytes}"))
+        large = files.where(f"size_bytes > {piece_bytes}")
+        pieces = ordinary.unionByName(_cut_and_deal(large, piece_bytes))
+    parsed = "header array<string>, records array<array<string>>, widest_here int"
+    return expand_content(pieces, parsed, parse).selectExpr(
+        "* EXCEPT (widest, widest_here)", "greatest(widest, widest_here) AS widest"
     )
 
 
-def split_records(content: bytes, encoding: str) -> Iterator[list[str]]:
-    """The cells of each record in a file, the header first."""
-    text = content.removeprefix(codecs.BOM_UTF8).decode(encoding, "replace")
-    text, hidden = _LONE_CR.subn(_HIDDEN_CR, text)
-    records = _reader(io.StringIO(text, newline=""))
-    if hidden:
-        return ([cell.replace(_HIDDEN_CR, "\r") for cell in record] for record in records)
-    return records
-
-
-def cut_into_pieces(content: bytes, piece_bytes: int) -> Iterator[tuple[bytes, int, int]]:
-    """Cut a file at record ends into smaller files that each start with its header."""
-    stream = io.BytesIO(re.sub(_LONE_CR.pattern.encode(), b" ", content))
-    stream.seek(len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0)
-    records = _reader(line.decode("latin-1") for line in stream)
-    next(records, None)
-    header = content[: stream.tell()]
-    starts, counts, widest = [stream.tell()], [0], 0
-    record_start = stream.tell()
-    for count, record in enumerate(records):
-        if record_start >= starts[-1] + piece_bytes:
-            starts.append(record_start)
-            counts.append(count)
-        record_start, widest = stream.tell(), max(widest, len(record))
-    for start, end, count in zip(starts, [*starts[1:], len(content)], counts, strict=True):
-        yield header + content[start:end], count, widest
-
-
-def _reader(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(_LONGEST_CELL)
-    return filter(None, csv.reader(lines))
-
-
-def _expand_content(
-    files: DataFrame, added: str, expand: Callable[[bytes], Iterable[tuple]]
-) -> DataFrame:
-    """Replace each file's ``content`` by the rows of ``expand``, repeating its other columns."""
-    added_fields = StructType.fromDDL(added)
-    added_types = to_arrow_schema(added_fields)
-
-    def assemble(carried: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
-        positions, *columns = zip(*rows, strict=True)
-        batch = carried.take(list(positions))
-        for field, values in zip(added_types, columns, strict=True):
-            batch = batch.append_column(field, pa.array(values, field.type))
-        return batch
-
-    def expand_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            carried = batch.drop_columns(["content"])
-            rows, held_bytes = [], 0
-            for position, cell in enumerate(batch["content"]):
-                content = cell.as_py() or b""
-                for row in expand(content):
-                    rows.append((position, *row))
-                    held_bytes += len(content)
-                    if held_bytes >= _BATCH_BYTES:
-                        yield assemble(carried, rows)
-                        rows, held_bytes = [], 0
-            if rows:
-                yield assemble(carried, rows)
-
-    carried_fields = [field for field in files.schema if field.name != "content"]
-    return files.mapInArrow(expand_batches, StructType(carried_fields + added_fields.fields))
+def _cut_and_deal(files: DataFrame, piece_bytes: int) -> DataFrame:
+    def cut(content: bytes) -> Iterator[tuple]:
+        return cut_into_pieces(content, piece_bytes)
+
+    return (
+        expand_content(files, "content binary, passed bigint, widest_here int", cut)
+        .selectExpr(
+            "* EXCEPT (records_before, passed, widest, widest_here)",
+            "records_before + passed AS records_before",
+            "greatest(widest, widest_here) AS widest",
+        )
+        .repartition(files.sparkSession.sparkContext.defaultParallelism, "path", "records_before")
+    )

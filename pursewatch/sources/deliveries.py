@@ -1,14 +1,17 @@
-"""A folder tree of publishers' CSV files, read as an inbox with one row per file."""
+"""A folder tree of publishers' CSV files, read as an inbox."""
 
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pursewatch.sources.tables import literal_table
+from pursewatch.operators.joins import join_lookup
+from pursewatch.sources.huge_files import read_pieces
+from pursewatch.sources.tables import WHOLE_FILE, literal_table
 
-# The most that one binary value can hold, less a margin for the row around it.
-LARGEST_FILE_BYTES = 2_000_000_000
+# A file up to this size is read by one task, and a larger one by many.
+WHOLE_FILE_SETTING = "spark.pursewatch.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 256 << 20
 
 _OPTIONS = {
     "recursiveFileLookup": "true",
@@ -37,15 +40,19 @@ def read_delivery_tree(spark: SparkSession, root: str) -> DeliveryTree:
     listed = ([unquote(uri).replace(":///", ":/", 1)] for uri in files.inputFiles())
     paths = literal_table(spark, listed, "path string")
     empty = paths.join(files.select("path"), "path", "left_anti").selectExpr(
-        "path", "X'' AS content", "0L AS size_bytes"
+        "path", "X'' AS content", "0L AS size_bytes", *WHOLE_FILE
     )
-    return DeliveryTree(_as_inbox(files).unionByName(empty, allowMissingColumns=True), paths)
+    inbox = with_huge_files_read(_as_inbox(files))
+    return DeliveryTree(inbox.unionByName(empty, allowMissingColumns=True), paths)
 
 
 def stream_delivery_tree(
     spark: SparkSession, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The same inbox as a stream that picks up each new file once, however old its timestamp."""
+    """The inbox as a stream that picks up each new file once, however old its timestamp.
+
+    Huge files arrive marked as ``unread``, so pass each batch through ``with_huge_files_read``.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(**_OPTIONS, maxFileAge="36500d")
     if files_per_batch:
@@ -53,10 +60,32 @@ def stream_delivery_tree(
     return _as_inbox(reader.load(root))
 
 
+def with_huge_files_read(inbox: DataFrame) -> DataFrame:
+    """Replace each file that is marked as ``unread`` by its pieces."""
+    if "unread" not in inbox.columns:
+        return inbox
+    whole = inbox.where("NOT unread").drop("unread")
+    huge = inbox.where("unread").select("path", "delivered_at", "size_bytes")
+    listing = huge.collect()
+    if not listing:
+        return whole
+    spark = inbox.sparkSession
+    pieces = read_pieces(spark, [file.path for file in listing], _whole_file_bytes(spark))
+    described = join_lookup(pieces, literal_table(spark, listing, huge.schema), ["path"])
+    return whole.unionByName(described)
+
+
 def _as_inbox(files: DataFrame) -> DataFrame:
-    return files.where(f"length <= {LARGEST_FILE_BYTES}").selectExpr(
+    fits = f"length <= {_whole_file_bytes(files.sparkSession)}"
+    facts = (
         "path",
         "CAST(modificationTime AS timestamp_ntz) AS delivered_at",
-        "content",
         "length AS size_bytes",
+        *WHOLE_FILE,
     )
+    whole = files.where(fits).selectExpr(*facts, "content", "false AS unread")
+    return whole.union(files.where(f"NOT {fits}").selectExpr(*facts, "X''", "true"))
+
+
+def _whole_file_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))

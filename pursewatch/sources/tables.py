@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from pursewatch import schemas
 
-_WITH_SIZE = ("*", "bigint(octet_length(content)) AS size_bytes")
+# What an inbox row says about the other pieces of its file when there are none.
+WHOLE_FILE = ("0L AS records_before", "0 AS widest")
 
 
 @dataclass
@@ -32,7 +33,7 @@ class Tables:
     @cached_property
     def inbox(self) -> DataFrame:
         """Delivered files: path, arrival time, bytes and size."""
-        return self._read("spend_files", schemas.SPEND_FILES).selectExpr(*_WITH_SIZE)
+        return as_inbox(self._read("spend_files", schemas.SPEND_FILES))
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -70,8 +71,7 @@ class Tables:
 
     def inbox_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The inbox as a stream that picks up each new Parquet file once."""
-        files = self._stream("spend_files", schemas.SPEND_FILES, files_per_batch)
-        return files.selectExpr(*_WITH_SIZE)
+        return as_inbox(self._stream("spend_files", schemas.SPEND_FILES, files_per_batch))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
@@ -84,6 +84,11 @@ class Tables:
         return reader.parquet(self.path("{" + name + "}"))
 
 
+def as_inbox(files: DataFrame) -> DataFrame:
+    """A table of ``path``, ``delivered_at`` and whole ``content`` as loading expects it."""
+    return files.selectExpr("*", "bigint(octet_length(content)) AS size_bytes", *WHOLE_FILE)
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

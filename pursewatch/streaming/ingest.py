@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pursewatch.operators import ingest
 from pursewatch.operators.categories import classify
 from pursewatch.schemas import CLASSIFIED
+from pursewatch.sources.deliveries import with_huge_files_read
 from pursewatch.sources.sinks import append_batch, read_batches
 from pursewatch.streaming.runner import RunningJob, start
 
@@ -26,7 +27,8 @@ def ingest_files(
     payments_folder = f"{output_dir}/payments"
 
     def store_batch(files: DataFrame, batch_id: int) -> None:
-        lines = ingest.load_lines(files, layouts).drop(*ingest.RAW_COLUMNS).persist()
+        parsed = ingest.load_lines(with_huge_files_read(files), layouts)
+        lines = parsed.drop(*ingest.RAW_COLUMNS).persist()
         try:
             classified = classify(ingest.kept_payments(lines, "path"), lookup, keywords)
             # Rebalancing gives few files per month, yet splits a month too large for one task.

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pursewatch import schemas, uk_rules
-from pursewatch.sources.tables import literal_table
+from pursewatch.sources.tables import as_inbox, literal_table
 
 TABLES = {
     "payments": schemas.PAYMENTS,
@@ -93,8 +93,13 @@ def deliveries(files: dict[str, bytes]) -> list[tuple]:
 
 
 def inbox(spark, files: dict[str, bytes]) -> DataFrame:
-    table = literal_table(spark, deliveries(files), schemas.SPEND_FILES)
-    return table.selectExpr("*", "bigint(octet_length(content)) AS size_bytes")
+    return as_inbox(literal_table(spark, deliveries(files), schemas.SPEND_FILES))
+
+
+def write_tree(root: Path, files: dict[str, bytes]) -> None:
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
 
 
 def add_rows(folder: Path, name: str, new_rows) -> None:

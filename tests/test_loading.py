@@ -13,9 +13,16 @@ from pursewatch.operators import delivery_checks, ingest
 from pursewatch.plans import loading
 from pursewatch.rules import RuleBook
 from pursewatch.schemas import STANDARD_COLUMNS
-from pursewatch.sources import csv_blocks
-from pursewatch.sources.deliveries import read_delivery_tree
-from tests.builders import HEADER, csv_bytes, data_folder, deliveries, inbox, line, rows
+from pursewatch.sources import csv_blocks, csv_records
+from pursewatch.sources.deliveries import WHOLE_FILE_SETTING, read_delivery_tree
+from tests.builders import HEADER, csv_bytes, data_folder, deliveries, inbox, line, rows, write_tree
+
+IN_SMALL_PIECES = {
+    WHOLE_FILE_SETTING: "5000",
+    "spark.sql.files.maxPartitionBytes": "4000",
+    "spark.sql.files.openCostInBytes": "0",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+}
 
 
 @pytest.fixture(scope="module")
@@ -115,16 +122,54 @@ def test_cutting_large_files_into_pieces_changes_nothing(spark, layouts):
 )
 def test_the_pieces_of_any_bytes_hold_the_records_of_the_whole(parts, piece_bytes):
     content = b"".join(parts)
-    header, *records = list(csv_blocks.split_records(content, "utf-8")) or [[]]
+    header, *records = list(csv_records.split_records(content, "utf-8")) or [[]]
     gathered = []
-    for piece, records_before, widest in csv_blocks.cut_into_pieces(content, piece_bytes):
-        first, *rest = list(csv_blocks.split_records(piece, "utf-8")) or [[]]
+    for piece, records_before, widest in csv_records.cut_into_pieces(content, piece_bytes):
+        first, *rest = list(csv_records.split_records(piece, "utf-8")) or [[]]
         assert (first, records_before) == (header, len(gathered))
         assert widest == max(map(len, records), default=0)
         gathered += rest
     assert gathered == records
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([b",", b'"', b"\n", b"\r", b"a"])))
+def test_open_quotes_are_those_that_swallow_the_next_line(parts):
+    content = b"".join([*parts, b"\n"])
+    *_, last = csv_records.split_records(content + b"next", "utf-8")
+    assert csv_records.ends_inside_quotes(content) == (last != ["next"])
+
+
+def test_huge_files_are_read_by_many_tasks_with_the_same_result(spark, layouts, tmp_path, configure):
+    texts = ["plain", 'two\r\n"lines"', "\n\n\n\n,\n\n\n", '"\n"\n"', "Café"]
+    records = [line(str(n) if n % 7 else "?", text=texts[n * n % 11 % 5]) for n in range(300)]
+    inch_marks = b"".join(",".join(line(text=f'{n}" pipe')).encode() + b"\n" for n in range(9))
+    write_tree(
+        tmp_path,
+        {
+            "HMRC/a+b %20 [1] é.csv": codecs.BOM_UTF8 + b"\n" * 9 + csv_bytes(*records) + inch_marks,
+            "HMRC/windows.csv": csv_bytes(*records, encoding="cp1252", ending="\r\n").rstrip(),
+            "HMRC/wide at the end.csv": csv_bytes(*records, [*line(), "one more"]),
+            "HMRC/only a header.csv": csv_bytes() + b"\r\n" * 2600,
+            "HMRC/blank.csv": b"\r\n" * 2600,
+            "HMRC/small.csv": csv_bytes(line()),
+        },
+    )
+    expected = rows(ingest.load_lines(read_delivery_tree(spark, str(tmp_path)).inbox, layouts))
+    configure(IN_SMALL_PIECES)
+    in_pieces = read_delivery_tree(spark, str(tmp_path)).inbox
+    assert in_pieces.count() > 100
+    assert rows(ingest.load_lines(in_pieces, layouts)) == expected
+    assert ingest.discover_files(in_pieces, layouts).count() == 6
+
+
+def test_a_huge_file_with_an_endless_quote_is_malformed(spark, layouts, tmp_path, configure):
+    write_tree(tmp_path, {"HMRC/a.csv": csv_bytes(line()) + b'"' + b"never closed\n" * 500})
+    configure(IN_SMALL_PIECES)
+    lines = ingest.load_lines(read_delivery_tree(spark, str(tmp_path)).inbox, layouts)
+    assert rows(ingest.audit(lines), "status", "kept") == [("malformed", 0)]
+
+
 def test_a_folder_tree_reads_like_an_inbox(spark, layouts, tmp_path):
     files = {
         "x/HMRC/a+b %20 (1) é.csv": csv_bytes(line()),
@@ -132,9 +177,7 @@ def test_a_folder_tree_reads_like_an_inbox(spark, layouts, tmp_path):
         "HMRC/2025/a.csv": csv_bytes(line()),
         "HMRC/loud.CSV": csv_bytes(line()),
     }
-    for path, content in files.items():
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_bytes(content)
+    write_tree(tmp_path, files)
     lines = ingest.load_lines(read_delivery_tree(spark, str(tmp_path)).inbox, layouts)
     assert rows(lines, "department", "source_file", "status") == [
         ("2025", "a.csv", "unknown_department"),

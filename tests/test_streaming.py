@@ -7,7 +7,7 @@ import pytest
 from pursewatch.plans import streams
 from pursewatch.plans.catalogue import jobs, sql_definitions
 from pursewatch.rules import RuleBook
-from pursewatch.sources.deliveries import stream_delivery_tree
+from pursewatch.sources.deliveries import WHOLE_FILE_SETTING, stream_delivery_tree
 from pursewatch.sources.tables import Tables
 from pursewatch.streaming import detectors, ingest
 from tests import awkward
@@ -21,6 +21,7 @@ from tests.builders import (
     payment,
     rows,
     run_sql,
+    write_tree,
 )
 
 STREAMS = [name for name, job in jobs().items() if job.__module__ == streams.__name__]
@@ -109,3 +110,12 @@ def test_files_dropped_into_a_folder_are_loaded_once_and_laid_out_by_month(spark
         ("loaded", 1, 1),
         ("missing_headers", 0, 0),
     ]
+
+
+def test_a_huge_file_in_a_watched_folder_is_never_read_whole(spark, tmp_path, configure):
+    write_tree(tmp_path, {"drops/HMRC/a.csv": csv_bytes(*(line(str(n)) for n in range(100)))})
+    configure({WHOLE_FILE_SETTING: "1000", "spark.sql.sources.binaryFile.maxLength": "1000"})
+    rules = RuleBook.built_in(spark)
+    files = stream_delivery_tree(spark, str(tmp_path / "drops"))
+    job = ingest.ingest_files(files, rules.layouts, rules.lookup, rules.keywords, str(tmp_path))
+    assert rows(job.finish(), "amount") == [(n,) for n in range(100)]
