@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.learning.language_model import LanguageModel
 from pursewatch.learning.policy_briefing import write_briefings
-from pursewatch.operators import ingest, quality, statistics
+from pursewatch.operators import ingest, quality, reports, statistics
 from pursewatch.operators.anomalies import DEFAULT_LIMITS, Limits, detect_anomalies
 from pursewatch.operators.categories import classify
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import with_scalars
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import with_scalars
+from pursewatch.primitives.storage import materialise, side_by_side
 from pursewatch.rules import RuleBook
 from pursewatch.sources.deliveries import read_delivery_tree
 from pursewatch.sources.sinks import write_csv, write_json, write_table, write_tables, write_text
-from pursewatch.sources.storage import materialise, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -88,15 +88,22 @@ def _run(
         _log_audit(_audit(lines, listing))
         raise RunFailed("No payment could be loaded.")
 
-    anomalies = materialise(detect_anomalies(payments, rules.thresholds, options.limits))
-    document, report, *_ = side_by_side(
-        inbox.sparkSession,
-        lambda: write_json(statistics.document(payments, anomalies), f"{output_dir}/statistics"),
-        lambda: write_tables(vars(quality.validate(payments)), f"{output_dir}/quality"),
+    spark = inbox.sparkSession
+    anomalies, digest, *_ = side_by_side(
+        spark,
+        lambda: materialise(detect_anomalies(payments, rules.thresholds, options.limits)),
+        lambda: reports.digest_of(payments, **quality.QUALITY_COUNTS),
         lambda: write_csv(payments, f"{output_dir}/classified_payments"),
-        lambda: write_csv(anomalies, f"{output_dir}/anomalies"),
         lambda: _log_audit(write_table(_audit(lines, listing), f"{output_dir}/audit")),
     )
+    document, report, _ = side_by_side(
+        spark,
+        lambda: write_json(
+            statistics.document(payments, anomalies, digest=digest), f"{output_dir}/statistics"
+        ),
+        lambda: write_tables(vars(quality.validate(payments, digest)), f"{output_dir}/quality"),
+        lambda: write_csv(anomalies, f"{output_dir}/anomalies"),
+    )
     try:
         write_text(write_briefings(document, options.model), f"{output_dir}/briefing")
     except PySparkException:

@@ -1,4 +1,4 @@
-"""Cleaning of published text cells."""
+"""Cleaning and comparing published text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
 
 
+def sql_text(text: str) -> str:
+    """SQL for a constant text that comes from data. Written as bytes, it needs no escaping."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def strip(text: Column | str) -> Column:
     """The text without outer Unicode white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
-from pursewatch.operators.ranking import rank_all
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.ranking import rank_all
+from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import UNCATEGORISED
-from pursewatch.sources.storage import materialise
 
 # Each feature is taken to have been seen this many more times, with labels in their usual mix.
 SMOOTHING = 4

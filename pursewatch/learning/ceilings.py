@@ -4,10 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pursewatch.operators.grouping import aggregate, month_span, with_month_number
-from pursewatch.operators.joins import join_lookup, with_scalars
 from pursewatch.operators.thresholds import HIGH_QUANTILE
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate, month_span, with_month_number
+from pursewatch.primitives.joins import join_lookup, with_scalars
+from pursewatch.primitives.storage import materialise
 
 # Each effect's columns, and the number of payments at which a group's own mean is half believed.
 EFFECTS = ((("department", "category"), 20), (("supplier",), 5), (("expense_type",), 20))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.functions.dates import month_label
-from pursewatch.operators.grouping import aggregate, fill_months, with_month_number
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate, fill_months, with_month_number
+from pursewatch.primitives.storage import materialise
 
 HORIZON_MONTHS = 6
 LEVEL_MONTHS = 12

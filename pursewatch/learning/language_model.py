@@ -10,7 +10,7 @@ from typing import Protocol
 
 from pyspark.sql import SparkSession
 
-from pursewatch.functions.shipping import ship_with_tasks
+from pursewatch.primitives.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 

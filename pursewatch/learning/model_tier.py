@@ -10,15 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pursewatch.functions.shipping import ship_with_tasks
 from pursewatch.functions.text import payment_text
 from pursewatch.learning.language_model import LanguageModel, ModelUnavailable, ask
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
-from pursewatch.operators.ranking import top_per_group
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.ranking import top_per_group
+from pursewatch.primitives.shipping import ship_with_tasks
+from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import UNCATEGORISED
 from pursewatch.sources.keyed_table import KeyedTable
-from pursewatch.sources.storage import materialise
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)

@@ -7,8 +7,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pursewatch.functions.shipping import ship_with_tasks
 from pursewatch.learning.language_model import LanguageModel, ModelUnavailable, ask
+from pursewatch.primitives.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)

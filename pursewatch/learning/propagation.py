@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from pursewatch.operators.categories import with_lookup_category
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import materialise
 
 _TYPE = ["department", "expense_type"]
 

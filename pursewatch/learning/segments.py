@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pursewatch.operators.grouping import aggregate, purchases, with_month_number
-from pursewatch.operators.joins import with_scalars
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate, purchases, with_month_number
+from pursewatch.primitives.joins import with_scalars
+from pursewatch.primitives.storage import materialise
 
 TRAITS = ("transactions", "mean_amount", "active_months", "departments")
 

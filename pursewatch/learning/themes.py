@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.functions.text import payment_text
-from pursewatch.operators.grouping import aggregate, roll_up, totals
-from pursewatch.operators.joins import join_lookup, with_scalars
-from pursewatch.operators.ranking import top_per_group
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate, roll_up, totals
+from pursewatch.primitives.joins import join_lookup, with_scalars
+from pursewatch.primitives.ranking import top_per_group
+from pursewatch.primitives.storage import materialise
 
 # Words of grammar and bookkeeping that say nothing about what was bought.
 STOP_WORDS = (

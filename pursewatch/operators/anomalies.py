@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.functions.money import one_decimal, percent_or_null, pounds, share_above
-from pursewatch.operators.grouping import aggregate, totals
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.grouping import aggregate, totals
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import reusable
 from pursewatch.schemas import ANOMALY_COLUMNS
-from pursewatch.sources.storage import reusable
 
 HIGH_PAYMENT = "high_payment"
 DUPLICATE_PATTERN = "duplicate_pattern"

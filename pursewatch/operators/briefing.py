@@ -7,10 +7,10 @@ from pursewatch.functions.dates import month_label
 from pursewatch.functions.money import one_decimal, percent, pounds
 from pursewatch.operators import reports
 from pursewatch.operators.findings import largest_first
-from pursewatch.operators.grouping import aggregate, totals
-from pursewatch.operators.joins import join_lookup
-from pursewatch.operators.ranking import top_per_group
-from pursewatch.sources.storage import materialise_all
+from pursewatch.primitives.grouping import aggregate, totals
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.ranking import top_per_group
+from pursewatch.primitives.storage import materialise_all
 
 # Each section's heading, and its sentence for a subject, an amount, a percent and any details.
 SECTIONS = {
@@ -27,9 +27,10 @@ _SCOPES = "explode(array('overall', 'department:' || department)) AS scope"
 def lines(classified: DataFrame, anomalies: DataFrame, limit: int = reports.TOP) -> DataFrame:
     """One sentence per scope, section and rank, with the figures that it states."""
     cells, per_supplier, largest_risks = materialise_all(
-        reports.monthly_totals(classified, "department", "category"),
-        totals(classified, "department", "supplier"),
-        top_per_group(anomalies, ["department"], largest_first(), limit),
+        classified.sparkSession,
+        lambda: reports.monthly_totals(classified, "department", "category"),
+        lambda: totals(classified, "department", "supplier"),
+        lambda: top_per_group(anomalies, ["department"], largest_first(), limit),
     )
     scoped_cells = cells.withColumn("month", month_label("month_no")).selectExpr("*", _SCOPES)
     groups = (

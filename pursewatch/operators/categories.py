@@ -4,11 +4,11 @@ from enum import IntEnum
 
 from pyspark.sql import DataFrame
 
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
 from pursewatch.operators.keywords import with_first_match
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import UNCATEGORISED
-from pursewatch.sources.storage import materialise
 
 
 class Tier(IntEnum):

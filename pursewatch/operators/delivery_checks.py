@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.operators import ingest
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import materialise
 from pursewatch.sources.csv_blocks import PIECE_BYTES, read_blocks
-from pursewatch.sources.storage import materialise
 
 
 def raw_records(inbox: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:

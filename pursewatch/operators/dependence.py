@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pursewatch.functions.dates import month_label
 from pursewatch.functions.money import percent, percent_or_null, share_above
 from pursewatch.operators.anomalies import DEFAULT_LIMITS, Limits
-from pursewatch.operators.grouping import aggregate, purchases, roll_up, totals, with_month_number
-from pursewatch.operators.joins import join_lookup
-from pursewatch.operators.ranking import rank_all, top_per_group
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate, purchases, roll_up, totals, with_month_number
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.ranking import rank_all, top_per_group
+from pursewatch.primitives.storage import materialise
 
 
 def rolling_concentration(

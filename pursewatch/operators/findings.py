@@ -15,10 +15,10 @@ from pursewatch.operators.anomalies import (
     duplicate_patterns,
     with_threshold,
 )
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
-from pursewatch.operators.ranking import rank_all, top_rows
 from pursewatch.operators.reports import TOP
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.ranking import rank_all, top_rows
 
 
 def breakdowns(anomalies: DataFrame) -> DataFrame:

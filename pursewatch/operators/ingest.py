@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pursewatch.functions.dates import parse_day_first
 from pursewatch.functions.money import parse_amount
 from pursewatch.functions.text import clean_label, clean_supplier
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
 from pursewatch.schemas import LAYOUT_FIELDS, STANDARD_COLUMNS
 from pursewatch.sources.csv_blocks import PIECE_BYTES, read_blocks, read_headers
 
 # The columns of a line that hold its untouched text; drop them before storing lines.
 RAW_COLUMNS = ("header", "cells", "date_text", "amount_text")
 
-_READABLE = "(date IS NOT NULL AND amount IS NOT NULL)"
-_REJECTED = f"(record_no IS NOT NULL AND NOT {_READABLE})"
+# SQL for whether a line is kept as a payment.
+READABLE = "(date IS NOT NULL AND amount IS NOT NULL)"
+
+_REJECTED = f"(record_no IS NOT NULL AND NOT {READABLE})"
 _BOUND_FIELDS = tuple(field for field in LAYOUT_FIELDS if field != "department")
 _STATUS = """CASE
     WHEN required IS NULL THEN 'unknown_department'
@@ -122,7 +124,7 @@ def load_lines(
 
 def kept_payments(lines: DataFrame, *extra_columns: str) -> DataFrame:
     """The lines with a readable date and amount. Refunds, zeros and repeats all stay."""
-    return lines.where(_READABLE).selectExpr(*STANDARD_COLUMNS, *extra_columns)
+    return lines.where(READABLE).selectExpr(*STANDARD_COLUMNS, *extra_columns)
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def audit(lines: DataFrame) -> DataFrame:
     return aggregate(
         lines,
         ["path", "department", "status"],
-        kept=f"count_if({_READABLE})",
+        kept=f"count_if({READABLE})",
         dropped=f"count_if({_REJECTED})",
         spend="coalesce(sum(IF(date IS NULL, NULL, amount)), 0)",
     )

@@ -12,9 +12,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pursewatch.functions.text import WORD_CHARACTERS, fold_case
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
+from pursewatch.functions.text import WORD_CHARACTERS, fold_case, sql_text
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
 
 COMPILED_KEYWORDS_SETTING = "spark.pursewatch.maxCompiledKeywords"
 DEFAULT_COMPILED_KEYWORDS = 1_000
@@ -22,6 +22,7 @@ DEFAULT_COMPILED_KEYWORDS = 1_000
 _KEYWORDS_PER_PATTERN = 32
 _SCREENED_LETTERS = 3
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
+_NO_MATCH = "CAST(NULL AS struct<place: int, category: string>)"
 
 # Java looks behind by whole code points only if the pattern itself holds one beyond 16 bits.
 _WORD_START = f"(?<![{WORD_CHARACTERS}\N{DESERET SMALL LETTER LONG I}])"
@@ -44,23 +45,23 @@ def with_first_match(
         best = "min(struct(priority, category)).category"
         searched = _join_texts(frame, needles, names, best, whole_words)
         outcomes = [
-            F.when(F.isnotnull(name), _match(place, F.col(name)))
-            for place, name in enumerate(names, start=1)
+            _match_if(f"{name} IS NOT NULL", place, name) for place, name in enumerate(names, 1)
         ]
     else:
         names = {f"_folded_{text}": fold_case(text) for text in texts}
         searched = frame.withColumns(names)
-        patterns = list(_patterns_by_rank(rules, whole_words))
         outcomes = [
-            F.when(F.rlike(name, pattern), _match(place, category))
-            for place, name in enumerate(names, start=1)
-            for pattern, category in patterns
+            _match_if(f"{name} RLIKE {sql_text(pattern)}", place, sql_text(category))
+            for place, name in enumerate(names, 1)
+            for pattern, category in _patterns_by_rank(rules, whole_words)
         ]
-    no_match = F.expr("CAST(NULL AS struct<place: int, category: string>)")
-    return searched.withColumn("keyword_match", F.coalesce(*outcomes, no_match)).drop(*names)
+    first = f"coalesce({', '.join([*outcomes, _NO_MATCH])}) AS keyword_match"
+    return searched.selectExpr(f"* EXCEPT ({', '.join(names)})", first)
 
 
-def with_keyword_lists(frame: DataFrame, keywords: DataFrame, lists: Mapping[str, str]) -> DataFrame:
+def with_keyword_lists(
+    frame: DataFrame, keywords: DataFrame, lists: Mapping[str, str]
+) -> DataFrame:
     """Add a column per key of ``lists``, with the distinct keywords in the column that it names."""
     needles = _needles(keywords)
     rules = _collect_if_few(needles)
@@ -68,7 +69,8 @@ def with_keyword_lists(frame: DataFrame, keywords: DataFrame, lists: Mapping[str
         found = _join_texts(frame, needles, lists, "collect_set(keyword)", whole_words=False)
         return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
     needle_of = {rule.keyword: rule.needle for rule in rules}
-    spelled, folded = F.lit(list(needle_of)), F.lit(list(needle_of.values()))
+    spelled = F.expr(f"array({', '.join(map(sql_text, needle_of))})")
+    folded = F.expr(f"array({', '.join(map(sql_text, needle_of.values()))})")
 
     def keywords_in(text: Column) -> Column:
         return F.filter(spelled, lambda _, place: F.contains(text, F.get(folded, place)))
@@ -91,17 +93,16 @@ def _collect_if_few(needles: DataFrame) -> list[Row] | None:
     return sorted(rules) if len(rules) <= limit else None
 
 
-def _match(place: int, category: Column) -> Column:
-    return F.named_struct(F.lit("place"), F.lit(place), F.lit("category"), category)
+def _match_if(condition: str, place: int, category: str) -> str:
+    return f"IF({condition}, struct({place} AS place, {category} AS category), NULL)"
 
 
-def _patterns_by_rank(rules: Sequence[Row], whole_words: bool) -> Iterator[tuple[Column, Column]]:
+def _patterns_by_rank(rules: Sequence[Row], whole_words: bool) -> Iterator[tuple[str, str]]:
     """Regular expressions with the category that each stands for, the best-ranked first."""
     for (_, category), ranked in groupby(rules, lambda rule: (rule.priority, rule.category)):
         needles = sorted({rule.needle for rule in ranked})
         for start in range(0, len(needles), _KEYWORDS_PER_PATTERN):
-            pattern = _any_of(needles[start : start + _KEYWORDS_PER_PATTERN], whole_words)
-            yield F.lit(pattern), F.lit(category)
+            yield _any_of(needles[start : start + _KEYWORDS_PER_PATTERN], whole_words), category
 
 
 def _any_of(needles: Sequence[str], whole_words: bool) -> str:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pursewatch.functions.dates import month_label
 from pursewatch.functions.money import percent, percent_or_null
-from pursewatch.operators.grouping import aggregate, fill_months, month_span, with_month_number
-from pursewatch.operators.joins import join_lookup, with_scalars
-from pursewatch.operators.quantiles import MEDIAN, exact_quantiles
+from pursewatch.operators.reports import Digest, digest_of
+from pursewatch.primitives.grouping import aggregate, fill_months, month_span, with_month_number
+from pursewatch.primitives.joins import join_lookup, with_scalars
 from pursewatch.schemas import STANDARD_COLUMNS
 from pursewatch.sources.tables import literal_table
 
@@ -48,6 +48,16 @@ ROW_CHECKS = (
     RowCheck("zero_amount", "warning", "amount = 0", "Zero amounts: %s (%s%%)"),
 )
 
+_CHECK_COUNTS = {check.name: f"count_if({check.condition})" for check in ROW_CHECKS}
+
+# The aggregates that validation needs in a ledger's digest.
+QUALITY_COUNTS = {
+    **_CHECK_COUNTS,
+    "description_null": "count_if(description IS NULL)",
+    "description_empty": "count_if(description = '')",
+    "description_short": f"count_if(length(description) < {USEFUL_DESCRIPTION_LENGTH})",
+}
+
 
 @dataclass(frozen=True)
 class QualityReport:
@@ -58,11 +68,19 @@ class QualityReport:
     findings: DataFrame
 
 
-def validate(payments: DataFrame) -> QualityReport:
-    """Report on a table of payments. If standard columns are missing, say only that."""
+def validate(payments: DataFrame, digest: Digest | None = None) -> QualityReport:
+    """Report on a table of payments. If standard columns are missing, say only that.
+
+    A ``digest`` that was computed with ``QUALITY_COUNTS`` spares all passes but one.
+    """
     missing = [name for name in STANDARD_COLUMNS if name not in payments.columns]
     if not missing:
-        return QualityReport(metrics(payments), department_counts(payments), findings(payments))
+        digest = digest or digest_of(payments, **QUALITY_COUNTS)
+        departments = aggregate(
+            digest.per_supplier, ["department"], transactions="sum(transactions)"
+        ).orderBy(F.desc("transactions"), "department")
+        found = _row_findings(digest.per_supplier).union(_number_findings(payments))
+        return QualityReport(_metrics(digest), departments, found)
     spark = payments.sparkSession
     issue = ("missing_columns", "issue", None, None, f"Missing columns: {missing}")
     return QualityReport(
@@ -72,88 +90,10 @@ def validate(payments: DataFrame) -> QualityReport:
     )
 
 
-def metrics(payments: DataFrame) -> DataFrame:
-    """One row on size, signs, dates, suppliers, descriptions and exact amount statistics.
-
-    ``description_useful`` subtracts an empty description twice, as empty and as short, and is
-    kept for comparison with earlier reports; ``useful_corrected`` is the plain count.
-    """
-    quantiles = {"amount_q25": 0.25, "amount_median": MEDIAN, "amount_q75": 0.75, "amount_q95": 0.95}
-    counts = {
-        "total_rows": "count(*)",
-        "negative_amounts": "count_if(amount < 0)",
-        "zero_amounts": "count_if(amount = 0)",
-        "first_date": "min(date)",
-        "last_date": "max(date)",
-        "unique_suppliers": DISTINCT_SUPPLIERS,
-        "description_null": "count_if(description IS NULL)",
-        "description_empty": "count_if(description = '')",
-        "description_short": f"count_if(length(description) < {USEFUL_DESCRIPTION_LENGTH})",
-    }
-    profile = aggregate(
-        payments,
-        [],
-        **counts,
-        useful_corrected=USEFUL_DESCRIPTIONS,
-        amount_min="min(amount)",
-        amount_max="max(amount)",
-        amount_total="sum(amount)",
-    )
-    useful = "total_rows - description_null - description_empty - description_short"
-    amounts = exact_quantiles(payments.where("amount IS NOT NULL"), [], quantiles)
-    return with_scalars(profile, amounts).select(
-        *counts,
-        F.expr(f"{useful} AS description_useful"),
-        percent_or_null(useful, "total_rows").alias("useful_pct"),
-        "useful_corrected",
-        "amount_min",
-        *quantiles,
-        "amount_max",
-        "amount_total",
-    )
-
-
-def department_counts(payments: DataFrame) -> DataFrame:
-    """Rows per department, largest first."""
-    counts = aggregate(payments, ["department"], transactions="count(*)")
-    return counts.orderBy(F.desc("transactions"), "department")
-
-
 def findings(payments: DataFrame) -> DataFrame:
     """One row per check that affects any row: nulls are issues, all else is a warning."""
-    counts = aggregate(
-        payments,
-        [],
-        total="count(*)",
-        **{check.name: f"count_if({check.condition})" for check in ROW_CHECKS},
-    )
-    checks = ", ".join(
-        f"'{check.name}', '{check.level}', {check.name}, '{check.message}'" for check in ROW_CHECKS
-    )
-    of_rows = counts.selectExpr(
-        "total", f"stack({len(ROW_CHECKS)}, {checks}) AS (check_name, level, affected, wording)"
-    ).selectExpr(
-        "check_name",
-        "level",
-        "affected",
-        "try_divide(100 * affected, total) AS pct",
-        "printf(wording, format_number(affected, 0), format_number(bround(pct, 2), 2)) AS message",
-    )
-    of_numbers = aggregate(
-        aggregate(payments, ["transaction_number"], uses="count(*)"),
-        [],
-        total="sum(uses)",
-        numbers="count_if(uses > 1)",
-        affected="sum(IF(uses > 1, uses, 0))",
-    ).selectExpr(
-        "'repeated_number'",
-        "'warning'",
-        "affected",
-        "100 * affected / total",
-        """printf('Duplicate transaction numbers: %s IDs with %s total occurrences',
-                  format_number(numbers, 0), format_number(affected, 0))""",
-    )
-    return of_rows.union(of_numbers).where("affected > 0")
+    counts = aggregate(payments, [], transactions="count(*)", **_CHECK_COUNTS)
+    return _row_findings(counts).union(_number_findings(payments))
 
 
 def department_profile(payments: DataFrame) -> DataFrame:
@@ -231,3 +171,84 @@ def publication_coverage(payments: DataFrame) -> DataFrame:
             "coalesce(late_rows, 0) AS late_rows",
         )
     )
+
+
+def _metrics(digest: Digest) -> DataFrame:
+    """One row on size, signs, dates, suppliers, descriptions and exact amount statistics.
+
+    ``description_useful`` subtracts an empty description twice, as empty and as short, and is
+    kept for comparison with earlier reports; ``useful_corrected`` is the plain count.
+    """
+    counts = {
+        "total_rows": "coalesce(sum(transactions), 0)",
+        "negative_amounts": "coalesce(sum(negatives), 0)",
+        "zero_amounts": "coalesce(sum(zeros), 0)",
+        "first_date": "min(first_date)",
+        "last_date": "max(last_date)",
+        "unique_suppliers": DISTINCT_SUPPLIERS,
+        "description_null": "coalesce(sum(description_null), 0)",
+        "description_empty": "coalesce(sum(description_empty), 0)",
+        "description_short": "coalesce(sum(description_short), 0)",
+    }
+    ledger = aggregate(digest.per_supplier, [], **counts, amount_total="sum(spend)")
+    long_enough = "total_rows - description_null - description_short"
+    useful = f"{long_enough} - description_empty"
+    return (
+        with_scalars(ledger, digest.distribution)
+        .withColumn("useful_pct", percent_or_null(useful, "total_rows"))
+        .selectExpr(
+            *counts,
+            f"{useful} AS description_useful",
+            "useful_pct",
+            f"{long_enough} AS useful_corrected",
+            "min AS amount_min",
+            "quartile_25 AS amount_q25",
+            "median AS amount_median",
+            "quartile_75 AS amount_q75",
+            "percentile_95 AS amount_q95",
+            "max AS amount_max",
+            "amount_total",
+        )
+    )
+
+
+def _row_findings(counts: DataFrame) -> DataFrame:
+    """From ``transactions`` and a count per row check, for any groups, the checks that fire."""
+    sums = {name: f"sum({name})" for name in _CHECK_COUNTS}
+    checks = ", ".join(
+        f"'{check.name}', '{check.level}', {check.name}, '{check.message}'" for check in ROW_CHECKS
+    )
+    figures = "format_number(affected, 0), format_number(bround(pct, 2), 2)"
+    return (
+        aggregate(counts, [], total="sum(transactions)", **sums)
+        .selectExpr(
+            "total", f"stack({len(ROW_CHECKS)}, {checks}) AS (check_name, level, affected, wording)"
+        )
+        .where("affected > 0")
+        .selectExpr(
+            "check_name",
+            "level",
+            "affected",
+            "100 * affected / total AS pct",
+            f"printf(wording, {figures}) AS message",
+        )
+    )
+
+
+def _number_findings(payments: DataFrame) -> DataFrame:
+    """The warning on transaction numbers that occur more than once, if any does."""
+    repeats = aggregate(
+        aggregate(payments, ["transaction_number"], uses="count(*)"),
+        [],
+        total="sum(uses)",
+        numbers="count_if(uses > 1)",
+        affected="sum(IF(uses > 1, uses, 0))",
+    )
+    return repeats.where("affected > 0").selectExpr(
+        "'repeated_number' AS check_name",
+        "'warning' AS level",
+        "affected",
+        "100 * affected / total AS pct",
+        """printf('Duplicate transaction numbers: %s IDs with %s total occurrences',
+                  format_number(numbers, 0), format_number(affected, 0)) AS message""",
+    )

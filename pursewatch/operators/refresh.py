@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.operators.anomalies import DUPLICATE_PATTERN, HIGH_PAYMENT
-from pursewatch.operators.grouping import aggregate, totals
+from pursewatch.primitives.grouping import aggregate, totals
 
 TOTALS_KEY = ("department", "month", "category")
+TOTALS = """department string, month string, category string, transactions bigint,
+            spend decimal(38,2)"""
 FINDING_KEY = ("anomaly_type", "department", "supplier", "payment_amount")
 REGISTER = """anomaly_type string, department string, supplier string, payment_amount decimal(18,2),
               count bigint, severity string, resolved boolean"""

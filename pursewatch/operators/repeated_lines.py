@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import STANDARD_COLUMNS, STANDARD_TYPES
-from pursewatch.sources.storage import materialise
 
 # The same line can be published again in another file, so the file and month say nothing.
 LINE_COLUMNS = tuple(name for name in STANDARD_COLUMNS if name not in ("source_file", "month"))

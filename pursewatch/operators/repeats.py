@@ -19,8 +19,8 @@ from pursewatch.operators.anomalies import (
     repeats_closely,
     with_threshold,
 )
-from pursewatch.operators.grouping import aggregate, purchases, totals
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.grouping import aggregate, purchases, totals
+from pursewatch.primitives.joins import join_lookup
 
 # The shortest and longest gap in days between the instalments of a standing payment.
 CADENCES = {"weekly": (6, 8), "monthly": (26, 35)}

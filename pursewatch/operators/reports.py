@@ -1,33 +1,56 @@
 """Where the money went: headline figures, league tables and drill-down totals."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pursewatch.functions.dates import month_label, month_number
 from pursewatch.functions.money import percent
-from pursewatch.operators.grouping import aggregate, roll_up, totals, with_month_number
-from pursewatch.operators.joins import with_scalars
-from pursewatch.operators.quantiles import DISTRIBUTION, exact_quantiles
-from pursewatch.operators.ranking import top_rows
+from pursewatch.primitives.grouping import aggregate, roll_up, totals, with_month_number
+from pursewatch.primitives.joins import with_scalars
+from pursewatch.primitives.quantiles import DISTRIBUTION, exact_quantiles
+from pursewatch.primitives.ranking import top_rows
+from pursewatch.primitives.storage import materialise, materialise_all
 from pursewatch.schemas import UNCATEGORISED
-from pursewatch.sources.storage import materialise
 
 TOP = 5
 CUBE_DIMENSIONS = ("department", "expense_area", "category", "year")
 
 
-def supplier_totals(payments: DataFrame) -> DataFrame:
-    """Totals per department and supplier, from which several reports can be read in one go."""
-    return aggregate(
-        payments,
-        ["department", "supplier"],
-        transactions="count(*)",
-        spend="sum(amount)",
-        first_date="min(date)",
-        last_date="max(date)",
-        negatives="count_if(amount < 0)",
-        zeros="count_if(amount = 0)",
-    )
+@dataclass(frozen=True)
+class Digest:
+    """What several reports need to know of a ledger, so that they can share its passes.
+
+    ``per_supplier`` has totals per department and supplier. ``distribution`` is one row with the
+    extremes, quartiles, median and 95th percentile of all amounts, or none without amounts.
+    """
+
+    per_supplier: DataFrame
+    distribution: DataFrame
+
+
+def digest_of(payments: DataFrame, **more_totals: str) -> Digest:
+    """Compute a ledger's digest, with any further aggregates added to its supplier totals."""
+
+    def per_supplier() -> DataFrame:
+        return aggregate(
+            payments,
+            ["department", "supplier"],
+            transactions="count(*)",
+            spend="sum(amount)",
+            first_date="min(date)",
+            last_date="max(date)",
+            negatives="count_if(amount < 0)",
+            zeros="count_if(amount = 0)",
+            **more_totals,
+        )
+
+    def distribution() -> DataFrame:
+        amounts = payments.where("amount IS NOT NULL")
+        return exact_quantiles(amounts, [], DISTRIBUTION).drop("transactions")
+
+    return Digest(*materialise_all(payments.sparkSession, per_supplier, distribution))
 
 
 def monthly_totals(payments: DataFrame, *keys: str) -> DataFrame:
@@ -35,11 +58,6 @@ def monthly_totals(payments: DataFrame, *keys: str) -> DataFrame:
     return totals(with_month_number(payments), "month_no", *keys)
 
 
-def overall_distribution(payments: DataFrame) -> DataFrame:
-    """One row with the extremes, quartiles, median and 95th percentile of all amounts."""
-    return exact_quantiles(payments, [], DISTRIBUTION).drop("transactions")
-
-
 def amount_distribution(classified: DataFrame) -> DataFrame:
     """Exact amount quantiles overall, per department and per category."""
     scopes = """array(struct('overall' AS scope, '' AS name),
@@ -48,11 +66,12 @@ def amount_distribution(classified: DataFrame) -> DataFrame:
     return exact_quantiles(classified, ["department", "category"], DISTRIBUTION, scopes)
 
 
-def overview(per_supplier: DataFrame, distribution: DataFrame) -> DataFrame:
-    """The headline row, from ``supplier_totals`` and ``overall_distribution``; none if empty.
+def overview(digest: Digest) -> DataFrame:
+    """The headline row of a ledger; none if it is empty.
 
     ``months_covered`` runs from the first month to the last, gaps included.
     """
+    per_supplier = digest.per_supplier
     ledger = aggregate(
         per_supplier,
         [],
@@ -68,7 +87,7 @@ def overview(per_supplier: DataFrame, distribution: DataFrame) -> DataFrame:
         roll_up(per_supplier, "supplier"), [], unique_suppliers="count(*)", largest="max(spend)"
     )
     return (
-        with_scalars(with_scalars(ledger, suppliers), distribution.select("median"))
+        with_scalars(with_scalars(ledger, suppliers), digest.distribution.select("median"))
         .withColumn("months_covered", month_number("end_date") - month_number("start_date") + 1)
         .withColumn("largest_supplier_share_pct", percent("largest", "total_spend_gbp"))
         .selectExpr(
@@ -178,7 +197,7 @@ def _in_every_subset(cells: DataFrame, *kept: str) -> DataFrame:
 def _shares(
     all_spend: str = "sum(spend) OVER ()", all_rows: str = "sum(transactions) OVER ()"
 ) -> list[Column]:
-    """A group's percents of all spend and rows. The defaults suit a list of months or categories."""
+    """A group's percents of all spend and rows. The defaults suit months or categories."""
     return [
         percent("spend", all_spend).alias("pct_of_total_spend"),
         percent("transactions", all_rows).alias("pct_of_total_transactions"),

@@ -4,18 +4,23 @@ A file's identity is its department and base name. The inbox keeps every deliver
 functions return depends only on what was delivered, never on the order it was handled in.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from pursewatch.operators import ingest
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup, with_scalars
-from pursewatch.operators.ranking import rank_all
-from pursewatch.schemas import STANDARD_COLUMNS
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup, with_scalars
+from pursewatch.primitives.ranking import rank_all
+from pursewatch.primitives.storage import materialise
+from pursewatch.schemas import PAYMENTS, STANDARD_COLUMNS
 
 FILE_KEY = ("department", "source_file")
+TRANSACTION_KEY = (*FILE_KEY, "transaction_number", "supplier", "date")
+MERGED_LEDGER = f"{PAYMENTS}, delivery_path string"
+
+_ALWAYS_KEPT = ("path", "delivered_at", "record_no", *FILE_KEY, "date", "amount")
 
 
 @dataclass(frozen=True)
@@ -34,11 +39,15 @@ class Deliveries:
         return untouched.union(replacement.selectExpr(*per_file.columns))
 
 
-def latest_deliveries(inbox: DataFrame, layouts: DataFrame) -> Deliveries:
-    """The latest delivery that loads, then the last path, wins; a rejected one changes nothing."""
-    lines = materialise(
-        ingest.load_lines(inbox, layouts).where("status = 'loaded'").drop(*ingest.RAW_COLUMNS)
-    )
+def latest_deliveries(
+    inbox: DataFrame, layouts: DataFrame, columns: Sequence[str] = STANDARD_COLUMNS
+) -> Deliveries:
+    """The latest delivery that loads, then the last path, wins; a rejected one changes nothing.
+
+    Besides their file, date and amount, payments keep only the standard ``columns`` asked for.
+    """
+    loaded = ingest.load_lines(inbox, layouts).where("status = 'loaded'")
+    lines = materialise(loaded.selectExpr(*dict.fromkeys([*_ALWAYS_KEPT, *columns])))
     files = materialise(
         aggregate(
             lines,
@@ -46,7 +55,7 @@ def latest_deliveries(inbox: DataFrame, layouts: DataFrame) -> Deliveries:
             winner="max(struct(delivered_at, path, coalesce(record_no, 0) AS records))",
         ).select(*FILE_KEY, "winner.*")
     )
-    payments = ingest.kept_payments(lines, "path", "delivered_at", "record_no")
+    payments = lines.where(ingest.READABLE)
     return Deliveries(files, join_lookup(payments, files.select("path"), ["path"], "left_semi"))
 
 
@@ -59,28 +68,17 @@ def merge(ledger: DataFrame, deliveries: Deliveries) -> DataFrame:
     """
     if "delivery_path" not in ledger.columns:
         ledger = ledger.selectExpr("*", "string(NULL) AS delivery_path")
-    held = aggregate(
-        ledger.where("delivery_path IS NOT NULL"),
-        FILE_KEY,
-        held="max(struct(loaded_at AS delivered_at, delivery_path AS path))",
-    )
-    pending = rank_all(
-        deliveries.files.join(held, list(FILE_KEY), "left")
-        .where("held IS NULL OR held < struct(delivered_at, path)")
-        .drop("held"),
-        ["path"],
-        running=["records"],
-    )
-    first_ids = with_scalars(
-        pending, ledger.selectExpr("coalesce(max(payment_id), 0) AS last_id")
-    ).selectExpr("path", "last_id + running_records - records AS ids_before")
-    added = join_lookup(deliveries.payments, first_ids, ["path"]).selectExpr(
-        "ids_before + record_no AS payment_id",
-        *STANDARD_COLUMNS,
-        "delivered_at AS loaded_at",
-        "path AS delivery_path",
+    news = _not_yet_held(ledger, deliveries)
+    return news.replace_in(ledger, news.payments)
+
+
+def merge_changes(merged: DataFrame, deliveries: Deliveries) -> DataFrame:
+    """Only the rows that merging into a merged ledger would add, or remove as ``withdrawn``."""
+    news = _not_yet_held(merged, deliveries)
+    replaced = join_lookup(merged, news.files.select(*FILE_KEY), FILE_KEY, "left_semi")
+    return replaced.selectExpr("*", "true AS withdrawn").unionByName(
+        news.payments.selectExpr("*", "false AS withdrawn")
     )
-    return Deliveries(pending, added).replace_in(ledger, added)
 
 
 def merge_summary(before: DataFrame, after: DataFrame, deliveries: Deliveries) -> DataFrame:
@@ -107,7 +105,7 @@ def changes(ledger: DataFrame, deliveries: Deliveries) -> DataFrame:
 
     Lines are compared by file, transaction number, supplier and date, with null text read as ''.
     """
-    key = [*FILE_KEY, "transaction_number", "supplier", "date"]
+    key = TRANSACTION_KEY
     old = materialise(
         join_lookup(ledger, deliveries.files.select(*FILE_KEY), FILE_KEY, "left_semi")
         .select(*key, "amount")
@@ -126,3 +124,29 @@ def changes(ledger: DataFrame, deliveries: Deliveries) -> DataFrame:
         amount_before="sum(IF(is_old, amount, 0))",
         amount_after="sum(IF(is_old, 0, amount))",
     ).where("rows_before != rows_after OR amount_before != amount_after")
+
+
+def _not_yet_held(ledger: DataFrame, deliveries: Deliveries) -> Deliveries:
+    """The deliveries that are newer than what the ledger holds, their payments as ledger rows."""
+    held = aggregate(
+        ledger.where("delivery_path IS NOT NULL"),
+        FILE_KEY,
+        held="max(struct(loaded_at AS delivered_at, delivery_path AS path))",
+    )
+    pending = rank_all(
+        deliveries.files.join(held, list(FILE_KEY), "left")
+        .where("held IS NULL OR held < struct(delivered_at, path)")
+        .drop("held"),
+        ["path"],
+        running=["records"],
+    )
+    first_ids = with_scalars(
+        pending, ledger.selectExpr("coalesce(max(payment_id), 0) AS last_id")
+    ).selectExpr("path", "last_id + running_records - records AS ids_before")
+    added = join_lookup(deliveries.payments, first_ids, ["path"]).selectExpr(
+        "ids_before + record_no AS payment_id",
+        *STANDARD_COLUMNS,
+        "delivered_at AS loaded_at",
+        "path AS delivery_path",
+    )
+    return Deliveries(pending, added)

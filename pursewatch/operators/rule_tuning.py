@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pursewatch.functions.money import percent
 from pursewatch.operators.categories import Tier, classify, with_lookup_category
-from pursewatch.operators.grouping import aggregate, roll_up, totals
-from pursewatch.operators.joins import join_lookup, with_scalars
 from pursewatch.operators.keywords import with_keyword_lists
-from pursewatch.operators.ranking import rank_all, top_per_group
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate, roll_up, totals
+from pursewatch.primitives.joins import join_lookup, with_scalars
+from pursewatch.primitives.ranking import rank_all, top_per_group
+from pursewatch.primitives.storage import materialise
 from pursewatch.sources.tables import literal_table
 
 RULE_KEY = ("department", "expense_type")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pursewatch.functions.dates import month_label
-from pursewatch.operators.grouping import aggregate, with_month_number
+from pursewatch.primitives.grouping import aggregate, with_month_number
 
 PERCENTILES = (25, 50, 75, 95)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from pursewatch.operators import findings, reports
-from pursewatch.operators.grouping import roll_up
-from pursewatch.operators.joins import with_scalars
-from pursewatch.sources.storage import materialise_all
+from pursewatch.primitives.grouping import roll_up
+from pursewatch.primitives.joins import with_scalars
+from pursewatch.primitives.storage import materialise, reusable, side_by_side
 
 # Each list of counts in the document: the breakdown it shows and what it calls the value.
 _ANOMALY_LISTS = {
@@ -17,27 +17,33 @@ _ANOMALY_LISTS = {
 }
 
 
-def document(classified: DataFrame, anomalies: DataFrame, limit: int = reports.TOP) -> DataFrame:
+def document(
+    classified: DataFrame,
+    anomalies: DataFrame,
+    limit: int = reports.TOP,
+    digest: reports.Digest | None = None,
+) -> DataFrame:
     """One row with a column per section. Having no payments is an error.
 
-    The ledger is reduced to totals per supplier and per month and category, and all sections but
-    the exact quantiles are read from those.
+    All sections are read from the ledger's ``digest``, which is computed unless given, and from
+    its totals per month and category.
     """
     if classified.select("date").isEmpty():
         raise ValueError("There are no payments to summarise.")
-    per_supplier, cells, distribution, anomalies = materialise_all(
-        reports.supplier_totals(classified),
-        reports.monthly_totals(classified, "category"),
-        reports.overall_distribution(classified),
-        anomalies,
+    ledger, cells, anomalies = side_by_side(
+        classified.sparkSession,
+        lambda: digest or reports.digest_of(classified),
+        lambda: materialise(reports.monthly_totals(classified, "category")),
+        lambda: reusable(anomalies),
     )
-    overview = reports.overview(per_supplier, distribution).selectExpr(
+    per_supplier = ledger.per_supplier
+    overview = reports.overview(ledger).selectExpr(
         "struct(start_date AS start, end_date AS end) AS date_range",
         "* EXCEPT (start_date, end_date)",
     )
     sections = {
         "overview": _record(overview),
-        "amount_distribution": _record(distribution),
+        "amount_distribution": _record(ledger.distribution),
         "top_departments": _ranked_list(reports.top_departments(per_supplier, limit)),
         "top_categories": _ranked_list(
             reports.top_by_spend(roll_up(cells, "category"), "category", limit)

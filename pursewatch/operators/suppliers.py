@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pursewatch.functions.text import words
 from pursewatch.operators import anomalies
 from pursewatch.operators.anomalies import DEFAULT_LIMITS, SERIES_KEY, Limits
-from pursewatch.operators.components import connected_components
-from pursewatch.operators.edit_distance import close_pairs
-from pursewatch.operators.grouping import aggregate, roll_up, totals
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.components import connected_components
+from pursewatch.primitives.edit_distance import close_pairs
+from pursewatch.primitives.grouping import aggregate, roll_up, totals
+from pursewatch.primitives.joins import join_keys, join_lookup
+from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import ANOMALY_COLUMNS
-from pursewatch.sources.storage import materialise
 
 # Words that come and go between the spellings of one firm.
 FILLER_WORDS = ("LTD", "LIMITED", "PLC", "LLP", "AND")
@@ -124,20 +124,16 @@ def _close_cores(addresses: DataFrame) -> DataFrame:
 
 
 def _firm_duplicates(by_firm: DataFrame, limits: Limits) -> DataFrame:
-    days = (
-        anomalies.payment_series(by_firm, "spelling")
-        .selectExpr("*", f"{anomalies.repeats_closely(limits)} AS flagged_alone")
-        .selectExpr("*", "posexplode(dates) AS (place, date)")
-    )
-    series = aggregate(
-        days,
+    """Only the payments of a flagged series are looked at a second time, spelling by spelling."""
+    flagged = materialise(anomalies.duplicate_patterns(by_firm, limits))
+    behind = join_lookup(by_firm, flagged.select(*SERIES_KEY), SERIES_KEY, "left_semi")
+    names = aggregate(
+        anomalies.payment_series(behind, "spelling"),
         SERIES_KEY,
-        count="sum(IF(place = 0, count, 0))",
-        dates="sort_array(collect_set(date))",
-        spellings="count_if(place = 0)",
-        revealed="NOT bool_or(flagged_alone)",
+        spellings="count(*)",
+        revealed=f"NOT bool_or({anomalies.repeats_closely(limits)})",
     )
-    return anomalies.duplicate_findings(series, limits)
+    return join_keys(flagged, names, SERIES_KEY, "inner")
 
 
 def _firm_concentration(by_firm: DataFrame, limits: Limits) -> DataFrame:

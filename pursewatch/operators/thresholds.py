@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from pursewatch.functions.dates import month_label
 from pursewatch.operators.anomalies import with_threshold
-from pursewatch.operators.grouping import aggregate, purchases, with_month_number
-from pursewatch.operators.joins import join_lookup
-from pursewatch.operators.quantiles import exact_quantiles, nearest_position
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate, purchases, with_month_number
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.quantiles import exact_quantiles, nearest_position
+from pursewatch.primitives.storage import materialise
 
 HIGH_QUANTILE = 0.95
 STALE_AFTER_MONTHS = 3

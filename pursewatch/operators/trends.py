@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pursewatch.functions.dates import month_label
 from pursewatch.functions.money import percent
-from pursewatch.operators.grouping import aggregate, fill_months, month_span, with_month_number
-from pursewatch.operators.joins import join_lookup, with_scalars
-from pursewatch.operators.ranking import top_per_group
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate, fill_months, month_span, with_month_number
+from pursewatch.primitives.joins import join_lookup, with_scalars
+from pursewatch.primitives.ranking import top_per_group
+from pursewatch.primitives.storage import materialise
 
 # The financial year runs from April to March; January is month 0.
 _APRIL = 3

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pursewatch.operators.categories import Tier, with_lookup_category
-from pursewatch.operators.grouping import aggregate, totals
+from pursewatch.primitives.grouping import aggregate, totals
 
 MIN_LABELS_FOR_RULE = 3
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from pursewatch.operators import anomalies
 from pursewatch.operators.anomalies import DEFAULT_LIMITS, SERIES_KEY, Limits
-from pursewatch.operators.grouping import aggregate, purchases, totals
-from pursewatch.operators.joins import join_lookup
 from pursewatch.operators.repeats import duplicate_bursts
+from pursewatch.primitives.grouping import aggregate, purchases, totals
+from pursewatch.primitives.joins import join_lookup
 
 # Standard deviations from an even split at which bunching is unlikely to be chance.
 BUNCHING_Z = 3

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.operators import categories, reports, rule_tuning, verdicts
-from pursewatch.operators.grouping import totals
 from pursewatch.plans.common import as_result, classified_payments, output_folder
+from pursewatch.primitives.grouping import totals
 from pursewatch.schemas import CLASSIFIED, STANDARD_COLUMNS
 from pursewatch.sources.keyed_table import KeyedTable
 from pursewatch.sources.sinks import read_csv, write_csv, write_table

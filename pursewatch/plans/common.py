@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.operators.anomalies import detect_anomalies
 from pursewatch.operators.categories import classify
-from pursewatch.sources.storage import new_folder
+from pursewatch.primitives.storage import new_folder
 from pursewatch.sources.tables import Tables
 
 log = logging.getLogger(__name__)

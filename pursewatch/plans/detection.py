@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.operators import anomalies, findings, repeats, thresholds, warning_signs
 from pursewatch.plans.common import as_result, classified_payments, ledger_anomalies, output_folder
+from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import ANOMALY_COLUMNS
 from pursewatch.sources.sinks import write_csv, write_table
-from pursewatch.sources.storage import materialise
 from pursewatch.sources.tables import Tables
 
 

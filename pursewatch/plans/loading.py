@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.operators import delivery_checks, ingest
 from pursewatch.plans.common import as_result, output_folder
+from pursewatch.primitives.storage import materialise
 from pursewatch.sources.sinks import write_table
-from pursewatch.sources.storage import materialise
 from pursewatch.sources.tables import Tables
 
 

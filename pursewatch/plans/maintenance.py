@@ -3,34 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.operators import refresh, repeated_lines, republication
-from pursewatch.operators.anomalies import detect_anomalies
+from pursewatch.operators.anomalies import SERIES_KEY, detect_anomalies
 from pursewatch.operators.categories import classify
-from pursewatch.operators.grouping import roll_up
 from pursewatch.plans.common import as_result, classified_payments, output_folder
-from pursewatch.schemas import STANDARD_COLUMNS
+from pursewatch.primitives.grouping import roll_up
+from pursewatch.primitives.storage import exists, fingerprint, materialise, side_by_side, touch
 from pursewatch.sources.keyed_table import KeyedTable
 from pursewatch.sources.sinks import write_once, write_table
-from pursewatch.sources.storage import fingerprint, materialise
 from pursewatch.sources.tables import Tables
 
 
 def merge_republished_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge deliveries into a new version of the stored ``ledger``; gives each file's fate."""
+    """Merge deliveries into a new version of the stored ``ledger``; gives each file's fate.
+
+    The ledger is written whole once for each version of the payments it starts from. Later runs
+    write only the rows of the files that have been delivered since.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "merge_republished_files")
-    deliveries = republication.latest_deliveries(tables.inbox, tables.layouts)
-    merged = republication.merge(tables.payments, deliveries)
-    ledger = KeyedTable.like(merged, f"{folder}/ledger", ["payment_id"])
-    ledger.replace(merged)
+    deliveries, origin = side_by_side(
+        spark,
+        lambda: republication.latest_deliveries(tables.inbox, tables.layouts),
+        lambda: f"{folder}/started_from/{fingerprint(tables.payments)}",
+    )
+    ledger = KeyedTable(spark, f"{folder}/ledger", republication.MERGED_LEDGER, ["payment_id"])
+    if ledger.exists() and exists(spark, origin):
+        changed = republication.merge_changes(ledger.read(), deliveries)
+        ledger.upsert(changed, delete_where="withdrawn")
+    else:
+        ledger.replace(republication.merge(tables.payments, deliveries))
+        touch(spark, origin)
     return as_result(republication.merge_summary(tables.payments, ledger.read(), deliveries))
 
 
 def republication_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the transactions that republished files add, withdraw or restate."""
     tables = Tables(spark, data_dir)
-    deliveries = republication.latest_deliveries(tables.inbox, tables.layouts)
+    compared = republication.TRANSACTION_KEY
+    deliveries = republication.latest_deliveries(tables.inbox, tables.layouts, compared)
     return as_result(republication.changes(tables.payments, deliveries))
 
 
@@ -44,16 +56,22 @@ def refresh_monthly_totals(
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "refresh_monthly_totals")
-    inputs = fingerprint(tables.payments, tables.lookup, tables.keywords)
-    of_ledger = write_once(
-        refresh.file_totals(classified_payments(tables)), f"{folder}/per_file/{inputs}"
+    totals = KeyedTable(spark, f"{folder}/totals", refresh.TOTALS, refresh.TOTALS_KEY)
+
+    def shares_of_ledger() -> DataFrame:
+        inputs = fingerprint(tables.payments, tables.lookup, tables.keywords)
+        shares = refresh.file_totals(classified_payments(tables))
+        stored = write_once(shares, f"{folder}/per_file/{inputs}")
+        if not totals.exists():
+            totals.replace(roll_up(stored, *refresh.TOTALS_KEY))
+        return stored
+
+    texts = ["expense_type", "description"]
+    of_ledger, deliveries = side_by_side(
+        spark,
+        shares_of_ledger,
+        lambda: republication.latest_deliveries(tables.inbox, tables.layouts, texts),
     )
-    opening = roll_up(of_ledger, *refresh.TOTALS_KEY)
-    totals = KeyedTable.like(opening, f"{folder}/totals", refresh.TOTALS_KEY)
-    if not totals.exists():
-        totals.replace(opening)
-
-    deliveries = republication.latest_deliveries(tables.inbox, tables.layouts)
     delivered = refresh.file_totals(classify(deliveries.payments, tables.lookup, tables.keywords))
     compared = materialise(
         refresh.compare_totals(totals.read(), deliveries.replace_in(of_ledger, delivered))
@@ -68,17 +86,22 @@ def anomaly_changes_after_load(
     """Update the stored ``register`` after deliveries; lists new, changed and resolved findings."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "anomaly_changes_after_load")
+    register = KeyedTable(spark, f"{folder}/register", refresh.REGISTER, refresh.FINDING_KEY)
+    # Loading writes a missing supplier as '', so earlier nulls must not look like other suppliers.
+    before = tables.payments.select(*SERIES_KEY, "date", "source_file").fillna("", ["supplier"])
 
     def findings_in(ledger: DataFrame) -> DataFrame:
         return refresh.open_findings(detect_anomalies(ledger, tables.thresholds))
 
-    # Loading writes a missing supplier as '', so earlier nulls must not look like other suppliers.
-    before = tables.payments.selectExpr(*STANDARD_COLUMNS).fillna("", ["supplier"])
-    register = KeyedTable(spark, f"{folder}/register", refresh.REGISTER, refresh.FINDING_KEY)
-    if not register.exists():
-        register.replace(findings_in(before))
+    def open_register() -> None:
+        if not register.exists():
+            register.replace(findings_in(before))
 
-    deliveries = republication.latest_deliveries(tables.inbox, tables.layouts)
+    deliveries, _ = side_by_side(
+        spark,
+        lambda: republication.latest_deliveries(tables.inbox, tables.layouts, before.columns),
+        open_register,
+    )
     after = deliveries.replace_in(before, deliveries.payments)
     changes = materialise(refresh.compare_findings(register.read(), findings_in(after)))
     register.upsert(refresh.register_updates(changes))

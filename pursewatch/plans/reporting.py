@@ -5,20 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pursewatch.learning.language_model import configured_model
 from pursewatch.learning.policy_briefing import write_briefings
 from pursewatch.operators import briefing, reports, statistics, trends
-from pursewatch.operators.grouping import totals
 from pursewatch.plans.common import as_result, classified_payments, ledger_anomalies, output_folder
+from pursewatch.primitives.grouping import totals
+from pursewatch.primitives.storage import materialise
 from pursewatch.sources.sinks import write_json, write_table, write_text
-from pursewatch.sources.storage import materialise, materialise_all
 from pursewatch.sources.tables import Tables
 
 
 def spend_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures of the whole ledger."""
-    payments = Tables(spark, data_dir).payments
-    inputs = materialise_all(
-        reports.supplier_totals(payments), reports.overall_distribution(payments)
-    )
-    return as_result(reports.overview(*inputs))
+    return as_result(reports.overview(reports.digest_of(Tables(spark, data_dir).payments)))
 
 
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.functions.dates import month_number
-from pursewatch.operators.joins import with_scalars
+from pursewatch.primitives.joins import with_scalars
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pursewatch.sources.sizing import estimated_bytes
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.sizing import estimated_bytes
+from pursewatch.primitives.storage import materialise
 
 BROADCAST_SETTING = "spark.pursewatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -14,7 +14,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # Estimates come from compressed files, so they must be this many times under the limit.
 _COMPRESSION_ALLOWANCE = 8
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
-_HOT_SHARE = 0.005
+_FEWEST_HOT_KEYS, _MOST_HOT_KEYS = 200, 20_000
 
 
 def join_lookup(
@@ -32,7 +32,15 @@ def join_lookup(
         lookup = materialise(lookup, _UNCOMPRESSED)
         if estimated_bytes(lookup) > limit:
             return _join_salted(rows, lookup, keys, how)
-    return _join(rows, F.broadcast(lookup), keys, how)
+    return join_keys(rows, F.broadcast(lookup), keys, how)
+
+
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A plain join in which null equals null. Enough where no key has many rows."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
 
 
 def with_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -41,33 +49,26 @@ def with_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     return rows.select("*", scalars).selectExpr("* EXCEPT (_scalars)", "_scalars.*")
 
 
-def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
-
-
 def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Scatter the rows of each hot key over all partitions, and copy its lookup rows to them."""
     key_hash = f"xxhash64({', '.join(keys)})"
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_hashes(rows, key_hash)
+    hot_hashes = _hot_hashes(rows, key_hash, salts)
     if not hot_hashes:
-        return _join(rows, lookup.hint("merge"), keys, how)
+        return join_keys(rows, lookup.hint("merge"), keys, how)
     hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
     # Unlike a random salt, this one sends each row the same way when a lost task is run again.
     numbers = [f"`{name}`" for name, kind in rows.dtypes if kind == "bigint"]
     salt = f"pmod(hash({', '.join(['spark_partition_id()', *numbers])}), {salts})"
     salted = rows.selectExpr("*", f"IF({hot}, {salt}, 0) AS _salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, IF({hot}, {salts - 1}, 0))) AS _salt")
-    return _join(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_keys(salted, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
-    """The at most 200 keys with over 0.5% of the rows each, from a sketch of fixed size."""
-    most = int(1 / _HOT_SHARE)
+def _hot_hashes(rows: DataFrame, key_hash: str, partitions: int) -> list[int]:
+    """The keys that would each fill a partition on their own, from a sketch of bounded size."""
+    most = min(max(partitions, _FEWEST_HOT_KEYS), _MOST_HOT_KEYS)
     total, frequent = rows.selectExpr(
         "count(*)", f"approx_top_k({key_hash}, {most}, {10 * most})"
     ).first()
-    return [value for value, count in frequent if count > total * _HOT_SHARE]
+    return [value for value, count in frequent if count * most > total]

@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
 
 MEDIAN = "median"
 DISTRIBUTION = {

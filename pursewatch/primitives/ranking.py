@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
-from pursewatch.sources.storage import materialise
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import materialise
 
 Order = Sequence[Column | str]
 

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 from pathlib import Path
 from typing import TypeVar
 
@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pursewatch.sources.sizing import estimated_bytes
+from pursewatch.primitives.sizing import estimated_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -71,10 +71,9 @@ def reusable(frame: DataFrame) -> DataFrame:
     return frame if estimated_bytes(frame) <= _CHEAP_BYTES else materialise(frame)
 
 
-def materialise_all(*frames: DataFrame) -> list[DataFrame]:
-    """Materialise independent tables side by side."""
-    steps = (partial(materialise, frame) for frame in frames)
-    return side_by_side(frames[0].sparkSession, *steps)
+def materialise_all(spark: SparkSession, *plans: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Build and materialise independent tables side by side; building one may itself run jobs."""
+    return side_by_side(spark, *(lambda plan=plan: materialise(plan()) for plan in plans))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
@@ -97,6 +96,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Leave an empty file at ``location`` as a mark, unless there is one."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
+
+
 def claim(spark: SparkSession, folder: str) -> None:
     """Mark ``folder`` as an output of this library, unless it holds someone else's files.
 
@@ -104,12 +109,12 @@ def claim(spark: SparkSession, folder: str) -> None:
     The mark lies beside the folder, where it survives a write that stops halfway.
     """
     file_system, path = _locate(spark, folder)
-    _, mark = _locate(spark, f"{folder}/../.{path.getName()}.pursewatch")
-    if file_system.exists(mark):
+    mark = f"{folder}/../.{path.getName()}.pursewatch"
+    if exists(spark, mark):
         return
     if file_system.exists(path) and file_system.listStatusIterator(path).hasNext():
         raise FileExistsError(f"{folder} holds files that no job of this library wrote.")
-    file_system.create(mark).close()
+    touch(spark, mark)
 
 
 def fingerprint(*tables: DataFrame) -> str:

@@ -9,8 +9,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from pursewatch.primitives.sizing import estimated_bytes, spread_if_small
 from pursewatch.sources.csv_records import cut_into_pieces, expand_content, split_records
-from pursewatch.sources.sizing import estimated_bytes, spread_if_small
 
 PIECE_BYTES = 4 << 20
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pursewatch.functions.shipping import ship_with_tasks
+from pursewatch.primitives.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -5,7 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.joins import join_lookup
 from pursewatch.sources.huge_files import read_pieces
 from pursewatch.sources.tables import WHOLE_FILE, literal_table
 

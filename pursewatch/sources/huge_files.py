@@ -10,11 +10,11 @@ from collections.abc import Iterable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pursewatch.functions.shipping import ship_with_tasks
-from pursewatch.operators.grouping import aggregate
-from pursewatch.operators.joins import join_lookup
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.shipping import ship_with_tasks
+from pursewatch.primitives.storage import literally, materialise
 from pursewatch.sources.csv_records import ends_inside_quotes, expand_content, record_ends
-from pursewatch.sources.storage import literally, materialise
 
 ship_with_tasks(__name__)
 

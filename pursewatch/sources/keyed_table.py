@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pursewatch.operators.joins import join_lookup
-from pursewatch.sources.storage import finished_folders, read_table
+from pursewatch.primitives.joins import join_keys
+from pursewatch.primitives.storage import finished_folders, read_table
 from pursewatch.sources.tables import literal_table
 
 CHANGES_PER_SNAPSHOT = 16
@@ -52,7 +52,7 @@ class KeyedTable:
             .agg(F.max_by(F.struct(*self._fields.names, "_deleted"), "_version").alias("_row"))
             .select("_row.*")
         )
-        untouched = join_lookup(snapshot, changes.select(*self.keys), self.keys, "left_anti")
+        untouched = join_keys(snapshot, changes.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(latest.where("NOT _deleted").drop("_deleted"))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

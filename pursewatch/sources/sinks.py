@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pursewatch.sources.storage import claim, exists, literally, read_table, side_by_side
+from pursewatch.primitives.storage import claim, exists, literally, read_table, side_by_side
 from pursewatch.sources.tables import literal_table
 
 # Common CSV instead of Spark's own dialect: quotes are doubled and no cell is trimmed.

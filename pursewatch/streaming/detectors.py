@@ -1,7 +1,7 @@
 """The standard detectors on a stream of payments, sharing their logic with the batch versions.
 
 Findings go by the date paid and cover all history, so nothing is dropped as late and the state
-grows with the number of keys. Run these with the RocksDB state store on a large ledger.
+grows with the number of keys. ``build_session`` therefore keeps state in RocksDB, off the heap.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pursewatch.operators import anomalies
 from pursewatch.operators.anomalies import DEFAULT_LIMITS, SERIES_KEY, Limits
 from pursewatch.operators.categories import classify
-from pursewatch.operators.grouping import totals
+from pursewatch.primitives.grouping import totals
 from pursewatch.schemas import ANOMALIES, ANOMALY_COLUMNS
 from pursewatch.sources.keyed_table import KeyedTable
 from pursewatch.sources.sinks import append_batch, read_batches

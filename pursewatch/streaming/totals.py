@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.operators.categories import classify
-from pursewatch.operators.grouping import aggregate
 from pursewatch.operators.quality import USEFUL_DESCRIPTIONS
 from pursewatch.operators.refresh import TOTALS_KEY
+from pursewatch.primitives.grouping import aggregate
 from pursewatch.sources.keyed_table import KeyedTable
 from pursewatch.streaming.runner import RunningJob, start
 

@@ -9,11 +9,11 @@ from itertools import accumulate, combinations
 
 import pytest
 
-from pursewatch.operators.components import connected_components
-from pursewatch.operators.edit_distance import close_pairs
-from pursewatch.operators.joins import BROADCAST_SETTING, join_lookup
-from pursewatch.operators.quantiles import DISTRIBUTION, MEDIAN, exact_quantiles
-from pursewatch.operators.ranking import rank_all
+from pursewatch.primitives.components import connected_components
+from pursewatch.primitives.edit_distance import close_pairs
+from pursewatch.primitives.joins import BROADCAST_SETTING, join_lookup
+from pursewatch.primitives.quantiles import DISTRIBUTION, MEDIAN, exact_quantiles
+from pursewatch.primitives.ranking import rank_all
 from pursewatch.sources.tables import literal_table
 from tests.builders import in_order, rows
 

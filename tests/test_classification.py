@@ -62,6 +62,7 @@ def test_keywords_are_literal_and_ignore_case_but_not_accents(spark, either_matc
     keywords = [
         (".net", "Dot", 1), ("fees (misc)", "Fees", 1), ("façade", "Walls", 1), ("", "Empty", 0),
         ("ΟΔΟΣ", "Roads", 1), ("a\\b\t[c]", "Marks", 1), ("tie", "B", 2), ("tie", "A", 2),
+        ("o'clock ${x}", "Clerk's", 1), ("^&&]", "Signs", 1),
     ]
     expected = {
         "ASP.NET": "Dot",
@@ -72,6 +73,8 @@ def test_keywords_are_literal_and_ignore_case_but_not_accents(spark, either_matc
         "οδοστρωμα": "Roads",
         "A\\B\t[C]": "Marks",
         "tie": "A",
+        "five O'Clock ${x}": "Clerk's",
+        "a^&&]": "Signs",
         "": "Uncategorised",
     }
     assert categories_of(spark, expected, keywords) == expected
@@ -134,7 +137,8 @@ def test_verdicts_are_upserted_run_after_run(spark, tmp_path):
     def merged():
         return rows(classification.merge_review_overrides(spark, data_dir, str(tmp_path)))
 
-    assert merged() == merged() == [(1, "Legal", "review", True), (2, "Uncategorised", "none", False)]
+    expected = [(1, "Legal", "review", True), (2, "Uncategorised", "none", False)]
+    assert merged() == merged() == expected
     add_rows(data, "category_reviews", [(2, 1, "IT", NOON), (3, 1, None, NOON), (4, 9, "IT", NOON)])
     add_rows(data, "payments", numbered([payment(description="legal")], first_id=3))
     assert merged() == [

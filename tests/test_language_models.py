@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 
 from pursewatch import schemas
-from pursewatch.functions.shipping import ship_with_tasks
 from pursewatch.learning.language_model import (
     KEY_VARIABLE,
     MODEL_SETTING,
@@ -20,6 +19,7 @@ from pursewatch.learning.language_model import (
 )
 from pursewatch.learning.model_tier import classify_with_model
 from pursewatch.plans import modelling, reporting
+from pursewatch.primitives.shipping import ship_with_tasks
 from pursewatch.sources.tables import literal_table
 from tests.builders import RULES, data_folder, ledger, numbered, payment, rows
 

@@ -140,14 +140,15 @@ def test_open_quotes_are_those_that_swallow_the_next_line(parts):
     assert csv_records.ends_inside_quotes(content) == (last != ["next"])
 
 
-def test_huge_files_are_read_by_many_tasks_with_the_same_result(spark, layouts, tmp_path, configure):
+def test_huge_files_read_in_pieces_give_the_same_lines(spark, layouts, tmp_path, configure):
     texts = ["plain", 'two\r\n"lines"', "\n\n\n\n,\n\n\n", '"\n"\n"', "Café"]
     records = [line(str(n) if n % 7 else "?", text=texts[n * n % 11 % 5]) for n in range(300)]
+    late_start = codecs.BOM_UTF8 + b"\n" * 9
     inch_marks = b"".join(",".join(line(text=f'{n}" pipe')).encode() + b"\n" for n in range(9))
     write_tree(
         tmp_path,
         {
-            "HMRC/a+b %20 [1] é.csv": codecs.BOM_UTF8 + b"\n" * 9 + csv_bytes(*records) + inch_marks,
+            "HMRC/a+b %20 [1] é.csv": late_start + csv_bytes(*records) + inch_marks,
             "HMRC/windows.csv": csv_bytes(*records, encoding="cp1252", ending="\r\n").rstrip(),
             "HMRC/wide at the end.csv": csv_bytes(*records, [*line(), "one more"]),
             "HMRC/only a header.csv": csv_bytes() + b"\r\n" * 2600,

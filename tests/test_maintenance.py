@@ -7,8 +7,8 @@ import pytest
 from pursewatch import schemas
 from pursewatch.operators import refresh, repeated_lines, republication
 from pursewatch.plans import maintenance
+from pursewatch.primitives.storage import materialise
 from pursewatch.sources.keyed_table import KeyedTable
-from pursewatch.sources.storage import materialise
 from pursewatch.sources.tables import Tables
 from tests.builders import (
     NOON,
@@ -58,6 +58,22 @@ def test_a_republished_file_replaces_its_rows_and_a_rerun_gives_the_same(spark,
     assert rows(stored.read()) == first
 
 
+def test_a_later_delivery_writes_only_its_own_rows(spark, data, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path / "ledger"), schemas.PAYMENTS, ["payment_id"])
+
+    def merged_amounts():
+        maintenance.merge_republished_files(spark, str(data), str(tmp_path))
+        return [amount for (amount,) in rows(stored.read(), "amount")]
+
+    assert merged_amounts() == [2, 2, 3, 30]
+    add_rows(data, "spend_files", [LATER_FILE])
+    assert merged_amounts() == [3, 30, 5000]
+    written = spark.read.parquet(str(tmp_path / "ledger" / "*-changes"))
+    assert rows(written, "amount", "_deleted") == [(2, True), (2, True), (5000, False)]
+    add_rows(data, "payments", numbered([payment(1, department="DfT")], first_id=4))
+    assert merged_amounts() == [1, 3, 30, 5000]
+
+
 def test_merging_the_same_or_older_deliveries_again_changes_nothing(spark, data):
     tables = Tables(spark, str(data))
 

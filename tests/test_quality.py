@@ -20,7 +20,7 @@ def test_findings_name_each_failed_check(spark):
 def test_an_empty_description_is_subtracted_twice_unless_corrected(spark):
     texts = {10: "", 20: "", 30: "short", 40: "0123456789", None: None}
     payments = ledger(spark, [payment(amount, description=text) for amount, text in texts.items()])
-    report = quality.metrics(payments).first()
+    report = quality.validate(payments).metrics.first()
     assert (report.description_useful, report.useful_corrected) == (-1, 1)
     assert (report.amount_q25, report.amount_median, report.amount_q95) == (20, 25, 40)
 

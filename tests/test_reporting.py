@@ -38,7 +38,8 @@ def flatten(value, path=()):
 def expected_document(data_dir) -> dict:
     (overview,) = report(data_dir, "spend_overview")
     overview["date_range"] = {"start": overview.pop("start_date"), "end": overview.pop("end_date")}
-    (amounts,) = (row for row in report(data_dir, "amount_distribution") if row["scope"] == "overall")
+    distributions = report(data_dir, "amount_distribution")
+    (amounts,) = (row for row in distributions if row["scope"] == "overall")
     missed = max(report(data_dir, "tier_coverage"), key=lambda row: row["tier"])
     counts = defaultdict(dict)
     for row in report(data_dir, "anomaly_breakdowns"):
@@ -96,7 +97,8 @@ def test_an_empty_ledger_is_refused(spark, tmp_path):
 def expected_lines(data_dir) -> list[tuple]:
     """Scope, section, rank, subject, amount and details, with the scope's net spend in pennies."""
     pennies = defaultdict(lambda: defaultdict(int))
-    category_of = {row["payment_id"]: row["category"] for row in report(data_dir, "classify_payments")}
+    classified = report(data_dir, "classify_payments")
+    category_of = {row["payment_id"]: row["category"] for row in classified}
     columns = "payment_id, department, date, supplier, (amount * 100)::BIGINT"
     _, payments = run_sql(data_dir, f"SELECT {columns} FROM payments")
     for payment_id, department, paid, supplier, amount in payments:
@@ -107,7 +109,9 @@ def expected_lines(data_dir) -> list[tuple]:
             pennies[scope, "suppliers"][supplier] += amount
     entries = defaultdict(list)
     for key, groups in pennies.items():
-        entries[key] = [(-net / 100, (), name is not None, name, "") for name, net in groups.items()]
+        entries[key] = [
+            (-net / 100, (), name is not None, name, "") for name, net in groups.items()
+        ]
     for row in report(data_dir, "detect_anomalies"):
         ties, name = (row["anomaly_type"], row["department"]), row["supplier"]
         for scope in ("overall", f"department:{row['department']}"):
