@@ -1,8 +1,9 @@
 """Analytics over public bodies' published supplier payments, as Spark jobs.
 
-``sources`` reads and writes, ``functions`` holds column expressions, ``operators`` and
-``learning`` turn DataFrames into DataFrames, ``streaming`` keeps results current as data
-arrives, and ``plans`` puts them together as jobs over a folder of tables.
+``functions`` holds column expressions and ``primitives`` the joins, ranks and quantiles that
+withstand skew. ``sources`` reads and writes, ``operators`` and ``learning`` turn DataFrames into
+DataFrames, ``streaming`` keeps results current as data arrives, and ``plans`` puts them together
+as jobs over a folder of tables.
 """
 
 __version__ = "0.1.0"

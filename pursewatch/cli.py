@@ -1,17 +1,21 @@
-"""Command line: analyse a folder of CSV files, or run one job on a folder of tables."""
+"""Command line: analyse or watch a folder of CSV files, or run one job on a folder of tables."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from pursewatch import analysis
 from pursewatch.learning.language_model import configured_model
 from pursewatch.plans.catalogue import jobs
 from pursewatch.rules import RuleBook
 from pursewatch.session import build_session
+from pursewatch.sources.deliveries import stream_delivery_tree
 from pursewatch.sources.sinks import write_table
 from pursewatch.sources.tables import Tables
+from pursewatch.streaming.ingest import ingest_files
 
 log = logging.getLogger(__name__)
 
@@ -34,14 +38,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     analyse = commands.add_parser("analyse", help="take CSV files through to published results")
-    analyse.add_argument("input_dir", help="tree of <department>/<name>.csv files")
-    analyse.add_argument("output_dir", help="folder for the results")
-    analyse.add_argument("--rules", help="folder of rule tables to use instead of the built-in set")
+    _add_tree_arguments(analyse)
     analyse.add_argument("--encoding", default="utf-8", choices=("utf-8", "windows-1252"))
     analyse.add_argument("--no-lookup", action="store_true", help="classify by keywords alone")
     analyse.add_argument("--whole-words", action="store_true", help="match keywords as whole words")
     analyse.set_defaults(command=_analyse)
 
+    watch = commands.add_parser("watch", help="load and classify the files not loaded before")
+    _add_tree_arguments(watch)
+    watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
+    watch.add_argument("--files-per-batch", type=int, help="most files to load in one step")
+    watch.set_defaults(command=_watch)
+
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from the 'jobs' command")
     run.add_argument("data_dir", help="folder of <table>.parquet")
@@ -52,9 +60,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_tree_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input_dir", help="tree of <department>/<name>.csv files")
+    command.add_argument("output_dir", help="folder for the results")
+    command.add_argument("--rules", help="folder of rule tables to use instead of the built-in set")
+
+
+def _rule_book(spark: SparkSession, folder: str | None) -> RuleBook:
+    return RuleBook.from_tables(Tables(spark, folder)) if folder else RuleBook.built_in(spark)
+
+
 def _analyse(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    rules = RuleBook.from_tables(Tables(spark, arguments.rules)) if arguments.rules else None
+    rules = _rule_book(spark, arguments.rules)
     options = analysis.RunOptions(
         encoding=arguments.encoding,
         use_lookup=not arguments.no_lookup,
@@ -67,6 +85,16 @@ def _analyse(arguments: argparse.Namespace) -> None:
     summary.show(vertical=True, truncate=False)
 
 
+def _watch(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    rules = _rule_book(spark, arguments.rules)
+    inbox = stream_delivery_tree(spark, arguments.input_dir, arguments.files_per_batch)
+    job = ingest_files(
+        inbox, rules.layouts, rules.lookup, rules.keywords, arguments.output_dir, arguments.every
+    )
+    log.info("%d payments are stored.", job.finish().count())
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     stores = "output_dir" in inspect.signature(job).parameters

@@ -3,13 +3,38 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_SLASHED = r"^([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_ISO = r"^(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_WITH_MONTH_NAME = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\z"
+_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_SPREADSHEET_DAY_ZERO = "1899-12-30"
 
 
 def parse_day_first(text: Column | str) -> Column:
     """A real day written day/month/year with nothing around it; null for anything else."""
-    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
-    return F.when(F.regexp_like(text, F.lit(_DAY_FIRST)), year_first.try_cast("date"))
+    return _parse(text, _SLASHED, "$3-$2-$1")
+
+
+def parse_month_first(text: Column | str) -> Column:
+    """A real day written month/day/year, or null."""
+    return _parse(text, _SLASHED, "$3-$1-$2")
+
+
+def parse_iso(text: Column | str) -> Column:
+    """A real day written like '2025-02-01', or null."""
+    return _parse(text, _ISO, "$1-$2-$3")
+
+
+def parse_month_name(text: Column | str) -> Column:
+    """A real day of this century written like '1-Feb-25', or null."""
+    month = F.find_in_set(F.lower(F.regexp_extract(text, _WITH_MONTH_NAME, 2)), F.lit(_MONTH_NAMES))
+    return _parse(text, _WITH_MONTH_NAME, F.format_string("20$3-%d-$1", month))
+
+
+def parse_serial(text: Column | str) -> Column:
+    """The day that a spreadsheet's five-digit day number stands for, or null."""
+    days = F.regexp_substr(text, F.lit(r"^[0-9]{5}\z")).cast("int")
+    return F.date_add(F.lit(_SPREADSHEET_DAY_ZERO), days)
 
 
 def month_number(date: str) -> Column:
@@ -20,3 +45,8 @@ def month_number(date: str) -> Column:
 def month_label(number: str) -> Column:
     """A month number as 'YYYY-MM'."""
     return F.expr(f"date_format(make_date({number} div 12, {number} % 12 + 1, 1), 'yyyy-MM')")
+
+
+def _parse(text: Column | str, pattern: str, year_month_day: Column | str) -> Column:
+    year_first = F.regexp_replace(text, pattern, year_month_day)
+    return F.when(F.regexp_like(text, F.lit(pattern)), year_first.try_cast("date"))

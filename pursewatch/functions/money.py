@@ -25,6 +25,13 @@ def parse_amount(text: Column | str) -> Column:
     )
 
 
+def parse_credit(text: Column | str) -> Column:
+    """The negative amount that accountants write as '(100.00)' or '100.00 CR', or null."""
+    credit = r"^(?:\(([^+eE-]*)\)|([^+eE-]*)CR)\z"
+    figure = F.regexp_replace(F.regexp_substr(F.trim(text), F.lit(credit)), credit, "$1$2")
+    return -parse_amount(figure)
+
+
 def pounds(amount: Column | str) -> Column:
     """An amount as '£1,234' or '£-1,234', in whole pounds with halves going to even."""
     return F.concat(F.lit("£"), F.format_number(amount, 0))

@@ -16,6 +16,7 @@ ship_with_tasks(__name__)
 
 MODEL_SETTING = "spark.pursewatch.languageModel"
 URL_SETTING = f"{MODEL_SETTING}.url"
+REQUESTS_SETTING = f"{MODEL_SETTING}.parallelRequests"
 KEY_VARIABLE = "PURSEWATCH_MODEL_KEY"
 
 
@@ -75,6 +76,11 @@ def configured_model(spark: SparkSession) -> LanguageModel | None:
     return ChatEndpoint(name, url) if url else pkgutil.resolve_name(name)()
 
 
+def parallel_requests(spark: SparkSession) -> int:
+    """How many requests may be open at once: one per core, unless the setting names a limit."""
+    return int(spark.conf.get(REQUESTS_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
 def ask(
     model: LanguageModel, instructions: str, material: str, attempts: int = 3, pause: float = 0.5
 ) -> str:

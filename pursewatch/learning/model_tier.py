@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.functions.text import payment_text
-from pursewatch.learning.language_model import LanguageModel, ModelUnavailable, ask
+from pursewatch.learning.language_model import (
+    LanguageModel,
+    ModelUnavailable,
+    ask,
+    parallel_requests,
+)
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.ranking import top_per_group
@@ -63,11 +68,7 @@ class SpellingMatcher:
 
 
 def classify_with_model(
-    payments: DataFrame,
-    keywords: DataFrame,
-    model: LanguageModel,
-    answers_folder: str,
-    parallel_requests: int = 8,
+    payments: DataFrame, keywords: DataFrame, model: LanguageModel, answers_folder: str
 ) -> DataFrame:
     """Each payment's ``category`` as the model sees it, and the model it was ``answered_by``.
 
@@ -97,7 +98,7 @@ def classify_with_model(
     questions = asked.where("question != ''").select(_ANSWER_KEY).distinct()
     answers.upsert(
         questions.join(answers.read(), _ANSWER_KEY, "left_anti")
-        .repartition(parallel_requests, "question")
+        .repartition(parallel_requests(payments.sparkSession), "question")
         .sortWithinPartitions("question")
         .mapInArrow(answer_batches, _ANSWERS)
         .where("answer IS NOT NULL")

@@ -20,10 +20,10 @@ from pursewatch.sources.csv_blocks import PIECE_BYTES, read_blocks, read_headers
 # The columns of a line that hold its untouched text; drop them before storing lines.
 RAW_COLUMNS = ("header", "cells", "date_text", "amount_text")
 
-# SQL for whether a line is kept as a payment.
+# SQL for whether a line is kept as a payment, and for whether it is a record that is dropped.
 READABLE = "(date IS NOT NULL AND amount IS NOT NULL)"
+REJECTED = f"(record_no IS NOT NULL AND NOT {READABLE})"
 
-_REJECTED = f"(record_no IS NOT NULL AND NOT {READABLE})"
 _BOUND_FIELDS = tuple(field for field in LAYOUT_FIELDS if field != "department")
 _STATUS = """CASE
     WHEN required IS NULL THEN 'unknown_department'
@@ -65,13 +65,18 @@ def discover_files(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def file_headers(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each known department's files with their ``header``, beside the ``required`` names."""
+    headers = read_headers(csv_files(inbox).where("records_before = 0"))
+    return with_layout(headers, layouts, "inner")
+
+
 def check_headers(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
     """For each known department's file, the required headers it lacks and its extra columns.
 
     Names compare exactly, outer spaces and case included. Column order never matters.
     """
-    headers = read_headers(csv_files(inbox).where("records_before = 0"))
-    return with_layout(headers, layouts, "inner").selectExpr(
+    return file_headers(inbox, layouts).selectExpr(
         "path",
         "department",
         "size(array_except(required, header)) = 0 AS accepted",
@@ -129,7 +134,7 @@ def kept_payments(lines: DataFrame, *extra_columns: str) -> DataFrame:
 
 def rejected_records(lines: DataFrame) -> DataFrame:
     """The lines that loading drops, with their place in the file, the reason and all cells."""
-    return lines.where(_REJECTED).selectExpr(
+    return lines.where(REJECTED).selectExpr(
         "path",
         "record_no",
         "date_text",
@@ -148,7 +153,7 @@ def audit(lines: DataFrame) -> DataFrame:
         lines,
         ["path", "department", "status"],
         kept=f"count_if({READABLE})",
-        dropped=f"count_if({_REJECTED})",
+        dropped=f"count_if({REJECTED})",
         spend="coalesce(sum(IF(date IS NULL, NULL, amount)), 0)",
     )
 

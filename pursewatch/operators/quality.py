@@ -18,7 +18,6 @@ LATE_AFTER_DAYS = 60
 
 # Wrapped in a struct, a null supplier is counted as one more value.
 DISTINCT_SUPPLIERS = "count(DISTINCT struct(supplier))"
-USEFUL_DESCRIPTIONS = f"count_if(length(description) >= {USEFUL_DESCRIPTION_LENGTH})"
 
 _FINDINGS = "check_name string, level string, affected bigint, pct double, message string"
 
@@ -111,7 +110,7 @@ def department_profile(payments: DataFrame) -> DataFrame:
         empty_expense_types="count_if(expense_type = '')",
         negative_amounts="count_if(amount < 0)",
         zero_amounts="count_if(amount = 0)",
-        useful=USEFUL_DESCRIPTIONS,
+        useful=f"count_if(length(description) >= {USEFUL_DESCRIPTION_LENGTH})",
     ).withColumn("useful_description_pct", percent("useful", "transactions"))
     return profile.selectExpr(
         "department",

@@ -1,11 +1,17 @@
 """Using analysts' verdicts to measure, override and extend the classification rules."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pursewatch.operators.categories import Tier, with_lookup_category
+from pursewatch.functions.text import fold_case
+from pursewatch.operators.categories import Tier, uncategorised, with_lookup_category
 from pursewatch.primitives.grouping import aggregate, totals
 
 MIN_LABELS_FOR_RULE = 3
+MIN_LABELS_FOR_KEYWORD = 5
+
+# Keywords match inside other words, so a shorter one would do more harm than good.
+SHORTEST_KEYWORD = 4
 
 
 def labels(reviews: DataFrame) -> DataFrame:
@@ -73,13 +79,36 @@ def suggest_lookup_rules(payments: DataFrame, lookup: DataFrame, reviews: DataFr
     """
     key = ["department", "expense_type"]
     typed = payments.where("expense_type != ''")
-    votes = aggregate(with_labels(typed, reviews), [*key, "label"], votes="count(*)")
-    agreed = aggregate(
-        votes, key, category="max_by(label, votes)", labelled="sum(votes)", agreeing="max(votes)"
-    ).where(f"labelled >= {MIN_LABELS_FOR_RULE} AND 3 * agreeing > 2 * labelled")
+    agreed = _commonest_label(with_labels(typed, reviews), key).where(
+        f"labelled >= {MIN_LABELS_FOR_RULE} AND 3 * agreeing > 2 * labelled"
+    )
     return (
         with_lookup_category(agreed, lookup, "current_category")
         .where("category IS DISTINCT FROM current_category")
         .select(*key, "category", "current_category", "labelled", "agreeing")
         .join(totals(typed, *key), key)
     )
+
+
+def suggest_keywords(classified: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Words of uncategorised payments on which four fifths of at least five verdicts agree.
+
+    Verdicts on all payments with the word count. ``transactions`` and ``spend`` cover only the
+    uncategorised ones, which the keyword would newly classify.
+    """
+    text = fold_case(F.concat_ws(" ", "description", "expense_type"))
+    words = F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{SHORTEST_KEYWORD},}}+"), 0)
+    keyword = F.explode(F.array_distinct(words)).alias("keyword")
+    labelled = with_labels(classified, reviews).select("label", keyword)
+    agreed = _commonest_label(labelled, ["keyword"]).where(
+        f"labelled >= {MIN_LABELS_FOR_KEYWORD} AND 5 * agreeing >= 4 * labelled"
+    )
+    missed = totals(uncategorised(classified).select("amount", keyword), "keyword")
+    return agreed.join(missed, "keyword")
+
+
+def _commonest_label(labelled: DataFrame, key: list[str]) -> DataFrame:
+    votes = aggregate(labelled, [*key, "label"], votes="count(*)")
+    return aggregate(
+        votes, key, category="max_by(label, votes)", labelled="sum(votes)", agreeing="max(votes)"
+    )

@@ -118,3 +118,9 @@ def suggest_lookup_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose new and corrected lookup rules where analysts' verdicts agree."""
     tables = Tables(spark, data_dir)
     return as_result(verdicts.suggest_lookup_rules(tables.payments, tables.lookup, tables.reviews))
+
+
+def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose keywords for the words of uncategorised payments on which verdicts agree."""
+    tables = Tables(spark, data_dir)
+    return as_result(verdicts.suggest_keywords(classified_payments(tables), tables.reviews))

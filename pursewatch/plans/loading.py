@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pursewatch.operators import delivery_checks, ingest
+from pursewatch.operators import delivery_checks, ingest, repairs
 from pursewatch.plans.common import as_result, output_folder
 from pursewatch.primitives.storage import materialise
 from pursewatch.sources.sinks import write_table
@@ -83,3 +83,20 @@ def suspected_date_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     lines = materialise(ingest.load_lines(tables.inbox, tables.layouts).drop(*ingest.RAW_COLUMNS))
     return as_result(delivery_checks.date_swaps(lines))
+
+
+def repair_rejected_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read dropped lines in other date and amount notations; stores the ``repaired`` payments."""
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "repair_rejected_lines")
+    repaired = repairs.repaired_payments(ingest.load_lines(tables.inbox, tables.layouts))
+    shown = ("path", "record_no", "date", "amount", "date_notation", "amount_notation")
+    return as_result(write_table(repaired, f"{folder}/repaired").select(*shown))
+
+
+def suggest_header_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the header that a publisher has probably put in place of each missing one."""
+    tables = Tables(spark, data_dir)
+    return repairs.renamed_headers(tables.inbox, tables.layouts)

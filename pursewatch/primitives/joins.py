@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pursewatch.primitives.sizing import estimated_bytes
+from pursewatch.primitives.sizing import estimated_bytes, shuffle_partitions
 from pursewatch.primitives.storage import materialise
 
 BROADCAST_SETTING = "spark.pursewatch.broadcastBytes"
@@ -52,7 +52,7 @@ def with_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
 def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Scatter the rows of each hot key over all partitions, and copy its lookup rows to them."""
     key_hash = f"xxhash64({', '.join(keys)})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows)
     hot_hashes = _hot_hashes(rows, key_hash, salts)
     if not hot_hashes:
         return join_keys(rows, lookup.hint("merge"), keys, how)

@@ -12,6 +12,11 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle before merging small ones."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Deal a small input out to more cores before costly work. A large one is left as it is."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

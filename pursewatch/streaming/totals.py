@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.operators.categories import classify
-from pursewatch.operators.quality import USEFUL_DESCRIPTIONS
+from pursewatch.operators.quality import USEFUL_DESCRIPTION_LENGTH
 from pursewatch.operators.refresh import TOTALS_KEY
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.sources.keyed_table import KeyedTable
@@ -17,6 +17,14 @@ from pursewatch.streaming.runner import RunningJob, start
 CATEGORY_TOTALS = """department string, month string, category string, transactions bigint,
                      spend decimal(38,2), largest_payment decimal(18,2)"""
 
+_FLAWS = {
+    "missing_suppliers": "coalesce(supplier, '') = ''",
+    "missing_expense_types": "coalesce(expense_type, '') = ''",
+    "negative_amounts": "amount < 0",
+    "zero_amounts": "amount = 0",
+    "poor_descriptions": f"coalesce(length(description), 0) < {USEFUL_DESCRIPTION_LENGTH}",
+}
+
 
 def category_spend(
     payments: DataFrame,
@@ -63,15 +71,15 @@ def load_quality(
     """Keep quality figures per department in ``periods``, one starting at every midnight."""
     period = F.window("loaded_at", f"{period_days} days", "1 day")
     key = ["department", "period_start"]
+    # Payments are judged first, so that only flags are repeated for each period.
+    judged = payments.selectExpr(
+        "department", "loaded_at", *(f"{sql} AS {name}" for name, sql in _FLAWS.items())
+    )
     figures = aggregate(
-        payments.withColumn("period_start", period["start"].cast("date")),
+        judged.withColumn("period_start", period["start"].cast("date")),
         key,
         transactions="count(*)",
-        missing_suppliers="count_if(coalesce(supplier, '') = '')",
-        missing_expense_types="count_if(coalesce(expense_type, '') = '')",
-        negative_amounts="count_if(amount < 0)",
-        zero_amounts="count_if(amount = 0)",
-        poor_descriptions=f"count(*) - {USEFUL_DESCRIPTIONS}",
+        **{name: f"count_if({name})" for name in _FLAWS},
     )
     table = KeyedTable.like(figures, f"{output_dir}/periods", key)
     return RunningJob(start(figures, table.upsert, output_dir, every), table.read)

@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 
 from pursewatch import schemas
-from pursewatch.operators import rule_tuning
+from pursewatch.operators import rule_tuning, verdicts
 from pursewatch.operators.categories import classify
 from pursewatch.operators.keywords import COMPILED_KEYWORDS_SETTING
 from pursewatch.plans import classification
@@ -146,3 +146,15 @@ def test_verdicts_are_upserted_run_after_run(spark, tmp_path):
         (2, "Uncategorised", "none", False),
         (3, "Legal", "rule", False),
     ]
+
+
+def test_a_word_is_suggested_once_enough_verdicts_agree(spark):
+    texts = ["Kerb laying"] * 4 + ["KERB kerb cloud", "Kerb", "Sundry"]
+    payments = ledger(spark, [payment(description=text) for text in texts])
+    keywords = literal_table(spark, [("cloud", "IT", 1)], schemas.KEYWORDS)
+    labels = {1: "Roads", 2: "Roads", 3: "Roads", 4: "Roads", 5: "IT", 7: "Legal"}
+    reviews = literal_table(
+        spark, [(number, number, label, NOON) for number, label in labels.items()], schemas.REVIEWS
+    )
+    suggested = verdicts.suggest_keywords(classify(payments, None, keywords), reviews)
+    assert rows(suggested) == [("kerb", "Roads", 5, 4, 5, 500)]

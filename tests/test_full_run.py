@@ -2,6 +2,8 @@
 
 import csv
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +12,16 @@ from pursewatch.plans import full_run
 from pursewatch.plans.catalogue import jobs
 from pursewatch.rules import RuleBook
 from pursewatch.sources.tables import Tables
-from tests.builders import csv_bytes, data_folder, deliveries, line, numbered, payment, rows
+from tests.builders import (
+    csv_bytes,
+    data_folder,
+    deliveries,
+    line,
+    numbered,
+    payment,
+    rows,
+    write_tree,
+)
 
 
 def published(folder) -> list[dict]:
@@ -79,3 +90,16 @@ def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     assert cli.main(["run", "remove_repeated_lines", data_dir, str(tmp_path)]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(1, 2, 100)]
     assert spark.read.parquet(str(tmp_path / "ledger")).count() == 1
+
+
+def test_watching_a_folder_loads_only_what_is_new(spark, tmp_path):
+    for name in ("jan.csv", "feb.csv"):
+        write_tree(tmp_path, {f"drops/HMRC/{name}": csv_bytes(line())})
+        assert cli.main(["watch", str(tmp_path / "drops"), str(tmp_path / "out")]) == 0
+    stored = spark.read.parquet(str(tmp_path / "out" / "payments"))
+    assert rows(stored, "batch", "source_file") == [(0, "jan.csv"), (1, "feb.csv")]
+
+
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(jobs())
