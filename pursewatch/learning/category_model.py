@@ -6,14 +6,14 @@ scoring is one join, so neither the vocabulary nor the list of suppliers has to
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.ranking import rank_all
 from pursewatch.primitives.sizing import shuffle_partitions
-from pursewatch.primitives.storage import materialise
+from pursewatch.primitives.storage import materialise, read_table
 from pursewatch.schemas import UNCATEGORISED
 
 # Each feature is taken to have been seen this many more times, with labels in their usual mix.
@@ -30,6 +30,11 @@ def train(labelled: DataFrame) -> DataFrame:
     return _weights(counts, [])
 
 
+def load(spark: SparkSession, folder: str) -> DataFrame:
+    """A model that was stored as a table, for scoring later loads without training again."""
+    return read_table(spark, folder, "feature string, label string, weight bigint")
+
+
 def predict(payments: DataFrame, model: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each payment's likeliest ``category`` and its ``confidence``.
 

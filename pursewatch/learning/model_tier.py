@@ -3,6 +3,7 @@
 import difflib
 import json
 import logging
+import math
 import re
 from collections.abc import Iterable, Iterator
 
@@ -29,6 +30,7 @@ ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
 QUESTIONS_PER_REQUEST = 50
+REQUESTS_BETWEEN_SAVES = 200
 EXAMPLES_PER_CATEGORY = 40
 MOST_CATEGORIES = 200
 
@@ -86,6 +88,20 @@ def classify_with_model(
             question.alias("question"),
         )
     )
+    answers = KeyedTable(payments.sparkSession, answers_folder, _ANSWERS, _ANSWER_KEY)
+    questions = asked.where("question != ''").select(_ANSWER_KEY).distinct()
+    _ask_and_store(questions.join(answers.read(), _ANSWER_KEY, "left_anti"), model, menu, answers)
+    return join_lookup(asked, answers.read(), _ANSWER_KEY, "left").selectExpr(
+        "payment_id",
+        f"coalesce(answer, '{UNCATEGORISED}') AS category",
+        "IF(answer IS NULL, NULL, model) AS answered_by",
+    )
+
+
+def _ask_and_store(
+    questions: DataFrame, model: LanguageModel, menu: dict[str, list[str]], answers: KeyedTable
+) -> None:
+    """Store answers in instalments, so that a stopped run loses few that were already paid for."""
 
     def answer_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,20 +110,18 @@ def classify_with_model(
                 replies = _categorise(model, menu, request["question"].to_pylist())
                 yield request.append_column("answer", pa.array(replies, pa.string()))
 
-    answers = KeyedTable(payments.sparkSession, answers_folder, _ANSWERS, _ANSWER_KEY)
-    questions = asked.where("question != ''").select(_ANSWER_KEY).distinct()
-    answers.upsert(
-        questions.join(answers.read(), _ANSWER_KEY, "left_anti")
-        .repartition(parallel_requests(payments.sparkSession), "question")
-        .sortWithinPartitions("question")
-        .mapInArrow(answer_batches, _ANSWERS)
-        .where("answer IS NOT NULL")
-    )
-    return join_lookup(asked, answers.read(), _ANSWER_KEY, "left").selectExpr(
-        "payment_id",
-        f"coalesce(answer, '{UNCATEGORISED}') AS category",
-        "IF(answer IS NULL, NULL, model) AS answered_by",
-    )
+    questions = materialise(questions)
+    tasks = parallel_requests(questions.sparkSession)
+    per_instalment = tasks * REQUESTS_BETWEEN_SAVES * QUESTIONS_PER_REQUEST
+    instalments = math.ceil(questions.count() / per_instalment)
+    for instalment in range(instalments):
+        answers.upsert(
+            questions.where(f"pmod(xxhash64(question), {instalments}) = {instalment}")
+            .repartition(tasks, "question")
+            .sortWithinPartitions("question")
+            .mapInArrow(answer_batches, _ANSWERS)
+            .where("answer IS NOT NULL")
+        )
 
 
 def _menu(keywords: DataFrame) -> dict[str, list[str]]:

@@ -39,7 +39,8 @@ def exact_quantiles(
     SQL that maps those keys to an array of structs, one for each group the payments belong to.
 
     A first pass counts payments per narrow band of amounts, which shows the band that each wanted
-    position falls in. A second pass ranks only the distinct amounts inside those bands.
+    position falls in. A second pass ranks only the distinct amounts inside those bands, of which
+    there can be no more than the band has pennies, however many payments fall in it.
     """
     positions = {name: _positions(quantile) for name, quantile in quantiles.items()}
     banded = payments.selectExpr(*keys, "amount", _BAND)

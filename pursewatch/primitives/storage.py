@@ -17,6 +17,9 @@ from pursewatch.primitives.sizing import estimated_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Write options under which a finished folder gets its mark, whatever the cluster's defaults.
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _CHEAP_BYTES = 8 << 20
 
 T = TypeVar("T")

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from pursewatch.primitives.sizing import estimated_bytes, spread_if_small
+from pursewatch.primitives.sizing import estimated_bytes, shuffle_partitions, spread_if_small
 from pursewatch.sources.csv_records import cut_into_pieces, expand_content, split_records
 
 PIECE_BYTES = 4 << 20
@@ -44,9 +44,10 @@ def read_blocks(
     if estimated_bytes(files) <= piece_bytes:
         pieces = spread_if_small(files)
     else:
-        ordinary = spread_if_small(files.where(f"size_bytes <= {piece_bytes}"))
-        large = files.where(f"size_bytes > {piece_bytes}")
-        pieces = ordinary.unionByName(_cut_and_deal(large, piece_bytes))
+        # A row that knows its file's widest record is a piece already.
+        large = f"(size_bytes > {piece_bytes} AND widest = 0)"
+        ordinary = spread_if_small(files.where(f"NOT {large}"))
+        pieces = ordinary.unionByName(_cut_and_deal(files.where(large), piece_bytes))
     parsed = "header array<string>, records array<array<string>>, widest_here int"
     return expand_content(pieces, parsed, parse).selectExpr(
         "* EXCEPT (widest, widest_here)", "greatest(widest, widest_here) AS widest"
@@ -57,12 +58,7 @@ def _cut_and_deal(files: DataFrame, piece_bytes: int) -> DataFrame:
     def cut(content: bytes) -> Iterator[tuple]:
         return cut_into_pieces(content, piece_bytes)
 
-    return (
-        expand_content(files, "content binary, passed bigint, widest_here int", cut)
-        .selectExpr(
-            "* EXCEPT (records_before, passed, widest, widest_here)",
-            "records_before + passed AS records_before",
-            "greatest(widest, widest_here) AS widest",
-        )
-        .repartition(files.sparkSession.sparkContext.defaultParallelism, "path", "records_before")
-    )
+    added = "content binary, records_before bigint, widest int"
+    pieces = expand_content(files.drop("records_before", "widest"), added, cut)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(max(cores, shuffle_partitions(files)), "path", "records_before")

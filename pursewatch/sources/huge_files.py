@@ -9,6 +9,8 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
@@ -19,8 +21,12 @@ from pursewatch.sources.csv_records import ends_inside_quotes, expand_content, r
 ship_with_tasks(__name__)
 
 _RUN_KEY = ["file", "block", "run"]
-_RUNS = """file string, block bigint, run int, content binary, size bigint,
-           open_if_closed boolean, open_if_open boolean"""
+_MEASURED = "content binary, opening binary, records bigint, cells int"
+_RUNS = f"""file string, block bigint, run int, size bigint, open_if_closed boolean,
+            open_if_open boolean, {_MEASURED}"""
+
+# Readers hold a whole row group of such large values in memory, so the groups are kept small.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
 # A quote that is never closed makes one endless cell. Its file counts as wider than any header.
 _ENDLESS = 2**31 - 1
@@ -31,21 +37,19 @@ def read_pieces(spark: SparkSession, paths: Sequence[str], largest_piece: int) -
 
     Each ``content`` is a small CSV file that starts with the header of the file it came from.
     """
-    lines = spark.read.text([literally(path) for path in paths], lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "binary(value) AS line",
-    )
-    runs = materialise(lines.mapInArrow(_gather_runs, _RUNS))
-    pieces = aggregate(
-        join_lookup(runs, _number_pieces(runs, largest_piece), _RUN_KEY),
+    runs = materialise(_read_runs(spark, paths), _SMALL_ROW_GROUPS)
+    numbered = join_lookup(runs, _number_pieces(runs, largest_piece), _RUN_KEY)
+    # Nearly every run is a piece as it stands. Only the others are shuffled and measured again.
+    joined = aggregate(
+        numbered.where("NOT alone"),
         ["file", "piece"],
         endless="bool_or(overflows)",
         content="listagg(IF(overflows, NULL, content)) WITHIN GROUP (ORDER BY block, run)",
     )
-    measures = "content binary, opening binary, records bigint, cells int"
-    measured = materialise(expand_content(pieces, measures, _measure))
-    return join_lookup(measured, _place_in_file(measured), ["file", "piece"]).selectExpr(
+    mended = materialise(expand_content(joined, _MEASURED, _measure), _SMALL_ROW_GROUPS)
+    alone = numbered.where("alone").selectExpr("*", "false AS endless")
+    pieces = mended.union(alone.select(mended.columns))
+    return join_lookup(pieces, _place_in_file(pieces), ["file", "piece"]).selectExpr(
         "url_decode(replace(file, '+', '%2B')) AS path",
         "IF(earlier > 0, header || content, content) AS content",
         "greatest(earlier - 1, 0) AS records_before",
@@ -53,23 +57,26 @@ def read_pieces(spark: SparkSession, paths: Sequence[str], largest_piece: int) -
     )
 
 
-def _gather_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make one run of the lines that a batch holds from each block of a file."""
-    for run, batch in enumerate(batches):
-        in_order = pa.table(batch).group_by(["file", "block"], use_threads=False)
-        for block in in_order.aggregate([("line", "list")]).to_pylist():
-            content = b"\n".join([*block["line_list"], b""])
-            yield pa.record_batch(
-                {
-                    "file": [block["file"]],
-                    "block": [block["block"]],
-                    "run": pa.array([run], pa.int32()),
-                    "content": [content],
-                    "size": [len(content)],
-                    "open_if_closed": [ends_inside_quotes(content)],
-                    "open_if_open": [ends_inside_quotes(b'"' + content)],
-                }
-            )
+def _read_runs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One run for the lines that each batch holds from a block, measured as if it were a file."""
+    fields = to_arrow_schema(StructType.fromDDL(_RUNS))
+
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, batch in enumerate(batches):
+            in_order = pa.table(batch).group_by(["file", "block"], use_threads=False)
+            for lines in in_order.aggregate([("line", "list")]).to_pylist():
+                content = b"\n".join([*lines["line_list"], b""])
+                quotes = ends_inside_quotes(content), ends_inside_quotes(b'"' + content)
+                (measured,) = _measure(content)
+                row = (lines["file"], lines["block"], run, len(content), *quotes, *measured)
+                yield pa.record_batch([[value] for value in row], schema=fields)
+
+    text = spark.read.text([literally(path) for path in paths], lineSep="\n")
+    return text.selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "binary(value) AS line",
+    ).mapInArrow(gather, _RUNS)
 
 
 def _number_pieces(runs: DataFrame, largest: int) -> DataFrame:
@@ -87,11 +94,17 @@ def _number_pieces(runs: DataFrame, largest: int) -> DataFrame:
         )
         .selectExpr("*", f"coalesce(last({settled}, true) {so_far}, false) = flipped AS closes")
         .selectExpr("*", f"count_if(closes) {so_far} - int(closes) AS piece")
-        .selectExpr(*_RUN_KEY, "piece", f"sum(size) {in_piece} - size > {largest} AS overflows")
+        .selectExpr(
+            *_RUN_KEY,
+            "piece",
+            "count(*) OVER (PARTITION BY file, piece) = 1 AS alone",
+            f"sum(size) {in_piece} - size > {largest} AS overflows",
+        )
     )
 
 
 def _measure(content: bytes) -> Iterator[tuple]:
+    """The content with its first record, its number of records and the cells of the widest."""
     ends = list(record_ends(content))
     opening = content[: ends[0][0]] if ends else None
     yield content, opening, len(ends), max((cells for _, cells in ends), default=0)
@@ -110,5 +123,5 @@ def _place_in_file(pieces: DataFrame) -> DataFrame:
         f"min_by(opening, IF(records > 0, piece, NULL)) {whole_file} AS header",
         f"max(IF(endless, {_ENDLESS}, cells)) {whole_file} AS widest",
         "records AS held",
-        f"sum(records) {whole_file} <= 1 AND piece = max(piece) {whole_file} AS stands_alone",
-    ).where("held > IF(earlier = 0, 1, 0) OR stands_alone")
+        f"sum(records) {whole_file} <= 1 AND piece = max(piece) {whole_file} AS stands_in",
+    ).where("held > IF(earlier = 0, 1, 0) OR stands_in")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pursewatch.primitives.joins import join_keys
-from pursewatch.primitives.storage import finished_folders, read_table
+from pursewatch.primitives.storage import MARK_WHEN_FINISHED, claim, finished_folders, read_table
 from pursewatch.sources.tables import literal_table
 
 CHANGES_PER_SNAPSHOT = 16
@@ -102,7 +102,8 @@ class KeyedTable:
         return stored.withColumn("_version", F.lit(version))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._path(kind, version))
+        claim(self.spark, self.folder)
+        rows.write.options(**MARK_WHEN_FINISHED).parquet(self._path(kind, version), "overwrite")
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{version:010d}-{kind}"

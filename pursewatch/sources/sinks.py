@@ -6,7 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pursewatch.primitives.storage import claim, exists, literally, read_table, side_by_side
+from pursewatch.primitives.storage import (
+    MARK_WHEN_FINISHED,
+    claim,
+    exists,
+    literally,
+    read_table,
+    side_by_side,
+)
 from pursewatch.sources.tables import literal_table
 
 # Common CSV instead of Spark's own dialect: quotes are doubled and no cell is trimmed.
@@ -65,12 +72,9 @@ def append_batch(
     frame: DataFrame, folder: str, batch_id: int, split_by: Sequence[str] = ()
 ) -> None:
     """Add a stream's batch to a Parquet table. A replayed batch replaces its first attempt."""
-    (
-        frame.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*split_by, "batch")
-        .parquet(folder)
+    writer = _replacing(frame.withColumn("batch", F.lit(batch_id)), folder)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(
+        folder, partitionBy=[*split_by, "batch"]
     )
 
 
@@ -84,4 +88,5 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def _replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
     claim(frame.sparkSession, folder)
-    return frame.write.mode("overwrite")
+    writer = frame.write.options(partitionOverwriteMode="static", **MARK_WHEN_FINISHED)
+    return writer.mode("overwrite")

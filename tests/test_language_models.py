@@ -9,9 +9,11 @@ from pathlib import Path
 import pytest
 
 from pursewatch import schemas
+from pursewatch.learning import model_tier
 from pursewatch.learning.language_model import (
     KEY_VARIABLE,
     MODEL_SETTING,
+    REQUESTS_SETTING,
     URL_SETTING,
     ModelUnavailable,
     ask,
@@ -117,6 +119,18 @@ def test_each_text_is_asked_about_once_unless_the_answer_was_unusable(spark, key
     assert asked == sorted([*answers, "plea hearing"])
 
 
+def test_many_answers_are_stored_in_instalments(spark, keywords, tmp_path, configure, monkeypatch):
+    configure({REQUESTS_SETTING: "1"})
+    monkeypatch.setattr(model_tier, "REQUESTS_BETWEEN_SAVES", 1)
+    texts = ["x" * length for length in range(1, 121)]
+    payments = ledger(spark, [payment(expense_type="", description=text) for text in texts])
+    model = ScriptedModel(dict.fromkeys(texts, "IT"), tmp_path)
+    found = classify_with_model(payments, keywords, model, str(tmp_path / "answers"))
+    assert rows(found, "category") == [("IT",)] * 120
+    assert len(list(tmp_path.glob("*.asked"))) == 120
+    assert len(list(tmp_path.glob("answers/*/_SUCCESS"))) == 3
+
+
 def test_an_unreachable_model_leaves_payments_uncategorised(spark, keywords, tmp_path):
     found = classify_with_model(ledger(spark, [payment()]), keywords, FlakyModel(), str(tmp_path))
     assert rows(found) == [(1, "Uncategorised", None)]

@@ -56,7 +56,7 @@ def test_the_fallback_is_right_on_held_out_verdicts_and_can_be_reused(spark, sam
         payment(description="Roofing works", expense_type=None, supplier="New Firm"),
         payment(description="ROOFING WORKS", expense_type="", supplier="NEW FIRM"),
     ]
-    model = spark.read.parquet(str(tmp_path / "model"))
+    model = category_model.load(spark, str(tmp_path / "model"))
     first, second = rows(category_model.predict(ledger(spark, later_load), model))
     assert first[1:] == second[1:]
     assert first[1] == "Construction"
