@@ -177,7 +177,9 @@ def _offers_in_blocks(cells: DataFrame, kind: list[str], days: int, tolerance: f
     """Repeat each cell for the days it is on offer, within blocks of nearby days and amounts.
 
     Blocks split up a dominant supplier. A cell near an edge also joins the block beyond it, and
-    ``at_home`` marks its own. Blocks with one distinct amount, by far the most, are dropped first.
+    ``at_home`` marks its own. Blocks with one distinct amount, by far the most, are dropped first,
+    and no offer is made on a day when nothing in the block was paid. Days share 64 bits for that
+    test, which can keep an offer too many but never lose one.
     """
     period_days = 2 * (days + 1)
     reach = -math.log1p(-tolerance) * 1.001
@@ -185,9 +187,9 @@ def _offers_in_blocks(cells: DataFrame, kind: list[str], days: int, tolerance: f
     def band(shift: float) -> str:
         return f"floor((ln(double(amount)) + {shift}D) / {8 * reach}D)"
 
-    # The hash changes no block; leading with it lets the sort compare numbers instead of names.
     block = ", ".join([*kind, "period", "band"])
-    in_block = f"OVER (PARTITION BY block_hash, {block})"
+    # One number sorts far quicker than names. A clash of hashes could only keep a block too many.
+    in_block = "OVER (PARTITION BY block_hash)"
     periods = f"sequence(floor(day / {period_days}), floor((day + {days}) / {period_days}))"
     first_day = f"int(greatest(day, period * {period_days}))"
     last_day = f"int(least(day + {days}, (period + 1) * {period_days} - 1))"
@@ -195,9 +197,14 @@ def _offers_in_blocks(cells: DataFrame, kind: list[str], days: int, tolerance: f
         cells.selectExpr("*", f"explode(sequence({band(-reach)}, {band(reach)})) AS band")
         .selectExpr("*", f"band = {band(0.0)} AS at_home", f"explode({periods}) AS period")
         .selectExpr("*", f"xxhash64({block}) AS block_hash")
-        .selectExpr("*", f"min(amount) {in_block} < max(amount) {in_block} AS varied")
-        .where("varied")
+        .selectExpr(
+            "*",
+            f"min(amount) {in_block} < max(amount) {in_block} AS varied",
+            f"bit_or(IF(at_home AND day = {first_day}, 1L << day, 0)) {in_block} AS asking_days",
+        )
+        .where("varied AND asking_days != 0")
         .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS offered_on")
+        .where("asking_days & (1L << offered_on) != 0")
     )
 
 

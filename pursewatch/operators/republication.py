@@ -133,16 +133,16 @@ def _not_yet_held(ledger: DataFrame, deliveries: Deliveries) -> Deliveries:
         FILE_KEY,
         held="max(struct(loaded_at AS delivered_at, delivery_path AS path))",
     )
-    pending = rank_all(
-        deliveries.files.join(held, list(FILE_KEY), "left")
-        .where("held IS NULL OR held < struct(delivered_at, path)")
-        .drop("held"),
-        ["path"],
-        running=["records"],
+    newer = deliveries.files.join(held, list(FILE_KEY), "left").where(
+        "held IS NULL OR held < struct(delivered_at, path)"
     )
-    first_ids = with_scalars(
-        pending, ledger.selectExpr("coalesce(max(payment_id), 0) AS last_id")
-    ).selectExpr("path", "last_id + running_records - records AS ids_before")
+    pending = materialise(
+        with_scalars(
+            rank_all(newer.drop("held"), ["path"], running=["records"]),
+            ledger.selectExpr("coalesce(max(payment_id), 0) AS last_id"),
+        )
+    )
+    first_ids = pending.selectExpr("path", "last_id + running_records - records AS ids_before")
     added = join_lookup(deliveries.payments, first_ids, ["path"]).selectExpr(
         "ids_before + record_no AS payment_id",
         *STANDARD_COLUMNS,

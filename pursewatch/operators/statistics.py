@@ -9,6 +9,17 @@ from pursewatch.primitives.grouping import roll_up
 from pursewatch.primitives.joins import with_scalars
 from pursewatch.primitives.storage import materialise, reusable, side_by_side
 
+SECTIONS = (
+    "overview",
+    "amount_distribution",
+    "top_departments",
+    "top_categories",
+    "top_suppliers",
+    "monthly_trends",
+    "classification",
+    "anomalies",
+)
+
 # Each list of counts in the document: the breakdown it shows and what it calls the value.
 _ANOMALY_LISTS = {
     "by_type": ("type", "anomaly_type"),
@@ -30,32 +41,15 @@ def document(
     """
     if classified.select("date").isEmpty():
         raise ValueError("There are no payments to summarise.")
-    ledger, cells, anomalies = side_by_side(
-        classified.sparkSession,
-        lambda: digest or reports.digest_of(classified),
-        lambda: materialise(reports.monthly_totals(classified, "category")),
-        lambda: reusable(anomalies),
+    spark = classified.sparkSession
+    of_ledger, of_cells, of_findings = side_by_side(
+        spark,
+        lambda: _ledger_sections(digest or reports.digest_of(classified), limit),
+        lambda: _cell_sections(materialise(reports.monthly_totals(classified, "category")), limit),
+        lambda: _record(_anomaly_section(reusable(anomalies), limit)),
     )
-    per_supplier = ledger.per_supplier
-    overview = reports.overview(ledger).selectExpr(
-        "struct(start_date AS start, end_date AS end) AS date_range",
-        "* EXCEPT (start_date, end_date)",
-    )
-    sections = {
-        "overview": _record(overview),
-        "amount_distribution": _record(ledger.distribution),
-        "top_departments": _ranked_list(reports.top_departments(per_supplier, limit)),
-        "top_categories": _ranked_list(
-            reports.top_by_spend(roll_up(cells, "category"), "category", limit)
-        ),
-        "top_suppliers": _ranked_list(
-            reports.top_by_spend(roll_up(per_supplier, "supplier"), "supplier", limit)
-        ),
-        "monthly_trends": _ranked_list(reports.monthly_trends(roll_up(cells, "month_no"))),
-        "classification": _record(reports.uncategorised_rate(cells)),
-        "anomalies": _record(_anomaly_section(anomalies, limit)),
-    }
-    return classified.sparkSession.range(1, numPartitions=1).withColumns(sections).drop("id")
+    sections = {**of_ledger, **of_cells, "anomalies": of_findings}
+    return spark.range(1, numPartitions=1).select([sections[name].alias(name) for name in SECTIONS])
 
 
 def leaves(documents: DataFrame) -> DataFrame:
@@ -66,6 +60,29 @@ def leaves(documents: DataFrame) -> DataFrame:
     )
 
 
+def _ledger_sections(digest: reports.Digest, limit: int) -> dict[str, Column]:
+    overview = reports.overview(digest).selectExpr(
+        "struct(start_date AS start, end_date AS end) AS date_range",
+        "* EXCEPT (start_date, end_date)",
+    )
+    suppliers = roll_up(digest.per_supplier, "supplier")
+    return {
+        "overview": _record(overview),
+        "amount_distribution": _record(digest.distribution),
+        "top_departments": _ranked_list(reports.top_departments(digest.per_supplier, limit)),
+        "top_suppliers": _ranked_list(reports.top_by_spend(suppliers, "supplier", limit)),
+    }
+
+
+def _cell_sections(cells: DataFrame, limit: int) -> dict[str, Column]:
+    categories = roll_up(cells, "category")
+    return {
+        "top_categories": _ranked_list(reports.top_by_spend(categories, "category", limit)),
+        "monthly_trends": _ranked_list(reports.monthly_trends(roll_up(cells, "month_no"))),
+        "classification": _record(reports.uncategorised_rate(cells)),
+    }
+
+
 def _anomaly_section(anomalies: DataFrame, limit: int) -> DataFrame:
     """Counts, breakdowns and examples. Without findings, all but the total of 0 is null."""
     lists = findings.breakdowns(anomalies).selectExpr(

@@ -7,7 +7,7 @@ from pursewatch.operators.anomalies import SERIES_KEY, detect_anomalies
 from pursewatch.operators.categories import classify
 from pursewatch.plans.common import as_result, classified_payments, output_folder
 from pursewatch.primitives.grouping import roll_up
-from pursewatch.primitives.storage import exists, fingerprint, materialise, side_by_side, touch
+from pursewatch.primitives.storage import exists, materialise, side_by_side, touch
 from pursewatch.sources.keyed_table import KeyedTable
 from pursewatch.sources.sinks import write_once, write_table
 from pursewatch.sources.tables import Tables
@@ -26,7 +26,7 @@ def merge_republished_files(
     deliveries, origin = side_by_side(
         spark,
         lambda: republication.latest_deliveries(tables.inbox, tables.layouts),
-        lambda: f"{folder}/started_from/{fingerprint(tables.payments)}",
+        lambda: f"{folder}/started_from/{tables.version('payments')}",
     )
     ledger = KeyedTable(spark, f"{folder}/ledger", republication.MERGED_LEDGER, ["payment_id"])
     if ledger.exists() and exists(spark, origin):
@@ -59,7 +59,7 @@ def refresh_monthly_totals(
     totals = KeyedTable(spark, f"{folder}/totals", refresh.TOTALS, refresh.TOTALS_KEY)
 
     def shares_of_ledger() -> DataFrame:
-        inputs = fingerprint(tables.payments, tables.lookup, tables.keywords)
+        inputs = tables.version("payments", "expense_type_rules", "category_keywords")
         shares = refresh.file_totals(classified_payments(tables))
         stored = write_once(shares, f"{folder}/per_file/{inputs}")
         if not totals.exists():

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.operators import quality
 from pursewatch.plans.common import as_result, output_folder
+from pursewatch.primitives.storage import literally
 from pursewatch.sources.sinks import write_tables
 from pursewatch.sources.tables import Tables
 
@@ -11,7 +12,7 @@ from pursewatch.sources.tables import Tables
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the ledger's quality ``metrics``; stores them with ``departments`` and ``findings``."""
     # Read without the declared schema, which would fill a missing column with nulls.
-    payments = spark.read.parquet(Tables(spark, data_dir).path("payments"))
+    payments = spark.read.parquet(literally(Tables(spark, data_dir).path("payments")))
     folder = output_folder(spark, output_dir, "quality_report")
     return as_result(write_tables(vars(quality.validate(payments)), folder)["metrics"])
 

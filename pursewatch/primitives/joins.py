@@ -23,8 +23,8 @@ def join_lookup(
     """Join ``rows``, whose keys may be badly skewed, to a ``lookup`` with few rows per key.
 
     Keys match as in a ``groupBy``, so null equals null. ``how`` is 'inner', 'left', 'left_semi'
-    or 'left_anti'. A lookup that is plainly small is broadcast at once. Any other is written out
-    uncompressed to learn its true size, and broadcast if that is within
+    or 'left_anti'. A lookup that comes from small files alone is broadcast at once. Any other is
+    written out uncompressed to learn its true size, and broadcast if that is within
     ``spark.pursewatch.broadcastBytes``. Beyond it both sides are shuffled, with hot keys salted.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -8,8 +8,15 @@ _SMALLEST_TASK_BYTES = 512 << 10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from file sizes and credits no filter."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """The size of all that ``frame`` reads, or the optimizer's estimate of it if that is larger.
+
+    No filter, projection or aggregation is trusted to make a large input small.
+    """
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = [leaves.apply(place) for place in range(leaves.size())]
+    result_bytes, *input_bytes = (int(str(node.stats().sizeInBytes())) for node in [plan, *inputs])
+    return max(result_bytes, sum(input_bytes))
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from pathlib import Path
 from typing import TypeVar
 
@@ -120,11 +119,11 @@ def claim(spark: SparkSession, folder: str) -> None:
     touch(spark, mark)
 
 
-def fingerprint(*tables: DataFrame) -> str:
-    """A short text that changes whenever a file of the given stored tables does."""
-    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
-    files = reduce(DataFrame.union, (table.selectExpr(f"{stamp} AS stamp") for table in tables))
-    return files.selectExpr("hex(coalesce(bit_xor(DISTINCT stamp), 0))").first()[0]
+def fingerprint(spark: SparkSession, *locations: str) -> str:
+    """A short text that changes whenever a file at the given locations does. No file is opened."""
+    files = spark.read.load(list(map(literally, locations)), "binaryFile", recursiveFileLookup=True)
+    stamp = "xxhash64(path, length, modificationTime)"
+    return files.selectExpr(f"hex(coalesce(bit_xor({stamp}), 0))").first()[0]
 
 
 def _locate(spark: SparkSession, location: str):

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pursewatch import schemas
+from pursewatch.primitives.storage import fingerprint, literally, read_table
 
 # What an inbox row says about the other pieces of its file when there are none.
 WHOLE_FILE = ("0L AS records_before", "0 AS widest")
@@ -25,6 +26,10 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def version(self, *names: str) -> str:
+        """A short text that changes whenever one of the named tables does."""
+        return fingerprint(self.spark, *map(self.path, names))
+
     @cached_property
     def payments(self) -> DataFrame:
         """The ledger: one row per published line."""
@@ -74,14 +79,14 @@ class Tables:
         return as_inbox(self._stream("spend_files", schemas.SPEND_FILES, files_per_batch))
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return read_table(self.spark, self.path(name), schema)
 
     def _stream(self, name: str, schema: str, files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but accepts a pattern matching one.
-        return reader.parquet(self.path("{" + name + "}"))
+        return reader.parquet(f"{literally(self.data_dir)}/{{{name}}}.parquet")
 
 
 def as_inbox(files: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from pursewatch.plans.catalogue import jobs
 from pursewatch.primitives.joins import BROADCAST_SETTING, join_lookup
+from pursewatch.primitives.sizing import estimated_bytes
 from pursewatch.sources.tables import Tables
 
 
@@ -79,3 +80,9 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, samples, explained,
     assert "BroadcastExchange" in explained(join_lookup(payments, suppliers, ["supplier"]))
     configure({BROADCAST_SETTING: "10000"})
     assert "BroadcastExchange" not in explained(join_lookup(payments, suppliers, ["supplier"]))
+
+
+def test_a_narrow_view_of_a_large_table_is_not_taken_for_small(spark, samples):
+    payments = Tables(spark, str(samples / "sf0.01")).payments
+    on_disk = (samples / "sf0.01" / "payments.parquet").stat().st_size
+    assert estimated_bytes(payments.where("amount < 0").select("payment_id")) == on_disk
