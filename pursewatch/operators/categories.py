@@ -3,6 +3,7 @@
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pursewatch.operators.keywords import with_first_match
 from pursewatch.primitives.grouping import aggregate
@@ -20,6 +21,9 @@ class Tier(IntEnum):
     NONE = 3
 
 
+_SEARCHED_BY_TIER = ("description", "expense_type")
+
+
 def with_lookup_category(frame: DataFrame, lookup: DataFrame, name: str) -> DataFrame:
     """Add the category that ``lookup`` gives the exact department and expense type, or null."""
     rules = lookup.selectExpr("department", "expense_type", f"category AS {name}")
@@ -40,13 +44,11 @@ def classify(
         looked_up = payments.selectExpr("*", "string(NULL) AS _by_lookup")
     else:
         looked_up = with_lookup_category(payments, lookup, "_by_lookup")
-    searched = with_first_match(looked_up, keywords, ["description", "expense_type"], whole_words)
-    decision = f"""CASE WHEN _by_lookup IS NOT NULL
-        THEN struct({Tier.LOOKUP} AS place, _by_lookup AS category)
-        ELSE coalesce(keyword_match, struct({Tier.NONE} AS place, '{UNCATEGORISED}' AS category))
-        END AS _decision"""
-    return searched.selectExpr("* EXCEPT (_by_lookup, keyword_match)", decision).selectExpr(
-        "* EXCEPT (_decision)", "_decision.category", "_decision.place AS tier"
+    texts = [F.expr(f"IF(_by_lookup IS NULL, {name}, NULL)") for name in _SEARCHED_BY_TIER]
+    return with_first_match(looked_up, keywords, texts, whole_words).selectExpr(
+        "* EXCEPT (_by_lookup, keyword_place, keyword_category)",
+        f"coalesce(_by_lookup, keyword_category, '{UNCATEGORISED}') AS category",
+        f"IF(_by_lookup IS NULL, coalesce(keyword_place, {Tier.NONE}), {Tier.LOOKUP}) AS tier",
     )
 
 

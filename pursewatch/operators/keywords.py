@@ -7,7 +7,7 @@ no shuffle. A table over ``spark.pursewatch.maxCompiledKeywords`` is matched by
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,9 +20,8 @@ COMPILED_KEYWORDS_SETTING = "spark.pursewatch.maxCompiledKeywords"
 DEFAULT_COMPILED_KEYWORDS = 1_000
 
 _KEYWORDS_PER_PATTERN = 32
-_SCREENED_LETTERS = 3
+_SCREENED_LETTERS = 5
 _ANCHOR_LENGTHS = (1, 2, 4, 8)
-_NO_MATCH = "CAST(NULL AS struct<place: int, category: string>)"
 
 # Java looks behind by whole code points only if the pattern itself holds one beyond 16 bits.
 _WORD_START = f"(?<![{WORD_CHARACTERS}\N{DESERET SMALL LETTER LONG I}])"
@@ -30,54 +29,52 @@ _WORD_END = f"(?![{WORD_CHARACTERS}])"
 
 
 def with_first_match(
-    frame: DataFrame, keywords: DataFrame, texts: Sequence[str], whole_words: bool = False
+    frame: DataFrame, keywords: DataFrame, texts: Sequence[Column], whole_words: bool = False
 ) -> DataFrame:
-    """Add ``keyword_match`` for the first of the columns ``texts`` that holds a keyword, or null.
+    """Add ``keyword_place`` and ``keyword_category``, which are null if no text holds a keyword.
 
-    The match has that column's ``place``, counted from 1, and the ``category`` of its best
-    keyword: the lowest priority, then the first name. With ``whole_words``, an occurrence counts
-    only if no letter or digit touches it.
+    The place, counted from 1, is that of the first of ``texts`` with a keyword. The category is
+    that of its best keyword: the lowest priority, then the first name. With ``whole_words``, an
+    occurrence counts only if no letter or digit touches it.
     """
+    folded = {f"_text_{place}": fold_case(text) for place, text in enumerate(texts, 1)}
+    searched = frame.withColumns(folded)
     needles = _needles(keywords)
     rules = _collect_if_few(needles)
-    if rules is None:
-        names = {f"_best_in_{text}": text for text in texts}
-        best = "min(struct(priority, category)).category"
-        searched = _join_texts(frame, needles, names, best, whole_words)
+    if rules:
         outcomes = [
-            _match_if(f"{name} IS NOT NULL", place, name) for place, name in enumerate(names, 1)
+            (_holds_any(text, group, whole_words), str(place), sql_text(group[0].category))
+            for place, text in enumerate(folded, 1)
+            for group in _groups_by_rank(rules)
         ]
     else:
-        names = {f"_folded_{text}": fold_case(text) for text in texts}
-        searched = frame.withColumns(names)
-        outcomes = [
-            _match_if(f"{name} RLIKE {sql_text(pattern)}", place, sql_text(category))
-            for place, name in enumerate(names, 1)
-            for pattern, category in _patterns_by_rank(rules, whole_words)
-        ]
-    first = f"coalesce({', '.join([*outcomes, _NO_MATCH])}) AS keyword_match"
-    return searched.selectExpr(f"* EXCEPT ({', '.join(names)})", first)
+        best = {f"_best{text}": text for text in folded}
+        summary = "min(struct(priority, category)).category"
+        searched = _join_texts(searched, needles, best, summary, whole_words)
+        outcomes = [(f"{name} IS NOT NULL", str(place), name) for place, name in enumerate(best, 1)]
+    tests, places, categories = zip(*outcomes, strict=True)
+    first = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(tests))
+    return searched.selectExpr("*", f"CASE {first} END AS _outcome").selectExpr(
+        f"* EXCEPT (_outcome, {', '.join(searched.columns[len(frame.columns) :])})",
+        f"get(array({', '.join(places)}), _outcome) AS keyword_place",
+        f"get(array({', '.join(categories)}), _outcome) AS keyword_category",
+    )
 
 
 def with_keyword_lists(
-    frame: DataFrame, keywords: DataFrame, lists: Mapping[str, str]
+    frame: DataFrame, keywords: DataFrame, texts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add a column per key of ``lists``, with the distinct keywords in the column that it names."""
+    """Add a column per key of ``texts``, with the distinct keywords that its text holds."""
+    folded = {name: f"_text_{name}" for name in texts}
+    searched = frame.withColumns({folded[name]: fold_case(text) for name, text in texts.items()})
     needles = _needles(keywords)
     rules = _collect_if_few(needles)
-    if not rules:
-        found = _join_texts(frame, needles, lists, "collect_set(keyword)", whole_words=False)
-        return found.withColumns({name: F.coalesce(name, F.array()) for name in lists})
-    needle_of = {rule.keyword: rule.needle for rule in rules}
-    spelled = F.expr(f"array({', '.join(map(sql_text, needle_of))})")
-    folded = F.expr(f"array({', '.join(map(sql_text, needle_of.values()))})")
-
-    def keywords_in(text: Column) -> Column:
-        return F.filter(spelled, lambda _, place: F.contains(text, F.get(folded, place)))
-
-    found = F.transform(F.array(*map(fold_case, lists.values())), keywords_in)
-    columns = {name: F.get("_found", place) for place, name in enumerate(lists)}
-    return frame.withColumn("_found", found).withColumns(columns).drop("_found")
+    if rules:
+        lists = {name: _keywords_in(text, rules) for name, text in folded.items()}
+    else:
+        searched = _join_texts(searched, needles, folded, "collect_set(keyword)", whole_words=False)
+        lists = {name: F.coalesce(name, F.array()) for name in texts}
+    return searched.withColumns(lists).drop(*folded.values())
 
 
 def _needles(keywords: DataFrame) -> DataFrame:
@@ -93,36 +90,45 @@ def _collect_if_few(needles: DataFrame) -> list[Row] | None:
     return sorted(rules) if len(rules) <= limit else None
 
 
-def _match_if(condition: str, place: int, category: str) -> str:
-    return f"IF({condition}, struct({place} AS place, {category} AS category), NULL)"
-
-
-def _patterns_by_rank(rules: Sequence[Row], whole_words: bool) -> Iterator[tuple[str, str]]:
-    """Regular expressions with the category that each stands for, the best-ranked first."""
-    for (_, category), ranked in groupby(rules, lambda rule: (rule.priority, rule.category)):
-        needles = sorted({rule.needle for rule in ranked})
-        for start in range(0, len(needles), _KEYWORDS_PER_PATTERN):
-            yield _any_of(needles[start : start + _KEYWORDS_PER_PATTERN], whole_words), category
+def _groups_by_rank(rules: Sequence[Row]) -> Iterator[list[Row]]:
+    """The rules in groups of one rank, each small enough for one regular expression."""
+    for _, of_rank in groupby(rules, lambda rule: (rule.priority, rule.category)):
+        while group := list(islice(of_rank, _KEYWORDS_PER_PATTERN)):
+            yield group
 
 
-def _any_of(needles: Sequence[str], whole_words: bool) -> str:
-    """A regular expression that finds any of ``needles``.
+def _holds_any(text: str, rules: Sequence[Row], whole_words: bool = False) -> str:
+    """SQL for whether the column ``text`` holds the keyword of any of ``rules``.
 
-    Java tries every alternative at every place in a text. Looking ahead at the first letters rules
-    most places out in one step, which makes the search about three times faster.
+    Java would try every alternative at every place in a text. So the expression first looks for
+    letters that could open a keyword, and steps back to try the alternatives only there.
     """
-    first_letters = zip(*(needle[:_SCREENED_LETTERS] for needle in needles), strict=False)
-    screen = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in first_letters)
+    needles = sorted({rule.needle for rule in rules})
+    opening = list(zip(*(needle[:_SCREENED_LETTERS] for needle in needles), strict=False))
+    screen = "".join(f"[{re.escape(''.join(sorted(set(letters))))}]" for letters in opening)
     start, end = (_WORD_START, _WORD_END) if whole_words else ("", "")
-    return f"(?={screen}){start}(?:{'|'.join(map(re.escape, needles))}){end}"
+    any_needle = f"{start}(?:{'|'.join(map(re.escape, needles))}){end}"
+    pattern = f"(?s){screen}(?<=(?={any_needle}){'.' * len(opening)})"
+    return f"{text} RLIKE {sql_text(pattern)}"
+
+
+def _keywords_in(text: str, rules: Sequence[Row]) -> Column:
+    """Single keywords are looked for only in a text that holds one of their group."""
+    found = []
+    for group in _groups_by_rank(rules):
+        spelled = ", ".join(sql_text(rule.keyword) for rule in group)
+        needles = ", ".join(sql_text(rule.needle) for rule in group)
+        held = f"filter(array({spelled}), (_, place) -> contains({text}, array({needles})[place]))"
+        found.append(f"IF({_holds_any(text, group)}, {held}, array())")
+    return F.expr(f"array_distinct(concat({', '.join(found)}))")
 
 
 def _join_texts(
     frame: DataFrame, needles: DataFrame, texts: Mapping[str, str], summary: str, whole_words: bool
 ) -> DataFrame:
     """Add a column per key of ``texts``, with the aggregate ``summary`` of that text's keywords."""
-    distinct = frame.select(F.explode(F.array(*texts.values())).alias("_text")).distinct()
-    per_text = aggregate(_occurrences(distinct, needles, whole_words), ["_text"], _found=summary)
+    distinct = frame.select(F.explode(F.array(*texts.values())).alias("haystack")).distinct()
+    per_text = aggregate(_occurrences(distinct, needles, whole_words), ["haystack"], found=summary)
     for name, text in texts.items():
         frame = join_lookup(frame, per_text.toDF(text, name), [text], "left")
     return frame
@@ -134,8 +140,7 @@ def _occurrences(texts: DataFrame, needles: DataFrame, whole_words: bool) -> Dat
     anchored = needles.distinct().selectExpr("*", f"left(needle, {longest_fit}) AS anchor")
     anchors = ", ".join(f"substr(haystack, place, {size})" for size in _ANCHOR_LENGTHS)
     places = (
-        texts.where("_text != ''")
-        .withColumn("haystack", fold_case("_text"))
+        texts.where("haystack != ''")
         .selectExpr("*", "explode(sequence(1, length(haystack))) AS place")
         .selectExpr("*", f"explode(array_distinct(array({anchors}))) AS anchor")
     )

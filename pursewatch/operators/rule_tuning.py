@@ -124,9 +124,8 @@ def keyword_effectiveness(classified: DataFrame, keywords: DataFrame) -> DataFra
     tier 1 and the expense type at tier 2. Payments with the same wording are searched once.
     """
     wordings = totals(classified, "description", "expense_type", "category", "tier")
-    searched = with_keyword_lists(
-        wordings, keywords, {"in_description": "description", "in_type": "expense_type"}
-    )
+    texts = {"in_description": F.col("description"), "in_type": F.col("expense_type")}
+    searched = with_keyword_lists(wordings, keywords, texts)
     occurrences = searched.selectExpr(
         "*", "explode(array_union(in_description, in_type)) AS keyword"
     ).selectExpr(

@@ -1,3 +1,5 @@
+import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -95,6 +97,28 @@ def test_thousands_of_keywords_keep_their_priorities(spark, configure, most_comp
     assert categories_of(spark, expected, keywords, whole_words=True) == expected
 
 
+@pytest.mark.parametrize("whole_words", [False, True])
+def test_matching_equals_a_plain_search_on_random_text(spark, either_matcher, whole_words):
+    draw = random.Random(4)
+
+    def text(shortest, longest):
+        return "".join(draw.choices("aAbÉé1+. \n🚧𐐀𐐨", k=draw.randint(shortest, longest)))
+
+    def holds(description, keyword):
+        start, end = (r"(?<!\w)", r"(?!\w)") if whole_words else ("", "")
+        return re.search(start + re.escape(keyword.lower()) + end, description.lower())
+
+    keywords = [(text(1 + n // 3 % 3, 4), f"Category {n // 3}", n // 3) for n in range(30)]
+    expected = {
+        description: min(
+            (category for keyword, category, _ in keywords if holds(description, keyword)),
+            default="Uncategorised",
+        )
+        for description in (text(0, 12) for _ in range(3000))
+    }
+    assert categories_of(spark, expected, keywords, whole_words=whole_words) == expected
+
+
 def test_without_keywords_nothing_is_matched(spark):
     assert categories_of(spark, ["cloud"], []) == {"cloud": "Uncategorised"}
 
