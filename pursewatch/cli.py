@@ -1,4 +1,4 @@
-"""Command line: analyse or watch a folder of CSV files, or run one job on a folder of tables."""
+"""Command line: analyse, watch or import CSV files, or run one job on a folder of tables."""
 
 import argparse
 import inspect
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from pursewatch import analysis
+from pursewatch.data_folder import create_data_folder
 from pursewatch.learning.language_model import configured_model
 from pursewatch.plans.catalogue import jobs
 from pursewatch.rules import RuleBook
@@ -27,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except analysis.RunFailed as failure:
+    except (analysis.RunFailed, FileExistsError) as failure:
         log.error("The run failed: %s", failure)
         return 1
     return 0
@@ -50,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int, help="most files to load in one step")
     watch.set_defaults(command=_watch)
 
+    first_load = commands.add_parser("import", help="turn CSV files into a new folder of tables")
+    _add_tree_arguments(first_load)
+    first_load.set_defaults(command=_import_files)
+
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from the 'jobs' command")
     run.add_argument("data_dir", help="folder of <table>.parquet")
@@ -95,6 +100,13 @@ def _watch(arguments: argparse.Namespace) -> None:
     log.info("%d payments are stored.", job.finish().count())
 
 
+def _import_files(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    rules = _rule_book(spark, arguments.rules)
+    tables = create_data_folder(spark, arguments.input_dir, arguments.output_dir, rules)
+    log.info("The ledger holds %d payments.", tables.payments.count())
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     stores = "output_dir" in inspect.signature(job).parameters

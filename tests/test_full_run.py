@@ -92,6 +92,24 @@ def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "ledger")).count() == 1
 
 
+def test_imported_files_make_a_folder_that_jobs_can_run_on(spark, tmp_path):
+    files = {
+        "drops/HMRC/jan.csv": csv_bytes(line("5", text="Cloud hosting"), line("?"), line("7")),
+        "drops/HMRC/wrong.csv": b"not the agreed header",
+    }
+    write_tree(tmp_path, files)
+    data_dir = str(tmp_path / "tables [new]")
+    assert cli.main(["import", str(tmp_path / "drops"), data_dir]) == 0
+    assert rows(jobs()["classify_payments"](spark, data_dir)) == [
+        (1, "IT", 1),
+        (3, "Uncategorised", 3),
+    ]
+    audit = jobs()["load_audit"](spark, data_dir)
+    assert rows(audit, "status", "kept") == [("loaded", 2), ("missing_headers", 0)]
+    assert rows(jobs()["stream_category_spend"](spark, data_dir), "spend") == [(5,), (7,)]
+    assert cli.main(["import", str(tmp_path / "drops"), data_dir]) == 1
+
+
 def test_watching_a_folder_loads_only_what_is_new(spark, tmp_path):
     for name in ("jan.csv", "feb.csv"):
         write_tree(tmp_path, {f"drops/HMRC/{name}": csv_bytes(line())})
