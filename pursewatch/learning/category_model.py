@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.ranking import rank_all
-from pursewatch.primitives.sizing import shuffle_partitions
+from pursewatch.primitives.sizing import spread_by
 from pursewatch.primitives.storage import materialise, read_table
 from pursewatch.schemas import UNCATEGORISED
 
@@ -41,9 +41,7 @@ def predict(payments: DataFrame, model: DataFrame, per: Sequence[str] = ()) -> D
     An empty model gives 'Uncategorised' and 0. If the table holds several models, ``per`` names
     the columns that say which one applies to a payment.
     """
-    # Each payment is about to become dozens of rows, so Spark must not merge small partitions.
-    spread = payments.repartition(shuffle_partitions(payments), "payment_id")
-    features = _features(spread, "payment_id", *per)
+    features = _features(spread_by(payments, "payment_id"), "payment_id", *per)
     evidence = aggregate(
         join_lookup(features, model, [*per, "feature"], "left"),
         ["payment_id", "label"],

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pursewatch.operators.categories import with_lookup_category
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.sizing import spread_by
 from pursewatch.primitives.storage import materialise
 
 _TYPE = ["department", "expense_type"]
@@ -38,7 +39,7 @@ def propagate_categories(payments: DataFrame, lookup: DataFrame, steps: int = 10
     ruled_links = join_lookup(links, places, ["category"]).selectExpr(
         "*", *(f"double(lane = {lane}) AS {name}" for lane, name in enumerate(_LANES))
     )
-    open_links = _open_links(links).repartition("supplier").sortWithinPartitions("supplier")
+    open_links = spread_by(_open_links(links), "supplier").sortWithinPartitions("supplier")
     open_links.persist()
     try:
         scores = from_rules = _add_up(_pass_through_suppliers(ruled_links, open_links))

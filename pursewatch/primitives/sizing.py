@@ -24,6 +24,16 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of work that costs far more than the size of its rows suggests.
+
+    Spark does not merge these partitions, so there are no more of them than the input can fill.
+    """
+    # A lone partition would not count as partitioned by the keys, and be shuffled for every join.
+    filled = 2 + estimated_bytes(frame) // _SMALLEST_TASK_BYTES
+    return frame.repartition(min(filled, shuffle_partitions(frame)), *keys)
+
+
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Deal a small input out to more cores before costly work. A large one is left as it is."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from pursewatch.primitives.sizing import estimated_bytes, shuffle_partitions, spread_if_small
+from pursewatch.primitives.sizing import estimated_bytes, spread_by, spread_if_small
 from pursewatch.sources.csv_records import cut_into_pieces, expand_content, split_records
 
 PIECE_BYTES = 4 << 20
@@ -60,5 +60,4 @@ def _cut_and_deal(files: DataFrame, piece_bytes: int) -> DataFrame:
 
     added = "content binary, records_before bigint, widest int"
     pieces = expand_content(files.drop("records_before", "widest"), added, cut)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return pieces.repartition(max(cores, shuffle_partitions(files)), "path", "records_before")
+    return spread_by(pieces, "path", "records_before")
