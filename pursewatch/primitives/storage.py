@@ -49,6 +49,12 @@ def literally(location: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """A location as a URI that means the same to every machine and to readers other than Spark."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def read_table(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """A Parquet table whose schema is known, which spares the job that would infer it."""
     return spark.read.schema(schema).parquet(literally(folder))
