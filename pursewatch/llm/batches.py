@@ -73,6 +73,23 @@ def whole_groups(
     yield from held
 
 
+def sum_matrices(
+    rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """Add up a matrix of fixed ``shape`` over all slices of ``rows``: in each task, then by cell."""
+
+    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = sum(map(term, slices(batches)), np.zeros(shape)).ravel()
+        cells = np.flatnonzero(values)
+        yield pa.record_batch({"cell": cells, "value": values[cells]})
+
+    parts = rows.mapInArrow(task_sum, "cell long, value double")
+    sums = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(shape)
+    total.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return total
+
+
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object along with its class, for executors that do not have this package."""
     return spark.sparkContext.broadcast(_WithClass(value))

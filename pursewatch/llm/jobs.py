@@ -1,9 +1,31 @@
 """Ready-made jobs: each applies one operator to a whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pursewatch.llm import corpus, decontamination, exact_dedup, simhash, substring_dedup
+from pursewatch.llm import (
+    corpus,
+    decontamination,
+    exact_dedup,
+    language_id,
+    licenses,
+    sentence_pieces,
+    simhash,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from pursewatch.llm.frames import TEXT
+from pursewatch.primitives.storage import new_folder
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model from which a fifth of the labels is held out."""
+    docs, held_out = corpus.documents(spark, data_dir), _in_fold(0, of=5)
+    model = toxicity.train(docs, corpus.read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +55,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, the sentences that say so, and what they allow."""
+    scanned = licenses.scan(corpus.documents(spark, data_dir))
+    return scanned.select("doc_id", "licenses", "terms", "sentence_ids")
+
+
+def token_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, checked against that library and by decoding them."""
+    encoded = sentence_pieces.encode(corpus.documents(spark, data_dir), model_path)
+    return encoded.selectExpr(
+        "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "parity", "round_trip"
+    )
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document within a chain of three-bit differences."""
     return simhash.mark_near_copies(corpus.documents(spark, data_dir)).selectExpr(
@@ -40,6 +76,19 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to a new WARC archive, and read each one back by looking up its URL."""
+    pages, folder = corpus.read(spark, data_dir, "pages"), output_dir or new_folder(spark, "warc")
+    warc.write_archive(pages, folder)
+    return warc.read_pages(pages.select("url"), folder).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the one with the largest id stays."""
     docs = corpus.read(spark, data_dir, "documents")
@@ -47,3 +96,16 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.mark_copies(digested).select(
         "doc_id", "keep_id", "group_size", "kept", "text_sha256"
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model from which a quarter of the documents is held out."""
+    docs, held_out = corpus.documents(spark, data_dir), _in_fold(2, of=4)
+    return language_id.identify(docs, language_id.train(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether ``doc_id`` falls in a fold that any tool can recompute. A null id is in none."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")
