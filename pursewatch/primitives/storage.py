@@ -1,13 +1,16 @@
 """Shared storage for intermediate tables and for outputs that were given no folder."""
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from pathlib import Path
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +24,9 @@ MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"
 
 _CHEAP_BYTES = 8 << 20
 
+# A property of the thread that submits jobs, which the threads of ``side_by_side`` inherit.
+_SCRATCH_PROPERTY = "pursewatch.scratch"
+
 T = TypeVar("T")
 
 
@@ -63,15 +69,31 @@ def read_table(spark: SparkSession, folder: str, schema: str | StructType) -> Da
 def materialise(frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once into shared storage and read it from there.
 
-    The table outlives lost executors, cuts lineage, and tells the optimizer its true size.
-    It is removed when the application ends.
+    The table outlives lost executors, cuts lineage, and tells the optimizer its true size. It is
+    removed at the end of the ``own_scratch`` around it, or else when the application ends.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
-    frame.write.options(**(options or {})).parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return read_table(spark, folder, frame.schema)
+    return _materialise(frame.sparkSession, lambda: frame, options, nullcontext())
+
+
+def materialise_result(
+    spark: SparkSession, plan: Callable[[], DataFrame], options: dict[str, str] | None = None
+) -> DataFrame:
+    """Materialise what ``plan`` builds, and remove the tables that it stored on the way."""
+    return _materialise(spark, plan, options, own_scratch(spark))
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that it materialised."""
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
 
 
 def reusable(frame: DataFrame) -> DataFrame:
@@ -110,6 +132,25 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_note(spark: SparkSession, location: str, value: object) -> None:
+    """Keep a small value, such as a job's progress, in a JSON file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_note(spark: SparkSession, location: str) -> object:
+    """What ``write_note`` kept, or None if there is no note or its writing was cut short."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    try:
+        with closing(file_system.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+    except (Py4JJavaError, ValueError):
+        return None
+
+
 def claim(spark: SparkSession, folder: str) -> None:
     """Mark ``folder`` as an output of this library, unless it holds someone else's files.
 
@@ -132,6 +173,23 @@ def fingerprint(spark: SparkSession, *locations: str) -> str:
     return files.selectExpr(f"hex(coalesce(bit_xor({stamp}), 0))").first()[0]
 
 
+def _materialise(
+    spark: SparkSession,
+    plan: Callable[[], DataFrame],
+    options: dict[str, str] | None,
+    meanwhile: AbstractContextManager,
+) -> DataFrame:
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    with meanwhile:
+        frame = plan()
+        frame.write.options(**(options or {})).parquet(folder)
+    if not scope:
+        file_system, path = _locate(spark, folder)
+        file_system.deleteOnExit(path)
+    return read_table(spark, folder, frame.schema)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
