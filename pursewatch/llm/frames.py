@@ -1,13 +1,14 @@
 """DataFrame steps that the operators share: document keys, stored tables and hot groups."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pursewatch.primitives.sizing import shuffle_partitions
-from pursewatch.primitives.storage import materialise
+from pursewatch.primitives.storage import materialise, materialise_result
 
 TEXT = "coalesce(text, '')"
 TEXT_BYTES = f"binary({TEXT})"
@@ -16,19 +17,20 @@ TEXT_BYTES = f"binary({TEXT})"
 DOCUMENT = f"struct(doc_id AS doc_id, xxhash64({TEXT}) AS variant)"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COMPACT = {"compression": "zstd"}
 _FEWEST_HOT_VALUES, _MOST_HOT_VALUES = 200, 20_000
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder, and free the shuffle files that computing it took."""
-    settings = frame.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialise(frame, {"compression": "zstd"})
-    finally:
-        if earlier != "true":
-            settings.set(_RELEASE_SHUFFLES, earlier)
+    with _shuffles_released(frame.sparkSession):
+        return materialise(frame, _COMPACT)
+
+
+def store_result(spark: SparkSession, plan: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``store``, and remove the tables that ``plan`` stored on the way to its result."""
+    with _shuffles_released(spark):
+        return materialise_result(spark, plan, _COMPACT)
 
 
 def unused_name() -> str:
@@ -85,3 +87,15 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: tuple[str,
     group = f"OVER (PARTITION BY {', '.join(keys)})"
     whole = [f"{function}({name}) {group} AS {name}" for name, (function, _) in totals.items()]
     return salted.join(shares.selectExpr(*keys, "salt", *whole), [*keys, "salt"]).drop("salt")
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps a finished job's shuffle files until it happens to collect garbage."""
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if earlier != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, earlier)

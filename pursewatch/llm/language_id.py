@@ -84,9 +84,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, {"text": TEXT}, work, "lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.15) -> DataFrame:
     """The rows whose language is identified with at least ``min_score``, columns unchanged.
 
+    The default passes one-word texts, whose scores are low, but not scripts that were never seen.
     A model without languages can tell nothing, so then only the texts without a letter go.
     """
     lettered = docs.where(F.col("text").rlike(_HAS_LETTER))

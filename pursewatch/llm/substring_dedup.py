@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from pursewatch.llm.arrays import merge_spans, pack_bytes, ranges
 from pursewatch.llm.batches import annotate, slices, whole_groups
-from pursewatch.llm.frames import DOCUMENT, TEXT_BYTES, attach, hot_values, store
+from pursewatch.llm.frames import DOCUMENT, TEXT_BYTES, attach, hot_values, store, store_result
 from pursewatch.llm.suffix_buckets import GRAM_BYTES, cut_pieces, repeated_spans
+from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.shipping import ship_with_tasks
 
@@ -46,12 +47,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_limit: int = 40
     """
     if min_bytes < GRAM_BYTES:
         raise ValueError(f"min_bytes must be at least {GRAM_BYTES}.")
-    found = _repeats(_fragments(docs, min_bytes), min_bytes, bucket_limit)
-    per_document = found.groupBy("document").agg(
-        F.expr("collect_set(shiftleft(start, 32) + end) AS spans")
-    )
+
+    def spans_per_document() -> DataFrame:
+        found = _repeats(_fragments(docs, min_bytes), min_bytes, bucket_limit)
+        return aggregate(found, ["document"], spans="collect_set(shiftleft(start, 32) + end)")
+
     return annotate(
-        attach(docs, store(per_document)),
+        attach(docs, store_result(docs.sparkSession, spans_per_document)),
         {"text": TEXT_BYTES, "spans": "coalesce(spans, array())"},
         _cut_out,
         "spans array<struct<start: int, end: int>>, kept_bytes binary",

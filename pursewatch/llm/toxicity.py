@@ -1,6 +1,6 @@
 """A toxicity classifier that is penalised for judging a sentence by the group that it names.
 
-It is a logistic regression on the words and word stems that a text contains. Training adds
+It is a logistic regression on how densely a text uses each word and word stem. Training adds
 counterfactual logit pairing (Garg et al., AIES 2019): every labelled sentence with an identity term
 is paired with rewritings that name other groups, and the squared change in score joins the loss.
 So a group that is mostly mentioned in abuse does not make its neutral mentions look toxic.
@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,14 @@ from pursewatch.primitives.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 6, 7)
 _PAIRS_AT_ONCE = 256
-_LASSO, _RIDGE = 0.3, 0.003
-_STEPS = 600
+_LASSO, _RIDGE = 0.1, 0.1
+_STEPS = 300
+
+# A feature's value is the root of its count per so many words. Every text counts as a little longer
+# than it is, so that no single word decides on a very short one.
+_PER_WORDS, _ADDED_WORDS = 250, 80
 
 
 @dataclass(frozen=True)
@@ -50,42 +55,46 @@ def train(
     fairness: float = 5.0,
     identity_groups: Sequence[Sequence[str]] = identity_terms.ENGLISH,
     swaps: int = 4,
+    toxic_weight: float = 3.0,
     max_rows: int = 30_000,
     max_features: int = 2048,
 ) -> ToxicityModel:
     """Learn from the documents to which ``labels`` gives a ``toxic`` of 0 or 1, by ``doc_id``.
 
     ``fairness`` weighs the mean squared change in log-odds over ``swaps`` rewritings of each
-    sentence; zero gives an ordinary classifier. The fit sees a hash sample of at most ``max_rows``
-    labels, and the ``max_features`` most telling features besides those of the identity terms.
+    sentence; zero gives an ordinary classifier. A toxic text, being rare, counts as
+    ``toxic_weight`` clean ones. The fit sees a hash sample of at most ``max_rows`` labels, and the
+    ``max_features`` most telling features besides those of the identity terms.
 
     Null ids and null labels teach nothing. An id counts once, as toxic if any label says so, and
     with the last of its texts in sort order. With nothing to learn from, every score is 0.5.
     """
     examples = store(_sample(docs, labels, max_rows))
     swapper = Swapper(identity_groups)
-    protected = np.unique(_features(list(swapper.alternatives))[1])
+    protected = np.unique(_features(list(swapper.alternatives)).hashes)
     features = np.union1d(_telling_features(examples, max_features), protected)
     changes = sum_matrices(
         examples, partial(_changes, swapper, swaps, protected), (len(protected) + 1,) * 2
     )
     work = partial(_feature_lists, HashSet(features))
-    listed = annotate(examples, {"text": "text"}, work, "present array<int>")
-    table = listed.select("doc_id", "toxic", "present").toArrow().sort_by("doc_id")
-    present = table["present"].combine_chunks()
+    listed = annotate(examples, {"text": "text"}, work, "columns array<int>, values array<float>")
+    table = listed.drop("text").toArrow().sort_by("doc_id")
+    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
+    cells = (columns.value_parent_indices(), columns.flatten(), values.flatten())
+    penalty = fairness * len(table) * changes[:-1, :-1] / max(changes[-1, -1], 1)
     weights, bias = _fit(
-        present.value_parent_indices().to_numpy(),
-        present.flatten().to_numpy(),
-        table["toxic"].to_numpy(),
+        _Cells(*(part.to_numpy() for part in cells)),
         len(features),
+        table["toxic"].to_numpy(),
+        toxic_weight,
         np.searchsorted(features, protected),
-        fairness * changes[:-1, :-1] / max(changes[-1, -1], 1),
+        penalty,
     )
     return ToxicityModel(features[weights != 0], weights[weights != 0], bias)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance that the text is toxic, and ``predicted``, 1 from a score of 0.5.
+    """Add ``score``, from 0 for clean to 1 for toxic, and ``predicted``, 1 from a score of 0.5.
 
     A null or empty text gets the score of the bias alone. Each row is scored on its own.
     """
@@ -113,8 +122,23 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     return best.toArrow()["feature"].to_numpy()
 
 
-def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of the text and the hash of every word and stem, repeats included."""
+class _Features(NamedTuple):
+    """The text's number and the hash of every word and stem, and the word count of each text."""
+
+    rows: np.ndarray
+    hashes: np.ndarray
+    words: np.ndarray
+
+
+class _Cells(NamedTuple):
+    """The cells of a sparse matrix with a row for each text and a column for each feature."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
+def _features(texts: Sequence[str]) -> _Features:
     letters = pack_letters(texts)
     starts, ends = runs(letters.values != SPACE)
     hasher, owners = SpanHasher(letters.values), letters.owner(starts)
@@ -124,35 +148,39 @@ def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         long_enough = np.flatnonzero(ends - starts >= length)
         rows.append(owners[long_enough])
         hashes.append(hasher(starts[long_enough], starts[long_enough] + length))
-    return np.concatenate(rows), np.concatenate(hashes)
+    words = np.bincount(owners, minlength=len(texts))
+    return _Features(np.concatenate(rows), np.concatenate(hashes), words)
 
 
-def _present(known: HashSet, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the place of one of its features in ``known``."""
-    rows, hashes = _features(texts)
-    places, members = known.find(hashes)
-    return _distinct_pairs(rows[places], members)
+def _cells(known: HashSet, texts: Sequence[str]) -> _Cells:
+    """The values that the ``known`` features have in the texts, in order of row."""
+    found = _features(texts)
+    places, members = known.find(found.hashes)
+    rows, columns, counts = _count_pairs(found.rows[places], members)
+    return _Cells(rows, columns, np.sqrt(_PER_WORDS * counts / (found.words[rows] + _ADDED_WORDS)))
 
 
-def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | columns)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _count_pairs(rows: np.ndarray, columns: np.ndarray) -> _Cells:
+    pairs, counts = np.unique(rows << 32 | columns, return_counts=True)
+    return _Cells(pairs >> 32, pairs & 0xFFFFFFFF, counts)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1 << 20):
-        rows, hashes = _features(batch["text"].to_pylist())
-        distinct, numbers = np.unique(hashes, return_inverse=True)
-        rows, numbers = _distinct_pairs(rows, numbers)
+    for batch in slices(batches, 2 << 20):
+        found = _features(batch["text"].to_pylist())
+        distinct, numbers = np.unique(found.hashes, return_inverse=True)
+        rows, numbers, _ = _count_pairs(found.rows, numbers)
         toxic = np.bincount(numbers, batch["toxic"].to_numpy()[rows]).astype(float)
         yield pa.record_batch({"feature": distinct, "texts": np.bincount(numbers), "toxic": toxic})
 
 
 def _feature_lists(known: HashSet, batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    rows, members = _present(known, batch["text"].to_pylist())
+    rows, columns, values = _cells(known, batch["text"].to_pylist())
     offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-    return {"present": pa.ListArray.from_arrays(offsets, members.astype(np.int32))}
+    return {
+        "columns": pa.ListArray.from_arrays(offsets, columns.astype(np.int32)),
+        "values": pa.ListArray.from_arrays(offsets, values.astype(np.float32)),
+    }
 
 
 def _changes(swapper: Swapper, swaps: int, terms: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
@@ -164,42 +192,42 @@ def _changes(swapper: Swapper, swaps: int, terms: np.ndarray, batch: pa.RecordBa
     texts = batch["text"].to_pylist()
     pairs = (pair for text in texts for pair in swapper.counterfactuals(text, swaps))
     while some := list(islice(pairs, _PAIRS_AT_ONCE)):
-        originals, rewritten = zip(*some, strict=True)
         differences = np.zeros((len(some), len(terms) + 1))
-        differences[_present(known, originals)] += 1
-        differences[_present(known, rewritten)] -= 1
+        for sign, sentences in zip((1, -1), zip(*some, strict=True), strict=True):
+            rows, columns, values = _cells(known, sentences)
+            differences[rows, columns] += sign * values
         differences[:, -1] = 1
         total += differences.T @ differences
     return total
 
 
 def _fit(
-    rows: np.ndarray,
-    columns: np.ndarray,
-    toxic: np.ndarray,
+    cells: _Cells,
     width: int,
+    toxic: np.ndarray,
+    toxic_weight: float,
     protected: np.ndarray,
     penalty: np.ndarray,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias by accelerated proximal gradient descent (Beck and Teboulle, 2009).
 
-    ``rows`` and ``columns`` list the ones of the presence matrix. Each row adds its log loss and
-    the quadratic ``penalty`` on the ``protected`` weights. An elastic net keeps most weights at
-    zero, so that a long clean text does not gather a score from chance words.
+    The objective is the log loss plus the quadratic ``penalty`` on the ``protected`` weights. An
+    elastic net keeps most weights at zero, so that chance words add nothing to a score.
     """
-    count = len(toxic)
-    rows = np.append(rows, np.arange(count))
-    columns = np.append(columns, np.full(count, width))
-    penalty = count * penalty
+    count, emphasis = len(toxic), np.where(toxic, toxic_weight, 1)
+    rows = np.append(cells.rows, np.arange(count))
+    columns = np.append(cells.columns, np.full(count, width))
+    values = np.append(cells.values, np.ones(count, np.float32))
 
     def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = np.bincount(rows, weights[columns], count)
+        logits = np.bincount(rows, weights[columns] * values, count)
         pull = _RIDGE * weights
         pull[protected] += 2 * penalty @ weights[protected]
-        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + weights @ pull / 2
-        return loss, np.bincount(columns, (_sigmoid(logits) - toxic)[rows], width + 1) + pull
+        loss = emphasis @ (np.logaddexp(0, logits) - toxic * logits) + weights @ pull / 2
+        errors = emphasis * (_sigmoid(logits) - toxic)
+        return loss, np.bincount(columns, errors[rows] * values, width + 1) + pull
 
-    curvature = np.bincount(columns, minlength=width + 1) / 4 + _RIDGE
+    curvature = np.bincount(columns, values**2, width + 1) / 4 + _RIDGE
     curvature[protected] += 2 * np.diag(penalty)
     lasso = np.append(np.full(width, _LASSO), 0)
     weights = ahead = np.zeros(width + 1)
@@ -218,9 +246,9 @@ def _fit(
 
 
 def _scores(known: HashSet, model: ToxicityModel, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    rows, members = _present(known, batch["text"].to_pylist())
-    chances = _sigmoid(np.bincount(rows, model.weights[members], len(batch)) + model.bias)
-    return {"score": chances, "predicted": (chances >= 0.5).astype(np.int32)}
+    rows, columns, values = _cells(known, batch["text"].to_pylist())
+    scores = _sigmoid(np.bincount(rows, model.weights[columns] * values, len(batch)) + model.bias)
+    return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
