@@ -5,6 +5,8 @@ but the last return whole rows of their input, whatever columns those have. Any
 ids and rows may repeat, texts are read whole, and no documents give no documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.llm import (
@@ -15,7 +17,7 @@ from pursewatch.llm import (
     sentence_pieces,
     simhash,
 )
-from pursewatch.llm.frames import store
+from pursewatch.llm.frames import store_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = corpus.documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
