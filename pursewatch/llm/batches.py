@@ -76,7 +76,7 @@ def whole_groups(
 def sum_matrices(
     rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
-    """Add up a matrix of fixed ``shape`` over all slices of ``rows``: in each task, then by cell."""
+    """Add up a matrix of fixed ``shape`` over the slices of ``rows``: by task, then by cell."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = sum(map(term, slices(batches)), np.zeros(shape)).ravel()

@@ -1,7 +1,7 @@
 """Rewrites sentences so that they speak of another group of people and say nothing else new."""
 
+import random
 import re
-import zlib
 from collections.abc import Iterator, Sequence
 
 from pursewatch.primitives.shipping import ship_with_tasks
@@ -37,16 +37,15 @@ class Swapper:
     def counterfactuals(self, text: str, swaps: int) -> Iterator[tuple[str, str]]:
         """Each sentence that names a group, in lower case, beside ``swaps`` rewritings of it.
 
-        The sentence itself decides which terms are put in, so a retried task makes the same pairs.
+        The text itself decides which terms are put in, so a retried task makes the same pairs.
         """
-        for sentence in _SENTENCE.findall(text.lower()):
+        text = text.lower()
+        if self.alternatives.keys().isdisjoint(_WORD.findall(text)):
+            return
+        draw = random.Random(text)
+        for sentence in _SENTENCE.findall(text):
             parts = _WORD.split(sentence)
-            if self.alternatives.keys().isdisjoint(parts):
-                continue
-            draw = zlib.crc32(sentence.encode())
-            for swap in range(swaps):
-                yield sentence, "".join(self._other(part, draw + swap) for part in parts)
-
-    def _other(self, word: str, draw: int) -> str:
-        others = self.alternatives.get(word)
-        return others[zlib.crc32(f"{draw} {word}".encode()) % len(others)] if others else word
+            if not self.alternatives.keys().isdisjoint(parts):
+                choices = [self.alternatives.get(part, [part]) for part in parts]
+                for _ in range(swaps):
+                    yield sentence, "".join(map(draw.choice, choices))

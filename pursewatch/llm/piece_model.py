@@ -89,11 +89,13 @@ class PieceModel:
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
-            steps.append(normalizers.Replace(Regex(r" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(r"\A | \z"), ""))
+            steps.append(normalizers.Replace(Regex(r"\A +|(?<= ) +"), ""))
         if self.dummy_prefix:
             steps.append(normalizers.Prepend(METASPACE))
-        tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", METASPACE)])
+        steps.append(normalizers.Replace(" ", METASPACE))
+        if self.squeeze_spaces:
+            steps.append(normalizers.Replace(Regex(rf"{METASPACE}+\z"), ""))
+        tokenizer.normalizer = normalizers.Sequence(steps)
         return tokenizer
 
     def surface(self, piece: Piece) -> bytes:
