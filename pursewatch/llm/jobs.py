@@ -1,5 +1,7 @@
 """Ready-made jobs: each applies one operator to a whole table of a corpus folder."""
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sql_definition(job: str) -> str:
+    """The plain DuckDB statement that the tests hold a job to, for the jobs that SQL can state."""
+    return (resources.files(__package__) / "sql" / f"{job}.sql").read_text("utf-8")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether ``doc_id`` falls in a fold that any tool can recompute. A null id is in none."""
     return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")
