@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pursewatch.operators import ingest
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.sizing import spread_if_small
 from pursewatch.primitives.storage import materialise
 from pursewatch.sources.csv_blocks import PIECE_BYTES, read_blocks
 
@@ -18,7 +19,7 @@ def raw_records(inbox: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """
     first_of_name = "IF(array_position(header, name) = place + 1, name, NULL)"
     return (
-        read_blocks(ingest.csv_files(inbox), piece_bytes=piece_bytes)
+        read_blocks(spread_if_small(ingest.csv_files(inbox)), piece_bytes=piece_bytes)
         .selectExpr("*", f"transform(header, (name, place) -> {first_of_name}) AS names")
         .selectExpr("*", "posexplode_outer(records) AS (place, cells)")
         .selectExpr(
@@ -68,10 +69,13 @@ def column_profile(
 
 
 def misencoded_files(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
-    """From an inbox of whole files, those of known departments that are not valid UTF-8."""
-    invalid = ingest.csv_files(inbox).where("NOT is_valid_utf8(string(content))")
-    known = join_lookup(invalid, layouts.select("department"), ["department"], "left_semi")
-    return known.select(inbox.columns)
+    """The files of known departments that are not valid UTF-8, with all their pieces."""
+    departments = layouts.select("department")
+    known = join_lookup(ingest.csv_files(inbox), departments, ["department"], "left_semi")
+    judged = known.selectExpr(*inbox.columns, "NOT is_valid_utf8(string(content)) AS invalid")
+    suspects = materialise(judged.where("invalid OR widest > 0"))
+    invalid = suspects.where("invalid").select("path").distinct()
+    return join_lookup(suspects, invalid, ["path"], "left_semi").drop("invalid")
 
 
 def compare_loads(lines_before: DataFrame, lines_after: DataFrame) -> DataFrame:
@@ -86,15 +90,13 @@ def compare_loads(lines_before: DataFrame, lines_after: DataFrame) -> DataFrame:
 
 
 def repeated_deliveries(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
-    """In an inbox of whole files, those that load and repeat an earlier one of their department.
+    """The files that load and repeat an earlier one of their department.
 
     Files are compared by SHA-256, so their bytes are not shuffled. Copies load exactly like
     their original, so only the original of each repeated group is parsed.
     """
     group = ["department", "digest"]
-    files = materialise(
-        ingest.csv_files(inbox).withColumn("digest", F.sha2("content", 256)).drop("content")
-    )
+    files = _with_digests(inbox)
     originals = materialise(
         aggregate(files, group, copies="count(*)", earliest="min(struct(delivered_at, path))")
         .where("copies > 1")
@@ -139,3 +141,24 @@ def date_swaps(lines: DataFrame) -> DataFrame:
         .select("path", "record_no", "supplier", "amount", "date")
         .selectExpr("*", "make_date(year(date), day(date), month(date)) AS likely_date")
     )
+
+
+def _with_digests(inbox: DataFrame) -> DataFrame:
+    """One row per CSV file, with a ``digest`` in place of its content.
+
+    Equal files that come in pieces may be cut in different places, so they go by their size and
+    their numbered records instead of their bytes.
+    """
+    firsts = ingest.csv_files(inbox).where("records_before = 0")
+    files = materialise(firsts.withColumn("digest", F.sha2("content", 256)).drop("content"))
+    cut = files.where("widest > 0")
+    if cut.isEmpty():
+        return files
+    sums = aggregate(
+        raw_records(inbox.where("widest > 0")),
+        ["path"],
+        records="bit_xor(xxhash64(record_no, names, cells))",
+    )
+    digest = F.concat_ws(" ", "size_bytes", "records")
+    summed = cut.join(sums, "path").withColumn("digest", digest).drop("records")
+    return materialise(files.where("widest = 0").unionByName(summed))

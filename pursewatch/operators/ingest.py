@@ -14,6 +14,7 @@ from pursewatch.functions.money import parse_amount
 from pursewatch.functions.text import clean_label, clean_supplier
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.sizing import spread_if_small
 from pursewatch.schemas import LAYOUT_FIELDS, STANDARD_COLUMNS
 from pursewatch.sources.csv_blocks import PIECE_BYTES, read_blocks, read_headers
 
@@ -25,6 +26,7 @@ READABLE = "(date IS NOT NULL AND amount IS NOT NULL)"
 REJECTED = f"(record_no IS NOT NULL AND NOT {READABLE})"
 
 _BOUND_FIELDS = tuple(field for field in LAYOUT_FIELDS if field != "department")
+_MISSING = "array_join(sort_array(array_except(required, header)), '|')"
 _STATUS = """CASE
     WHEN required IS NULL THEN 'unknown_department'
     WHEN size(header) = 0 THEN 'empty'
@@ -67,8 +69,7 @@ def discover_files(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def file_headers(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each known department's files with their ``header``, beside the ``required`` names."""
-    headers = read_headers(csv_files(inbox).where("records_before = 0"))
-    return with_layout(headers, layouts, "inner")
+    return read_headers(with_layout(csv_files(inbox).where("records_before = 0"), layouts, "inner"))
 
 
 def check_headers(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def check_headers(inbox: DataFrame, layouts: DataFrame) -> DataFrame:
         "path",
         "department",
         "size(array_except(required, header)) = 0 AS accepted",
-        "array_join(sort_array(array_except(required, header)), '|') AS missing",
+        f"{_MISSING} AS missing",
         "size(filter(header, name -> NOT array_contains(required, name))) AS extra_columns",
     )
 
@@ -90,15 +91,18 @@ def load_lines(
 ) -> DataFrame:
     """One row per data record of each loaded file, and a row without ``record_no`` for the rest.
 
-    A line has its file's ``path``, ``delivered_at`` and ``status``, the twelve standard columns
-    (``date`` and ``amount`` null where unreadable) and the ``RAW_COLUMNS``. Cells are bound by
-    the header names in their own file; where a name repeats, its first column counts. The
-    department is the file's folder, never its own department column.
+    A line has its file's ``path``, ``delivered_at``, ``status`` and ``missing_headers``, the twelve
+    standard columns (``date`` and ``amount`` null where unreadable) and the ``RAW_COLUMNS``. Cells
+    are bound by the header names in their own file; where a name repeats, its first column counts.
+    The department is the file's folder, never its own department column. Files of unknown
+    departments are not parsed.
     """
     positions = ", ".join(
         f"int(array_position(header, layout.{field})) - 1 AS {field}" for field in _BOUND_FIELDS
     )
-    blocks = with_layout(read_blocks(csv_files(inbox), encoding, piece_bytes), layouts)
+    files = with_layout(spread_if_small(csv_files(inbox)), layouts)
+    known_content = F.expr("IF(required IS NULL, NULL, content)")
+    blocks = read_blocks(files.withColumn("content", known_content), encoding, piece_bytes)
     records = (
         blocks.selectExpr("*", f"{_STATUS} AS status", f"struct({positions}) AS column_of")
         .where("records_before = 0 OR status = 'loaded'")
@@ -107,6 +111,7 @@ def load_lines(
             "path",
             "delivered_at",
             "status",
+            f"IF(status = 'missing_headers', {_MISSING}, '') AS missing_headers",
             "records_before + place + 1 AS record_no",
             "department",
             "source_file",
@@ -151,13 +156,21 @@ def audit(lines: DataFrame) -> DataFrame:
     """One row per file: its status, the records kept and dropped, and the net amount kept."""
     return aggregate(
         lines,
-        ["path", "department", "status"],
+        ["path", "department", "status", "missing_headers"],
         kept=f"count_if({READABLE})",
         dropped=f"count_if({REJECTED})",
         spend="coalesce(sum(IF(date IS NULL, NULL, amount)), 0)",
     )
 
 
+def full_audit(lines: DataFrame, paths: DataFrame) -> DataFrame:
+    """The audit, plus any file among ``paths`` that gave no line because it is 'unreadable'."""
+    files = csv_files(paths).select("path", "department")
+    return files.join(audit(lines).drop("department"), "path", "left").fillna(
+        {"status": "unreadable", "missing_headers": "", "kept": 0, "dropped": 0, "spend": 0}
+    )
+
+
 def standardise(inbox: DataFrame, layouts: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """All payments of the inbox in the twelve standard columns; empty if nothing loads."""
     return kept_payments(load_lines(inbox, layouts, encoding))

@@ -38,7 +38,7 @@ def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "load_audit")
     audit = ingest.audit(ingest.load_lines(tables.inbox, tables.layouts))
-    return write_table(audit.drop("spend"), f"{folder}/audit")
+    return write_table(audit.drop("missing_headers", "spend"), f"{folder}/audit")
 
 
 def quarantine_rejected_lines(
@@ -63,7 +63,7 @@ def recover_misencoded_files(
     """Show what reading invalid UTF-8 files as Windows-1252 regains; stores the ``recovered``."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "recover_misencoded_files")
-    files = materialise(delivery_checks.misencoded_files(tables.inbox, tables.layouts))
+    files = delivery_checks.misencoded_files(tables.inbox, tables.layouts)
     reread = materialise(
         ingest.load_lines(files, tables.layouts, "windows-1252").drop(*ingest.RAW_COLUMNS)
     )

@@ -8,20 +8,33 @@ All that follows, from binding to cleaning, is Spark expressions.
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pursewatch.primitives.sizing import estimated_bytes, spread_by, spread_if_small
-from pursewatch.sources.csv_records import cut_into_pieces, expand_content, split_records
+from pursewatch.sources.csv_records import (
+    cut_into_pieces,
+    expand_content,
+    first_record_end,
+    split_records,
+)
 
 PIECE_BYTES = 4 << 20
 
+# A first line without a quote is a whole record, provided it is more than a byte-order mark and CR.
+_FIRST_LINE = r"substring_index(string(content), '\n', 1)"
+_ENOUGH_FOR_HEADER = f"""IF(
+    octet_length({_FIRST_LINE}) > 4 AND NOT contains({_FIRST_LINE}, '"'),
+    substring(content, 1, octet_length({_FIRST_LINE}) + 1),
+    content)"""
+
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``header``: the cells of the first record, none for an empty file."""
 
     def header(content: bytes) -> Iterator[tuple]:
-        yield (next(split_records(content, "utf-8"), []),)
+        yield (next(split_records(content[: first_record_end(content)], "utf-8"), []),)
 
-    return expand_content(files, "header array<string>", header)
+    openings = files.withColumn("content", F.expr(_ENOUGH_FOR_HEADER))
+    return expand_content(openings, "header array<string>", header)
 
 
 def read_blocks(
@@ -32,32 +45,19 @@ def read_blocks(
     A block has the file's ``header``, its ``records`` as lists of cells, the number of
     ``records_before`` it in the file, and the cell count of the whole file's ``widest`` record.
 
-    Files stay where the scan put them, except those over ``piece_bytes``: these are cut at record
-    ends and dealt out, so that one giant delivery is parsed and cleaned by many tasks. An inbox
-    that takes less room than one piece is not searched for such files.
+    Content is scanned once and parsed by the task that read it, ``piece_bytes`` at a time.
     """
 
     def parse(content: bytes) -> Iterator[tuple]:
-        header, *records = list(split_records(content, encoding)) or [[]]
-        yield header, records, max(map(len, records), default=0)
-
-    if estimated_bytes(files) <= piece_bytes:
-        pieces = spread_if_small(files)
-    else:
-        # A row that knows its file's widest record is a piece already.
-        large = f"(size_bytes > {piece_bytes} AND widest = 0)"
-        ordinary = spread_if_small(files.where(f"NOT {large}"))
-        pieces = ordinary.unionByName(_cut_and_deal(files.where(large), piece_bytes))
-    parsed = "header array<string>, records array<array<string>>, widest_here int"
-    return expand_content(pieces, parsed, parse).selectExpr(
-        "* EXCEPT (widest, widest_here)", "greatest(widest, widest_here) AS widest"
+        large = len(content) > piece_bytes
+        pieces = cut_into_pieces(content, piece_bytes) if large else [(content, 0, 0)]
+        for piece, before, widest in pieces:
+            header, *records = list(split_records(piece, encoding)) or [[]]
+            yield header, records, before, max([widest, *map(len, records)])
+
+    parsed = "header array<string>, records array<array<string>>, before bigint, cells int"
+    return expand_content(files, parsed, parse).selectExpr(
+        "* EXCEPT (records_before, before, widest, cells)",
+        "records_before + before AS records_before",
+        "greatest(widest, cells) AS widest",
     )
-
-
-def _cut_and_deal(files: DataFrame, piece_bytes: int) -> DataFrame:
-    def cut(content: bytes) -> Iterator[tuple]:
-        return cut_into_pieces(content, piece_bytes)
-
-    added = "content binary, records_before bigint, widest int"
-    pieces = expand_content(files.drop("records_before", "widest"), added, cut)
-    return spread_by(pieces, "path", "records_before")

@@ -28,6 +28,7 @@ _LONE_CR = re.compile("\r(?!\n)")
 _HIDDEN_CR = chr(0xDC0D)
 
 _ALL_QUOTES_CLOSED = re.compile(rb'(?:[^"]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+')
+_ONE_RECORD = re.compile(rb'(?:\r?\n)*+(?:[^"\n]++|(?<=[^,\n])"|"(?:[^"]++|"")*+")*+\n')
 
 
 def split_records(content: bytes, encoding: str) -> Iterator[list[str]]:
@@ -48,6 +49,13 @@ def record_ends(content: bytes) -> Iterator[tuple[int, int]]:
         yield stream.tell(), len(record)
 
 
+def first_record_end(content: bytes) -> int | None:
+    """The offset just past the line end of the first record, if it has one. No more is read."""
+    mark = len(codecs.BOM_UTF8) if content.startswith(codecs.BOM_UTF8) else 0
+    record = _ONE_RECORD.match(memoryview(content)[mark:])
+    return record and mark + record.end()
+
+
 def ends_inside_quotes(content: bytes) -> bool:
     """Whether bytes that start with a record stop in the middle of a quoted cell."""
     return not _ALL_QUOTES_CLOSED.fullmatch(content)

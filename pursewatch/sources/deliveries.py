@@ -1,25 +1,26 @@
 """A folder tree of publishers' CSV files, read as an inbox."""
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import literally, materialise
+from pursewatch.sources import listing
 from pursewatch.sources.huge_files import read_pieces
-from pursewatch.sources.tables import WHOLE_FILE, literal_table
+from pursewatch.sources.tables import WHOLE_FILE
 
 # A file up to this size is read by one task, and a larger one by many.
 WHOLE_FILE_SETTING = "spark.pursewatch.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 256 << 20
 
-_OPTIONS = {
-    "recursiveFileLookup": "true",
-    "pathGlobFilter": "*.csv",
-    "ignoreCorruptFiles": "true",
-    "ignoreMissingFiles": "true",
-}
+DEFAULT_FILES_PER_BATCH = 10_000
+
+_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+# A file that cannot be read is skipped by the scan, but stays among the ``paths`` for the audit.
+_OPTIONS = {**_CSV_FILES, "ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_FACTS = ("path", "CAST(modificationTime AS timestamp_ntz) AS delivered_at", "length AS size_bytes")
 
 
 @dataclass(frozen=True)
@@ -33,58 +34,79 @@ class DeliveryTree:
 def read_delivery_tree(spark: SparkSession, root: str) -> DeliveryTree:
     """The ``*.csv`` files at any depth under ``root``, delivered when they were last modified.
 
-    Like every Spark file source, this passes over names that start with '_' or '.'.
+    Files of any name and size are read, with one exception that the audit shows as unreadable: a
+    file that is too large for one task, and hidden from Spark by a leading '_' or '.' as well.
     """
-    files = spark.read.format("binaryFile").options(**_OPTIONS).load(root)
-    # Spark lists empty files but never scans them, so their names come from its listing.
-    listed = ([unquote(uri).replace(":///", ":/", 1)] for uri in files.inputFiles())
-    paths = literal_table(spark, listed, "path string")
-    empty = paths.join(files.select("path"), "path", "left_anti").selectExpr(
-        "path", "X'' AS content", "0L AS size_bytes", *WHOLE_FILE
-    )
-    inbox = with_huge_files_read(_as_inbox(files))
-    return DeliveryTree(inbox.unionByName(empty, allowMissingColumns=True), paths)
+    limit, scanned = _whole_file_bytes(spark), _scan(spark, root)
+    whole = scanned.where(f"length BETWEEN 1 AND {limit}")
+    if listing.can_list(spark, root):
+        found = listing.list_files(spark, root, ".csv")
+        missed = _passed_over(found, scanned).where(f"length <= {limit}")
+        whole = whole.unionByName(listing.with_content(missed, root))
+    else:
+        found = scanned
+    inbox = whole.selectExpr(*_FACTS, *WHOLE_FILE, "content")
+    huge = found.where(f"length > {limit}").selectExpr(*_FACTS)
+    if not huge.isEmpty():
+        inbox = inbox.unionByName(_in_pieces(huge, literally(root)))
+    return DeliveryTree(inbox, found.select("path"))
 
 
 def stream_delivery_tree(
     spark: SparkSession, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The inbox as a stream that picks up each new file once, however old its timestamp.
+    """A stream that picks up each new file once, however old its timestamp.
 
-    Huge files arrive marked as ``unread``, so pass each batch through ``with_huge_files_read``.
+    Every file has a row without content, which needs no reading. ``as_tree`` opens a batch.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(**_OPTIONS, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_inbox(reader.load(root))
-
-
-def with_huge_files_read(inbox: DataFrame) -> DataFrame:
-    """Replace each file that is marked as ``unread`` by its pieces."""
-    if "unread" not in inbox.columns:
-        return inbox
-    whole = inbox.where("NOT unread").drop("unread")
-    huge = inbox.where("unread").select("path", "delivered_at", "size_bytes")
-    listing = huge.collect()
-    if not listing:
-        return whole
-    spark = inbox.sparkSession
-    pieces = read_pieces(spark, [file.path for file in listing], _whole_file_bytes(spark))
-    described = join_lookup(pieces, literal_table(spark, listing, huge.schema), ["path"])
-    return whole.unionByName(described)
-
-
-def _as_inbox(files: DataFrame) -> DataFrame:
-    fits = f"length <= {_whole_file_bytes(files.sparkSession)}"
-    facts = (
-        "path",
-        "CAST(modificationTime AS timestamp_ntz) AS delivered_at",
-        "length AS size_bytes",
-        *WHOLE_FILE,
+    most = files_per_batch or DEFAULT_FILES_PER_BATCH
+    files = reader.load(literally(root), **_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=most)
+    whole = files.where(f"length <= {_whole_file_bytes(spark)}")
+    return whole.selectExpr(*_FACTS, *WHOLE_FILE, "content", "false AS unread").union(
+        files.selectExpr(*_FACTS, *WHOLE_FILE, "X''", "true")
     )
-    whole = files.where(fits).selectExpr(*facts, "content", "false AS unread")
-    return whole.union(files.where(f"NOT {fits}").selectExpr(*facts, "X''", "true"))
+
+
+def as_tree(batch: DataFrame) -> DeliveryTree:
+    """The files of a batch of ``stream_delivery_tree``, or of any other inbox."""
+    if "unread" not in batch.columns:
+        return DeliveryTree(batch, batch.where("records_before = 0").select("path"))
+    spark = batch.sparkSession
+    found, inbox = batch.where("unread"), batch.where("NOT unread").drop("unread")
+    huge = found.where(f"size_bytes > {_whole_file_bytes(spark)}")
+    # There are no more of these than a batch has files.
+    if paths := [literally(file.path) for file in huge.select("path").collect()]:
+        inbox = inbox.unionByName(_in_pieces(huge, paths))
+    return DeliveryTree(inbox, found.select("path"))
+
+
+def unseen_by_streams(spark: SparkSession, root: str, known: DataFrame) -> DeliveryTree:
+    """The empty and hidden files, which Spark's streams pass over, whose ``path`` is not known."""
+    scanned = _scan(spark, root)
+    if listing.can_list(spark, root):
+        missed = _passed_over(listing.list_files(spark, root, ".csv"), scanned)
+        found = materialise(missed.join(known, "path", "left_anti"))
+        read = listing.with_content(found.where(f"length <= {_whole_file_bytes(spark)}"), root)
+    else:
+        found = read = scanned.limit(0)
+    return DeliveryTree(read.selectExpr(*_FACTS, *WHOLE_FILE, "content"), found.select("path"))
+
+
+def _scan(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.load(literally(root), "binaryFile", **_OPTIONS)
+
+
+def _passed_over(found: DataFrame, scanned: DataFrame) -> DataFrame:
+    suspects = found.where("hidden OR length = 0").drop("hidden")
+    return suspects.join(scanned.where("length > 0").select("path"), "path", "left_anti")
+
+
+def _in_pieces(huge: DataFrame, paths: str | list[str]) -> DataFrame:
+    spark = huge.sparkSession
+    # Unlike a whole file, half a file must not be skipped in silence.
+    pieces = read_pieces(spark.read.options(**_CSV_FILES), paths, _whole_file_bytes(spark))
+    return join_lookup(pieces, huge.select("path", "delivered_at", "size_bytes"), ["path"])
 
 
 def _whole_file_bytes(spark: SparkSession) -> int:

@@ -2,51 +2,64 @@
 
 Spark's text source splits a file at line ends, but a line end may lie inside a quoted cell. So
 every run of lines reports where it would leave the quotes from either starting state. Chaining
-those few flags shows which runs start a record, and each other run is joined to the one before.
+those few flags shows which runs start inside a record. Such a run hands its head, up to the end of
+that record, to the run before it. A piece is thus never larger than one run and one record.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.shipping import ship_with_tasks
-from pursewatch.primitives.storage import literally, materialise
-from pursewatch.sources.csv_records import ends_inside_quotes, expand_content, record_ends
+from pursewatch.primitives.storage import materialise
+from pursewatch.sources.csv_records import (
+    ends_inside_quotes,
+    expand_content,
+    first_record_end,
+    record_ends,
+)
 
 ship_with_tasks(__name__)
 
 _RUN_KEY = ["file", "block", "run"]
 _MEASURED = "content binary, opening binary, records bigint, cells int"
-_RUNS = f"""file string, block bigint, run int, size bigint, open_if_closed boolean,
-            open_if_open boolean, {_MEASURED}"""
+_RUNS = f"""file string, block bigint, run int, open_if_closed boolean, open_if_open boolean,
+            head_if_open int, {_MEASURED}"""
 
 # Readers hold a whole row group of such large values in memory, so the groups are kept small.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
-# A quote that is never closed makes one endless cell. Its file counts as wider than any header.
+# A file that ends inside quotes has one endless cell, and counts as wider than any header.
 _ENDLESS = 2**31 - 1
 
 
-def read_pieces(spark: SparkSession, paths: Sequence[str], largest_piece: int) -> DataFrame:
-    """The files at ``paths`` as rows of ``path``, ``content``, ``records_before`` and ``widest``.
+def read_pieces(reader: DataFrameReader, paths: str | list[str], over_bytes: int) -> DataFrame:
+    """Files above ``over_bytes`` as ``path``, ``content``, ``records_before`` and ``widest``.
 
     Each ``content`` is a small CSV file that starts with the header of the file it came from.
     """
-    runs = materialise(_read_runs(spark, paths), _SMALL_ROW_GROUPS)
-    numbered = join_lookup(runs, _number_pieces(runs, largest_piece), _RUN_KEY)
-    # Nearly every run is a piece as it stands. Only the others are shuffled and measured again.
+    text = reader.text(paths, lineSep="\n").where(f"_metadata.file_size > {over_bytes}")
+    runs = materialise(_read_runs(text), SMALL_ROW_GROUPS)
+    numbered = join_lookup(runs, _number_pieces(runs), _RUN_KEY)
+    # A run that starts and ends with a record is a piece as it stands, and is not shuffled.
+    parts = numbered.where("NOT alone").selectExpr(
+        *_RUN_KEY,
+        "endless_piece",
+        "head IS NULL AS within",
+        """stack(2, piece - int(head IS NOT NULL), substring(content, 1, coalesce(head, 0)),
+                    piece, substring(content, coalesce(head, 0) + 1)) AS (piece, part)""",
+    )
     joined = aggregate(
-        numbered.where("NOT alone"),
-        ["file", "piece"],
-        endless="bool_or(overflows)",
-        content="listagg(IF(overflows, NULL, content)) WITHIN GROUP (ORDER BY block, run)",
+        parts.where("length(part) > 0").selectExpr("*", "piece <=> endless_piece AS endless"),
+        ["file", "piece", "endless"],
+        content="listagg(IF(endless AND within, NULL, part)) WITHIN GROUP (ORDER BY block, run)",
     )
-    mended = materialise(expand_content(joined, _MEASURED, _measure), _SMALL_ROW_GROUPS)
+    mended = materialise(expand_content(joined, _MEASURED, _measure), SMALL_ROW_GROUPS)
     alone = numbered.where("alone").selectExpr("*", "false AS endless")
     pieces = mended.union(alone.select(mended.columns))
     return join_lookup(pieces, _place_in_file(pieces), ["file", "piece"]).selectExpr(
@@ -57,7 +70,7 @@ def read_pieces(spark: SparkSession, paths: Sequence[str], largest_piece: int) -
     )
 
 
-def _read_runs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def _read_runs(text: DataFrame) -> DataFrame:
     """One run for the lines that each batch holds from a block, measured as if it were a file."""
     fields = to_arrow_schema(StructType.fromDDL(_RUNS))
 
@@ -67,11 +80,11 @@ def _read_runs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             for lines in in_order.aggregate([("line", "list")]).to_pylist():
                 content = b"\n".join([*lines["line_list"], b""])
                 quotes = ends_inside_quotes(content), ends_inside_quotes(b'"' + content)
+                end = first_record_end(b'"' + content)
                 (measured,) = _measure(content)
-                row = (lines["file"], lines["block"], run, len(content), *quotes, *measured)
+                row = (lines["file"], lines["block"], run, *quotes, end and end - 1, *measured)
                 yield pa.record_batch([[value] for value in row], schema=fields)
 
-    text = spark.read.text([literally(path) for path in paths], lineSep="\n")
     return text.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
@@ -79,26 +92,29 @@ def _read_runs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     ).mapInArrow(gather, _RUNS)
 
 
-def _number_pieces(runs: DataFrame, largest: int) -> DataFrame:
-    """The ``piece`` of each run, which goes up whenever the run before has closed its quotes.
+def _number_pieces(runs: DataFrame) -> DataFrame:
+    """The ``piece`` in which each run ends, and the ``head`` of it that ends the piece before.
 
-    A run either settles the state whatever came before, or keeps it, or flips it. So the state
-    after a run is that of the last settling run, flipped as often as has happened since.
+    A run either settles the state of the quotes whatever came before, or keeps it, or flips it. So
+    the state after a run is that of the last settling run, flipped as often as has happened since.
+    A run that lies wholly inside one record starts no piece, and has no head.
     """
-    so_far = "OVER (PARTITION BY file ORDER BY block, run)"
-    in_piece = "OVER (PARTITION BY file, piece ORDER BY block, run)"
+    so_far, whole_file = "OVER (PARTITION BY file ORDER BY block, run)", "OVER (PARTITION BY file)"
     settled = "IF(open_if_closed = open_if_open, open_if_open != flipped, NULL)"
+    ends_closed = f"max_by(closes, struct(block, run)) {whole_file}"
     return (
         runs.selectExpr(
             "*", f"count_if(open_if_closed AND NOT open_if_open) {so_far} % 2 = 1 AS flipped"
         )
         .selectExpr("*", f"coalesce(last({settled}, true) {so_far}, false) = flipped AS closes")
-        .selectExpr("*", f"count_if(closes) {so_far} - int(closes) AS piece")
+        .selectExpr("*", f"IF(lag(closes, 1, true) {so_far}, 0, head_if_open) AS head")
+        .selectExpr("*", f"count(head) {so_far} AS piece")
         .selectExpr(
             *_RUN_KEY,
             "piece",
-            "count(*) OVER (PARTITION BY file, piece) = 1 AS alone",
-            f"sum(size) {in_piece} - size > {largest} AS overflows",
+            "head",
+            "head <=> 0 AND closes AS alone",
+            f"IF({ends_closed}, NULL, max(piece) {whole_file}) AS endless_piece",
         )
     )
 

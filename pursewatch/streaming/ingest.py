@@ -1,11 +1,18 @@
 """Loading and classifying files as they are delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.operators import ingest
 from pursewatch.operators.categories import classify
+from pursewatch.primitives.storage import materialise, own_scratch
+from pursewatch.rules import RuleBook
 from pursewatch.schemas import CLASSIFIED
-from pursewatch.sources.deliveries import with_huge_files_read
+from pursewatch.sources.deliveries import (
+    DeliveryTree,
+    as_tree,
+    stream_delivery_tree,
+    unseen_by_streams,
+)
 from pursewatch.sources.sinks import append_batch, read_batches
 from pursewatch.streaming.runner import RunningJob, start
 
@@ -24,21 +31,51 @@ def ingest_files(
 
     Every path is loaded once. Skipped files and rejected records never stop the stream.
     """
-    payments_folder = f"{output_dir}/payments"
 
     def store_batch(files: DataFrame, batch_id: int) -> None:
-        parsed = ingest.load_lines(with_huge_files_read(files), layouts)
-        lines = parsed.drop(*ingest.RAW_COLUMNS).persist()
-        try:
-            classified = classify(ingest.kept_payments(lines, "path"), lookup, keywords)
-            # Rebalancing gives few files per month, yet splits a month too large for one task.
-            by_month = classified.hint("rebalance", "month")
-            append_batch(by_month, payments_folder, batch_id, split_by=["month"])
-            append_batch(ingest.audit(lines), f"{output_dir}/audit", batch_id)
-        finally:
-            lines.unpersist()
+        _store(as_tree(files), layouts, lookup, keywords, output_dir, batch_id)
 
     return RunningJob(
         start(inbox, store_batch, output_dir, every),
-        lambda: read_batches(inbox.sparkSession, payments_folder, LOADED_PAYMENTS),
+        lambda: read_batches(inbox.sparkSession, f"{output_dir}/payments", LOADED_PAYMENTS),
     )
+
+
+def watch_folder(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    rules: RuleBook,
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> RunningJob:
+    """``ingest_files`` for a tree of ``<department>/<name>.csv`` files.
+
+    Spark's stream never sees empty files, or names that start with '_' or '.'. New ones are taken
+    in each time the watch starts, as a batch with a negative number.
+    """
+    tables = rules.layouts, rules.lookup, rules.keywords
+    with own_scratch(spark):
+        audited = read_batches(spark, f"{output_dir}/audit", "path string, batch int")
+        unseen = unseen_by_streams(spark, input_dir, audited.select("path"))
+        if not unseen.paths.isEmpty():
+            batch_id = audited.selectExpr("least(min(batch), 0) - 1").first()[0]
+            _store(unseen, *tables, output_dir, batch_id)
+    files = stream_delivery_tree(spark, input_dir, files_per_batch)
+    return ingest_files(files, *tables, output_dir, every)
+
+
+def _store(
+    tree: DeliveryTree,
+    layouts: DataFrame,
+    lookup: DataFrame,
+    keywords: DataFrame,
+    output_dir: str,
+    batch_id: int,
+) -> None:
+    lines = materialise(ingest.load_lines(tree.inbox, layouts).drop(*ingest.RAW_COLUMNS))
+    classified = classify(ingest.kept_payments(lines, "path"), lookup, keywords)
+    # Rebalancing gives few files per month, yet splits a month too large for one task.
+    by_month = classified.hint("rebalance", "month")
+    append_batch(by_month, f"{output_dir}/payments", batch_id, split_by=["month"])
+    append_batch(ingest.full_audit(lines, tree.paths), f"{output_dir}/audit", batch_id)

@@ -164,6 +164,49 @@ def test_huge_files_read_in_pieces_give_the_same_lines(spark, layouts, tmp_path,
     assert ingest.discover_files(in_pieces, layouts).count() == 6
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([b",", b'"', b"\n", b"\r", b"\r\n", b"a", codecs.BOM_UTF8])))
+def test_the_first_record_can_be_read_without_the_rest(parts):
+    content = b"".join(parts)
+    opening = content[: csv_records.first_record_end(content)]
+    whole = list(csv_records.split_records(content, "utf-8"))
+    assert list(csv_records.split_records(opening, "utf-8")) == whole[:1]
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [["x" * 100 + "\nend"] * 300, ["short", "a line\n" * 3000 + "end", "short"]],
+    ids=["every run ends inside quotes", "one record spans many runs"],
+)
+def test_a_huge_file_loads_however_its_records_span_lines(
+    spark, layouts, tmp_path, configure, texts
+):
+    write_tree(tmp_path, {"HMRC/a.csv": csv_bytes(*(line(text=text) for text in texts))})
+    configure({WHOLE_FILE_SETTING: "5000", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    pieces = read_delivery_tree(spark, str(tmp_path)).inbox
+    lines = ingest.load_lines(pieces, layouts)
+    assert rows(lines, "record_no", "description") == list(enumerate(texts, start=1))
+    largest = max(len(piece.content) for piece in pieces.collect())
+    assert largest < 2500 + max(map(len, texts))
+
+
+def test_names_that_spark_hides_are_loaded_or_else_audited(spark, layouts, tmp_path, configure):
+    names = ["HMRC/_jan.csv", "HMRC/.feb é.csv", "_old/HMRC/mar.csv", "_year=25/HMRC/apr.csv"]
+    root = tmp_path / "drops [1] 100%"
+    write_tree(root, dict.fromkeys(names, csv_bytes(line())))
+    write_tree(root, {"HMRC/_huge.csv": csv_bytes(*[line()] * 100)})
+    configure({WHOLE_FILE_SETTING: "1000"})
+    tree = read_delivery_tree(spark, str(root))
+    audit = ingest.full_audit(ingest.load_lines(tree.inbox, layouts), tree.paths)
+    assert rows(audit, "status", "kept") == [*[("loaded", 1)] * 4, ("unreadable", 0)]
+
+
+def test_the_audit_names_the_missing_headers(spark, layouts):
+    files = {"HMRC/a.csv": csv_bytes(header=HEADER[2:]), "HMRC/b.csv": csv_bytes()}
+    audit = ingest.audit(ingest.load_lines(inbox(spark, files), layouts))
+    assert rows(audit, "missing_headers") == [("",), ("Department family|Entity",)]
+
+
 def test_a_huge_file_with_an_endless_quote_is_malformed(spark, layouts, tmp_path, configure):
     write_tree(tmp_path, {"HMRC/a.csv": csv_bytes(line()) + b'"' + b"never closed\n" * 500})
     configure(IN_SMALL_PIECES)
