@@ -1,4 +1,4 @@
-"""Command line: analyse, watch or import CSV files, or run one job on a folder of tables."""
+"""Command line: analyse, watch, import or add CSV files, or run one job on a folder of tables."""
 
 import argparse
 import inspect
@@ -8,15 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from pursewatch import analysis
-from pursewatch.data_folder import create_data_folder
+from pursewatch.data_folder import add_to_data_folder, create_data_folder
 from pursewatch.learning.language_model import configured_model
 from pursewatch.plans.catalogue import jobs
 from pursewatch.rules import RuleBook
 from pursewatch.session import build_session
-from pursewatch.sources.deliveries import stream_delivery_tree
 from pursewatch.sources.sinks import write_table
 from pursewatch.sources.tables import Tables
-from pursewatch.streaming.ingest import ingest_files
+from pursewatch.streaming.ingest import watch_folder
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_tree_arguments(first_load)
     first_load.set_defaults(command=_import_files)
 
+    add = commands.add_parser("add", help="merge new CSV files into an imported folder of tables")
+    add.add_argument("input_dir", help="tree of <department>/<name>.csv files")
+    add.add_argument("data_dir", help="folder that 'import' has made")
+    add.set_defaults(command=_add_files)
+
     run = commands.add_parser("run", help="run one job on a folder of tables")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from the 'jobs' command")
     run.add_argument("data_dir", help="folder of <table>.parquet")
@@ -93,10 +97,8 @@ def _analyse(arguments: argparse.Namespace) -> None:
 def _watch(arguments: argparse.Namespace) -> None:
     spark = build_session()
     rules = _rule_book(spark, arguments.rules)
-    inbox = stream_delivery_tree(spark, arguments.input_dir, arguments.files_per_batch)
-    job = ingest_files(
-        inbox, rules.layouts, rules.lookup, rules.keywords, arguments.output_dir, arguments.every
-    )
+    folders = arguments.input_dir, arguments.output_dir
+    job = watch_folder(spark, *folders, rules, arguments.every, arguments.files_per_batch)
     log.info("%d payments are stored.", job.finish().count())
 
 
@@ -107,6 +109,11 @@ def _import_files(arguments: argparse.Namespace) -> None:
     log.info("The ledger holds %d payments.", tables.payments.count())
 
 
+def _add_files(arguments: argparse.Namespace) -> None:
+    tables = add_to_data_folder(build_session(), arguments.input_dir, arguments.data_dir)
+    log.info("The ledger holds %d payments.", tables.payments.count())
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     stores = "output_dir" in inspect.signature(job).parameters

@@ -1,12 +1,16 @@
-"""Starting a data folder, on which all the stored-table jobs run, from publishers' CSV files."""
+"""Bringing publishers' CSV files into a data folder, on which all the stored-table jobs run."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch import schemas
 from pursewatch.operators import republication
+from pursewatch.operators.intake import IntakeLog
+from pursewatch.plans.maintenance import merge_republished_files
+from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.storage import exists
 from pursewatch.rules import RuleBook
 from pursewatch.sources.deliveries import read_delivery_tree
+from pursewatch.sources.huge_files import SMALL_ROW_GROUPS
 from pursewatch.sources.sinks import write_tables
 from pursewatch.sources.tables import Tables, literal_table
 
@@ -16,17 +20,18 @@ def create_data_folder(
 ) -> Tables:
     """Write a new data folder from a tree of ``<department>/<name>.csv`` files.
 
-    The ledger gets the latest version of each file that loads, and the inbox every file that is
-    small enough for one row. Verdicts and rule edits start empty. An existing folder is refused,
-    since people add to these tables and that work could not be made again.
+    The inbox gets every file, a huge one in pieces, and the ledger the latest version of each file
+    that loads. Verdicts and rule edits start empty. An existing folder is refused, since people
+    add to these tables and that work could not be made again.
     """
     if exists(spark, data_dir):
         raise FileExistsError(f"{data_dir} exists already.")
-    inbox = read_delivery_tree(spark, input_dir).inbox
-    deliveries = republication.latest_deliveries(inbox, rules.layouts)
-    tables = {
-        "payments": republication.merge(literal_table(spark, [], schemas.PAYMENTS), deliveries),
-        "spend_files": inbox.where("widest = 0").select("path", "delivered_at", "content"),
+    tables, no_payments = Tables(spark, data_dir), literal_table(spark, [], schemas.PAYMENTS)
+    _append_to_inbox(tables, _deliveries(spark, input_dir))
+    log = IntakeLog(spark, f"{data_dir}/intake")
+    log.take_in(tables.inbox, rules.layouts, no_payments)
+    others = {
+        "payments": republication.merge(no_payments, log.deliveries()),
         "category_reviews": literal_table(spark, [], schemas.REVIEWS),
         "department_layouts": rules.layouts,
         "expense_type_rules": rules.lookup,
@@ -34,5 +39,29 @@ def create_data_folder(
         "payment_thresholds": rules.thresholds,
         "rule_edits": literal_table(spark, [], schemas.RULE_EDITS),
     }
-    write_tables({f"{name}.parquet": table for name, table in tables.items()}, data_dir)
+    write_tables({f"{name}.parquet": table for name, table in others.items()}, data_dir)
+    return tables
+
+
+def add_to_data_folder(spark: SparkSession, input_dir: str, data_dir: str) -> Tables:
+    """Add a tree's new and modified files to a data folder's inbox, and merge them into its ledger.
+
+    A file replaces any earlier one of its department and name. All other payments keep their ids.
+    """
+    tables = Tables(spark, data_dir)
+    known = tables.inbox.where("records_before = 0").select("path")
+    new = join_lookup(_deliveries(spark, input_dir), known, ["path"], "left_anti")
+    _append_to_inbox(tables, new)
+    merge_republished_files(spark, data_dir, data_dir)
     return Tables(spark, data_dir)
+
+
+def _deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The tree's files. One may be saved again under its old name, so its time joins its path."""
+    return read_delivery_tree(spark, input_dir).inbox.selectExpr(
+        "date_format(delivered_at, 'yyyy-MM-dd HH:mm:ss.SSS ') || path AS path", "* EXCEPT (path)"
+    )
+
+
+def _append_to_inbox(tables: Tables, files: DataFrame) -> None:
+    files.write.options(**SMALL_ROW_GROUPS).parquet(tables.path("spend_files"), "append")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.functions.money import one_decimal, percent_or_null, pounds, share_above
-from pursewatch.primitives.grouping import aggregate, totals
+from pursewatch.primitives.grouping import aggregate, roll_up, totals
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.storage import reusable
 from pursewatch.schemas import ANOMALY_COLUMNS
@@ -101,18 +101,20 @@ def duplicate_patterns(payments: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
 
 
 def concentration_findings(
-    supplier_totals: DataFrame, limits: Limits = DEFAULT_LIMITS
+    supplier_totals: DataFrame,
+    limits: Limits = DEFAULT_LIMITS,
+    department_totals: DataFrame | None = None,
 ) -> DataFrame:
     """From totals per department and supplier, one row per limit that a supplier passes.
 
     Shares of spend are net, so refunds can push them past 100%, and a department that nets to
-    zero has none. The input's columns are kept, and those of a finding added.
+    zero has none. The input's columns are kept, and those of a finding added. If
+    ``department_totals`` are given, only those departments are judged, in a single pass.
     """
-    departments = aggregate(
-        supplier_totals,
-        ["department"],
-        department_transactions="sum(transactions)",
-        department_spend="sum(spend)",
+    if department_totals is None:
+        department_totals = roll_up(supplier_totals, "department")
+    departments = department_totals.selectExpr(
+        "department", "transactions AS department_transactions", "spend AS department_spend"
     )
 
     def finding(kind: str, severity: str, measure: str, wording: str, limit: Decimal):
@@ -152,13 +154,17 @@ def supplier_concentration(payments: DataFrame, limits: Limits = DEFAULT_LIMITS)
     return concentration_findings(supplier_totals, limits).selectExpr(*ANOMALY_COLUMNS)
 
 
+def payment_findings(
+    payments: DataFrame, thresholds: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """High payments and duplicate patterns, which each depend on one series of payments alone."""
+    high = high_payments(payments, thresholds).selectExpr(*ANOMALY_COLUMNS)
+    return high.union(duplicate_patterns(payments, limits))
+
+
 def detect_anomalies(
     payments: DataFrame, thresholds: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The findings of all detectors, stacked. One payment can contribute to several."""
-    return (
-        high_payments(payments, thresholds)
-        .selectExpr(*ANOMALY_COLUMNS)
-        .union(duplicate_patterns(payments, limits))
-        .union(supplier_concentration(payments, limits))
-    )
+    concentration = supplier_concentration(payments, limits)
+    return payment_findings(payments, thresholds, limits).union(concentration)

@@ -3,16 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pursewatch.operators.anomalies import DUPLICATE_PATTERN, HIGH_PAYMENT
+from pursewatch.operators.anomalies import (
+    DUPLICATE_PATTERN,
+    HIGH_PAYMENT,
+    SERIES_KEY,
+    payment_findings,
+    supplier_concentration,
+)
 from pursewatch.primitives.grouping import aggregate, totals
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import materialise
 
 TOTALS_KEY = ("department", "month", "category")
 TOTALS = """department string, month string, category string, transactions bigint,
             spend decimal(38,2)"""
+SHARES_KEY = (*TOTALS_KEY, "source_file")
+SHARES = f"source_file string, {TOTALS}"
 FINDING_KEY = ("anomaly_type", "department", "supplier", "payment_amount")
 REGISTER = """anomaly_type string, department string, supplier string, payment_amount decimal(18,2),
               count bigint, severity string, resolved boolean"""
 
+_OF_PAYMENTS = f"anomaly_type IN ('{HIGH_PAYMENT}', '{DUPLICATE_PATTERN}')"
+
 
 def file_totals(classified: DataFrame) -> DataFrame:
     """What each file adds to the monthly totals.
@@ -20,7 +32,7 @@ def file_totals(classified: DataFrame) -> DataFrame:
     Replacing a file's share, unlike adding a difference, can be repeated without harm.
     """
     by_date = classified.withColumn("month", F.date_format("date", "yyyy-MM"))
-    return totals(by_date, *TOTALS_KEY, "source_file")
+    return totals(by_date, *SHARES_KEY)
 
 
 def compare_totals(stored: DataFrame, per_file: DataFrame) -> DataFrame:
@@ -53,13 +65,32 @@ def open_findings(anomalies: DataFrame) -> DataFrame:
     Equal high payments form one finding. A supplier's total changes with every load, so
     concentration findings have a ``payment_amount`` of 0.
     """
-    of_payments = f"anomaly_type IN ('{HIGH_PAYMENT}', '{DUPLICATE_PATTERN}')"
-    keyed = anomalies.selectExpr("*", f"IF({of_payments}, amount, 0) AS payment_amount")
+    keyed = anomalies.selectExpr("*", f"IF({_OF_PAYMENTS}, amount, 0) AS payment_amount")
     return aggregate(
         keyed, FINDING_KEY, count="sum(count)", severity="max(severity)", resolved="false"
     )
 
 
+def findings_touched_by(
+    changed: DataFrame, ledger: DataFrame, register: DataFrame, thresholds: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``register`` that the ``changed`` payments bear on, and those findings afresh.
+
+    High payments and duplicates go by series and concentration by department, so only the rows of
+    the ledger in a touched series or department are grouped again.
+    """
+    series = materialise(changed.select(*SERIES_KEY).distinct())
+    departments = series.select("department").distinct()
+    in_series = materialise(join_lookup(ledger, series, SERIES_KEY, "left_semi"))
+    in_departments = join_lookup(ledger, departments, ["department"], "left_semi")
+    found = payment_findings(in_series, thresholds).union(supplier_concentration(in_departments))
+    keyed = register.withColumn("amount", F.col("payment_amount"))
+    registered = join_lookup(keyed.where(_OF_PAYMENTS), series, SERIES_KEY, "left_semi").union(
+        join_lookup(keyed.where(f"NOT {_OF_PAYMENTS}"), departments, ["department"], "left_semi")
+    )
+    return registered, open_findings(found)
+
+
 def compare_findings(register: DataFrame, current: DataFrame) -> DataFrame:
     """The findings that are new, resolved, or changed in their count since ``register``."""
     before = register.where("NOT resolved").selectExpr(

@@ -4,15 +4,13 @@ A file's identity is its department and base name. The inbox keeps every deliver
 functions return depends only on what was delivered, never on the order it was handled in.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from pursewatch.operators import ingest
 from pursewatch.primitives.grouping import aggregate
-from pursewatch.primitives.joins import join_lookup, with_scalars
-from pursewatch.primitives.ranking import rank_all
+from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import PAYMENTS, STANDARD_COLUMNS
 
@@ -20,18 +18,31 @@ FILE_KEY = ("department", "source_file")
 TRANSACTION_KEY = (*FILE_KEY, "transaction_number", "supplier", "date")
 MERGED_LEDGER = f"{PAYMENTS}, delivery_path string"
 
-_ALWAYS_KEPT = ("path", "delivered_at", "record_no", *FILE_KEY, "date", "amount")
-
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The winning delivery of each file identity, and the payments in those deliveries.
+    """The winning delivery of each file identity, and the ``lines`` of winners and losers alike.
 
-    Both carry the delivery's ``path`` and ``delivered_at``. A winner may hold no payments.
+    Both carry the delivery's ``path`` and the number of the ``intake`` that parsed it.
     """
 
     files: DataFrame
-    payments: DataFrame
+    lines: DataFrame
+
+    @property
+    def payments(self) -> DataFrame:
+        """The payments of the winners; a winner may hold none."""
+        key = ["path", "intake"]
+        return join_lookup(self.lines.where(ingest.READABLE), self.files.select(key), key)
+
+    def since(self, intake: int) -> "Deliveries":
+        """The winners that came with the given intake or a later one."""
+        recent = f"intake >= {intake}"
+        return Deliveries(self.files.where(recent), self.lines.where(recent))
+
+    def replaced_in(self, per_file: DataFrame) -> DataFrame:
+        """The rows that describe delivered files."""
+        return join_lookup(per_file, self.files.select(*FILE_KEY), FILE_KEY, "left_semi")
 
     def replace_in(self, per_file: DataFrame, replacement: DataFrame) -> DataFrame:
         """Swap the rows that describe delivered files for the same columns of ``replacement``."""
@@ -39,45 +50,39 @@ class Deliveries:
         return untouched.union(replacement.selectExpr(*per_file.columns))
 
 
-def latest_deliveries(
-    inbox: DataFrame, layouts: DataFrame, columns: Sequence[str] = STANDARD_COLUMNS
-) -> Deliveries:
-    """The latest delivery that loads, then the last path, wins; a rejected one changes nothing.
+def winners(files: DataFrame) -> DataFrame:
+    """The latest delivery that loads, then the last path, wins; a rejected one changes nothing."""
+    best = "max(struct(delivered_at, path, intake))"
+    loaded = files.where("status = 'loaded'")
+    return materialise(aggregate(loaded, FILE_KEY, winner=best).select(*FILE_KEY, "winner.*"))
 
-    Besides their file, date and amount, payments keep only the standard ``columns`` asked for.
-    """
-    loaded = ingest.load_lines(inbox, layouts).where("status = 'loaded'")
-    lines = materialise(loaded.selectExpr(*dict.fromkeys([*_ALWAYS_KEPT, *columns])))
-    files = materialise(
-        aggregate(
-            lines,
-            FILE_KEY,
-            winner="max(struct(delivered_at, path, coalesce(record_no, 0) AS records))",
-        ).select(*FILE_KEY, "winner.*")
-    )
-    payments = lines.where(ingest.READABLE)
-    return Deliveries(files, join_lookup(payments, files.select("path"), ["path"], "left_semi"))
+
+def republished(inbox: DataFrame, layouts: DataFrame, ledger: DataFrame) -> Deliveries:
+    """The deliveries of the files that the ledger has. No other file is parsed."""
+    held = ledger.select(*FILE_KEY).distinct()
+    files = join_lookup(ingest.csv_files(inbox), held, FILE_KEY, "left_semi").select(inbox.columns)
+    compared = ("path", "delivered_at", "status", "0 AS intake", *TRANSACTION_KEY, "amount")
+    lines = materialise(ingest.load_lines(files, layouts).selectExpr(*compared))
+    return Deliveries(winners(lines), lines)
 
 
 def merge(ledger: DataFrame, deliveries: Deliveries) -> DataFrame:
     """The ledger with the rows of each delivered file replaced entirely, even by no rows.
 
-    New rows get ids above all existing ones and remember their ``delivery_path``. A delivery that
-    the ledger already holds, or has a later version of, is left out, so merging again changes
-    nothing. Ledger rows are filtered by file, not shuffled, while the list of files fits memory.
+    Delivered lines bring their own ``payment_id``, so merging again changes nothing. Ledger rows
+    are filtered by file, not shuffled, while the list of files fits memory.
     """
     if "delivery_path" not in ledger.columns:
         ledger = ledger.selectExpr("*", "string(NULL) AS delivery_path")
-    news = _not_yet_held(ledger, deliveries)
-    return news.replace_in(ledger, news.payments)
+    return deliveries.replace_in(ledger, _as_ledger_rows(deliveries))
 
 
 def merge_changes(merged: DataFrame, deliveries: Deliveries) -> DataFrame:
     """Only the rows that merging into a merged ledger would add, or remove as ``withdrawn``."""
-    news = _not_yet_held(merged, deliveries)
-    replaced = join_lookup(merged, news.files.select(*FILE_KEY), FILE_KEY, "left_semi")
-    return replaced.selectExpr("*", "true AS withdrawn").unionByName(
-        news.payments.selectExpr("*", "false AS withdrawn")
+    winner = deliveries.files.selectExpr(*FILE_KEY, "path AS winner")
+    superseded = join_lookup(merged, winner, FILE_KEY).where("NOT delivery_path <=> winner")
+    return superseded.selectExpr(*merged.columns, "true AS withdrawn").unionByName(
+        _as_ledger_rows(deliveries).selectExpr("*", "false AS withdrawn")
     )
 
 
@@ -101,18 +106,13 @@ def merge_summary(before: DataFrame, after: DataFrame, deliveries: Deliveries) -
 
 
 def changes(ledger: DataFrame, deliveries: Deliveries) -> DataFrame:
-    """Transactions that publishers added, withdrew or restated in files the ledger already had.
+    """Transactions that publishers added, withdrew or restated in ``republished`` files.
 
     Lines are compared by file, transaction number, supplier and date, with null text read as ''.
     """
     key = TRANSACTION_KEY
-    old = materialise(
-        join_lookup(ledger, deliveries.files.select(*FILE_KEY), FILE_KEY, "left_semi")
-        .select(*key, "amount")
-        .fillna("")
-    )
-    new = join_lookup(deliveries.payments, old.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
-    sides = old.selectExpr("*", "true AS is_old").union(new.selectExpr(*key, "amount", "false"))
+    old = deliveries.replaced_in(ledger).selectExpr(*key, "amount", "true AS is_old").fillna("")
+    sides = old.union(deliveries.payments.selectExpr(*key, "amount", "false"))
     return aggregate(
         sides,
         key,
@@ -126,27 +126,7 @@ def changes(ledger: DataFrame, deliveries: Deliveries) -> DataFrame:
     ).where("rows_before != rows_after OR amount_before != amount_after")
 
 
-def _not_yet_held(ledger: DataFrame, deliveries: Deliveries) -> Deliveries:
-    """The deliveries that are newer than what the ledger holds, their payments as ledger rows."""
-    held = aggregate(
-        ledger.where("delivery_path IS NOT NULL"),
-        FILE_KEY,
-        held="max(struct(loaded_at AS delivered_at, delivery_path AS path))",
-    )
-    newer = deliveries.files.join(held, list(FILE_KEY), "left").where(
-        "held IS NULL OR held < struct(delivered_at, path)"
-    )
-    pending = materialise(
-        with_scalars(
-            rank_all(newer.drop("held"), ["path"], running=["records"]),
-            ledger.selectExpr("coalesce(max(payment_id), 0) AS last_id"),
-        )
-    )
-    first_ids = pending.selectExpr("path", "last_id + running_records - records AS ids_before")
-    added = join_lookup(deliveries.payments, first_ids, ["path"]).selectExpr(
-        "ids_before + record_no AS payment_id",
-        *STANDARD_COLUMNS,
-        "delivered_at AS loaded_at",
-        "path AS delivery_path",
+def _as_ledger_rows(deliveries: Deliveries) -> DataFrame:
+    return deliveries.payments.selectExpr(
+        "payment_id", *STANDARD_COLUMNS, "delivered_at AS loaded_at", "path AS delivery_path"
     )
-    return Deliveries(pending, added)

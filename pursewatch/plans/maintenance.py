@@ -1,15 +1,20 @@
-"""Jobs that keep the stored ledger, totals and register of findings up to date."""
+"""Jobs that keep the stored ledger, totals and register of findings up to date.
+
+Give a job the same ``output_dir`` each time. Its ``intake`` folder remembers the deliveries that
+have been parsed and applied, so that a later run works on the new ones alone.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.operators import refresh, repeated_lines, republication
 from pursewatch.operators.anomalies import SERIES_KEY, detect_anomalies
 from pursewatch.operators.categories import classify
+from pursewatch.operators.intake import IntakeLog
 from pursewatch.plans.common import as_result, classified_payments, output_folder
 from pursewatch.primitives.grouping import roll_up
-from pursewatch.primitives.storage import exists, materialise, side_by_side, touch
+from pursewatch.primitives.storage import fingerprint, materialise, side_by_side
 from pursewatch.sources.keyed_table import KeyedTable
-from pursewatch.sources.sinks import write_once, write_table
+from pursewatch.sources.sinks import write_table
 from pursewatch.sources.tables import Tables
 
 
@@ -19,31 +24,33 @@ def merge_republished_files(
     """Merge deliveries into a new version of the stored ``ledger``; gives each file's fate.
 
     The ledger is written whole once for each version of the payments it starts from. Later runs
-    write only the rows of the files that have been delivered since.
+    write only the rows of the files that have been delivered since, and no payment's id changes.
+    With the data folder as ``output_dir``, all other jobs go on to read the merged ledger.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "merge_republished_files")
-    deliveries, origin = side_by_side(
+    log = IntakeLog(spark, f"{folder}/intake")
+    intakes, inputs = side_by_side(
         spark,
-        lambda: republication.latest_deliveries(tables.inbox, tables.layouts),
-        lambda: f"{folder}/started_from/{tables.version('payments')}",
+        lambda: log.take_in(tables.inbox, tables.layouts, tables.first_load),
+        lambda: fingerprint(spark, tables.path("payments"), tables.path("department_layouts")),
     )
+    deliveries, applied = log.deliveries(), log.applied("ledger", inputs)
     ledger = KeyedTable(spark, f"{folder}/ledger", republication.MERGED_LEDGER, ["payment_id"])
-    if ledger.exists() and exists(spark, origin):
-        changed = republication.merge_changes(ledger.read(), deliveries)
+    if applied is None or not ledger.exists():
+        ledger.replace(republication.merge(tables.first_load, deliveries))
+    elif applied < intakes:
+        changed = republication.merge_changes(ledger.read(), deliveries.since(applied))
         ledger.upsert(changed, delete_where="withdrawn")
-    else:
-        ledger.replace(republication.merge(tables.payments, deliveries))
-        touch(spark, origin)
-    return as_result(republication.merge_summary(tables.payments, ledger.read(), deliveries))
+    log.mark_applied("ledger", inputs, intakes)
+    return as_result(republication.merge_summary(tables.first_load, ledger.read(), deliveries))
 
 
 def republication_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the transactions that republished files add, withdraw or restate."""
     tables = Tables(spark, data_dir)
-    compared = republication.TRANSACTION_KEY
-    deliveries = republication.latest_deliveries(tables.inbox, tables.layouts, compared)
-    return as_result(republication.changes(tables.payments, deliveries))
+    deliveries = republication.republished(tables.inbox, tables.layouts, tables.first_load)
+    return as_result(republication.changes(tables.first_load, deliveries))
 
 
 def refresh_monthly_totals(
@@ -52,30 +59,34 @@ def refresh_monthly_totals(
     """Restate the stored monthly category ``totals`` after deliveries; shows them before and after.
 
     Each file's share of the totals is stored too. While the ledger and the rules stay as they
-    are, later runs work from those shares and classify nothing but the deliveries.
+    are, later runs work from those shares and classify nothing but the new deliveries.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "refresh_monthly_totals")
+    log = IntakeLog(spark, f"{folder}/intake")
     totals = KeyedTable(spark, f"{folder}/totals", refresh.TOTALS, refresh.TOTALS_KEY)
+    shares = KeyedTable(spark, f"{folder}/per_file", refresh.SHARES, refresh.SHARES_KEY)
+    inputs = tables.version(
+        "payments", "department_layouts", "expense_type_rules", "category_keywords"
+    )
 
-    def shares_of_ledger() -> DataFrame:
-        inputs = tables.version("payments", "expense_type_rules", "category_keywords")
-        shares = refresh.file_totals(classified_payments(tables))
-        stored = write_once(shares, f"{folder}/per_file/{inputs}")
+    def open_totals() -> int:
+        applied = log.applied("totals", inputs) if shares.exists() else None
+        if applied is None:
+            shares.replace(refresh.file_totals(classified_payments(tables)))
         if not totals.exists():
-            totals.replace(roll_up(stored, *refresh.TOTALS_KEY))
-        return stored
+            totals.replace(roll_up(shares.read(), *refresh.TOTALS_KEY))
+        return applied or 0
 
-    texts = ["expense_type", "description"]
-    of_ledger, deliveries = side_by_side(
-        spark,
-        shares_of_ledger,
-        lambda: republication.latest_deliveries(tables.inbox, tables.layouts, texts),
-    )
-    delivered = refresh.file_totals(classify(deliveries.payments, tables.lookup, tables.keywords))
-    compared = materialise(
-        refresh.compare_totals(totals.read(), deliveries.replace_in(of_ledger, delivered))
+    applied, intakes = side_by_side(
+        spark, open_totals, lambda: log.take_in(tables.inbox, tables.layouts, tables.first_load)
     )
+    if applied < intakes:
+        news = log.deliveries().since(applied)
+        delivered = refresh.file_totals(classify(news.payments, tables.lookup, tables.keywords))
+        shares.align(news.replace_in(shares.read(), delivered))
+    log.mark_applied("totals", inputs, intakes)
+    compared = materialise(refresh.compare_totals(totals.read(), shares.read()))
     totals.upsert(compared.where("action != 'unchanged'"), delete_where="action = 'deleted'")
     return as_result(compared)
 
@@ -83,28 +94,44 @@ def refresh_monthly_totals(
 def anomaly_changes_after_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored ``register`` after deliveries; lists new, changed and resolved findings."""
+    """Update the stored ``register`` after deliveries; lists new, changed and resolved findings.
+
+    While the ledger and the thresholds stay as they are, only the series and departments that new
+    deliveries touch are looked at again.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "anomaly_changes_after_load")
+    log = IntakeLog(spark, f"{folder}/intake")
     register = KeyedTable(spark, f"{folder}/register", refresh.REGISTER, refresh.FINDING_KEY)
+    inputs = tables.version("payments", "department_layouts", "payment_thresholds")
     # Loading writes a missing supplier as '', so earlier nulls must not look like other suppliers.
     before = tables.payments.select(*SERIES_KEY, "date", "source_file").fillna("", ["supplier"])
 
     def findings_in(ledger: DataFrame) -> DataFrame:
         return refresh.open_findings(detect_anomalies(ledger, tables.thresholds))
 
-    def open_register() -> None:
-        if not register.exists():
-            register.replace(findings_in(before))
+    def open_register() -> int | None:
+        if register.exists():
+            return log.applied("register", inputs)
+        register.replace(findings_in(before))
+        return None
 
-    deliveries, _ = side_by_side(
-        spark,
-        lambda: republication.latest_deliveries(tables.inbox, tables.layouts, before.columns),
-        open_register,
+    applied, intakes = side_by_side(
+        spark, open_register, lambda: log.take_in(tables.inbox, tables.layouts, tables.first_load)
     )
+    deliveries = log.deliveries()
     after = deliveries.replace_in(before, deliveries.payments)
-    changes = materialise(refresh.compare_findings(register.read(), findings_in(after)))
+    if applied is None:
+        registered, current = register.read(), findings_in(after)
+    else:
+        every_version = before.union(deliveries.lines.select(before.columns))
+        changed = deliveries.since(applied).replaced_in(every_version)
+        registered, current = refresh.findings_touched_by(
+            changed, after, register.read(), tables.thresholds
+        )
+    changes = materialise(refresh.compare_findings(registered, current))
     register.upsert(refresh.register_updates(changes))
+    log.mark_applied("register", inputs, intakes)
     return as_result(changes)
 
 

@@ -51,6 +51,8 @@ ANOMALIES = ", ".join(f"{name} {kind}" for name, kind in ANOMALY_TYPES.items())
 CLASSIFIED = f"{STANDARD}, category string"
 PAYMENTS = f"payment_id bigint, {STANDARD}, loaded_at timestamp_ntz"
 SPEND_FILES = "path string, delivered_at timestamp_ntz, content binary"
+# Optional columns of that table, by which a file too large for one row is stored in pieces.
+FILE_PIECES = "size_bytes bigint, records_before bigint, widest int"
 LAYOUTS = "department string, " + ", ".join(f"{field}_header string" for field in LAYOUT_FIELDS)
 LOOKUP = "department string, expense_type string, category string"
 KEYWORDS = "keyword string, category string, priority int"

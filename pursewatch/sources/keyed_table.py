@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pursewatch.primitives.joins import join_keys
-from pursewatch.primitives.storage import MARK_WHEN_FINISHED, claim, finished_folders, read_table
-from pursewatch.sources.tables import literal_table
+from pursewatch.primitives.storage import (
+    MARK_WHEN_FINISHED,
+    claim,
+    finished_folders,
+    read_note,
+    read_table,
+    write_note,
+)
 
 CHANGES_PER_SNAPSHOT = 16
 
@@ -22,13 +28,15 @@ class KeyedTable:
     An upsert writes only the rows it is given. A version counts once Spark has marked its folder
     as finished, so a stopped job changes nothing, and writing a version number again (a replayed
     stream batch) gives the same table. Superseded versions stay for readers that still use them.
-    One job may write to a table at a time.
+    One job may write to a table at a time. Files are sorted by ``sorted_by``, if given, so that a
+    filter on those columns skips most of them.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    sorted_by: Sequence[str] = ()
 
     @classmethod
     def like(cls, frame: DataFrame, folder: str, keys: Sequence[str]) -> "KeyedTable":
@@ -42,7 +50,7 @@ class KeyedTable:
         """The current rows, or the rows as they stood before the given version."""
         versions = self._versions(before)
         if not versions["snapshot"]:
-            return literal_table(self.spark, [], self.schema)
+            return self._nothing()
         snapshot = self._read("snapshot", versions["snapshot"][0]).select(self._fields.names)
         if not versions["changes"]:
             return snapshot
@@ -73,6 +81,17 @@ class KeyedTable:
         if len(self._versions()["changes"]) >= CHANGES_PER_SNAPSHOT:
             self.replace(self.read(), version)
 
+    def align(self, wanted: DataFrame) -> None:
+        """Make the table equal ``wanted``, writing only the rows that differ or have gone."""
+        if not self.exists():
+            self.replace(wanted)
+            return
+        old = self.read().selectExpr(*self.keys, "struct(*) AS _old")
+        new = wanted.to(self._fields).selectExpr(*self.keys, "struct(*) AS _new")
+        differing = join_keys(old, new, self.keys, "full").where("_old IS DISTINCT FROM _new")
+        rows = differing.selectExpr("coalesce(_new, _old) AS _row", "_new IS NULL AS _gone")
+        self.upsert(rows.select("_row.*", "_gone"), delete_where="_gone")
+
     @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
@@ -81,17 +100,19 @@ class KeyedTable:
     def _stored_schema(self) -> StructType:
         return StructType(list(self._fields)).add("_deleted", "boolean")
 
+    def _nothing(self) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
+        return self.spark.range(1).select(nulls).limit(0)
+
     def _versions(self, before: int | None = None) -> dict[str, list[int]]:
-        """The newest snapshot, if any, and the sets of changes that follow it."""
-        found: dict[str, list[int]] = {"snapshot": [], "changes": []}
-        for name in sorted(finished_folders(self.spark, self.folder)):
-            number, kind = name.split("-")
-            if before is not None and int(number) >= before:
-                break
-            if kind == "snapshot":
-                found = {"snapshot": [], "changes": []}
-            found[kind].append(int(number))
-        return found
+        """The newest snapshot, if any, and the sets of changes that follow it.
+
+        A note names the recent versions, so the whole history is listed only to look further back.
+        """
+        found = _since_snapshot(read_note(self.spark, self._note) or [], before)
+        if found["snapshot"]:
+            return found
+        return _since_snapshot(finished_folders(self.spark, self.folder), before)
 
     def _next_version(self) -> int:
         versions = self._versions()
@@ -103,7 +124,30 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         claim(self.spark, self.folder)
-        rows.write.options(**MARK_WHEN_FINISHED).parquet(self._path(kind, version), "overwrite")
+        path = self._path(kind, version)
+        name = path.rpartition("/")[2]
+        known = read_note(self.spark, self._note) or finished_folders(self.spark, self.folder)
+        if name in known:
+            write_note(self.spark, self._note, [other for other in known if other != name])
+        ordered = rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows
+        ordered.write.options(**MARK_WHEN_FINISHED).parquet(path, "overwrite")
+        write_note(self.spark, self._note, sorted({*known, name})[-2 * CHANGES_PER_SNAPSHOT :])
+
+    @property
+    def _note(self) -> str:
+        return f"{self.folder}/_recent_versions.json"
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{version:010d}-{kind}"
+
+
+def _since_snapshot(names: Sequence[str], before: int | None) -> dict[str, list[int]]:
+    found: dict[str, list[int]] = {"snapshot": [], "changes": []}
+    for name in sorted(names):
+        number, kind = name.split("-")
+        if before is not None and int(number) >= before:
+            break
+        if kind == "snapshot":
+            found = {"snapshot": [], "changes": []}
+        found[kind].append(int(number))
+    return found

@@ -39,13 +39,6 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(frames, side_by_side(spark, *steps), strict=True))
 
 
-def write_once(frame: DataFrame, folder: str) -> DataFrame:
-    """The table in ``folder``, which is written from ``frame`` unless a finished one is there."""
-    if exists(frame.sparkSession, f"{folder}/_SUCCESS"):
-        return read_table(frame.sparkSession, folder, frame.schema)
-    return write_table(frame, folder)
-
-
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Publish ``frame`` as headed UTF-8 CSV files; without rows, only the header is written."""
     _replacing(frame, folder).options(**_CSV_DIALECT, emptyValue="").csv(folder)

@@ -6,19 +6,26 @@ from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pursewatch import schemas
 from pursewatch.primitives.storage import fingerprint, literally, read_table
+from pursewatch.sources.keyed_table import KeyedTable
 
 # What an inbox row says about the other pieces of its file when there are none.
 WHOLE_FILE = ("0L AS records_before", "0 AS widest")
 
+_STORED_FILES = f"{schemas.SPEND_FILES}, {schemas.FILE_PIECES}"
+
 
 @dataclass
 class Tables:
-    """Each table is ``<data_dir>/<name>.parquet``, either one file or a folder of files."""
+    """Each table is ``<data_dir>/<name>.parquet``, either one file or a folder of files.
+
+    Once deliveries have been merged into ``<data_dir>/ledger``, that table stands for the payments.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -28,17 +35,23 @@ class Tables:
 
     def version(self, *names: str) -> str:
         """A short text that changes whenever one of the named tables does."""
-        return fingerprint(self.spark, *map(self.path, names))
+        merged = [self._merged.folder] if "payments" in names and self._merged.exists() else []
+        return fingerprint(self.spark, *map(self.path, names), *merged)
 
     @cached_property
     def payments(self) -> DataFrame:
         """The ledger: one row per published line."""
+        return self._merged.read() if self._merged.exists() else self.first_load
+
+    @cached_property
+    def first_load(self) -> DataFrame:
+        """The ledger as it stood before any delivery was merged into this folder."""
         return self._read("payments", schemas.PAYMENTS)
 
     @cached_property
     def inbox(self) -> DataFrame:
         """Delivered files: path, arrival time, bytes and size."""
-        return as_inbox(self._read("spend_files", schemas.SPEND_FILES))
+        return as_inbox(self._read("spend_files", _STORED_FILES))
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -71,12 +84,16 @@ class Tables:
         return self._read("rule_edits", schemas.RULE_EDITS)
 
     def payment_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The ledger as a stream that picks up each new Parquet file once."""
+        """The ``payments`` table as a stream that picks up each new Parquet file once."""
         return self._stream("payments", schemas.PAYMENTS, files_per_batch)
 
     def inbox_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The inbox as a stream that picks up each new Parquet file once."""
-        return as_inbox(self._stream("spend_files", schemas.SPEND_FILES, files_per_batch))
+        return as_inbox(self._stream("spend_files", _STORED_FILES, files_per_batch))
+
+    @property
+    def _merged(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.data_dir}/ledger", schemas.PAYMENTS, ["payment_id"])
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return read_table(self.spark, self.path(name), schema)
@@ -90,8 +107,14 @@ class Tables:
 
 
 def as_inbox(files: DataFrame) -> DataFrame:
-    """A table of ``path``, ``delivered_at`` and whole ``content`` as loading expects it."""
-    return files.selectExpr("*", "bigint(octet_length(content)) AS size_bytes", *WHOLE_FILE)
+    """A table of ``path``, ``delivered_at`` and ``content`` as loading expects it.
+
+    A row is a whole file, unless it has values in the columns that describe a piece.
+    """
+    if "widest" not in files.columns:
+        return files.selectExpr("*", "bigint(octet_length(content)) AS size_bytes", *WHOLE_FILE)
+    size = F.coalesce("size_bytes", F.octet_length("content"))
+    return files.withColumn("size_bytes", size).fillna(0, ["records_before", "widest"])
 
 
 def literal_table(

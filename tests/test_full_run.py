@@ -11,6 +11,7 @@ from pursewatch import analysis, cli
 from pursewatch.plans import full_run
 from pursewatch.plans.catalogue import jobs
 from pursewatch.rules import RuleBook
+from pursewatch.sources.deliveries import WHOLE_FILE_SETTING
 from pursewatch.sources.tables import Tables
 from tests.builders import (
     csv_bytes,
@@ -110,6 +111,53 @@ def test_imported_files_make_a_folder_that_jobs_can_run_on(spark, tmp_path):
     assert cli.main(["import", str(tmp_path / "drops"), data_dir]) == 1
 
 
+def test_a_month_added_to_a_data_folder_shows_in_its_reports(spark, tmp_path):
+    drops, data_dir = tmp_path / "drops", str(tmp_path / "tables")
+    write_tree(drops, {"HMRC/jan.csv": csv_bytes(line("5")), "HMRC/feb.csv": csv_bytes(line("6"))})
+    assert cli.main(["import", str(drops), data_dir]) == 0
+    (january,) = Tables(spark, data_dir).payments.where("amount = 5").collect()
+    later = {"HMRC/feb.csv": csv_bytes(line("60")), "HMRC/mar.csv": csv_bytes(line(text="Cloud"))}
+    write_tree(drops, later)
+    for _ in range(2):
+        assert cli.main(["add", str(drops), data_dir]) == 0
+    spend = rows(jobs()["category_spend"](spark, data_dir), "category", "spend")
+    assert spend == [("IT", 100), ("Uncategorised", 65)]
+    assert january in Tables(spark, data_dir).payments.collect()
+    assert Tables(spark, data_dir).inbox.count() == 4
+
+
+def test_imported_huge_files_stay_visible_to_the_inbox_jobs(spark, tmp_path, configure):
+    content = csv_bytes(*[line()] * 99, line("£5"), encoding="cp1252")
+    write_tree(tmp_path, {"drops/HMRC/a.csv": content, "drops/HMRC/b.csv": content})
+    configure({WHOLE_FILE_SETTING: "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": "30"})
+    data_dir = str(tmp_path / "tables")
+    assert cli.main(["import", str(tmp_path / "drops"), data_dir]) == 0
+
+    def found(job, *columns):
+        return rows(jobs()[job](spark, data_dir), *columns)
+
+    assert found("discover_files", "size_bytes") == [(len(content),)] * 2
+    assert found("load_audit", "status", "kept", "dropped") == [("loaded", 99, 1)] * 2
+    assert found("quarantine_rejected_lines", "record_no") == [(100,)] * 2
+    assert found("recover_misencoded_files", "kept_before", "kept_after") == [(99, 100)] * 2
+    assert found("repeated_deliveries", "department") == [("HMRC",)]
+
+
+def test_a_long_list_of_rule_problems_says_how_many_it_leaves_out(spark, tmp_path):
+    lookup = [("HMRC", str(number), f"Kind {number}") for number in range(23)]
+    rules = RuleBook.from_tables(Tables(spark, data_folder(tmp_path, expense_type_rules=lookup)))
+    with pytest.raises(analysis.RunFailed, match="There are 3 more problems"):
+        analysis.analyse_folder(spark, str(tmp_path), str(tmp_path / "out"), rules)
+
+
+def test_watching_takes_in_hidden_and_empty_files_once(spark, tmp_path):
+    write_tree(tmp_path, {"drops/HMRC/_jan.csv": csv_bytes(line()), "drops/HMRC/empty.csv": b""})
+    for _ in range(2):
+        assert cli.main(["watch", str(tmp_path / "drops"), str(tmp_path / "out")]) == 0
+    audit = spark.read.parquet(str(tmp_path / "out" / "audit"))
+    assert rows(audit, "status", "kept") == [("empty", 0), ("loaded", 1)]
+
+
 def test_watching_a_folder_loads_only_what_is_new(spark, tmp_path):
     for name in ("jan.csv", "feb.csv"):
         write_tree(tmp_path, {f"drops/HMRC/{name}": csv_bytes(line())})
