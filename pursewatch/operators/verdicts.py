@@ -48,27 +48,15 @@ def accuracy(labelled: DataFrame) -> DataFrame:
     )
 
 
-def rule_decisions(classified: DataFrame) -> DataFrame:
-    """Classified payments as they stand before any verdict, remembering the ``rule_category``."""
-    return classified.selectExpr(
-        "*",
+def decisions(classified: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Classified payments with any verdict as their category, beside the ``rule_category``."""
+    return with_labels(classified, reviews, "left").selectExpr(
+        "* EXCEPT (category, label)",
+        "coalesce(label, category) AS category",
         "category AS rule_category",
-        f"IF(tier = {Tier.NONE}, 'none', 'rule') AS decided_by",
-        "false AS overturned",
-    )
-
-
-def overrides(decisions: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The rows of ``decisions`` that a verdict changes, as they should now read."""
-    return (
-        with_labels(decisions, reviews)
-        .where("decided_by != 'review' OR category != label")
-        .selectExpr(
-            "* EXCEPT (category, decided_by, overturned, label)",
-            "label AS category",
-            "'review' AS decided_by",
-            "label != rule_category AS overturned",
-        )
+        f"""CASE WHEN label IS NOT NULL THEN 'review' WHEN tier = {Tier.NONE} THEN 'none'
+                 ELSE 'rule' END AS decided_by""",
+        "(label != category) IS TRUE AS overturned",
     )
 
 

@@ -104,13 +104,15 @@ def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_review_overrides(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add new payments to the stored ``decisions``, then let analysts' verdicts override them."""
+    """Bring the stored ``decisions`` up to date, with analysts' verdicts overriding the rules.
+
+    Only the payments whose row has changed, or that have left the ledger, are written.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "merge_review_overrides")
-    by_rule = verdicts.rule_decisions(classified_payments(tables))
-    decisions = KeyedTable.like(by_rule, f"{folder}/decisions", ["payment_id"])
-    decisions.upsert(by_rule.join(decisions.read(), "payment_id", "left_anti"))
-    decisions.upsert(verdicts.overrides(decisions.read(), tables.reviews))
+    wanted = verdicts.decisions(classified_payments(tables), tables.reviews)
+    decisions = KeyedTable.like(wanted, f"{folder}/decisions", ["payment_id"])
+    decisions.align(wanted)
     return decisions.read().select("payment_id", "category", "decided_by", "overturned")
 
 

@@ -6,12 +6,16 @@ import pytest
 
 from pursewatch import schemas
 from pursewatch.operators import refresh, repeated_lines, republication
-from pursewatch.plans import maintenance
+from pursewatch.operators.intake import ID_STEP, IntakeLog
+from pursewatch.plans import classification, maintenance
+from pursewatch.plans.catalogue import jobs
 from pursewatch.primitives.storage import materialise
 from pursewatch.sources.keyed_table import KeyedTable
 from pursewatch.sources.tables import Tables
+from tests import awkward
 from tests.builders import (
     NOON,
+    RULES,
     add_rows,
     csv_bytes,
     data_folder,
@@ -52,7 +56,12 @@ def test_a_republished_file_replaces_its_rows_and_a_rerun_gives_the_same(spark,
         ("HMRC", "new.csv", "added", 0, 1, 3),
         ("HMRC", "restated.csv", "replaced", 1, 2, 4),
     ]
-    assert rows(stored.read(), "payment_id", "amount") == [(3, 30), (4, 2), (5, 2), (7, 3)]
+    assert rows(stored.read(), "payment_id", "amount") == [
+        (3, 30),
+        (ID_STEP + 2, 2),
+        (ID_STEP + 3, 2),
+        (ID_STEP + 5, 3),
+    ]
     first = rows(stored.read())
     assert rows(maintenance.merge_republished_files(spark, str(data), str(tmp_path))) == summary
     assert rows(stored.read()) == first
@@ -74,16 +83,102 @@ def test_a_later_delivery_writes_only_its_own_rows(spark, data, tmp_path):
     assert merged_amounts() == [1, 3, 30, 5000]
 
 
-def test_merging_the_same_or_older_deliveries_again_changes_nothing(spark, data):
-    tables = Tables(spark, str(data))
+def test_merging_the_same_or_older_deliveries_again_changes_nothing(spark, data, tmp_path):
+    tables, log = Tables(spark, str(data)), IntakeLog(spark, str(tmp_path / "intake"))
 
     def merged(ledger, files):
-        latest = republication.latest_deliveries(files, tables.layouts)
-        return materialise(republication.merge(ledger, latest))
+        log.take_in(files, tables.layouts, tables.payments)
+        return materialise(republication.merge(ledger, log.deliveries()))
 
-    once = merged(tables.payments, tables.inbox)
-    assert rows(merged(once, tables.inbox)) == rows(once)
+    once = merged(tables.payments, tables.inbox.where("path NOT LIKE '1/%'"))
     assert rows(merged(once, tables.inbox.where("path LIKE '1/%'"))) == rows(once)
+    assert rows(merged(once, tables.inbox)) == rows(once)
+
+
+def test_a_payment_keeps_its_id_when_the_ledger_and_the_inbox_grow(spark, data, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path / "ledger"), schemas.PAYMENTS, ["payment_id"])
+
+    def amounts_by_id():
+        maintenance.merge_republished_files(spark, str(data), str(tmp_path))
+        return dict(rows(stored.read(), "payment_id", "amount"))
+
+    first = amounts_by_id()
+    add_rows(data, "payments", numbered([payment(1, department="DfT")], first_id=4))
+    add_rows(data, "spend_files", [("0/HMRC/early.csv", NOON, csv_bytes(line("9")))])
+    assert amounts_by_id() == {**first, 4: 1, ID_STEP + 6: 9}
+
+
+def test_a_file_is_parsed_again_only_under_a_new_layout(spark, data, tmp_path):
+    log = IntakeLog(spark, str(tmp_path / "intake"))
+
+    def parsed_last():
+        tables = Tables(spark, str(data))
+        intakes = log.take_in(tables.inbox, tables.layouts, tables.payments)
+        lines = spark.read.parquet(str(tmp_path / "intake" / "lines" / f"batch={intakes - 1}"))
+        return intakes, {row.path for row in lines.collect()}
+
+    assert parsed_last() == parsed_last() == (1, set(FILES))
+    add_rows(data, "spend_files", [LATER_FILE, ("Mint/a.csv", NOON, csv_bytes(line("7")))])
+    assert parsed_last() == (2, {LATER_FILE[0], "Mint/a.csv"})
+    add_rows(data, "department_layouts", [("Mint", *RULES["department_layouts"][0][1:])])
+    assert parsed_last() == (3, {"Mint/a.csv"})
+    assert rows(log.deliveries().payments, "amount") == [(3,), (7,), (5000,)]
+
+
+def test_only_files_that_the_ledger_has_are_parsed_for_comparison(spark, data):
+    tables = Tables(spark, str(data))
+    lines = republication.republished(tables.inbox, tables.layouts, tables.payments).lines
+    assert {row.path for row in lines.collect()} == set(FILES) - {"3/HMRC/new.csv"}
+
+
+@pytest.mark.parametrize(
+    "job, table, schema, key",
+    [
+        ("merge_republished_files", "ledger", republication.MERGED_LEDGER, ["payment_id"]),
+        ("refresh_monthly_totals", "totals", refresh.TOTALS, refresh.TOTALS_KEY),
+        ("anomaly_changes_after_load", "register", refresh.REGISTER, refresh.FINDING_KEY),
+    ],
+    ids=["ledger", "totals", "register"],
+)
+def test_deliveries_taken_in_parts_leave_what_a_fresh_run_does(
+    spark, tmp_path, job, table, schema, key
+):
+    tables = awkward.tables(seed=3)
+    data_dir = data_folder(tmp_path / "data", **{**tables, "spend_files": []})
+    for part in range(2):
+        add_rows(tmp_path / "data", "spend_files", tables["spend_files"][part::2])
+        jobs()[job](spark, data_dir, str(tmp_path / "parts"))
+    jobs()[job](spark, data_dir, str(tmp_path / "fresh"))
+
+    def stored(folder):
+        found = KeyedTable(spark, str(tmp_path / folder / table), schema, key).read()
+        current = found.where("NOT resolved") if table == "register" else found
+        return rows(current.drop("payment_id"))
+
+    assert stored("parts") == stored("fresh") != []
+
+
+def test_stored_decisions_follow_rules_payments_and_verdicts(spark, tmp_path):
+    def decided(name, texts, **tables):
+        payments = numbered([payment(description=text) for text in texts])
+        data_dir = data_folder(tmp_path / name, payments=payments, **tables)
+        return rows(classification.merge_review_overrides(spark, data_dir, str(tmp_path)))
+
+    def last_written():
+        return rows(spark.read.parquet(str(max(tmp_path.glob("decisions/0*")))), "payment_id")
+
+    verdicts = [(1, 4, "Grants", NOON)]
+    first = decided("a", ["hotel", "cloud", "ink", "ink", "legal"], category_reviews=verdicts)
+    assert [row[1] for row in first] == ["Uncategorised", "IT", "Administrative", "Grants", "Legal"]
+    keywords = [*RULES["category_keywords"], ("hotel", "Operations", 4)]
+    for name, written in (("b", [(1,), (2,), (4,), (5,)]), ("c", [])):
+        assert decided(name, ["hotel", "legal", "ink", "ink"], category_keywords=keywords) == [
+            (1, "Operations", "rule", False),
+            (2, "Legal", "rule", False),
+            (3, "Administrative", "rule", False),
+            (4, "Administrative", "rule", False),
+        ]
+        assert last_written() == written
 
 
 def test_stored_totals_follow_deliveries_and_count_none_twice(spark, data, tmp_path):
