@@ -1,10 +1,9 @@
 """A fourth classification tier that asks a language model about text the rules miss."""
 
-import difflib
+import hashlib
 import json
 import logging
 import math
-import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -20,7 +19,6 @@ from pursewatch.learning.language_model import (
 )
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
-from pursewatch.primitives.ranking import top_per_group
 from pursewatch.primitives.shipping import ship_with_tasks
 from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import UNCATEGORISED
@@ -31,8 +29,6 @@ log = logging.getLogger(__name__)
 
 QUESTIONS_PER_REQUEST = 50
 REQUESTS_BETWEEN_SAVES = 200
-EXAMPLES_PER_CATEGORY = 40
-MOST_CATEGORIES = 200
 
 INSTRUCTIONS = (
     "Sort public payments into spending categories. In the JSON document, 'categories' gives each "
@@ -45,46 +41,27 @@ _ANSWERS = "model string, choices string, question string, answer string"
 _ANSWER_KEY = ["model", "choices", "question"]
 
 
-class SpellingMatcher:
-    """Stands in where no model is configured: it knows only words that resemble a keyword."""
-
-    name = "offline-spelling"
-
-    def reply(self, instructions: str, material: str) -> str:
-        request = json.loads(material)
-        category_of = {
-            word: category for category, words in request["categories"].items() for word in words
-        }
-        words = {key: re.findall(r"\w{4,}", text) for key, text in request["payments"].items()}
-        hints = {
-            word: category_of[keyword]
-            for word in set().union(*words.values())
-            for keyword in difflib.get_close_matches(word, category_of, n=1, cutoff=0.8)
-        }
-        return json.dumps(
-            {
-                key: next((hints[word] for word in found if word in hints), UNCATEGORISED)
-                for key, found in words.items()
-            }
-        )
-
-
 def classify_with_model(
-    payments: DataFrame, keywords: DataFrame, model: LanguageModel, answers_folder: str
+    payments: DataFrame, keywords: DataFrame, model: LanguageModel | None, answers_folder: str
 ) -> DataFrame:
     """Each payment's ``category`` as the model sees it, and the model it was ``answered_by``.
 
     Texts that differ only in case, spacing or numbers are one question. Answers are stored, and a
-    question is asked again only of another model or for another list of categories. If a request
-    fails or its reply is unusable, its payments stay uncategorised until the next run.
+    question is asked again only of another model or after the keywords have changed. If a request
+    fails or its reply is unusable, its payments stay uncategorised until the next run. Without a
+    model they all do, and nothing is stored.
     """
+    if model is None:
+        return payments.selectExpr(
+            "payment_id", f"'{UNCATEGORISED}' AS category", "string(NULL) AS answered_by"
+        )
     menu = _menu(keywords)
     question = F.trim(F.regexp_replace(F.lower(payment_text()), r"[\d\s]++", " "))
     asked = materialise(
         payments.select(
             "payment_id",
             F.lit(model.name).alias("model"),
-            F.md5(F.lit(json.dumps(list(menu)))).alias("choices"),
+            F.lit(hashlib.sha256(json.dumps(menu).encode()).hexdigest()).alias("choices"),
             question.alias("question"),
         )
     )
@@ -114,9 +91,14 @@ def _ask_and_store(
     tasks = parallel_requests(questions.sparkSession)
     per_instalment = tasks * REQUESTS_BETWEEN_SAVES * QUESTIONS_PER_REQUEST
     instalments = math.ceil(questions.count() / per_instalment)
+    dealt = questions.selectExpr("*", f"pmod(xxhash64(question), {instalments}) AS instalment")
+    if instalments > 1:
+        # Sorted once, so that each instalment reads only its own part of the table.
+        dealt = materialise(dealt.orderBy("instalment"))
     for instalment in range(instalments):
         answers.upsert(
-            questions.where(f"pmod(xxhash64(question), {instalments}) = {instalment}")
+            dealt.where(f"instalment = {instalment}")
+            .drop("instalment")
             .repartition(tasks, "question")
             .sortWithinPartitions("question")
             .mapInArrow(answer_batches, _ANSWERS)
@@ -125,14 +107,9 @@ def _ask_and_store(
 
 
 def _menu(keywords: DataFrame) -> dict[str, list[str]]:
-    """The categories to choose from, each with as many example words as suit a prompt."""
-    distinct = keywords.selectExpr("category", "lower(keyword) AS keyword").distinct()
-    examples = top_per_group(distinct, ["category"], ["keyword"], EXAMPLES_PER_CATEGORY)
-    listed = aggregate(examples, ["category"], words="sort_array(collect_list(keyword))")
-    menu = listed.take(MOST_CATEGORIES + 1)
-    if len(menu) > MOST_CATEGORIES:
-        raise ValueError(f"A prompt cannot offer more than {MOST_CATEGORIES} categories.")
-    return dict(sorted(menu))
+    """Every category with all its keywords: the rule table, which each prompt carries whole."""
+    listed = aggregate(keywords, ["category"], words="sort_array(collect_set(lower(keyword)))")
+    return dict(sorted(listed.collect()))
 
 
 def _categorise(

@@ -65,7 +65,7 @@ def language_model_category_tier(
     """Ask the configured language model about uncategorised payments; stores its ``answers``."""
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, output_dir, "language_model_category_tier")
-    model = configured_model(spark) or model_tier.SpellingMatcher()
+    model = configured_model(spark)
     missed = uncategorised(classified_payments(tables))
     return model_tier.classify_with_model(missed, tables.keywords, model, f"{folder}/answers")
 

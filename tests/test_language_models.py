@@ -38,6 +38,7 @@ class ScriptedModel:
 
     def reply(self, instructions, material):
         texts = json.loads(material)["payments"]
+        (self.log / "menu.json").write_text(json.dumps(json.loads(material)["categories"]))
         for text in texts.values():
             (self.log / f"{uuid.uuid4()}.asked").write_text(text)
         chosen = {number: self.answers.get(text) for number, text in texts.items()}
@@ -136,10 +137,31 @@ def test_an_unreachable_model_leaves_payments_uncategorised(spark, keywords, tmp
     assert rows(found) == [(1, "Uncategorised", None)]
 
 
-def test_without_a_model_only_misspelt_keywords_are_recognised(spark, tmp_path):
+def test_without_a_model_no_category_is_invented_or_stored(spark, tmp_path):
     payments = numbered([payment(description=text) for text in ("Clowd fees", "Misc", "Cloud")])
-    found = modelling.language_model_category_tier(spark, data_folder(tmp_path, payments=payments))
-    assert rows(found) == [(1, "IT", "offline-spelling"), (2, "Uncategorised", "offline-spelling")]
+    data_dir = data_folder(tmp_path / "data", payments=payments)
+    found = modelling.language_model_category_tier(spark, data_dir, str(tmp_path / "out"))
+    assert rows(found) == [(1, "Uncategorised", None), (2, "Uncategorised", None)]
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_model_sees_every_keyword_and_is_asked_again_after_an_edit(spark, tmp_path):
+    keywords = [(f"word {number}", "IT", 1) for number in range(41)]
+    keywords += [("word", f"Kind {number}", 2) for number in range(201)]
+    model = ScriptedModel({"misc": "IT"}, tmp_path)
+    payments = ledger(spark, [payment(expense_type="")])
+
+    def times_asked():
+        rules = literal_table(spark, keywords, schemas.KEYWORDS)
+        found = classify_with_model(payments, rules, model, str(tmp_path / "answers"))
+        assert rows(found) == [(1, "IT", "scripted")]
+        return len(list(tmp_path.glob("*.asked")))
+
+    assert [times_asked(), times_asked()] == [1, 1]
+    menu = json.loads((tmp_path / "menu.json").read_text())
+    assert (len(menu), len(menu["IT"])) == (202, 41)
+    keywords.append(("router", "IT", 1))
+    assert times_asked() == 2
 
 
 @pytest.mark.parametrize(
