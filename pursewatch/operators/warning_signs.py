@@ -1,30 +1,46 @@
 """Patterns that auditors look for beyond high, repeated and concentrated payments."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 
 from pursewatch.operators import anomalies
 from pursewatch.operators.anomalies import DEFAULT_LIMITS, SERIES_KEY, Limits
-from pursewatch.operators.repeats import duplicate_bursts
+from pursewatch.operators.repeats import CADENCES
 from pursewatch.primitives.grouping import aggregate, purchases, totals
 from pursewatch.primitives.joins import join_lookup
 
-# Standard deviations from an even split at which bunching is unlikely to be chance.
+# Bunching has to be unlikely by chance, in standard deviations, and large enough to matter, as a
+# share of the payments expected.
 BUNCHING_Z = 3
+BUNCHING_EXCESS = 0.1
+
+# The bands on either side, beyond the two at the threshold, that show how fast amounts thin out.
+_OUTER_BANDS = 3
 
 
 def unrecovered_duplicates(payments: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Repeated payments that no refund has made good, with the amount still ``outstanding``.
 
-    Every payment of a burst but its first is surplus. A refund of exactly that amount, from that
-    supplier to that department, cancels one if it is dated on or after the first burst's start.
+    A payment is surplus if the same amount went to the same supplier earlier that day, or within
+    the window before it. Weekly instalments are not: days a week after the last, with another such
+    gap before or after. A refund of exactly that amount, from that supplier to that department,
+    cancels one surplus payment unless it precedes the ``first_date`` that was repeated.
     """
+    in_series = f"OVER (PARTITION BY {', '.join(SERIES_KEY)} ORDER BY date)"
+    weekly = "BETWEEN {} AND {}".format(*CADENCES["weekly"])
+    # A stray payment between two instalments does not make the second of them surplus too.
+    resumes = f"gap + last_gap = 7 AND last_gap NOT {weekly} AND next_gap {weekly}"
+    instalment = f"gap {weekly} AND (last_gap {weekly} OR next_gap {weekly}) OR {resumes}"
+    days = (
+        aggregate(purchases(payments), [*SERIES_KEY, "date"], paid="count(*)")
+        .selectExpr("*", f"datediff(date, lag(date) {in_series}) AS gap")
+        .selectExpr("*", f"lag(gap) {in_series} AS last_gap", f"lead(gap) {in_series} AS next_gap")
+        .selectExpr("*", f"gap <= {limits.window_days} AND ({instalment}) IS NOT TRUE AS repeats")
+    )
     surplus = aggregate(
-        duplicate_bursts(payments, limits),
+        days.where("repeats OR paid > 1"),
         SERIES_KEY,
-        first_date="min(first_date)",
-        surplus_payments="sum(transactions - 1)",
+        first_date="min(IF(repeats, date_sub(date, gap), date))",
+        surplus_payments="sum(IF(repeats, paid, paid - 1))",
     )
     refunds = payments.where("amount < 0").selectExpr("* EXCEPT (amount)", "-amount AS amount")
     refund_days = aggregate(refunds, [*SERIES_KEY, "date"], refunds="count(*)")
@@ -40,15 +56,20 @@ def unrecovered_duplicates(payments: DataFrame, limits: Limits = DEFAULT_LIMITS)
 
 
 def unfamiliar_suppliers(
-    payments: DataFrame, thresholds: DataFrame, quiet_days: int = 365
+    payments: DataFrame, thresholds: DataFrame, groups: DataFrame, quiet_days: int = 365
 ) -> DataFrame:
-    """Days on which a supplier that is 'new' or 'dormant' got more than the threshold.
+    """Days on which a firm that is 'new' or 'dormant' got more than the threshold.
 
-    A supplier is dormant after ``quiet_days`` without a payment from that department. It counts
-    as new only once the department's records go back that far.
+    ``groups`` gives each spelling its firm's ``group_name``, which is shown as the ``supplier``. A
+    firm is dormant after ``quiet_days`` without a payment from that department under any spelling.
+    It counts as new only once the department's records go back that far.
     """
     bought = purchases(payments)
-    days = totals(bought, "department", "supplier", "date").selectExpr(
+    renames = groups.where("supplier != group_name").select("supplier", "group_name")
+    by_firm = join_lookup(bought, renames, ["supplier"], "left").selectExpr(
+        "department", "coalesce(group_name, supplier) AS supplier", "date", "amount"
+    )
+    days = totals(by_firm, "department", "supplier", "date").selectExpr(
         "*", "lag(date) OVER (PARTITION BY supplier, department ORDER BY date) AS last_paid"
     )
     large = anomalies.with_threshold(days, thresholds).where("spend > threshold")
@@ -60,24 +81,42 @@ def unfamiliar_suppliers(
     )
 
 
-def threshold_bunching(
-    payments: DataFrame, thresholds: DataFrame, width: Decimal = Decimal("0.05")
-) -> DataFrame:
-    """Per department, payments just within its threshold against those just over it.
+def threshold_bunching(payments: DataFrame, thresholds: DataFrame, step: float = 1.05) -> DataFrame:
+    """Per department, the payments just within its threshold against the number to be expected.
 
-    Two narrow neighbouring bands should hold about equally many payments. A clear excess below
-    suggests that amounts are being set to escape scrutiny.
+    Each band of amounts ends ``step`` times higher than the last. Amounts thin out as they grow,
+    so even without bunching the band under the threshold is fuller than the one over it. The bands
+    further out on both sides show by how much. An excess beyond that suggests that amounts are
+    being set to escape scrutiny.
     """
-    near = anomalies.with_threshold(payments, thresholds).where(
-        f"amount > threshold * {1 - width:f} AND amount <= threshold * {1 + width:f}"
+    reach = step ** (_OUTER_BANDS + 1)
+    near = (
+        anomalies.with_threshold(payments, thresholds.where("threshold > 0"))
+        .selectExpr("*", "double(amount) / double(threshold) AS ratio")
+        .where(f"ratio > {1 / reach}D AND ratio <= {reach}D")
     )
-    return aggregate(
+    counts = aggregate(
         near,
         ["department", "threshold"],
-        just_under="count_if(amount <= threshold)",
-        just_over="count_if(amount > threshold)",
-    ).selectExpr(
-        "*",
-        "(just_under - just_over) / sqrt(just_under + just_over) AS z_score",
-        f"z_score > {BUNCHING_Z} AS bunched",
+        further_under=f"count_if(ratio <= {1 / step}D)",
+        just_under=f"count_if(ratio > {1 / step}D AND amount <= threshold)",
+        just_over=f"count_if(amount > threshold AND ratio <= {step}D)",
+        further_over=f"count_if(ratio > {step}D)",
+    )
+
+    def log_ratio(bands: str) -> str:
+        return f"ln(({bands}_under + 0.5D) / ({bands}_over + 0.5D))"
+
+    def variance(bands: str) -> str:
+        return f"(1 / ({bands}_under + 0.5D) + 1 / ({bands}_over + 0.5D))"
+
+    # The middles of the outer bands on the two sides lie this many bands apart.
+    apart = _OUTER_BANDS + 2
+    thinning = f"({log_ratio('further')} / {apart})"
+    spread = f"sqrt({variance('just')} + {variance('further')} / {apart**2})"
+    return counts.where("just_under + just_over > 0").selectExpr(
+        "* EXCEPT (further_under, further_over)",
+        f"(just_under + just_over) / (1 + exp(-{thinning})) AS expected_under",
+        f"({log_ratio('just')} - {thinning}) / {spread} AS z_score",
+        f"z_score > {BUNCHING_Z} AND just_under / expected_under > {1 + BUNCHING_EXCESS} bunched",
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pursewatch.operators import anomalies, findings, repeats, thresholds, warning_signs
+from pursewatch.operators import anomalies, findings, repeats, suppliers, thresholds, warning_signs
 from pursewatch.plans.common import as_result, classified_payments, ledger_anomalies, output_folder
 from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import ANOMALY_COLUMNS
@@ -99,7 +99,8 @@ def unrecovered_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unfamiliar_supplier_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find large sums paid to suppliers that are new to a department, or were long dormant."""
     tables = Tables(spark, data_dir)
-    return as_result(warning_signs.unfamiliar_suppliers(tables.payments, tables.thresholds))
+    groups = suppliers.resolve_groups(tables.payments)
+    return as_result(warning_signs.unfamiliar_suppliers(tables.payments, tables.thresholds, groups))
 
 
 def threshold_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
