@@ -1,16 +1,19 @@
 """The standard detectors on a stream of payments, sharing their logic with the batch versions.
 
 Findings go by the date paid and cover all history, so nothing is dropped as late and the state
-grows with the number of keys. ``build_session`` therefore keeps state in RocksDB, off the heap.
+grows with the number of keys. It is therefore kept in RocksDB, off the heap.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pursewatch.operators import anomalies
 from pursewatch.operators.anomalies import DEFAULT_LIMITS, SERIES_KEY, Limits
 from pursewatch.operators.categories import classify
-from pursewatch.primitives.grouping import totals
+from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.storage import materialise
 from pursewatch.schemas import ANOMALIES, ANOMALY_COLUMNS
 from pursewatch.sources.keyed_table import KeyedTable
 from pursewatch.sources.sinks import append_batch, read_batches
@@ -18,6 +21,10 @@ from pursewatch.streaming.runner import RunningJob, start
 
 ALERTS = """payment_id bigint, department string, supplier string, date date, amount decimal(18,2),
             category string, excess decimal(19,2), details string"""
+SUPPLIER_TOTALS = "department string, supplier string, transactions bigint, spend decimal(28,2)"
+
+# Up to this many departments are named in a filter that reaches the scan; more are only joined.
+_MOST_NAMED_DEPARTMENTS = 200
 
 
 def high_payment_alerts(
@@ -62,18 +69,32 @@ def supplier_concentration(
 ) -> RunningJob:
     """Keep ``flags`` equal to the concentration findings over all payments so far.
 
-    A payment to one supplier moves the share of every other, so after each batch the few flags
-    are worked out anew from the stored ``supplier_totals``; no payment is read twice.
+    A payment to one supplier moves the share of every other in its department. The state therefore
+    holds each department's totals too, and a batch reads the stored ``supplier_totals`` once, for
+    the departments that it changed. No payment is read twice.
     """
-    key = ["department", "supplier"]
-    running = totals(payments, *key)
-    supplier_totals = KeyedTable.like(running, f"{output_dir}/supplier_totals", key)
-    flags = KeyedTable(
-        payments.sparkSession, f"{output_dir}/flags", ANOMALIES, ["anomaly_type", *key]
+    spark, key = payments.sparkSession, ["department", "supplier"]
+    twice = payments.selectExpr(*key, "amount", "explode(array(false, true)) AS overall")
+    running = aggregate(
+        twice.withColumn("supplier", F.expr("IF(overall, NULL, supplier)")),
+        [*key, "overall"],
+        transactions="count(*)",
+        spend="sum(amount)",
     )
+    suppliers = KeyedTable(spark, f"{output_dir}/supplier_totals", SUPPLIER_TOTALS, key, key[:1])
+    flags = KeyedTable(spark, f"{output_dir}/flags", ANOMALIES, ["anomaly_type", *key])
 
     def store_batch(changed_totals: DataFrame, batch_id: int) -> None:
-        supplier_totals.upsert(changed_totals, batch_id)
-        flags.replace(anomalies.concentration_findings(supplier_totals.read(), limits), batch_id)
+        changed = materialise(changed_totals)
+        suppliers.upsert(changed.where("NOT overall"), batch_id)
+        departments = changed.where("overall").select("department", "transactions", "spend")
+        stored = suppliers.read()
+        named = [row.department for row in departments.take(_MOST_NAMED_DEPARTMENTS + 1)]
+        if len(named) <= _MOST_NAMED_DEPARTMENTS and None not in named:
+            stored = stored.where(F.col("department").isin(named))
+        raised = anomalies.concentration_findings(stored, limits, departments)
+        earlier, moved = flags.read(before=batch_id), departments.select("department")
+        standing = join_lookup(earlier, moved, ["department"], "left_anti")
+        flags.replace(standing.union(raised.select(*ANOMALY_COLUMNS)), batch_id)
 
     return RunningJob(start(running, store_batch, output_dir, every), flags.read)

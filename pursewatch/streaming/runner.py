@@ -1,11 +1,18 @@
 """Starting the streaming jobs, all of which write through ``foreachBatch``."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pursewatch.primitives.storage import own_scratch
+from pursewatch.session import STATE_ON_DISK
+
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -29,13 +36,29 @@ def start(
     """Hand new and changed rows to ``store_batch``, resuming from where the last run stopped.
 
     Spark replays an unfinished batch under the same number, so storing must be repeatable. The
-    stream looks for data ``every`` given interval, or without one catches up and ends.
+    stream looks for data ``every`` given interval, or without one catches up and ends. What a
+    batch materialises is removed when the batch is done.
     """
+
+    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with own_scratch(batch.sparkSession):
+            store_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(store_and_tidy).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{output_dir}/checkpoint")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB for the query that starts now, unless the session has made its own choice."""
+    with _STARTING:
+        unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

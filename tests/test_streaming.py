@@ -1,13 +1,16 @@
 """Streams give the batch result, whatever the batches, restarts and replays."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+from pursewatch.operators import anomalies
 from pursewatch.plans import streams
 from pursewatch.plans.catalogue import jobs, sql_definitions
 from pursewatch.rules import RuleBook
-from pursewatch.sources.deliveries import WHOLE_FILE_SETTING, stream_delivery_tree
+from pursewatch.session import STATE_ON_DISK
+from pursewatch.sources.deliveries import WHOLE_FILE_SETTING, as_tree, stream_delivery_tree
 from pursewatch.sources.tables import Tables
 from pursewatch.streaming import detectors, ingest
 from tests import awkward
@@ -119,3 +122,49 @@ def test_a_huge_file_in_a_watched_folder_is_never_read_whole(spark, tmp_path, co
     files = stream_delivery_tree(spark, str(tmp_path / "drops"))
     job = ingest.ingest_files(files, rules.layouts, rules.lookup, rules.keywords, str(tmp_path))
     assert rows(job.finish(), "amount") == [(n,) for n in range(100)]
+
+
+def test_a_file_that_cannot_be_read_gets_an_audit_row(spark, tmp_path, monkeypatch):
+    write_tree(tmp_path, {f"drops/HMRC/{name}.csv": csv_bytes(line()) for name in ("good", "bad")})
+
+    def spoil_a_file(batch):
+        (tmp_path / "drops" / "HMRC" / "bad.csv").unlink()
+        (tmp_path / "drops" / "HMRC" / "bad.csv").mkdir()
+        return as_tree(batch)
+
+    monkeypatch.setattr(ingest, "as_tree", spoil_a_file)
+    rules = RuleBook.built_in(spark)
+    ingest.watch_folder(spark, str(tmp_path / "drops"), str(tmp_path), rules).finish()
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert rows(audit, "status", "kept") == [("loaded", 1), ("unreadable", 0)]
+
+
+def test_state_is_kept_off_the_heap_in_a_plain_session(spark, tmp_path):
+    plain = spark.newSession()
+    for name in STATE_ON_DISK:
+        plain.conf.unset(name)
+    data_dir = data_folder(tmp_path / "data", payments=numbered([payment(), payment()]))
+    job = detectors.duplicate_patterns(Tables(plain, data_dir).payment_stream(), str(tmp_path))
+    assert job.finish().count() == 1
+    (state,) = job.query.recentProgress[0].stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert [plain.conf.get(name, None) for name in STATE_ON_DISK] == [None] * len(STATE_ON_DISK)
+
+
+def test_a_batch_reads_only_changed_departments_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    def scratch():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("pursewatch/scratch-*"))
+
+    def record(supplier_totals, *others, judge=anomalies.concentration_findings):
+        judged.append({row.department for row in supplier_totals.collect()})
+        return judge(supplier_totals, *others)
+
+    judged, before, data = [], scratch(), tmp_path / "data"
+    monkeypatch.setattr(anomalies, "concentration_findings", record)
+    data_dir = data_folder(data, payments=numbered([payment(), payment(department="DfT")]))
+    streams.stream_supplier_concentration(spark, data_dir, str(tmp_path))
+    add_rows(data, "payments", numbered([payment(department="DfT")], first_id=3))
+    flags = streams.stream_supplier_concentration(spark, data_dir, str(tmp_path))
+    assert rows(flags, "department", "count") == [("DfT", 2), ("DfT", 2), ("HMRC", 1), ("HMRC", 1)]
+    assert judged == [{"DfT", "HMRC"}, {"DfT"}]
+    assert scratch() == before
