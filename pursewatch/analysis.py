@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.learning.language_model import LanguageModel
 from pursewatch.learning.policy_briefing import write_briefings
-from pursewatch.operators import ingest, quality, reports, statistics
-from pursewatch.operators.anomalies import DEFAULT_LIMITS, Limits, detect_anomalies
+from pursewatch.operators import ingest, quality, statistics
+from pursewatch.operators.anomalies import DEFAULT_LIMITS, Limits
 from pursewatch.operators.categories import classify
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import with_scalars
@@ -69,12 +69,16 @@ def analyse_inbox(
     together, or having no payment at all, raise ``RunFailed``.
     """
     _check(rules)
-    return _run(inbox, inbox.select("path"), rules, output_dir, options)
+    return _run(inbox, inbox.where("records_before = 0").select("path"), rules, output_dir, options)
 
 
 def _check(rules: RuleBook) -> None:
-    if problems := rules.problems().take(_PROBLEMS_SHOWN):
-        raise RunFailed(" ".join(sorted(row.problem for row in problems)))
+    problems = rules.problems()
+    shown = [row.problem for row in problems.orderBy("problem").take(_PROBLEMS_SHOWN)]
+    if len(shown) == _PROBLEMS_SHOWN and (more := problems.count() - _PROBLEMS_SHOWN):
+        shown.append(f"There are {more} more problems.")
+    if shown:
+        raise RunFailed(" ".join(shown))
 
 
 def _run(
@@ -84,17 +88,19 @@ def _run(
     lookup = rules.lookup if options.use_lookup else None
     lines = materialise(classify(parsed, lookup, rules.keywords, options.whole_words))
     payments = ingest.kept_payments(lines, "category")
+    audit = ingest.full_audit(lines, listing)
     if payments.isEmpty():
-        _log_audit(_audit(lines, listing))
+        _log_audit(audit)
         raise RunFailed("No payment could be loaded.")
 
     spark = inbox.sparkSession
-    anomalies, digest, *_ = side_by_side(
+    (digest, anomalies), *_ = side_by_side(
         spark,
-        lambda: materialise(detect_anomalies(payments, rules.thresholds, options.limits)),
-        lambda: reports.digest_of(payments, **quality.QUALITY_COUNTS),
+        lambda: statistics.digest_and_anomalies(
+            payments, rules.thresholds, options.limits, **quality.QUALITY_COUNTS
+        ),
         lambda: write_csv(payments, f"{output_dir}/classified_payments"),
-        lambda: _log_audit(write_table(_audit(lines, listing), f"{output_dir}/audit")),
+        lambda: _log_audit(write_table(audit, f"{output_dir}/audit")),
     )
     document, report, _ = side_by_side(
         spark,
@@ -111,14 +117,6 @@ def _run(
     return _summary(document, report["findings"])
 
 
-def _audit(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """The audit of the load, plus any file that was listed but could not be opened."""
-    files = ingest.csv_files(listing).select("path", "department")
-    return files.join(ingest.audit(lines).drop("department"), "path", "left").fillna(
-        {"status": "unreadable", "kept": 0, "dropped": 0, "spend": 0}
-    )
-
-
 def _log_audit(audit: DataFrame) -> None:
     per_status = aggregate(
         audit,

@@ -9,9 +9,9 @@ from pursewatch.functions.dates import month_label, month_number
 from pursewatch.functions.money import percent
 from pursewatch.primitives.grouping import aggregate, roll_up, totals, with_month_number
 from pursewatch.primitives.joins import with_scalars
-from pursewatch.primitives.quantiles import DISTRIBUTION, exact_quantiles
+from pursewatch.primitives.quantiles import BAND, DISTRIBUTION, exact_quantiles
 from pursewatch.primitives.ranking import top_rows
-from pursewatch.primitives.storage import materialise, materialise_all
+from pursewatch.primitives.storage import materialise, side_by_side
 from pursewatch.schemas import UNCATEGORISED
 
 TOP = 5
@@ -24,17 +24,19 @@ class Digest:
 
     ``per_supplier`` has totals per department and supplier. ``distribution`` is one row with the
     extremes, quartiles, median and 95th percentile of all amounts, or none without amounts.
+    ``cells``, if asked for, has totals that roll up to any of month and category.
     """
 
     per_supplier: DataFrame
     distribution: DataFrame
+    cells: DataFrame | None = None
 
 
-def digest_of(payments: DataFrame, **more_totals: str) -> Digest:
+def digest_of(payments: DataFrame, with_cells: bool = False, **more_totals: str) -> Digest:
     """Compute a ledger's digest, with any further aggregates added to its supplier totals."""
 
     def per_supplier() -> DataFrame:
-        return aggregate(
+        supplier_totals = aggregate(
             payments,
             ["department", "supplier"],
             transactions="count(*)",
@@ -45,12 +47,20 @@ def digest_of(payments: DataFrame, **more_totals: str) -> Digest:
             zeros="count_if(amount = 0)",
             **more_totals,
         )
-
-    def distribution() -> DataFrame:
+        return materialise(supplier_totals)
+
+    def distribution_and_cells() -> tuple[DataFrame, DataFrame | None]:
+        cells = histogram = None
+        if with_cells:
+            cells = materialise(monthly_totals(payments.selectExpr("*", BAND), "category", "band"))
+            banded = cells.where("band IS NOT NULL")
+            histogram = aggregate(banded, ["band"], held="sum(transactions)")
         amounts = payments.where("amount IS NOT NULL")
-        return exact_quantiles(amounts, [], DISTRIBUTION).drop("transactions")
+        quantiles = exact_quantiles(amounts, [], DISTRIBUTION, histogram=histogram)
+        return materialise(quantiles.drop("transactions")), cells
 
-    return Digest(*materialise_all(payments.sparkSession, per_supplier, distribution))
+    suppliers, rest = side_by_side(payments.sparkSession, per_supplier, distribution_and_cells)
+    return Digest(suppliers, *rest)
 
 
 def monthly_totals(payments: DataFrame, *keys: str) -> DataFrame:

@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
 from pursewatch.operators import findings, reports
+from pursewatch.operators.anomalies import (
+    DEFAULT_LIMITS,
+    Limits,
+    concentration_findings,
+    payment_findings,
+)
 from pursewatch.primitives.grouping import roll_up
 from pursewatch.primitives.joins import with_scalars
 from pursewatch.primitives.storage import materialise, reusable, side_by_side
+from pursewatch.schemas import ANOMALIES, ANOMALY_COLUMNS
+from pursewatch.sources.tables import literal_table
 
 SECTIONS = (
     "overview",
@@ -28,27 +36,43 @@ _ANOMALY_LISTS = {
 }
 
 
+def digest_and_anomalies(
+    classified: DataFrame,
+    thresholds: DataFrame,
+    limits: Limits = DEFAULT_LIMITS,
+    **more_totals: str,
+) -> tuple[reports.Digest, DataFrame]:
+    """What the document needs of a ledger, from a single grouping by department and supplier."""
+    digest, of_payments = side_by_side(
+        classified.sparkSession,
+        lambda: reports.digest_of(classified, with_cells=True, **more_totals),
+        lambda: materialise(payment_findings(classified, thresholds, limits)),
+    )
+    of_suppliers = concentration_findings(digest.per_supplier, limits).select(*ANOMALY_COLUMNS)
+    return digest, of_payments.union(materialise(of_suppliers))
+
+
 def document(
     classified: DataFrame,
-    anomalies: DataFrame,
+    anomalies: DataFrame | None = None,
     limit: int = reports.TOP,
     digest: reports.Digest | None = None,
 ) -> DataFrame:
     """One row with a column per section. Having no payments is an error.
 
-    All sections are read from the ledger's ``digest``, which is computed unless given, and from
-    its totals per month and category.
+    All sections but the last are read from the ledger's ``digest`` with its cells, which is
+    computed unless given. Without ``anomalies``, the last says that there are none.
     """
     if classified.select("date").isEmpty():
         raise ValueError("There are no payments to summarise.")
     spark = classified.sparkSession
-    of_ledger, of_cells, of_findings = side_by_side(
-        spark,
-        lambda: _ledger_sections(digest or reports.digest_of(classified), limit),
-        lambda: _cell_sections(materialise(reports.monthly_totals(classified, "category")), limit),
-        lambda: _record(_anomaly_section(reusable(anomalies), limit)),
-    )
-    sections = {**of_ledger, **of_cells, "anomalies": of_findings}
+    digest = digest or reports.digest_of(classified, with_cells=True)
+    found = literal_table(spark, [], ANOMALIES) if anomalies is None else reusable(anomalies)
+    sections = {
+        **_ledger_sections(digest, limit),
+        **_cell_sections(digest.cells, limit),
+        "anomalies": _record(_anomaly_section(found, limit)),
+    }
     return spark.range(1, numPartitions=1).select([sections[name].alias(name) for name in SECTIONS])
 
 

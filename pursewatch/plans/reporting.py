@@ -94,5 +94,7 @@ def department_briefing_lines(
 
 
 def _store_statistics(tables: Tables, folder: str) -> DataFrame:
-    document = statistics.document(classified_payments(tables), ledger_anomalies(tables))
+    classified = classified_payments(tables)
+    digest, anomalies = statistics.digest_and_anomalies(classified, tables.thresholds)
+    document = statistics.document(classified, anomalies, digest=digest)
     return write_json(document, f"{folder}/statistics")

@@ -18,7 +18,7 @@ DISTRIBUTION = {
 }
 
 # Bands keep the order of amounts and are each about 3% wide, so there are fewer than 2,700.
-_BAND = "int(sign(amount) * log1p(abs(double(amount)) * 100) * 32) AS band"
+BAND = "int(sign(amount) * log1p(abs(double(amount)) * 100) * 32) AS band"
 
 
 def nearest_position(fraction: float, size: str) -> str:
@@ -31,6 +31,7 @@ def exact_quantiles(
     keys: Sequence[str],
     quantiles: Mapping[str, float | str],
     pools: str | None = None,
+    histogram: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group with its ``transactions`` and a column for each entry of ``quantiles``.
 
@@ -40,11 +41,13 @@ def exact_quantiles(
 
     A first pass counts payments per narrow band of amounts, which shows the band that each wanted
     position falls in. A second pass ranks only the distinct amounts inside those bands, of which
-    there can be no more than the band has pennies, however many payments fall in it.
+    there can be no more than the band has pennies, however many payments fall in it. A caller who
+    knows how many are ``held`` per key and ``BAND`` spares the first pass with that ``histogram``.
     """
     positions = {name: _positions(quantile) for name, quantile in quantiles.items()}
-    banded = payments.selectExpr(*keys, "amount", _BAND)
-    histogram = aggregate(banded, [*keys, "band"], held="count(*)")
+    banded = payments.selectExpr(*keys, "amount", BAND)
+    if histogram is None:
+        histogram = aggregate(banded, [*keys, "band"], held="count(*)")
     group = list(keys)
     if pools:
         pooled = histogram.selectExpr("*", f"inline({pools})")

@@ -1,10 +1,14 @@
 """The physical plans keep the shape that lets them scale."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from pursewatch.operators import ingest
 from pursewatch.plans.catalogue import jobs
+from pursewatch.primitives import storage
 from pursewatch.primitives.joins import BROADCAST_SETTING, join_lookup
 from pursewatch.primitives.sizing import estimated_bytes
 from pursewatch.sources.tables import Tables
@@ -58,6 +62,34 @@ def test_only_the_needed_columns_are_read(plan_of, name, columns):
     assert set(re.findall(r"(\w+):", read)) == columns
 
 
+@pytest.mark.parametrize(
+    "read", [partial(ingest.load_lines, piece_bytes=100), ingest.check_headers], ids=["all", "head"]
+)
+def test_content_is_scanned_once_and_meets_the_layouts_first(spark, samples, explained, read):
+    tables = Tables(spark, str(samples / "sf0.01"))
+    plan = explained(read(tables.inbox, tables.layouts))
+    assert len(re.findall(r"ReadSchema: .*content", plan)) == 1
+    found = steps(plan)
+    assert found.index("BroadcastHashJoin") < found.index("MapInArrow")
+    assert "Exchange" not in found
+
+
+def test_the_statistics_group_by_department_and_supplier_once(
+    spark, samples, explained, monkeypatch
+):
+    def write(writer, *arguments, parquet=DataFrameWriter.parquet, **options):
+        written.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    written = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    monkeypatch.setattr(storage, "_CHEAP_BYTES", 0)
+    jobs()["summary_stats_document"](spark, str(samples / "sf0.001"))
+    plans = "".join(map(explained, written))
+    assert len(re.findall(r"hashpartitioning\(department#\d+, supplier#\d+, \d+\)", plans)) == 1
+    assert len(re.findall(r"Location: .*/payments.parquet", plans)) == 5
+
+
 def test_filters_reach_the_scan(plan_of):
     (pushed,) = re.findall(r"PushedFilters: (.+)", plan_of("recurring_payments"))
     assert "GreaterThan(amount,0.00)" in pushed
