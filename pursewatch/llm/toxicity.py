@@ -9,10 +9,11 @@ Spark counts the features, builds the penalty and scores the corpus. Only the fi
 bounded number of rows and features, runs in one place.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ ship_with_tasks(__name__)
 
 _STEM_LETTERS = (4, 5, 6, 7)
 _PAIRS_AT_ONCE = 256
+_PASSAGE_CHARS, _PASSAGES_AT_ONCE = 2000, 128
+_WHITE_SPACE = re.compile(r"\s")
 _LASSO, _RIDGE = 0.1, 0.1
 _STEPS = 300
 
@@ -96,7 +99,8 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 for clean to 1 for toxic, and ``predicted``, 1 from a score of 0.5.
 
-    A null or empty text gets the score of the bias alone. Each row is scored on its own.
+    A long text scores as its worst passage, so that length cannot dilute abuse. A null or empty
+    text gets the score of the bias alone. Each row is scored on its own.
     """
     work = partial(_scores, HashSet(model.features), model)
     return annotate(docs, {"text": TEXT}, work, "score double, predicted int")
@@ -246,10 +250,24 @@ def _fit(
 
 
 def _scores(known: HashSet, model: ToxicityModel, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    rows, columns, values = _cells(known, batch["text"].to_pylist())
-    scores = _sigmoid(np.bincount(rows, model.weights[columns] * values, len(batch)) + model.bias)
+    split = [_passages(text) for text in batch["text"].to_pylist()]
+    passages, logits = chain.from_iterable(split), []
+    while some := list(islice(passages, _PASSAGES_AT_ONCE)):
+        rows, columns, values = _cells(known, some)
+        logits.append(np.bincount(rows, model.weights[columns] * values, len(some)))
+    firsts = np.cumsum([0, *map(len, split[:-1])])
+    scores = _sigmoid(np.maximum.reduceat(np.concatenate(logits), firsts) + model.bias)
     return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
 
+def _passages(text: str) -> list[str]:
+    """The whole text in about equal parts, cut at white space."""
+    size = len(text) // (len(text) // _PASSAGE_CHARS + 1) + 1
+    cuts = [0]
+    while space := _WHITE_SPACE.search(text, cuts[-1] + size):
+        cuts.append(space.end())
+    return [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))

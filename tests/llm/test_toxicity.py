@@ -40,6 +40,16 @@ def test_pairing_clears_neutral_mentions_and_still_catches_abuse(spark, slanted)
     assert abs(paired[0] - paired[1]) < 0.01
 
 
+def test_one_abusive_passage_is_found_at_the_end_of_a_long_text(spark, slanted):
+    clean = " ".join(["Something else entirely."] * 20_000)
+    docs = documents(spark, [clean, f"{clean} {'You vile scum, idiots and losers. ' * 3}"])
+    assert rows(toxicity.score(docs, toxicity.train(*slanted)), "doc_id", "predicted") == [
+        (0, 0),
+        (1, 1),
+    ]
+    assert "".join(toxicity._passages(clean)) == clean
+
+
 def test_the_model_does_not_depend_on_partitioning_and_keeps_to_its_bounds(slanted):
     docs, labels = slanted
     options = {"max_rows": 100, "max_features": 7, "identity_groups": []}
