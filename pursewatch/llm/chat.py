@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.primitives.grouping import aggregate
+from pursewatch.primitives.sizing import shuffle_partitions
 
 TRAINED_ROLE = "assistant"
 
@@ -20,6 +21,9 @@ _ROLE_ESCAPES = (*_TEXT_ESCAPES, (":", r"\C"))
 
 _EXAMPLES_PER_RUN = 64
 
+# From here on, a conversation expands to more than a task's usual share of data.
+_LONG_TURNS = 1000
+
 
 def expand(conversations: DataFrame, keep_tail: bool = False) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, an example per assistant turn.
@@ -34,7 +38,7 @@ def expand(conversations: DataFrame, keep_tail: bool = False) -> DataFrame:
     are ignored, and no rows give no examples.
 
     A conversation's last example holds all of it, so it has to fit one value. The output grows
-    with the square of its length, and is dealt out over the cluster in runs of examples.
+    with the square of its length, so a second shuffle deals examples out if any is very long.
     """
     turns = conversations.selectExpr(
         "conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
@@ -60,8 +64,9 @@ def expand(conversations: DataFrame, keep_tail: bool = False) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, total - 1, {_EXAMPLES_PER_RUN})) AS first")
         .withColumn("targets", F.expr(f"slice(targets, first + 1, {_EXAMPLES_PER_RUN})"))
         .withColumn("transcript", F.expr("left(transcript, element_at(targets, -1).end)"))
-        .repartition("conv_id", "first")
     )
+    if not conversations.groupBy("conv_id").count().where(f"count > {_LONG_TURNS}").isEmpty():
+        runs = runs.repartition(shuffle_partitions(runs), "conv_id", "first")
     return runs.selectExpr("*", "posexplode(targets) AS (place, target)").selectExpr(
         "conv_id",
         "first + place AS example",

@@ -71,7 +71,7 @@ def test_nulls_ties_repeats_long_conversations_and_extra_columns(spark):
         (1, 1, "user", "tied"),
         (1, None, "assistant", "é" * 2_000_000),
         (2, 0, "user", "never answered"),
-        *((3, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(300)),
+        *((3, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(1100)),
     ]
     extras = dict.fromkeys(["end", "written", "example", "loss_start"], F.lit("mine"))
     examples = chat.expand(turns(spark, reversed(entries)).withColumns(extras), keep_tail=True)
