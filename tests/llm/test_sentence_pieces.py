@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from pursewatch.llm import jobs, sentence_pieces
 from pursewatch.llm.piece_model import Kind, PieceModel
@@ -14,7 +14,7 @@ from pursewatch.sources.tables import literal_table
 from tests.builders import rows
 from tests.llm.made_up import documents, sample_rows
 
-PARTS = [*"  \nabé𓀀▁\0", " " * 17, "ab", "the", "12", "<s>", "<0x41>"]
+PARTS = [*"  \nabéａ𓀀▁\0", " " * 17, "ab", "the", "12", "<s>", "<0x41>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), min_size=1)
 
 
@@ -30,7 +30,7 @@ def field(number: int, value: int | float | bytes) -> bytes:
     return varint(number * 8) + varint(value)
 
 
-def model_file(algorithm=1, byte_fallback=True, squeeze=False, prefix=True, extra=()) -> bytes:
+def model_file(algorithm=1, byte_fallback=True, squeeze=False, prefix=True, extra=(), folding=b""):
     """A model with a made-up vocabulary, written out by hand."""
     scores = {"▁": -2.1, "a": -3.2, "b": -3.4, "ab": -4.8, "▁a": -4.3, "ba": -7.9, "▁the": -5.0}
     pieces = [("<unk>", 0.0, Kind.UNKNOWN), ("<s>", 0.0, Kind.CONTROL), *extra]
@@ -41,10 +41,17 @@ def model_file(algorithm=1, byte_fallback=True, squeeze=False, prefix=True, extr
         field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces
     )
     trainer = field(3, algorithm) + field(35, byte_fallback)
-    normaliser = field(1, b"identity") + field(3, prefix) + field(4, squeeze)
+    normaliser = field(2, folding) + field(3, prefix) + field(4, squeeze)
     return b"".join(field(1, entry) for entry in entries) + field(2, trainer) + field(3, normaliser)
 
 
+def folding_model() -> bytes:
+    """The made-up model with SentencePiece's built-in table of Unicode compatibility forms."""
+    only_rules = SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    folding = PieceModel.parse(model_file() + only_rules).character_map
+    return model_file(squeeze=True, folding=folding)
+
+
 def published_model() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], sentence_pieces.DEFAULT_MODEL).read_bytes()
 
@@ -53,6 +60,7 @@ MODELS = {
     "published": published_model,
     "unigram": model_file,
     "unigram that squeezes and has unknowns": lambda: model_file(byte_fallback=False, squeeze=True),
+    "unigram that folds characters": folding_model,
     "pair merges without a prefix": lambda: model_file(algorithm=2, prefix=False),
 }
 
