@@ -26,6 +26,7 @@ from pursewatch.llm.warc_records import REVISIT_PROFILE, Record, digest, http_he
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.shipping import ship_with_tasks
+from pursewatch.primitives.sizing import shuffle_partitions
 from pursewatch.primitives.storage import exists, full_address
 
 ship_with_tasks(__name__)
@@ -116,9 +117,10 @@ def _captures(written: DataFrame) -> DataFrame:
 def _fetch(captures: DataFrame, folder: str) -> DataFrame:
     """Deal the wanted records out by stretches of a file, and read each stretch front to back."""
     address = full_address(captures.sparkSession, f"{folder}/records")
+    # With no count given, Spark would merge partitions by the size of these rows, not the records'.
     return (
         captures.drop("key")
-        .repartition("file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
+        .repartition(shuffle_partitions(captures), "file", F.expr(f"offset DIV {_STRETCH_BYTES}"))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(partial(_read_records, address, _arrow_schema(_PAGE)), _PAGE)
     )
