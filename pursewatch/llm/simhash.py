@@ -27,6 +27,7 @@ from pursewatch.llm.golay import MAX_DISTANCE, GolayKeys
 from pursewatch.primitives.components import connected_components
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.shipping import ship_with_tasks
+from pursewatch.primitives.sizing import shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -35,6 +36,7 @@ SHINGLE_WORDS = 3
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 _ROWS_PER_JOIN = 20_000
+_FEWEST_PER_TASK = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -79,9 +81,10 @@ def near_links(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The keys guarantee distances from 0 to {MAX_DISTANCE} only.")
-    keyed = fingerprints.select("fingerprint").mapInArrow(
-        partial(_fuzzy_keys, GolayKeys()), "fingerprint long, key long"
-    )
+    # A fingerprint takes eight bytes but gives dozens of rows, so a scan's splits are too large.
+    tasks = min(1 + fingerprints.count() // _FEWEST_PER_TASK, shuffle_partitions(fingerprints))
+    dealt = fingerprints.select("fingerprint").repartition(tasks)
+    keyed = dealt.mapInArrow(partial(_fuzzy_keys, GolayKeys()), "fingerprint long, key long")
     large = keyed.groupBy("key").count().where(f"count > {tile_rows}")
     splits = store(large.selectExpr("key", f"ceil(count / {tile_rows}) AS parts"))
     return (
