@@ -120,9 +120,10 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     rows, share = examples.selectExpr("count(*)", "coalesce(avg(toxic), 0)").first()
     counts = examples.mapInArrow(_count_features, "feature long, texts long, toxic double")
     totals = aggregate(counts, ["feature"], texts="sum(texts)", toxic="sum(toxic)")
-    excess = F.col("toxic") - share * F.col("texts")
-    dependence = excess**2 / (F.col("texts") * (rows + 1 - F.col("texts")))
-    best = totals.orderBy(dependence.desc(), "feature").limit(limit)
+    excess, texts = F.col("toxic") - share * F.col("texts"), F.col("texts")
+    statistic = F.try_divide(rows * excess**2, texts * (rows - texts) * share * (1 - share))
+    # Chance alone gives a statistic of one on average.
+    best = totals.where(statistic > 1).orderBy(statistic.desc(), "feature").limit(limit)
     return best.toArrow()["feature"].to_numpy()
 
 
