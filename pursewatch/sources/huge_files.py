@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from pursewatch.primitives.grouping import aggregate
 from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.shipping import ship_with_tasks
+from pursewatch.primitives.sizing import shuffle_partitions
 from pursewatch.primitives.storage import materialise
 from pursewatch.sources.csv_records import (
     ends_inside_quotes,
@@ -54,8 +55,10 @@ def read_pieces(reader: DataFrameReader, paths: str | list[str], over_bytes: int
         """stack(2, piece - int(head IS NOT NULL), substring(content, 1, coalesce(head, 0)),
                     piece, substring(content, coalesce(head, 0) + 1)) AS (piece, part)""",
     )
+    # Pieces are joined in memory, so Spark must not merge partitions by their compressed size.
+    dealt = parts.where("length(part) > 0").repartition(shuffle_partitions(runs), "file", "piece")
     joined = aggregate(
-        parts.where("length(part) > 0").selectExpr("*", "piece <=> endless_piece AS endless"),
+        dealt.selectExpr("*", "piece <=> endless_piece AS endless"),
         ["file", "piece", "endless"],
         content="listagg(IF(endless AND within, NULL, part)) WITHIN GROUP (ORDER BY block, run)",
     )
