@@ -51,6 +51,7 @@ def train(
 
     The fit sees a hash sample of at most ``rows_per_language`` distinct texts of each language, so
     copies count once. The languages share the ``landmarks`` equally and must not outnumber them.
+    A landmark is the first segment of a sampled text; the regression reads every text whole.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     labelled = labelled.selectExpr("text", "string(lang) AS lang", "xxhash64(text) AS draw")
