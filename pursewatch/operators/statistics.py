@@ -49,7 +49,7 @@ def digest_and_anomalies(
         lambda: materialise(payment_findings(classified, thresholds, limits)),
     )
     of_suppliers = concentration_findings(digest.per_supplier, limits).select(*ANOMALY_COLUMNS)
-    return digest, of_payments.union(materialise(of_suppliers))
+    return digest, of_payments.union(of_suppliers)
 
 
 def document(
@@ -67,12 +67,14 @@ def document(
         raise ValueError("There are no payments to summarise.")
     spark = classified.sparkSession
     digest = digest or reports.digest_of(classified, with_cells=True)
-    found = literal_table(spark, [], ANOMALIES) if anomalies is None else reusable(anomalies)
-    sections = {
-        **_ledger_sections(digest, limit),
-        **_cell_sections(digest.cells, limit),
-        "anomalies": _record(_anomaly_section(found, limit)),
-    }
+    found = literal_table(spark, [], ANOMALIES) if anomalies is None else anomalies
+    of_ledger, of_cells, of_findings = side_by_side(
+        spark,
+        lambda: _ledger_sections(digest, limit),
+        lambda: _cell_sections(digest.cells, limit),
+        lambda: _record(_anomaly_section(reusable(found), limit)),
+    )
+    sections = {**of_ledger, **of_cells, "anomalies": of_findings}
     return spark.range(1, numPartitions=1).select([sections[name].alias(name) for name in SECTIONS])
 
 
