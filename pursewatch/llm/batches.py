@@ -39,6 +39,8 @@ def annotate(
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             yield pa.RecordBatch.from_pydict(work(part), arrow_schema).to_struct_array()
+        # The worker lives on for other operators' tasks, and Arrow would keep its peak memory.
+        pa.default_memory_pool().release_unused()
 
     found = annotations(F.struct(*(F.expr(sql).alias(name) for name, sql in inputs.items())))
     kept = [f"`{name.replace('`', '``')}`" for name in rows.drop(*fields.names).columns]
