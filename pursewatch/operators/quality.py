@@ -217,7 +217,7 @@ def _row_findings(counts: DataFrame) -> DataFrame:
     checks = ", ".join(
         f"'{check.name}', '{check.level}', {check.name}, '{check.message}'" for check in ROW_CHECKS
     )
-    figures = "format_number(affected, 0), format_number(bround(pct, 2), 2)"
+    figures = "format_number(affected, 0), format_number(pct, 2)"
     return (
         aggregate(counts, [], total="sum(transactions)", **sums)
         .selectExpr(
@@ -228,7 +228,7 @@ def _row_findings(counts: DataFrame) -> DataFrame:
             "check_name",
             "level",
             "affected",
-            "100 * affected / total AS pct",
+            "affected / total * 100 AS pct",
             f"printf(wording, {figures}) AS message",
         )
     )
@@ -247,7 +247,7 @@ def _number_findings(payments: DataFrame) -> DataFrame:
         "'repeated_number' AS check_name",
         "'warning' AS level",
         "affected",
-        "100 * affected / total AS pct",
+        "affected / total * 100 AS pct",
         """printf('Duplicate transaction numbers: %s IDs with %s total occurrences',
                   format_number(numbers, 0), format_number(affected, 0)) AS message""",
     )

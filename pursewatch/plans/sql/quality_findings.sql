@@ -16,7 +16,7 @@ WITH checks AS (
     ) ON COLUMNS(* EXCLUDE (total, numbers)) INTO NAME check_name VALUE affected
 ), shown AS (
     SELECT *, regexp_replace(check_name, '^[a-z]+_', '') AS field, format('{:,}', affected) AS n,
-        format('{:.2f}', round_even(affected * 10000 / total, 0) / 100) AS p
+        format('{:.2f}', affected / total * 100) AS p
     FROM checks
     WHERE affected > 0
 )

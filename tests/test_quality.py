@@ -17,6 +17,20 @@ def test_findings_name_each_failed_check(spark):
     ]
 
 
+def test_a_percent_is_rounded_from_its_exact_binary_value(spark):
+    payments = spark.range(20_000).selectExpr(
+        "IF(id < 1, NULL, 'A') AS department",
+        "IF(id < 25, NULL, DATE '2024-01-01') AS date",
+        "IF(id < 95, 0, 1) AS amount",
+        "IF(id < 75, '', 'A') AS supplier",
+        "'A' AS expense_type",
+        "string(id) AS transaction_number",
+    )
+    found = rows(quality.findings(payments), "affected", "pct", "message")
+    assert [message[-7:] for *_, message in found] == ["(0.01%)", "(0.12%)", "(0.38%)", "(0.47%)"]
+    assert all(pct == affected / 20_000 * 100 for affected, pct, _ in found)
+
+
 def test_an_empty_description_is_subtracted_twice_unless_corrected(spark):
     texts = {10: "", 20: "", 30: "short", 40: "0123456789", None: None}
     payments = ledger(spark, [payment(amount, description=text) for amount, text in texts.items()])
