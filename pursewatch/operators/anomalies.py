@@ -62,7 +62,7 @@ def high_payments(payments: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def payment_series(payments: DataFrame, *finer_keys: str) -> DataFrame:
+def payment_series(payments: DataFrame, *finer_keys: str, **more_measures: str) -> DataFrame:
     """The ``count`` and sorted distinct ``dates`` of each department, supplier and amount.
 
     A series holds each calendar day at most once, however many payments it has, and every task
@@ -70,7 +70,8 @@ def payment_series(payments: DataFrame, *finer_keys: str) -> DataFrame:
     """
     # Spark sorts quickest when the first key alone tells most rows apart.
     keys = ["amount", "supplier", "department", *finer_keys]
-    return aggregate(payments, keys, count="count(*)", dates="sort_array(collect_set(date))")
+    dates = "sort_array(collect_set(date))"
+    return aggregate(payments, keys, count="count(*)", dates=dates, **more_measures)
 
 
 def repeats_closely(limits: Limits = DEFAULT_LIMITS) -> str:

@@ -2,11 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pursewatch.operators import anomalies, findings, repeats, suppliers, thresholds, warning_signs
+from pursewatch.operators import (
+    anomalies,
+    audit_work,
+    findings,
+    repeats,
+    suppliers,
+    thresholds,
+    warning_signs,
+)
 from pursewatch.plans.common import as_result, classified_payments, ledger_anomalies, output_folder
-from pursewatch.primitives.storage import materialise
+from pursewatch.primitives.storage import materialise, materialise_result
 from pursewatch.schemas import ANOMALY_COLUMNS
-from pursewatch.sources.sinks import write_csv, write_table
+from pursewatch.sources.sinks import write_csv, write_csv_packs, write_table
 from pursewatch.sources.tables import Tables
 
 
@@ -129,3 +137,26 @@ def flagged_spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the money under question per department and category, counting no payment twice."""
     tables = Tables(spark, data_dir)
     return as_result(findings.flagged_spend(classified_payments(tables), tables.thresholds))
+
+
+def finding_evidence_packs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the published lines behind each finding; publishes CSV ``packs``, one per department."""
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "finding_evidence_packs")
+    inputs = tables.payments, tables.thresholds
+    cited = materialise_result(spark, lambda: audit_work.evidence(*inputs))
+    write_csv_packs(cited, f"{folder}/packs", "department", ["anomaly_type", "case_id", "line_no"])
+    return as_result(cited)
+
+
+def draw_audit_sample(
+    spark: SparkSession,
+    data_dir: str,
+    draws: int = audit_work.DRAWS,
+    start: float = audit_work.START,
+) -> DataFrame:
+    """Draw each department's payments for audit, with chances in proportion to their value."""
+    payments = Tables(spark, data_dir).payments
+    return as_result(audit_work.monetary_unit_sample(payments, draws, start))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pursewatch.primitives.grouping import aggregate
-from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.joins import join_keys, join_lookup
 from pursewatch.primitives.storage import materialise
 
 Order = Sequence[Column | str]
@@ -34,10 +34,7 @@ def rank_all(frame: DataFrame, order: Order, running: Sequence[str] = ()) -> Dat
     ``overall_<name>``. Rows are cut into ordered slices that are ranked side by side, and each
     slice starts from the totals of those before it.
     """
-    # Range bounds are sampled anew by every job, so the slices must be stored before use.
-    sliced = materialise(
-        frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice")
-    )
+    sliced = _in_slices(frame, order)
     sums = {"_rows": "count(*)", **{f"_{name}": f"sum({name})" for name in running}}
     earlier = "OVER (ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     offsets = aggregate(sliced, ["_slice"], **sums).selectExpr(
@@ -55,3 +52,49 @@ def rank_all(frame: DataFrame, order: Order, running: Sequence[str] = ()) -> Dat
         columns[f"running_{name}"] = F.col(f"_{name}_before") + F.sum(name).over(so_far)
     ranked = join_lookup(sliced, offsets, ["_slice"]).withColumns(columns)
     return ranked.drop("_slice", *(f"{name}_before" for name in sums))
+
+
+def rank_within(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    running: Sequence[str] = (),
+    previous: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``rank``, from 1, within groups of any size; the ascending ``order`` must have no ties.
+
+    Each column in ``running`` also gets ``running_<name>``, its group's sum through this row with
+    nulls as 0, and each in ``previous`` gets ``previous_<name>``, its value one row earlier. A large
+    group spans several ordered slices. Only a slice's last group can go on in the next, so one row
+    per slice is all that tasks need to know of each other.
+    """
+    sliced, part = _in_slices(frame, [*keys, *order]), ["_slice", *keys]
+    group, place = ", ".join(keys), ", ".join(order)
+    sums = {"rank": "count(*)", **{f"running_{name}": f"sum({name})" for name in running}}
+    lasts = {f"_last_{name}": f"max_by({name}, struct({place}))" for name in previous}
+
+    ends = aggregate(sliced, ["_slice"], _end=f"max(struct({group}))").select("_slice", "_end.*")
+    tails = aggregate(join_keys(sliced, F.broadcast(ends), part, "left_semi"), part, **sums, **lasts)
+    slices_so_far = f"OVER (PARTITION BY {group} ORDER BY _slice)"
+    handed_on = tails.selectExpr(
+        *keys,
+        *lasts,
+        *(f"sum({name}) {slices_so_far} AS _before_{name}" for name in sums),
+        "lead(_slice) OVER (ORDER BY _slice) AS _slice",
+    )
+
+    so_far = f"OVER (PARTITION BY _slice, {group} ORDER BY {place})"
+    columns = [
+        f"coalesce(_before_{name}, 0) + coalesce({total} {so_far}, 0) AS {name}"
+        for name, total in sums.items()
+    ]
+    columns += [f"lag({name}, 1, _last_{name}) {so_far} AS previous_{name}" for name in previous]
+    continued = join_keys(sliced.repartition("_slice"), F.broadcast(handed_on), part, "left")
+    return continued.selectExpr(*frame.columns, *columns)
+
+
+def _in_slices(frame: DataFrame, order: Order) -> DataFrame:
+    # Range bounds are sampled anew by every job, so the slices must be stored before use.
+    return materialise(
+        frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _slice")
+    )

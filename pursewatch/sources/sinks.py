@@ -44,6 +44,15 @@ def write_csv(frame: DataFrame, folder: str) -> None:
     _replacing(frame, folder).options(**_CSV_DIALECT, emptyValue="").csv(folder)
 
 
+def write_csv_packs(frame: DataFrame, folder: str, recipient: str, order: Sequence[str]) -> None:
+    """Publish each ``recipient``'s rows, all columns included, as CSV in ``pack=<recipient>``.
+
+    Every file is sorted by ``order``. A recipient without rows has no pack, even if it had one.
+    """
+    packed = frame.withColumn("pack", F.col(recipient)).sortWithinPartitions("pack", *order)
+    _replacing(packed, folder).partitionBy("pack").options(**_CSV_DIALECT, emptyValue="").csv(folder)
+
+
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. CSV cannot tell null text from '', so both become ''."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, multiLine="true", mode="FAILFAST")
