@@ -54,9 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_tree_arguments(first_load)
     first_load.set_defaults(command=_import_files)
 
-    add = commands.add_parser("add", help="merge new CSV files into an imported folder of tables")
+    add = commands.add_parser("add", help="merge new CSV files into a folder of tables")
     add.add_argument("input_dir", help="tree of <department>/<name>.csv files")
-    add.add_argument("data_dir", help="folder that 'import' has made")
+    add.add_argument("data_dir", help="folder of <table>.parquet, such as 'import' makes")
+    add.add_argument("--no-detection", action="store_true", help="do not look for anomalies")
     add.set_defaults(command=_add_files)
 
     run = commands.add_parser("run", help="run one job on a folder of tables")
@@ -110,7 +111,8 @@ def _import_files(arguments: argparse.Namespace) -> None:
 
 
 def _add_files(arguments: argparse.Namespace) -> None:
-    tables = add_to_data_folder(build_session(), arguments.input_dir, arguments.data_dir)
+    folders = arguments.input_dir, arguments.data_dir
+    tables = add_to_data_folder(build_session(), *folders, detect=not arguments.no_detection)
     log.info("The ledger holds %d payments.", tables.payments.count())
 
 

@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pursewatch import schemas
 from pursewatch.operators import republication
 from pursewatch.operators.intake import IntakeLog
-from pursewatch.plans.maintenance import merge_republished_files
-from pursewatch.primitives.joins import join_lookup
 from pursewatch.primitives.storage import exists
 from pursewatch.rules import RuleBook
 from pursewatch.sources.deliveries import read_delivery_tree
 from pursewatch.sources.huge_files import SMALL_ROW_GROUPS
 from pursewatch.sources.sinks import write_tables
-from pursewatch.sources.tables import Tables, literal_table
+from pursewatch.sources.tables import ADDED_FILES, Tables, literal_table
+from pursewatch.updates import StoredLedger
+
+# A file may be saved again under its old name, so in the inbox its time goes before its path.
+_STAMP = "yyyy-MM-dd HH:mm:ss.SSS "
 
 
 def create_data_folder(
@@ -27,41 +29,40 @@ def create_data_folder(
     if exists(spark, data_dir):
         raise FileExistsError(f"{data_dir} exists already.")
     tables, no_payments = Tables(spark, data_dir), literal_table(spark, [], schemas.PAYMENTS)
-    _append_to_inbox(tables, _deliveries(spark, input_dir))
+    _append(read_delivery_tree(spark, input_dir).inbox, tables.path("spend_files"))
     log = IntakeLog(spark, f"{data_dir}/intake")
     log.take_in(tables.inbox, rules.layouts, no_payments)
     others = {
-        "payments": republication.merge(no_payments, log.deliveries()),
-        "category_reviews": literal_table(spark, [], schemas.REVIEWS),
-        "department_layouts": rules.layouts,
-        "expense_type_rules": rules.lookup,
-        "category_keywords": rules.keywords,
-        "payment_thresholds": rules.thresholds,
-        "rule_edits": literal_table(spark, [], schemas.RULE_EDITS),
+        "payments.parquet": republication.merge(no_payments, log.deliveries()),
+        "category_reviews.parquet": literal_table(spark, [], schemas.REVIEWS),
+        "rule_edits.parquet": literal_table(spark, [], schemas.RULE_EDITS),
     }
-    write_tables({f"{name}.parquet": table for name, table in others.items()}, data_dir)
+    write_tables(others | rules.as_files(), data_dir)
     return tables
 
 
-def add_to_data_folder(spark: SparkSession, input_dir: str, data_dir: str) -> Tables:
+def add_to_data_folder(
+    spark: SparkSession, input_dir: str, data_dir: str, detect: bool = True
+) -> Tables:
     """Add a tree's new and modified files to a data folder's inbox, and merge them into its ledger.
 
     A file replaces any earlier one of its department and name. All other payments keep their ids.
+    The folder's ``audit``, ``anomalies`` (none without ``detect``) and ``statistics`` are rewritten.
+    A file that cannot be read is audited as such, and tried again the next time.
     """
     tables = Tables(spark, data_dir)
-    known = tables.inbox.where("records_before = 0").select("path")
-    new = join_lookup(_deliveries(spark, input_dir), known, ["path"], "left_anti")
-    _append_to_inbox(tables, new)
-    merge_republished_files(spark, data_dir, data_dir)
-    return Tables(spark, data_dir)
+    known = tables.inbox.selectExpr(f"substring(path, {len(_STAMP) + 1}) AS path", "delivered_at")
+    tree = read_delivery_tree(spark, input_dir, known)
+    _append(tree.inbox, tables.path(ADDED_FILES))
+    grown = Tables(spark, data_dir)
+    StoredLedger(grown, data_dir).update(grown.inbox, detect, found=_stamped(tree.paths))
+    return grown
 
 
-def _deliveries(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The tree's files. One may be saved again under its old name, so its time joins its path."""
-    return read_delivery_tree(spark, input_dir).inbox.selectExpr(
-        "date_format(delivered_at, 'yyyy-MM-dd HH:mm:ss.SSS ') || path AS path", "* EXCEPT (path)"
-    )
+def _stamped(files: DataFrame) -> DataFrame:
+    stamped = f"date_format(delivered_at, '{_STAMP}') || path AS path"
+    return files.selectExpr(stamped, "* EXCEPT (path)")
 
 
-def _append_to_inbox(tables: Tables, files: DataFrame) -> None:
-    files.write.options(**SMALL_ROW_GROUPS).parquet(tables.path("spend_files"), "append")
+def _append(files: DataFrame, table: str) -> None:
+    _stamped(files).write.options(**SMALL_ROW_GROUPS).parquet(table, "append")

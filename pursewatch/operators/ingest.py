@@ -25,6 +25,10 @@ RAW_COLUMNS = ("header", "cells", "date_text", "amount_text")
 READABLE = "(date IS NOT NULL AND amount IS NOT NULL)"
 REJECTED = f"(record_no IS NOT NULL AND NOT {READABLE})"
 
+# What describes a file in an audit, and SQL for the counts of its lines.
+AUDIT_KEY = ("path", "department", "status", "missing_headers")
+AUDIT_COUNTS = {"kept": f"count_if({READABLE})", "dropped": f"count_if({REJECTED})"}
+
 _BOUND_FIELDS = tuple(field for field in LAYOUT_FIELDS if field != "department")
 _MISSING = "array_join(sort_array(array_except(required, header)), '|')"
 _STATUS = """CASE
@@ -154,20 +158,24 @@ def rejected_records(lines: DataFrame) -> DataFrame:
 
 def audit(lines: DataFrame) -> DataFrame:
     """One row per file: its status, the records kept and dropped, and the net amount kept."""
-    return aggregate(
-        lines,
-        ["path", "department", "status", "missing_headers"],
-        kept=f"count_if({READABLE})",
-        dropped=f"count_if({REJECTED})",
-        spend="coalesce(sum(IF(date IS NULL, NULL, amount)), 0)",
-    )
+    spend = "coalesce(sum(IF(date IS NULL, NULL, amount)), 0)"
+    return aggregate(lines, AUDIT_KEY, **AUDIT_COUNTS, spend=spend)
 
 
 def full_audit(lines: DataFrame, paths: DataFrame) -> DataFrame:
     """The audit, plus any file among ``paths`` that gave no line because it is 'unreadable'."""
-    files = csv_files(paths).select("path", "department")
-    return files.join(audit(lines).drop("department"), "path", "left").fillna(
-        {"status": "unreadable", "missing_headers": "", "kept": 0, "dropped": 0, "spend": 0}
+    return with_unreadable(audit(lines), paths)
+
+
+def with_unreadable(audited: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add to an audit, as 'unreadable', the files among ``paths`` that it does not cover."""
+    files = csv_files(paths).selectExpr("path", "department AS folder")
+    return (
+        audited.join(files, "path", "full")
+        .withColumn("department", F.coalesce("department", "folder"))
+        .drop("folder")
+        .fillna({"status": "unreadable", "missing_headers": ""})
+        .fillna(0)
     )
 
 

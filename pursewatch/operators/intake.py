@@ -19,7 +19,8 @@ from pursewatch.sources.sinks import append_batch, read_batches
 ID_STEP = 10**15
 
 _FILES = """path string, layout bigint, delivered_at timestamp_ntz, department string,
-            source_file string, status string, intake int, ids_before bigint, ids bigint"""
+            source_file string, status string, missing_headers string, kept bigint,
+            dropped bigint, intake int, ids_before bigint, ids bigint"""
 _LINES = f"path string, delivered_at timestamp_ntz, record_no bigint, {STANDARD}, batch int"
 
 
@@ -67,6 +68,10 @@ class IntakeLog:
         numbered = lines.selectExpr("* EXCEPT (ids_before)", "ids_before + record_no AS payment_id")
         return Deliveries(winners(files), numbered)
 
+    def audit(self) -> DataFrame:
+        """Every file taken in: its status, the headers it lacks, its kept and dropped records."""
+        return self._files.read().select(*ingest.AUDIT_KEY, *ingest.AUDIT_COUNTS)
+
     def applied(self, job: str, inputs: str) -> int | None:
         """How many intakes ``job`` has applied to this version of its other ``inputs``, if any."""
         return (read_note(self.spark, f"{self.folder}/{job}.json") or {}).get(inputs)
@@ -79,13 +84,15 @@ class IntakeLog:
         return KeyedTable(self.spark, f"{self.folder}/files", _FILES, ["path"])
 
     def _store_lines(self, lines: DataFrame, intake: int) -> DataFrame:
-        """Store an intake's lines; return each file's status and number of ``records``."""
-        kept = lines.select("path", "delivered_at", "status", "record_no", *STANDARD_COLUMNS)
-        append_batch(kept, f"{self.folder}/lines", intake)
-        stored = read_batches(self.spark, f"{self.folder}/lines", f"status string, {_LINES}")
+        """Store an intake's lines; return each file's audit and number of ``records``."""
+        of_file = ("path", "delivered_at", "status", "missing_headers")
+        folder = f"{self.folder}/lines"
+        append_batch(lines.select(*of_file, "record_no", *STANDARD_COLUMNS), folder, intake)
+        stored = read_batches(self.spark, folder, f"status string, missing_headers string, {_LINES}")
         return aggregate(
             stored.where(f"batch = {intake}"),
-            ["path", *FILE_KEY, "status"],
+            [*ingest.AUDIT_KEY, "source_file"],
+            **ingest.AUDIT_COUNTS,
             records="coalesce(max(record_no), 0)",
         )
 

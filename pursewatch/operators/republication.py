@@ -16,7 +16,7 @@ from pursewatch.schemas import PAYMENTS, STANDARD_COLUMNS
 
 FILE_KEY = ("department", "source_file")
 TRANSACTION_KEY = (*FILE_KEY, "transaction_number", "supplier", "date")
-MERGED_LEDGER = f"{PAYMENTS}, delivery_path string"
+MERGED_LEDGER = f"{PAYMENTS}, delivery_path string, record_no bigint"
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,8 @@ def republished(inbox: DataFrame, layouts: DataFrame, ledger: DataFrame) -> Deli
     """The deliveries of the files that the ledger has. No other file is parsed."""
     held = ledger.select(*FILE_KEY).distinct()
     files = join_lookup(ingest.csv_files(inbox), held, FILE_KEY, "left_semi").select(inbox.columns)
-    compared = ("path", "delivered_at", "status", "0 AS intake", *TRANSACTION_KEY, "amount")
-    lines = materialise(ingest.load_lines(files, layouts).selectExpr(*compared))
+    compared = ("path", "delivered_at", "status", "record_no", *TRANSACTION_KEY, "amount")
+    lines = materialise(ingest.load_lines(files, layouts).selectExpr(*compared, "0 AS intake"))
     return Deliveries(winners(lines), lines)
 
 
@@ -73,7 +73,7 @@ def merge(ledger: DataFrame, deliveries: Deliveries) -> DataFrame:
     are filtered by file, not shuffled, while the list of files fits memory.
     """
     if "delivery_path" not in ledger.columns:
-        ledger = ledger.selectExpr("*", "string(NULL) AS delivery_path")
+        ledger = ledger.selectExpr("*", "string(NULL) AS delivery_path", "bigint(NULL) record_no")
     return deliveries.replace_in(ledger, _as_ledger_rows(deliveries))
 
 
@@ -128,5 +128,9 @@ def changes(ledger: DataFrame, deliveries: Deliveries) -> DataFrame:
 
 def _as_ledger_rows(deliveries: Deliveries) -> DataFrame:
     return deliveries.payments.selectExpr(
-        "payment_id", *STANDARD_COLUMNS, "delivered_at AS loaded_at", "path AS delivery_path"
+        "payment_id",
+        *STANDARD_COLUMNS,
+        "delivered_at AS loaded_at",
+        "path AS delivery_path",
+        "record_no",
     )

@@ -6,16 +6,19 @@ have been parsed and applied, so that a later run works on the new ones alone.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pursewatch.operators import refresh, repeated_lines, republication
+from pursewatch.operators import refresh, repeated_lines, republication, succession
 from pursewatch.operators.anomalies import SERIES_KEY, detect_anomalies
 from pursewatch.operators.categories import classify
 from pursewatch.operators.intake import IntakeLog
 from pursewatch.plans.common import as_result, classified_payments, output_folder
 from pursewatch.primitives.grouping import roll_up
-from pursewatch.primitives.storage import fingerprint, materialise, side_by_side
+from pursewatch.primitives.storage import exists, materialise, materialise_result, side_by_side
+from pursewatch.rules import RuleBook
+from pursewatch.schemas import STANDARD_COLUMNS
 from pursewatch.sources.keyed_table import KeyedTable
-from pursewatch.sources.sinks import write_table
+from pursewatch.sources.sinks import write_table, write_tables
 from pursewatch.sources.tables import Tables
+from pursewatch.updates import StoredLedger
 
 
 def merge_republished_files(
@@ -28,21 +31,8 @@ def merge_republished_files(
     With the data folder as ``output_dir``, all other jobs go on to read the merged ledger.
     """
     tables = Tables(spark, data_dir)
-    folder = output_folder(spark, output_dir, "merge_republished_files")
-    log = IntakeLog(spark, f"{folder}/intake")
-    intakes, inputs = side_by_side(
-        spark,
-        lambda: log.take_in(tables.inbox, tables.layouts, tables.first_load),
-        lambda: fingerprint(spark, tables.path("payments"), tables.path("department_layouts")),
-    )
-    deliveries, applied = log.deliveries(), log.applied("ledger", inputs)
-    ledger = KeyedTable(spark, f"{folder}/ledger", republication.MERGED_LEDGER, ["payment_id"])
-    if applied is None or not ledger.exists():
-        ledger.replace(republication.merge(tables.first_load, deliveries))
-    elif applied < intakes:
-        changed = republication.merge_changes(ledger.read(), deliveries.since(applied))
-        ledger.upsert(changed, delete_where="withdrawn")
-    log.mark_applied("ledger", inputs, intakes)
+    ledger = StoredLedger(tables, output_folder(spark, output_dir, "merge_republished_files"))
+    deliveries = ledger.merge(tables.inbox)
     return as_result(republication.merge_summary(tables.first_load, ledger.read(), deliveries))
 
 
@@ -144,3 +134,49 @@ def remove_repeated_lines(
     removed = write_table(repeated_lines.surplus_copies(payments), f"{folder}/removed")
     kept = write_table(repeated_lines.without_copies(payments, removed), f"{folder}/ledger")
     return as_result(repeated_lines.removal_trace(kept, removed))
+
+
+def monthly_update_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, detect: bool = True
+) -> DataFrame:
+    """Bring the latest month's files into the stored ``ledger``; gives its classified payments.
+
+    One update catches up with the deliveries of earlier months and a second takes the latest
+    month's, so trouble with the newest files leaves a ledger that is complete up to them. Each
+    rewrites the ``audit``, the ``anomalies`` (none without ``detect``) and the ``statistics``.
+    ``output_dir`` gets any rule table that it lacks, so that reports and detectors can run on it.
+    For files in a folder tree, see ``data_folder.add_to_data_folder``.
+    """
+    tables = Tables(spark, data_dir)
+    folder = output_folder(spark, output_dir, "monthly_update_run")
+    rules = RuleBook.from_tables(tables).as_files()
+    if lacking := {name: rules[name] for name in rules if not exists(spark, f"{folder}/{name}")}:
+        write_tables(lacking, folder)
+
+    ledger, inbox = StoredLedger(tables, folder), tables.inbox
+    if month := inbox.selectExpr("string(trunc(date(max(delivered_at)), 'month'))").first()[0]:
+        earlier = f"delivered_at < TIMESTAMP_NTZ '{month}'"
+        ledger.update(inbox.where(earlier), detect)
+        inbox = inbox.where(f"NOT {earlier}")
+    ledger.update(inbox, detect)
+    columns = ("payment_id", *STANDARD_COLUMNS, "loaded_at", "delivery_path AS path", "record_no")
+    return as_result(ledger.classified().selectExpr(*columns, "category"))
+
+
+def carry_reviews_forward(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move verdicts to the lines of republished files; stores those ``carried`` and ``orphaned``.
+
+    ``carried`` has one row per delivered line, by ``path`` and ``record_no``, whether or not its
+    amount was restated. The ``orphaned`` verdicts have lost their line and need a new review.
+    """
+    tables = Tables(spark, data_dir)
+    inputs = tables.first_load, tables.reviews, tables.inbox, tables.layouts
+    fates = materialise_result(spark, lambda: succession.carry_verdicts(*inputs))
+    stored = {
+        "carried": fates.where("outcome != 'orphaned'"),
+        "orphaned": fates.where("outcome = 'orphaned'").drop("record_no", "new_amount"),
+    }
+    write_tables(stored, output_folder(spark, output_dir, "carry_reviews_forward"))
+    return as_result(fates)

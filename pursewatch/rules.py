@@ -48,6 +48,15 @@ class RuleBook:
             literal_table(spark, thresholds, schemas.THRESHOLDS),
         )
 
+    def as_files(self) -> dict[str, DataFrame]:
+        """The four tables under the names that they have in a data folder."""
+        return {
+            "department_layouts.parquet": self.layouts,
+            "expense_type_rules.parquet": self.lookup,
+            "category_keywords.parquet": self.keywords,
+            "payment_thresholds.parquet": self.thresholds,
+        }
+
     def problems(self) -> DataFrame:
         """One ``problem`` for each way in which the tables do not fit together.
 

@@ -1,6 +1,7 @@
 """A folder tree of publishers' CSV files, read as an inbox."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 # A file that cannot be read is skipped by the scan, but stays among the ``paths`` for the audit.
 _OPTIONS = {**_CSV_FILES, "ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_FACTS = ("path", "CAST(modificationTime AS timestamp_ntz) AS delivered_at", "length AS size_bytes")
+_DELIVERED_AT = "CAST(modificationTime AS timestamp_ntz) AS delivered_at"
+_FACTS = ("path", _DELIVERED_AT, "length AS size_bytes")
 
 
 @dataclass(frozen=True)
@@ -31,25 +33,35 @@ class DeliveryTree:
     paths: DataFrame
 
 
-def read_delivery_tree(spark: SparkSession, root: str) -> DeliveryTree:
+def read_delivery_tree(
+    spark: SparkSession, root: str, known: DataFrame | None = None
+) -> DeliveryTree:
     """The ``*.csv`` files at any depth under ``root``, delivered when they were last modified.
 
     Files of any name and size are read, with one exception that the audit shows as unreadable: a
     file that is too large for one task, and hidden from Spark by a leading '_' or '.' as well.
+    Files whose ``path`` and ``delivered_at`` are ``known`` are left out, and those among them that
+    are older than every new file are not even opened.
     """
-    limit, scanned = _whole_file_bytes(spark), _scan(spark, root)
+    limit, listable, recent = _whole_file_bytes(spark), listing.can_list(spark, root), {}
+    found = listing.list_files(spark, root, ".csv") if listable else _scan(spark, root)
+    if known is not None:
+        dated = found.drop("content").selectExpr("*", _DELIVERED_AT)
+        new = dated.join(known, ["path", "delivered_at"], "left_anti")
+        found = materialise(new.drop("delivered_at"))
+        recent = _no_older_than(found)
+    scanned = _scan(spark, root, **recent)
     whole = scanned.where(f"length BETWEEN 1 AND {limit}")
-    if listing.can_list(spark, root):
-        found = listing.list_files(spark, root, ".csv")
+    if listable:
         missed = _passed_over(found, scanned).where(f"length <= {limit}")
         whole = whole.unionByName(listing.with_content(missed, root))
-    else:
-        found = scanned
     inbox = whole.selectExpr(*_FACTS, *WHOLE_FILE, "content")
     huge = found.where(f"length > {limit}").selectExpr(*_FACTS)
     if not huge.isEmpty():
-        inbox = inbox.unionByName(_in_pieces(huge, literally(root)))
-    return DeliveryTree(inbox, found.select("path"))
+        inbox = inbox.unionByName(_in_pieces(huge, literally(root), **recent))
+    if known is not None:
+        inbox = join_lookup(inbox, found.select("path"), ["path"], "left_semi")
+    return DeliveryTree(inbox, found.selectExpr(*_FACTS))
 
 
 def stream_delivery_tree(
@@ -93,8 +105,15 @@ def unseen_by_streams(spark: SparkSession, root: str, known: DataFrame) -> Deliv
     return DeliveryTree(read.selectExpr(*_FACTS, *WHOLE_FILE, "content"), found.select("path"))
 
 
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.load(literally(root), "binaryFile", **_OPTIONS)
+def _scan(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    return spark.read.load(literally(root), "binaryFile", **_OPTIONS, **options)
+
+
+def _no_older_than(files: DataFrame) -> dict[str, str]:
+    """Reader options that skip whatever was last modified before all of ``files``."""
+    earliest = "coalesce(unix_seconds(min(modificationTime)), unix_timestamp())"
+    before = datetime.fromtimestamp(files.selectExpr(earliest).first()[0] - 1, UTC)
+    return {"modifiedAfter": f"{before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
 
 
 def _passed_over(found: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -102,10 +121,11 @@ def _passed_over(found: DataFrame, scanned: DataFrame) -> DataFrame:
     return suspects.join(scanned.where("length > 0").select("path"), "path", "left_anti")
 
 
-def _in_pieces(huge: DataFrame, paths: str | list[str]) -> DataFrame:
+def _in_pieces(huge: DataFrame, paths: str | list[str], **options: str) -> DataFrame:
     spark = huge.sparkSession
     # Unlike a whole file, half a file must not be skipped in silence.
-    pieces = read_pieces(spark.read.options(**_CSV_FILES), paths, _whole_file_bytes(spark))
+    reader = spark.read.options(**_CSV_FILES, **options)
+    pieces = read_pieces(reader, paths, _whole_file_bytes(spark))
     return join_lookup(pieces, huge.select("path", "delivered_at", "size_bytes"), ["path"])
 
 

@@ -11,12 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pursewatch import schemas
-from pursewatch.primitives.storage import fingerprint, literally, read_table
+from pursewatch.primitives.storage import exists, fingerprint, literally, read_table
 from pursewatch.sources.keyed_table import KeyedTable
 
 # What an inbox row says about the other pieces of its file when there are none.
 WHOLE_FILE = ("0L AS records_before", "0 AS widest")
 
+# Later deliveries have a table of their own, because one that is a single file cannot grow.
+ADDED_FILES = "added_files"
+
 _STORED_FILES = f"{schemas.SPEND_FILES}, {schemas.FILE_PIECES}"
 
 
@@ -51,7 +54,10 @@ class Tables:
     @cached_property
     def inbox(self) -> DataFrame:
         """Delivered files: path, arrival time, bytes and size."""
-        return as_inbox(self._read("spend_files", _STORED_FILES))
+        files = self._read("spend_files", _STORED_FILES)
+        if exists(self.spark, self.path(ADDED_FILES)):
+            files = files.union(self._read(ADDED_FILES, _STORED_FILES))
+        return as_inbox(files)
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -89,7 +95,7 @@ class Tables:
 
     def inbox_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The inbox as a stream that picks up each new Parquet file once."""
-        return as_inbox(self._stream("spend_files", _STORED_FILES, files_per_batch))
+        return as_inbox(self._stream(f"spend_files,{ADDED_FILES}", _STORED_FILES, files_per_batch))
 
     @property
     def _merged(self) -> KeyedTable:
@@ -98,12 +104,12 @@ class Tables:
     def _read(self, name: str, schema: str) -> DataFrame:
         return read_table(self.spark, self.path(name), schema)
 
-    def _stream(self, name: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    def _stream(self, names: str, schema: str, files_per_batch: int | None) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses the path of a single file, but accepts a pattern matching one.
-        return reader.parquet(f"{literally(self.data_dir)}/{{{name}}}.parquet")
+        return reader.parquet(f"{literally(self.data_dir)}/{{{names}}}.parquet")
 
 
 def as_inbox(files: DataFrame) -> DataFrame:
