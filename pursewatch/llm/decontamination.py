@@ -7,7 +7,7 @@ one scan and no shuffle. A larger one is taken in blocks of that size, with a sc
 Words are runs of ASCII letters, digits and any characters beyond ASCII; A to Z are lower-cased.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 
 WINDOW_WORDS = 10
 
-# Of benchmark text. An index takes 20 bytes a word on top, and at most 16 MB for its flags.
+# Of benchmark text. An index takes 24 bytes a word on top, and at most 16 MB for its flags.
 BLOCK_BYTES = 16 << 20
 
 _NORMALISED = bytes(
@@ -133,7 +133,10 @@ class _Words:
 
 
 class _Index:
-    """The windows of a block of items: their hashes, and where to read them for verification."""
+    """The distinct windows of a block of items: their hashes, where to read them, and their items.
+
+    A window that many items share, such as a prompt's template, is verified once per occurrence.
+    """
 
     def __init__(self, items: pa.Table, window_words: int):
         self._item_ids = items["item_id"].combine_chunks()
@@ -153,30 +156,48 @@ class _Index:
             first_item += len(batch)
         hashes = np.concatenate(hashes)
         order = np.argsort(hashes)
-        self._hashes, self._entries = HashSet(hashes[order]), np.concatenate(entries)[order]
-
-    def occurrences(self, words: _Words) -> Iterator[tuple[int, tuple[int, int], object]]:
-        """The number of the text, the span of its words and the item of every verified hit."""
+        hashes, entries = hashes[order], np.concatenate(entries)[order]
+        is_new = np.ones(len(hashes), bool)
+        for at in np.flatnonzero(hashes[1:] == hashes[:-1]):
+            is_new[at + 1] = self._read(*entries[at, 1:]) != self._read(*entries[at + 1, 1:])
+        self._hashes, self._bounds = HashSet(hashes[is_new]), entries[is_new, 1:]
+        self._items = entries[:, 0].copy()
+        self._item_offsets = np.append(np.flatnonzero(is_new), len(is_new)).astype("i4")
+
+    def occurrences(self, words: _Words) -> Iterator[tuple[int, tuple[int, int], int]]:
+        """The number of the text, the span of its words and the window of every verified hit."""
         text = words.packed.values.tobytes()
         for length in self._lengths:
             owners, firsts = ranges(words.firsts, np.maximum(words.counts - length + 1, 0))
-            places, entries = self._hashes.find(words.hash(firsts, firsts + length))
+            places, windows = self._hashes.find(words.hash(firsts, firsts + length))
             owners, firsts = owners[places], firsts[places]
             numbers = firsts - words.firsts[owners]
             bounds = words.starts[firsts], words.ends[firsts + length - 1]
-            hits = np.column_stack([owners, numbers, *bounds, self._entries[entries]])
-            for owner, number, start, end, item, item_start, item_end in hits.tolist():
-                if text[start:end].split() == self._text[item_start:item_end].split():
-                    yield owner, (number, number + length), self._item_ids[item].as_py()
+            hits = np.column_stack([owners, numbers, windows, *bounds, self._bounds[windows]])
+            for owner, number, window, start, end, item_start, item_end in hits.tolist():
+                if text[start:end].split() == self._read(item_start, item_end):
+                    yield owner, (number, number + length), window
+
+    def item_ids(self, windows: Collection[int]) -> set:
+        """The ids of the items that hold any of the ``windows``."""
+        if not windows:
+            return set()
+        offsets = self._item_offsets
+        items = [self._items[offsets[window] : offsets[window + 1]] for window in windows]
+        return set(self._item_ids.take(np.unique(np.concatenate(items))).to_pylist())
+
+    def _read(self, start: int, end: int) -> list[bytearray]:
+        return self._text[start:end].split()
 
 
 def _scan(index: Broadcast, column: str, batch: pa.RecordBatch) -> dict[str, list[dict]]:
     texts = batch["text"].to_pylist()
     words = _Words(texts)
-    spans, items = [set() for _ in texts], [set() for _ in texts]
-    for row, span, item_id in index.value.occurrences(words):
+    spans, windows = [set() for _ in texts], [set() for _ in texts]
+    for row, span, window in index.value.occurrences(words):
         spans[row].add(span)
-        items[row].add(item_id)
+        windows[row].add(window)
+    items = list(map(index.value.item_ids, windows))
     for row, earlier in enumerate(batch["earlier"].to_pylist()):
         for found in earlier or ():
             spans[row].update((span["start"], span["end"]) for span in found["spans"])

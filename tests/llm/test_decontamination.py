@@ -56,4 +56,16 @@ def test_a_hash_collision_is_not_a_hit(monkeypatch):
     monkeypatch.setattr(decontamination, "SpanHasher", always_the_same)
     items = pa.table({"text": [b"red fox", b"old dog"], "item_id": ["a", "b"]})
     words = decontamination._Words([b"the old fox and the old dog"])
-    assert list(decontamination._Index(items, 10).occurrences(words)) == [(0, (5, 7), "b")]
+    index = decontamination._Index(items, 10)
+    hits = [(row, span, index.item_ids([at])) for row, span, at in index.occurrences(words)]
+    assert hits == [(0, (5, 7), {"b"})]
+
+
+def test_a_window_that_many_items_share_gives_one_hit_per_occurrence():
+    texts = [f"{COUNTING} question {number}".encode() for number in range(500)] + [b"0 " * 500]
+    index = decontamination._Index(pa.table({"text": texts, "item_id": range(501)}), 10)
+    words = decontamination._Words([f"{COUNTING.upper()}, ".encode() * 100, b"0 " * 109])
+    hits = list(index.occurrences(words))
+    assert [row for row, *_ in hits] == [0] * 300 + [1] * 100
+    assert index.item_ids({window for row, _, window in hits if row == 0}) == set(range(500))
+    assert index.item_ids({window for row, _, window in hits if row == 1}) == {500}
