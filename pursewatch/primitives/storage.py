@@ -50,6 +50,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pursewatch/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in shared storage, which is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def literally(location: str) -> str:
     """A location with the characters escaped that Spark's readers would take for a pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pursewatch.primitives.joins import join_lookup
-from pursewatch.primitives.storage import literally, materialise
+from pursewatch.primitives.storage import literally, materialise, scratch_folder
 from pursewatch.sources import listing
 from pursewatch.sources.huge_files import read_pieces
 from pursewatch.sources.tables import WHOLE_FILE
@@ -38,10 +38,8 @@ def read_delivery_tree(
 ) -> DeliveryTree:
     """The ``*.csv`` files at any depth under ``root``, delivered when they were last modified.
 
-    Files of any name and size are read, with one exception that the audit shows as unreadable: a
-    file that is too large for one task, and hidden from Spark by a leading '_' or '.' as well.
-    Files whose ``path`` and ``delivered_at`` are ``known`` are left out, and those among them that
-    are older than every new file are not even opened.
+    Files of any name and size are read. Those whose ``path`` and ``delivered_at`` are ``known`` are
+    left out, and not even opened if they are older than every new file.
     """
     limit, listable, recent = _whole_file_bytes(spark), listing.can_list(spark, root), {}
     found = listing.list_files(spark, root, ".csv") if listable else _scan(spark, root)
@@ -56,9 +54,11 @@ def read_delivery_tree(
         missed = _passed_over(found, scanned).where(f"length <= {limit}")
         whole = whole.unionByName(listing.with_content(missed, root))
     inbox = whole.selectExpr(*_FACTS, *WHOLE_FILE, "content")
-    huge = found.where(f"length > {limit}").selectExpr(*_FACTS)
+    huge = found.where(f"length > {limit}")
     if not huge.isEmpty():
-        inbox = inbox.unionByName(_in_pieces(huge, literally(root), **recent))
+        inbox = inbox.unionByName(_in_pieces(huge.selectExpr(*_FACTS), literally(root), **recent))
+        if listable:
+            inbox = _with_hidden_pieces(inbox, _passed_over(huge, scanned), root)
     if known is not None:
         inbox = join_lookup(inbox, found.select("path"), ["path"], "left_semi")
     return DeliveryTree(inbox, found.selectExpr(*_FACTS))
@@ -102,7 +102,9 @@ def unseen_by_streams(spark: SparkSession, root: str, known: DataFrame) -> Deliv
         read = listing.with_content(found.where(f"length <= {_whole_file_bytes(spark)}"), root)
     else:
         found = read = scanned.limit(0)
-    return DeliveryTree(read.selectExpr(*_FACTS, *WHOLE_FILE, "content"), found.select("path"))
+    inbox = read.selectExpr(*_FACTS, *WHOLE_FILE, "content")
+    huge = found.where(f"length > {_whole_file_bytes(spark)}")
+    return DeliveryTree(_with_hidden_pieces(inbox, huge, root), found.select("path"))
 
 
 def _scan(spark: SparkSession, root: str, **options: str) -> DataFrame:
@@ -129,5 +131,17 @@ def _in_pieces(huge: DataFrame, paths: str | list[str], **options: str) -> DataF
     return join_lookup(pieces, huge.select("path", "delivered_at", "size_bytes"), ["path"])
 
 
+def _with_hidden_pieces(inbox: DataFrame, huge: DataFrame, root: str) -> DataFrame:
+    """Add huge files whose names hide them from Spark, which can only split a copy of them."""
+    if huge.isEmpty():
+        return inbox
+    folder = scratch_folder(inbox.sparkSession)
+    copies = listing.with_copies(huge.selectExpr(*_FACTS), root, folder)
+    pieces = _in_pieces(copies.withColumn("path", copies["copy"]), literally(folder))
+    originals = copies.select("copy", "path")
+    named = join_lookup(pieces.withColumnRenamed("path", "copy"), originals, ["copy"])
+    return inbox.unionByName(named.drop("copy"))
+
+
 def _whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import uuid
 from collections.abc import Iterator
 from functools import partial, reduce
 from urllib.parse import unquote
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pursewatch.primitives.shipping import ship_with_tasks
+from pursewatch.primitives.sizing import shuffle_partitions
 from pursewatch.primitives.storage import full_address, materialise
 from pursewatch.sources.tables import literal_table
 
@@ -67,6 +69,18 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return files.repartition("path").mapInArrow(partial(_read_files, address), schema)
 
 
+def with_copies(files: DataFrame, root: str, folder: str) -> DataFrame:
+    """Add the path of a ``copy`` in ``folder`` that Spark can see, leaving out unreadable files.
+
+    Files are copied a chunk at a time, and every attempt of a task uses names of its own.
+    """
+    addresses = (full_address(files.sparkSession, place) for place in (root, folder))
+    schema = StructType(list(files.schema)).add("copy", "string")
+    copy = partial(_copy_files, *addresses)
+    dealt = files.repartition(shuffle_partitions(files), "path")
+    return materialise(dealt.mapInArrow(copy, schema))
+
+
 def _open(address: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", address))
 
@@ -100,3 +114,17 @@ def _read_files(address: str, batches: Batches) -> Batches:
             except OSError:
                 continue
             yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+
+
+def _copy_files(address: str, target_address: str, batches: Batches) -> Batches:
+    (system, root), (target, folder) = _open(address), _open(target_address)
+    copy = partial(fs.copy_files, source_filesystem=system, destination_filesystem=target)
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            name = f"/{uuid.uuid4().hex}.csv"
+            try:
+                copy(root + path.removeprefix(_as_spark_path(address)), folder + name)
+            except OSError:
+                continue
+            copied = pa.array([_as_spark_path(target_address) + name])
+            yield batch.slice(row, 1).append_column("copy", copied)

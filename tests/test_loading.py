@@ -190,7 +190,7 @@ def test_a_huge_file_loads_however_its_records_span_lines(
     assert largest < 2500 + max(map(len, texts))
 
 
-def test_names_that_spark_hides_are_loaded_or_else_audited(spark, layouts, tmp_path, configure):
+def test_names_that_spark_hides_are_loaded_at_any_size(spark, layouts, tmp_path, configure):
     names = ["HMRC/_jan.csv", "HMRC/.feb é.csv", "_old/HMRC/mar.csv", "_year=25/HMRC/apr.csv"]
     root = tmp_path / "drops [1] 100%"
     write_tree(root, dict.fromkeys(names, csv_bytes(line())))
@@ -198,7 +198,7 @@ def test_names_that_spark_hides_are_loaded_or_else_audited(spark, layouts, tmp_p
     configure({WHOLE_FILE_SETTING: "1000"})
     tree = read_delivery_tree(spark, str(root))
     audit = ingest.full_audit(ingest.load_lines(tree.inbox, layouts), tree.paths)
-    assert rows(audit, "status", "kept") == [*[("loaded", 1)] * 4, ("unreadable", 0)]
+    assert rows(audit, "status", "kept") == [*[("loaded", 1)] * 4, ("loaded", 100)]
 
 
 def test_the_audit_names_the_missing_headers(spark, layouts):
