@@ -47,7 +47,7 @@ def add_to_data_folder(
     """Add a tree's new and modified files to a data folder's inbox, and merge them into its ledger.
 
     A file replaces any earlier one of its department and name. All other payments keep their ids.
-    The folder's ``audit``, ``anomalies`` (none without ``detect``) and ``statistics`` are rewritten.
+    The ``audit``, ``anomalies`` (none without ``detect``) and ``statistics`` there are rewritten.
     A file that cannot be read is audited as such, and tried again the next time.
     """
     tables = Tables(spark, data_dir)

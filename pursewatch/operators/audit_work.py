@@ -25,9 +25,9 @@ def evidence(
 ) -> DataFrame:
     """One row per finding of the standard detectors and published line behind it.
 
-    A high payment is its own evidence, a duplicate pattern has its whole series, and a concentration
-    all that the department paid the supplier. ``case_id`` is the lowest id among a finding's lines,
-    and ``line_no`` counts them by date, then id. No task holds a large finding whole.
+    A high payment is its own evidence, a duplicate pattern has its whole series, and a supplier's
+    concentration all that the department paid it. ``case_id`` is the lowest id among a finding's
+    lines, and ``line_no`` counts them by date, then id. No task holds a large finding whole.
     """
     lines, first_id = payments.select(*_LINE), "min(payment_id)"
 
@@ -67,8 +67,8 @@ def monetary_unit_sample(
     """The payments that hold one of ``draws`` evenly spaced pennies of their department's spending.
 
     Positive amounts lie end to end by date, then id. The interval is their total over ``draws``,
-    and the first draw falls ``start`` of an interval in. Each of a payment's ``hits`` stands for one
-    interval of spend, and a payment that reaches the interval is ``certain`` to be drawn.
+    and the first draw falls ``start`` of an interval in. Each of a payment's ``hits`` stands for
+    one interval of spend, and a payment that reaches the interval is ``certain`` to be drawn.
 
     Daily totals tell which days hold a draw, so only the payments of those days are put in order.
     """

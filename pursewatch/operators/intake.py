@@ -88,9 +88,9 @@ class IntakeLog:
         of_file = ("path", "delivered_at", "status", "missing_headers")
         folder = f"{self.folder}/lines"
         append_batch(lines.select(*of_file, "record_no", *STANDARD_COLUMNS), folder, intake)
-        stored = read_batches(self.spark, folder, f"status string, missing_headers string, {_LINES}")
+        schema = f"status string, missing_headers string, {_LINES}"
         return aggregate(
-            stored.where(f"batch = {intake}"),
+            read_batches(self.spark, folder, schema).where(f"batch = {intake}"),
             [*ingest.AUDIT_KEY, "source_file"],
             **ingest.AUDIT_COUNTS,
             records="coalesce(max(record_no), 0)",

@@ -39,7 +39,7 @@ def carry_verdicts(
 
 
 def successors(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each ``old`` payment's ``outcome``, with the ``new`` line of its transaction that succeeds it.
+    """Each ``old`` payment's ``outcome``, and its successor among its transaction's ``new`` lines.
 
     Lines of equal amounts pair off first ('carried'), old ones by id and new ones by record number.
     Those left pair off in the same order whatever their amounts ('restated'), and an old line that

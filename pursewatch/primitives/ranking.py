@@ -64,9 +64,9 @@ def rank_within(
     """Add ``rank``, from 1, within groups of any size; the ascending ``order`` must have no ties.
 
     Each column in ``running`` also gets ``running_<name>``, its group's sum through this row with
-    nulls as 0, and each in ``previous`` gets ``previous_<name>``, its value one row earlier. A large
-    group spans several ordered slices. Only a slice's last group can go on in the next, so one row
-    per slice is all that tasks need to know of each other.
+    nulls as 0, and each in ``previous`` gets ``previous_<name>``, its value one row earlier.
+    A large group spans several ordered slices. Only a slice's last group can go on in the next, so
+    one row per slice is all that tasks need to know of each other.
     """
     sliced, part = _in_slices(frame, [*keys, *order]), ["_slice", *keys]
     group, place = ", ".join(keys), ", ".join(order)
@@ -74,7 +74,8 @@ def rank_within(
     lasts = {f"_last_{name}": f"max_by({name}, struct({place}))" for name in previous}
 
     ends = aggregate(sliced, ["_slice"], _end=f"max(struct({group}))").select("_slice", "_end.*")
-    tails = aggregate(join_keys(sliced, F.broadcast(ends), part, "left_semi"), part, **sums, **lasts)
+    last_groups = join_keys(sliced, F.broadcast(ends), part, "left_semi")
+    tails = aggregate(last_groups, part, **sums, **lasts)
     slices_so_far = f"OVER (PARTITION BY {group} ORDER BY _slice)"
     handed_on = tails.selectExpr(
         *keys,

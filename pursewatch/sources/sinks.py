@@ -50,7 +50,8 @@ def write_csv_packs(frame: DataFrame, folder: str, recipient: str, order: Sequen
     Every file is sorted by ``order``. A recipient without rows has no pack, even if it had one.
     """
     packed = frame.withColumn("pack", F.col(recipient)).sortWithinPartitions("pack", *order)
-    _replacing(packed, folder).partitionBy("pack").options(**_CSV_DIALECT, emptyValue="").csv(folder)
+    writer = _replacing(packed, folder).partitionBy("pack")
+    writer.options(**_CSV_DIALECT, emptyValue="").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -71,13 +71,13 @@ class StoredLedger:
             )
 
     def _publish(self, detect: bool) -> None:
-        spark, payments = self.tables.spark, self.classified()
+        spark, payments, thresholds = self.tables.spark, self.classified(), self.tables.thresholds
         digest, anomalies = None, literal_table(spark, [], schemas.ANOMALIES)
         if self.read().select("payment_id").isEmpty():
             document = spark.range(0)
         else:
             if detect:
-                digest, anomalies = statistics.digest_and_anomalies(payments, self.tables.thresholds)
+                digest, anomalies = statistics.digest_and_anomalies(payments, thresholds)
             document = statistics.document(payments, anomalies, digest=digest)
         side_by_side(
             spark,
