@@ -1,7 +1,8 @@
 """NumPy helpers that treat a slice of texts as one flat array."""
 
+import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,9 @@ SPACE = 0x20
 # 2**64 divided by the golden ratio: odd, so it has an inverse modulo 2**64.
 GOLDEN = 0x9E3779B97F4A7C15
 
+# A long text is worked on in stretches of about this length, which bounds the arrays made from it.
+STRETCH = 128 << 10
+
 
 @dataclass(frozen=True)
 class Packed:
@@ -45,6 +49,34 @@ def pack_letters(texts: Sequence[str]) -> Packed:
     return _packed(folded[codes], texts)
 
 
+def stretches(
+    text: str | bytes, run_on: re.Pattern, size: int | None = None
+) -> Iterator[tuple[int, int]]:
+    """Spans that cover a text: each takes ``size``, and then whatever ``run_on`` matches there.
+
+    ``run_on`` must also match nothing. An empty text has one empty span.
+    """
+    end = 0
+    while True:
+        start, end = end, run_on.match(text, end + (size or STRETCH)).end()
+        yield start, end
+        if end == len(text):
+            return
+
+
+def lots(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Gather rows that start with a text, two stretches' worth at a time, and give the columns."""
+    lot, size = [], 0
+    for row in rows:
+        if size >= 2 * STRETCH:
+            yield list(zip(*lot, strict=True))
+            lot, size = [], 0
+        lot.append(row)
+        size += len(row[0])
+    if lot:
+        yield list(zip(*lot, strict=True))
+
+
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each maximal run of true flags starts and ends."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

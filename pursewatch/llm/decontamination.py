@@ -7,16 +7,29 @@ one scan and no shuffle. A larger one is taken in blocks of that size, with a sc
 Words are runs of ASCII letters, digits and any characters beyond ASCII; A to Z are lower-cased.
 """
 
+import re
 from collections.abc import Collection, Iterator, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pursewatch.llm.arrays import SPACE, HashSet, SpanHasher, merge_spans, pack_bytes, ranges, runs
+from pursewatch.llm.arrays import (
+    GOLDEN,
+    SPACE,
+    HashSet,
+    SpanHasher,
+    lots,
+    merge_spans,
+    pack_bytes,
+    ranges,
+    runs,
+    stretches,
+)
 from pursewatch.llm.batches import annotate, broadcast, slices
 from pursewatch.llm.frames import DOCUMENT, TEXT_BYTES, attach, store, unused_name
 from pursewatch.primitives.ranking import rank_all
@@ -32,6 +45,7 @@ BLOCK_BYTES = 16 << 20
 _NORMALISED = bytes(
     byte if byte > 0x7F or bytes([byte]).isalnum() else SPACE for byte in range(256)
 ).lower()
+_TO_NEXT_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]*[^0-9A-Za-z\x80-\xff]*")
 
 
 def find_overlaps(
@@ -128,8 +142,20 @@ class _Words:
         self.starts, self.ends = runs(self.packed.values != SPACE)
         self.firsts = np.searchsorted(self.starts, self.packed.starts)
         self.counts = np.diff(self.firsts, append=len(self.starts))
-        words = SpanHasher(self.packed.values)(self.starts, self.ends)
-        self.hash = SpanHasher(words.view(np.uint64))
+
+    @cached_property
+    def hash(self) -> SpanHasher:
+        """Hashes runs of words. Most words are read whole as two integers, one from either end."""
+        values, lengths = self.packed.values, self.ends - self.starts
+        integers = np.ndarray(len(values) - 7, ">u8", values, strides=1)
+        spare_bits = 8 * np.maximum(8 - lengths, 0).astype(np.uint64)
+        words = lengths.astype(np.uint64) * np.uint64(GOLDEN)
+        for places in (self.starts, np.maximum(self.ends - 8, self.starts)):
+            words = (words ^ integers[places] >> spare_bits) * np.uint64(GOLDEN)
+            words ^= words >> 32
+        for at in np.flatnonzero(lengths > 16).tolist():
+            words[at] = xxhash.xxh64_intdigest(values[self.starts[at] : self.ends[at]])
+        return SpanHasher(words)
 
 
 class _Index:
@@ -139,6 +165,7 @@ class _Index:
     """
 
     def __init__(self, items: pa.Table, window_words: int):
+        self.window_words = window_words
         self._item_ids = items["item_id"].combine_chunks()
         self._text = bytearray()
         self._lengths: set[int] = set()
@@ -191,32 +218,69 @@ class _Index:
 
 
 def _scan(index: Broadcast, column: str, batch: pa.RecordBatch) -> dict[str, list[dict]]:
-    texts = batch["text"].to_pylist()
-    words = _Words(texts)
-    spans, windows = [set() for _ in texts], [set() for _ in texts]
-    for row, span, window in index.value.occurrences(words):
-        spans[row].add(span)
-        windows[row].add(window)
-    items = list(map(index.value.item_ids, windows))
-    for row, earlier in enumerate(batch["earlier"].to_pylist()):
-        for found in earlier or ():
-            spans[row].update((span["start"], span["end"]) for span in found["spans"])
-            items[row].update(found["item_ids"])
-
-    findings = []
-    for row, text in enumerate(texts):
-        found = {"n_words": words.counts[row], "n_hit": 0, "spans": [], "item_ids": []}
-        if spans[row]:
-            firsts, ends = merge_spans(*np.array(list(spans[row])).T)
-            cut_from = words.starts[words.firsts[row] + firsts] - words.packed.starts[row]
-            cut_to = words.ends[words.firsts[row] + ends - 1] - words.packed.starts[row]
-            gaps = zip([0, *cut_to], [*cut_from, len(text)], strict=True)
-            clean = b"".join(text[start:end] for start, end in gaps)
+    texts, findings = batch["text"].to_pylist(), []
+    searched = zip(texts, _search(index.value, texts), batch["earlier"].to_pylist(), strict=True)
+    for text, hits, earlier in searched:
+        items = index.value.item_ids(hits.windows)
+        for block in earlier or ():
+            hits.spans += ((span["start"], span["end"]) for span in block["spans"])
+            items.update(block["item_ids"])
+        found = {"n_words": hits.n_words, "n_hit": 0, "spans": [], "item_ids": []}
+        if hits.spans:
+            firsts, ends = merge_spans(*np.array(hits.spans).T)
             found |= {
                 "n_hit": (ends - firsts).sum(),
                 "spans": list(zip(firsts.tolist(), ends.tolist(), strict=True)),
-                "item_ids": sorted(items[row] - {None}),
-                "clean_text": clean.decode(errors="replace"),
+                "item_ids": sorted(items - {None}),
+                "clean_text": _cut_out(text, firsts, ends).decode(errors="replace"),
             }
         findings.append(found)
     return {column: findings}
+
+
+class _Hits:
+    """The words counted in one text so far, the windows found there, and the spans under them."""
+
+    def __init__(self):
+        self.n_words, self.spans, self.windows = 0, [], set()
+
+    def add(self, first: int, end: int, window: int) -> None:
+        if self.spans and self.spans[-1][0] <= first <= self.spans[-1][1] <= end:
+            first, _ = self.spans.pop()
+        self.spans.append((first, end))
+        self.windows.add(window)
+
+
+def _search(index: _Index, texts: Sequence[bytes]) -> list[_Hits]:
+    """Search each stretch of each text, along with the words that complete its last windows."""
+    further = re.compile(b"(?:%b){%d}" % (_TO_NEXT_WORD.pattern, index.window_words - 1))
+    found = [_Hits() for _ in texts]
+    parts = (
+        (text[start : further.match(text, end).end()], end - start, hits)
+        for text, hits in zip(texts, found, strict=True)
+        for start, end in stretches(text, _TO_NEXT_WORD)
+    )
+    for contents, own_bytes, owners in lots(parts):
+        words, before = _Words(contents), []
+        own_words = np.searchsorted(words.starts, words.packed.starts + own_bytes) - words.firsts
+        for hits, count in zip(owners, own_words.tolist(), strict=True):
+            before.append(hits.n_words)
+            hits.n_words += count
+        for part, (first, end), window in index.occurrences(words):
+            owners[part].add(before[part] + first, before[part] + end, window)
+    return found
+
+
+def _cut_out(text: bytes, firsts: np.ndarray, ends: np.ndarray) -> bytes:
+    """The text without some spans of its words, which are in order and apart."""
+    cut_from, cut_to, before = [], [], 0
+    for start, end in stretches(text, _TO_NEXT_WORD):
+        words = _Words([text[start:end]])
+        numbers = before, before + len(words.starts)
+        opened = firsts[slice(*np.searchsorted(firsts, numbers))]
+        closed = ends[slice(*np.searchsorted(ends, numbers, "right"))]
+        cut_from += (start + words.starts[opened - before]).tolist()
+        cut_to += (start + words.ends[closed - before - 1]).tolist()
+        before += len(words.starts)
+    gaps = zip([0, *cut_to], [*cut_from, len(text)], strict=True)
+    return b"".join(text[start:end] for start, end in gaps)
