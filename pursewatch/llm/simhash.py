@@ -5,7 +5,8 @@ Fingerprints that share a key are joined inside a task and verified by their bit
 passes on just enough links to keep connected what it found connected, never all pairs.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import count, islice, repeat
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from pursewatch.llm.arrays import stretches
 from pursewatch.llm.batches import annotate, whole_groups
 from pursewatch.llm.frames import (
     DOCUMENT,
@@ -34,6 +36,7 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 3
 
 _SEED = 42
+_REST_OF_WORD = re.compile(rb"\S*")
 _SHINGLES_AT_ONCE = 65_535
 _ROWS_PER_JOIN = 20_000
 _FEWEST_PER_TASK = 10_000
@@ -125,16 +128,26 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
 def _fingerprints(shingle_words: int, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     margins = np.zeros((len(batch), 64), np.int64)
     for margin, text in zip(margins, batch["text"].to_pylist(), strict=True):
-        words = text.lower().split()
-        shifted = (islice(words, first, None) for first in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted, strict=False))
-        hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
-        while len(votes := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
-            ones = np.unpackbits(votes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
-            margin += 2 * ones.astype(np.int64) - len(votes)
+        for shingles in _shingles(text, shingle_words):
+            hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
+            while len(votes := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), np.uint64)):
+                ones = np.unpackbits(votes.view(np.uint8)).reshape(-1, 64).sum(0, np.uint16)
+                margin += 2 * ones.astype(np.int64) - len(votes)
     return {"fingerprint": np.packbits(margins > 0).view(np.int64)}
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[tuple[bytes, ...]]]:
+    """The shingles that end in each stretch of a text. Its last words carry over to the next."""
+    words, total = [], 0
+    for start, end in stretches(text, _REST_OF_WORD):
+        carried, words = words[max(len(words) - size + 1, 0) :], text[start:end].lower().split()
+        total += len(words)
+        words[:0] = carried
+        yield zip(*(islice(words, first, None) for first in range(size)), strict=False)
+    if 0 < total < size:
+        yield [tuple(words)]
+
+
 def _fuzzy_keys(golay: GolayKeys, batches: Batches) -> Batches:
     for batch in batches:
         fingerprints, keys = golay.keys(batch["fingerprint"].to_numpy())
