@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice, pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.llm import identity_terms
-from pursewatch.llm.arrays import SPACE, HashSet, SpanHasher, pack_letters, runs
+from pursewatch.llm.arrays import SPACE, HashSet, SpanHasher, lots, pack_letters, runs, stretches
 from pursewatch.llm.batches import annotate, slices, sum_matrices
 from pursewatch.llm.frames import TEXT, store
 from pursewatch.llm.identity_terms import Swapper
@@ -33,11 +33,13 @@ ship_with_tasks(__name__)
 
 _STEM_LETTERS = (4, 5, 6, 7)
 _PAIRS_AT_ONCE = 256
-_PASSAGE_CHARS, _PASSAGES_AT_ONCE = 2000, 128
-_WHITE_SPACE = re.compile(r"\s")
+_PASSAGE_CHARS = 2000
 _LASSO, _RIDGE = 0.1, 0.1
 _STEPS = 300
 
+# Texts are cut after white space, or inside a word if none comes for this long.
+_TO_NEXT_CUT = re.compile(r"\S{0,65536}\s?")
+
 # A feature's value is the root of its count per so many words. Every text counts as a little longer
 # than it is, so that no single word decides on a very short one.
 _PER_WORDS, _ADDED_WORDS = 250, 80
@@ -157,28 +159,48 @@ def _features(texts: Sequence[str]) -> _Features:
     return _Features(np.concatenate(rows), np.concatenate(hashes), words)
 
 
-def _cells(known: HashSet, texts: Sequence[str]) -> _Cells:
-    """The values that the ``known`` features have in the texts, in order of row."""
-    found = _features(texts)
-    places, members = known.find(found.hashes)
-    rows, columns, counts = _count_pairs(found.rows[places], members)
-    return _Cells(rows, columns, np.sqrt(_PER_WORDS * counts / (found.words[rows] + _ADDED_WORDS)))
+def _features_in_lots(texts: Sequence[str]) -> Iterator[_Features]:
+    """The features of the whole texts, for a few stretches of them at a time."""
+    parts = (
+        (text[start:end], row)
+        for row, text in enumerate(texts)
+        for start, end in stretches(text, _TO_NEXT_CUT)
+    )
+    for contents, rows in lots(parts):
+        found = _features(contents)
+        words = np.bincount(rows, found.words, len(texts))
+        yield _Features(np.take(rows, found.rows), found.hashes, words)
 
 
-def _count_pairs(rows: np.ndarray, columns: np.ndarray) -> _Cells:
-    pairs, counts = np.unique(rows << 32 | columns, return_counts=True)
-    return _Cells(pairs >> 32, pairs & 0xFFFFFFFF, counts)
+def _cells(known: HashSet, texts: Sequence[str]) -> _Cells:
+    """The values that the ``known`` features have in the texts, in order of row."""
+    pairs, counts, words = np.empty(0, np.int64), np.empty(0), np.zeros(len(texts))
+    for found in _features_in_lots(texts):
+        places, members = known.find(found.hashes)
+        new, times = np.unique(found.rows[places] << 32 | members, return_counts=True)
+        pairs, numbers = np.unique(np.append(pairs, new), return_inverse=True)
+        counts = np.bincount(numbers, np.append(counts, times))
+        words += found.words
+    rows, columns = pairs >> 32, pairs & 0xFFFFFFFF
+    return _Cells(rows, columns, np.sqrt(_PER_WORDS * counts / (words[rows] + _ADDED_WORDS)))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, 2 << 20):
-        found = _features(batch["text"].to_pylist())
-        distinct, numbers = np.unique(found.hashes, return_inverse=True)
-        rows, numbers, _ = _count_pairs(found.rows, numbers)
+        present = pa.concat_tables(
+            _distinct(pa.table({"row": found.rows, "feature": found.hashes}))
+            for found in _features_in_lots(batch["text"].to_pylist())
+        )
+        rows, hashes = (column.to_numpy() for column in _distinct(present).columns)
+        distinct, numbers = np.unique(hashes, return_inverse=True)
         toxic = np.bincount(numbers, batch["toxic"].to_numpy()[rows]).astype(float)
         yield pa.record_batch({"feature": distinct, "texts": np.bincount(numbers), "toxic": toxic})
 
 
+def _distinct(table: pa.Table) -> pa.Table:
+    return table.group_by(table.column_names, use_threads=False).aggregate([])
+
+
 def _feature_lists(known: HashSet, batch: pa.RecordBatch) -> dict[str, pa.Array]:
     rows, columns, values = _cells(known, batch["text"].to_pylist())
     offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
@@ -251,23 +273,20 @@ def _fit(
 
 
 def _scores(known: HashSet, model: ToxicityModel, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    split = [_passages(text) for text in batch["text"].to_pylist()]
-    passages, logits = chain.from_iterable(split), []
-    while some := list(islice(passages, _PASSAGES_AT_ONCE)):
+    texts, worst = batch["text"].to_pylist(), np.full(len(batch), -np.inf)
+    passages = ((passage, row) for row, text in enumerate(texts) for passage in _passages(text))
+    for some, owners in lots(passages):
         rows, columns, values = _cells(known, some)
-        logits.append(np.bincount(rows, model.weights[columns] * values, len(some)))
-    firsts = np.cumsum([0, *map(len, split[:-1])])
-    scores = _sigmoid(np.maximum.reduceat(np.concatenate(logits), firsts) + model.bias)
+        logits = np.bincount(rows, model.weights[columns] * values, len(some))
+        np.maximum.at(worst, list(owners), logits)
+    scores = _sigmoid(worst + model.bias)
     return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
 
-def _passages(text: str) -> list[str]:
-    """The whole text in about equal parts, cut at white space."""
+def _passages(text: str) -> Iterator[str]:
+    """The whole text in about equal parts."""
     size = len(text) // (len(text) // _PASSAGE_CHARS + 1) + 1
-    cuts = [0]
-    while space := _WHITE_SPACE.search(text, cuts[-1] + size):
-        cuts.append(space.end())
-    return [text[start:end] for start, end in pairwise([*cuts, len(text)])]
+    return (text[start:end] for start, end in stretches(text, _TO_NEXT_CUT, size))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
