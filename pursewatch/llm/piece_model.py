@@ -4,6 +4,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
+from functools import cached_property
 from io import BytesIO
 from typing import NamedTuple
 
@@ -84,6 +85,22 @@ class PieceModel:
         knows_spaces = any(piece.text == METASPACE for piece in self.pieces)
         return self.dummy_prefix and knows_spaces and not spans_words and not makes_spaces
 
+    def free_cuts(self, text: str, apart: int) -> Iterator[int]:
+        """Places in ``text``, at least so far ``apart``, across which nothing can ever merge.
+
+        None are known for a model that rewrites characters, or that rounds a running sum of scores.
+        """
+        if self.character_map or self.is_unigram:
+            return
+        at = apart
+        while at < len(text):
+            pair = text[at - 1 : at + 1]
+            if pair in self._neighbours or " " in pair or METASPACE in pair:
+                at += 1
+            else:
+                yield at
+                at += apart
+
     def tokenizer(self) -> Tokenizer:
         """An encoder with the same normaliser, space marker, scores, byte fallback and ids."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
@@ -106,6 +123,12 @@ class PieceModel:
             return self.unknown_surface
         return b"" if piece.kind == Kind.CONTROL else piece.text.replace(METASPACE, " ").encode()
 
+    @cached_property
+    def _neighbours(self) -> set[str]:
+        """Every two characters that stand side by side in some piece."""
+        texts = (piece.text for piece in self.pieces)
+        return {text[at : at + 2] for text in texts for at in range(len(text) - 1)}
+
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 

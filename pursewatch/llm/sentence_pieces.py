@@ -7,6 +7,7 @@ encoding against the SentencePiece library itself.
 
 import os
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from pursewatch.llm.arrays import SPACE, pack_bytes
-from pursewatch.llm.batches import annotate
+from pursewatch.llm.arrays import SPACE, lots, pack_bytes
+from pursewatch.llm.batches import annotate, slices
 from pursewatch.llm.frames import TEXT
 from pursewatch.llm.piece_model import METASPACE, PieceModel
 from pursewatch.primitives.shipping import ship_with_tasks
@@ -28,7 +29,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _IDS = pa.list_(pa.int32())
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_BYTES = 32 << 20
-_WORDS_AT_ONCE = 16_384
+
+# The libraries take some hundred bytes for each character, so longer words are encoded in parts.
+_PART_CHARS = 1024
 
 
 def encode(docs: DataFrame, model_path: str | None = None, threads: int | None = None) -> DataFrame:
@@ -107,7 +110,7 @@ class _Encoder:
     def __init__(self, model: PieceModel, serialised: bytes, threads: int):
         # The library sizes its thread pool by this variable when it is first used.
         os.environ["RAYON_NUM_THREADS"] = str(threads)
-        self._tokenizer = model.tokenizer()
+        self._model, self._tokenizer = model, model.tokenizer()
         self._original = SentencePieceProcessor(model_proto=serialised, num_threads=1)
         self._by_word = model.encodes_words_apart()
         self._seen = self._verified([])
@@ -147,21 +150,42 @@ class _Encoder:
         places = pc.index_in(distinct, self._seen["word"]).fill_null(-1).to_numpy().copy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._seen) + np.arange(len(new))
-        lots = (new.slice(first, _WORDS_AT_ONCE) for first in range(0, len(new), _WORDS_AT_ONCE))
-        learnt = [self._verified(lot.to_pylist()) for lot in lots]
+        unseen = slices([pa.record_batch({"word": new})])
+        learnt = [self._verified(some["word"].to_pylist()) for some in unseen]
         self._seen = pa.concat_batches([self._seen, *learnt])
         return self._seen.take(places)
 
     def _verified(self, words: list[str]) -> pa.RecordBatch:
+        ids, parity = self._compared([word if len(word) <= _PART_CHARS else "" for word in words])
+        for at, word in enumerate(words):
+            if len(word) > _PART_CHARS:
+                ids[at], parity[at] = self._in_parts(word)
+        columns = pa.array(words, pa.string()), pa.array(ids, _IDS), pa.array(parity)
+        return pa.record_batch(list(columns), ["word", "ids", "parity"])
+
+    def _in_parts(self, word: str) -> tuple[np.ndarray, bool]:
+        """Encode a long run without spaces, such as Chinese prose or base 64.
+
+        Each part is led by the character before it, which takes the dummy prefix and is dropped.
+        """
+        spans = pairwise([0, *self._model.free_cuts(word, _PART_CHARS), len(word)])
+        bounds = ((max(start - 1, 0), start, end) for start, end in spans)
+        found, parity = [], True
+        for parts, leads in lots((word[lead:end], word[lead:start]) for lead, start, end in bounds):
+            ids, agreed = self._compared(list(parts))
+            for part, lead in zip(ids, self._original.encode(list(leads)), strict=True):
+                found.append(np.array(part[len(lead) :], np.int32))
+            parity &= agreed.all()
+        return np.concatenate(found), parity
+
+    def _compared(self, words: list[str]) -> tuple[list[list[int]], np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         expected = self._original.encode(words) if words else []
         parity = np.ones(len(words), bool)
         if ids != expected:
             parity[:] = [ours == theirs for ours, theirs in zip(ids, expected, strict=True)]
-            ids = expected
-        columns = pa.array(words, pa.string()), pa.array(ids, _IDS), pa.array(parity)
-        return pa.record_batch(list(columns), ["word", "ids", "parity"])
+        return expected, parity
 
 
 class _Decoder:

@@ -1,6 +1,7 @@
 import os
 import struct
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -84,6 +85,26 @@ def test_whole_texts_encode_and_decode_as_in_sentencepiece(both, texts):
     assert encoded["round_trip"].to_pylist() == [*map(str.__eq__, decoded, texts)]
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(TEXTS, st.integers(1, 6))
+def test_long_words_encode_in_parts_as_they_do_whole(both, texts, part_chars):
+    codec, original = both
+    with patch.multiple(sentence_pieces, _PART_CHARS=part_chars, _REMEMBERED_BYTES=0):
+        encoded = codec.encode(pa.record_batch({"text": texts}))
+    assert encoded["token_ids"].to_pylist() == original.encode(texts)
+    assert encoded["parity"].all()
+
+
+def test_a_text_without_spaces_reaches_the_libraries_in_short_parts():
+    text = "漢字仮名交じり文。Zm9vYmFy𓀀" * 20_000
+    encoder = sentence_pieces._Codec(published_model(), 2)._encoder
+    with patch.object(encoder, "_compared", wraps=encoder._compared) as compared:
+        ids, parity = encoder.encode([text.encode()])
+    assert max(len(part) for call in compared.call_args_list for part in call.args[0]) < 2000
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=published_model()).encode([text])
+    assert parity.all()
+
+
 def test_a_disagreement_is_flagged_and_sentencepiece_wins():
     serialised = model_file(algorithm=2, extra=[("[sep]", 0.0, Kind.USER_DEFINED)])
     texts = ["ab the", "ab [sep]a"]
