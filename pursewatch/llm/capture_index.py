@@ -76,7 +76,7 @@ def look_up(urls: DataFrame, folder: str, schema: str) -> DataFrame:
 
 
 def look_up_domains(domains: DataFrame, folder: str, schema: str) -> DataFrame:
-    """The captures on each distinct ``domain`` and its subdomains, on the usual ports."""
+    """The captures on some ``domain`` or its subdomains, on the usual ports; each comes once."""
     host = F.substring_index(url_key(F.col("domain")), ")", 1)
     # The host is followed by ')' or ',', and '-' is the next character after both.
     bounds = F.concat(host, F.lit(")")).alias("low"), F.concat(host, F.lit("-")).alias("high")
@@ -133,11 +133,20 @@ def _read_lines(address: str, shards: list[tuple], batches: Batches) -> Batches:
     with Folder(address) as folder:
         for number, wanted in groupby(_rows(batches), key=lambda row: row[0]):
             shard = _Shard(folder, *shards[number][2:])
-            lines = (line for _, low, high in wanted for line in shard.lines(low, high))
+            lines = (line for low, high in _outermost(wanted) for line in shard.lines(low, high))
             while some := list(islice(lines, _LINES_PER_BATCH)):
                 yield pa.record_batch({"line": some})
 
 
+def _outermost(wanted: Iterator[tuple]) -> Iterator[tuple[str, str]]:
+    """Of ranges in order of ``low``, those not inside an earlier one, as a subdomain's is."""
+    reached = ""
+    for _, low, high in wanted:
+        if high > reached:
+            reached = high
+            yield low, high
+
+
 class _Shard:
     """A shard's directory and the block last read, which is all that keys in order need."""
 

@@ -77,6 +77,13 @@ def test_a_domain_is_one_range_of_keys(spark, archive):
     assert [page_id for (page_id,) in found] == [None, 1, 2, 9, 9, 9]
 
 
+def test_a_record_comes_once_when_domains_lie_inside_each_other(spark, archive):
+    names = ["blog.example.org", "example.org", "org", "example.org.uk"]
+    domains = literal_table(spark, zip(names, strict=True), "domain string")
+    found = rows(warc.read_domains(domains, str(archive)), "page_id")
+    assert [page_id for (page_id,) in found] == [None, 1, 2, 5, 9, 9, 9]
+
+
 def test_a_lookup_reads_the_directory_and_at_most_two_blocks(tmp_path):
     keys = [f"org,example)/{number:04}" for number in range(1000)]
     lines = pa.record_batch({"key": keys, "entry": ["{}"] * len(keys)})
