@@ -39,12 +39,14 @@ _CUE = (
     r"|under\W+(?:the\W+)?(?:gnu|[al]?gpl|mit|bsd|isc|mpl|epl|apache))"
 )
 
-_AFFIRMED = r"(?<! not| never| no longer| not be) "
+# A look-behind is slow, so patterns try it only where a look-ahead has found their verb.
+_AFFIRMED = r"(?<! not | never | no longer | not be )"
 _GRANT = (
-    rf"(?:{_AFFIRMED}(?:licensed|licenses|released|distributed|published|provided|available"
-    r"|governed|covered|subject|modify it)(?: \S+){0,5}? (?:under|by|to)|^ license| identifier)"
-    r"(?: \S+){0,12}? "
+    r"(?: (?=(?:licensed|licenses|released|distributed|published|provided|available|governed"
+    rf"|covered|subject|modify it) ){_AFFIRMED}(?:modify )?+\S++(?: \S++){{0,5}}? (?:under|by|to)"
+    r"|^ license| identifier)(?: \S++){0,12}? "
 )
+_DEDICATED = rf" (?=(?:released|dedicated|is) ){_AFFIRMED}\S++"
 _VERSION = (
     r" ?(?:license )?(?:as published by the free software foundation )?"
     r"(?:either )?(?:version |v ?)?"
@@ -56,7 +58,7 @@ _NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no
 
 _SENTENCES = {
     "all_rights_reserved": r" all rights reserved ",
-    "public_domain": rf"{_AFFIRMED}(?:released|dedicated|is) (?:in|into|to) the public domain ",
+    "public_domain": rf"{_DEDICATED} (?:in|into|to) the public domain ",
     "unlicense": r" free and unencumbered software ",
     "as_is": r" provided (?:\S+ ){0,12}?as is ",
     "mit_grant": r" permission is hereby granted free of charge to any person obtaining a copy ",
