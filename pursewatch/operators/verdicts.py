@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pursewatch.functions.text import fold_case
 from pursewatch.operators.categories import Tier, uncategorised, with_lookup_category
 from pursewatch.primitives.grouping import aggregate, totals
+from pursewatch.primitives.joins import join_sparse, measure_lookup
 
 MIN_LABELS_FOR_RULE = 3
 MIN_LABELS_FOR_KEYWORD = 5
@@ -24,8 +25,13 @@ def labels(reviews: DataFrame) -> DataFrame:
 
 
 def with_labels(payments: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:
-    """Payments with their ``label``. Ids are unique on both sides, so the join cannot skew."""
-    return payments.join(labels(reviews), "payment_id", how)
+    """Payments with their ``label``. Ids are unique on both sides, so the join cannot skew.
+
+    Most payments are never reviewed, and those are not shuffled.
+    """
+    verdicts, _ = measure_lookup(labels(reviews).where("payment_id IS NOT NULL"))
+    labelled = join_sparse(payments, verdicts, ["payment_id"], how)
+    return labelled.selectExpr("payment_id", "* EXCEPT (payment_id)")
 
 
 def accuracy(labelled: DataFrame) -> DataFrame:

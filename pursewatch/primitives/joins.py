@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pursewatch.primitives.sizing import estimated_bytes, shuffle_partitions
@@ -16,6 +16,9 @@ _COMPRESSION_ALLOWANCE = 8
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 _FEWEST_HOT_KEYS, _MOST_HOT_KEYS = 200, 20_000
 
+# With these, a Bloom filter lets about one stranger in a hundred pass until it has all its words.
+_KEYS_PER_WORD, _BITS_PER_KEY, _MOST_WORDS = 5, 4, 1 << 20
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,14 +30,42 @@ def join_lookup(
     written out uncompressed to learn its true size, and broadcast if that is within
     ``spark.pursewatch.broadcastBytes``. Beyond it both sides are shuffled, with hot keys salted.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if estimated_bytes(lookup) * _COMPRESSION_ALLOWANCE > limit:
-        lookup = materialise(lookup, _UNCOMPRESSED)
-        if estimated_bytes(lookup) > limit:
-            return _join_salted(rows, lookup, keys, how)
+    lookup, fits = measure_lookup(lookup)
+    if not fits:
+        return _join_salted(rows, lookup, keys, how)
     return join_keys(rows, F.broadcast(lookup), keys, how)
 
 
+def join_sparse(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Like ``join_keys``, where ``few`` matches a small part of ``rows``; the rest is not shuffled.
+
+    ``how`` is as in ``join_lookup``. If ``few`` comes from small files it is broadcast. Otherwise a
+    Bloom filter of its keys is, whose size is bounded, and only the rows that pass it go on to the
+    exact join. Both sides are then read more than once, so ``few`` should be a stored table.
+    """
+    if _surely_small(few):
+        return join_keys(rows, F.broadcast(few), keys, how)
+    alike = few.select([F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys])
+    bloom, passes = _bloom_filter(alike)
+    joined = join_keys(rows.join(bloom, passes, "left_semi"), few, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
+
+
+def broadcast_limit(frame: DataFrame) -> int:
+    """The most bytes that a table may have in the session of ``frame`` and still be broadcast."""
+    return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def measure_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """The lookup, stored if that is needed to learn its size, and whether it can be broadcast."""
+    if _surely_small(lookup):
+        return lookup, True
+    stored = materialise(lookup, _UNCOMPRESSED)
+    return stored, estimated_bytes(stored) <= broadcast_limit(stored)
+
+
 def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A plain join in which null equals null. Enough where no key has many rows."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -49,6 +80,23 @@ def with_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     return rows.select("*", scalars).selectExpr("* EXCEPT (_scalars)", "_scalars.*")
 
 
+def _surely_small(frame: DataFrame) -> bool:
+    return estimated_bytes(frame) * _COMPRESSION_ALLOWANCE <= broadcast_limit(frame)
+
+
+def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A table of 64-bit words, and a condition for joining it that every row of ``keys`` meets."""
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = f"shiftrightunsigned({key_hash}, {6 * _BITS_PER_KEY}) % {words}"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({key_hash}, {6 * bit}) & 63))"
+        for bit in range(_BITS_PER_KEY)
+    )
+    table = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(table), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+
+
 def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Scatter the rows of each hot key over all partitions, and copy its lookup rows to them."""
     key_hash = f"xxhash64({', '.join(keys)})"

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pursewatch.primitives.joins import join_keys
+from pursewatch.primitives.joins import join_keys, join_sparse
 from pursewatch.primitives.storage import (
     MARK_WHEN_FINISHED,
     claim,
     finished_folders,
+    materialise,
     read_note,
     read_table,
     write_note,
@@ -20,6 +21,12 @@ from pursewatch.primitives.storage import (
 
 CHANGES_PER_SNAPSHOT = 16
 
+# JSON would otherwise cut times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -82,15 +89,27 @@ class KeyedTable:
             self.replace(self.read(), version)
 
     def align(self, wanted: DataFrame) -> None:
-        """Make the table equal ``wanted``, writing only the rows that differ or have gone."""
+        """Make the table equal ``wanted``, writing only the rows that differ or have gone.
+
+        Rows are first compared by their SHA-256, so only those that differ are shuffled whole.
+        """
         if not self.exists():
             self.replace(wanted)
             return
-        old = self.read().selectExpr(*self.keys, "struct(*) AS _old")
-        new = wanted.to(self._fields).selectExpr(*self.keys, "struct(*) AS _new")
+        sides = self.read(), wanted.to(self._fields)
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256))
+        digests = (side.select(*self.keys, digest.alias("_digest")) for side in sides)
+        touched = materialise(self._differing(*digests).select(*self.keys))
+        old, new = (join_sparse(side, touched, self.keys, "left_semi") for side in sides)
+        self.upsert(self._differing(old, new), delete_where="_gone")
+
+    def _differing(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The rows of ``new`` that ``old`` lacks, and those of ``old`` whose key has ``_gone``."""
+        old = old.selectExpr(*self.keys, "struct(*) AS _old")
+        new = new.selectExpr(*self.keys, "struct(*) AS _new")
         differing = join_keys(old, new, self.keys, "full").where("_old IS DISTINCT FROM _new")
         rows = differing.selectExpr("coalesce(_new, _old) AS _row", "_new IS NULL AS _gone")
-        self.upsert(rows.select("_row.*", "_gone"), delete_where="_gone")
+        return rows.select("_row.*", "_gone")
 
     @cached_property
     def _fields(self) -> StructType:
