@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pursewatch.primitives.grouping import aggregate
-from pursewatch.primitives.joins import join_lookup
+from pursewatch.primitives.joins import broadcast_limit, join_keys, join_lookup, measure_lookup
 from pursewatch.primitives.ranking import rank_all
 from pursewatch.primitives.sizing import spread_by
 from pursewatch.primitives.storage import materialise, read_table
@@ -23,6 +23,9 @@ SMOOTHING = 4
 _WEIGHT_SCALE = 1_000_000
 _ON_EVERY_PAYMENT = "*"
 
+# The room in a broadcast that is allowed for one feature with the weights of all its labels.
+_FEATURE_BYTES = 1024
+
 
 def train(labelled: DataFrame) -> DataFrame:
     """Learn from payments with a ``label``, using their description, expense type and supplier."""
@@ -43,7 +46,7 @@ def predict(payments: DataFrame, model: DataFrame, per: Sequence[str] = ()) -> D
     """
     features = _features(spread_by(payments, "payment_id"), "payment_id", *per)
     evidence = aggregate(
-        join_lookup(features, model, [*per, "feature"], "left"),
+        _with_weights(features, model, [*per, "feature"]),
         ["payment_id", "label"],
         score=f"sum(weight) / {_WEIGHT_SCALE}",
         features="count(weight)",
@@ -68,18 +71,22 @@ def cross_validate(labelled: DataFrame, folds: int = 5) -> DataFrame:
     """Add each payment's ``fold`` and what a model of the other folds has ``predicted`` for it.
 
     Suppliers are dealt out whole, largest first, so every prediction is for an unseen supplier.
-    The counts of all folds are taken in one pass, and each model leaves out its own.
+    The counts of all folds are taken in one pass, and each model leaves out its own. A model gets
+    no rows for features that its fold never looks up, such as the other folds' suppliers.
     """
     labelled = materialise(labelled.fillna("", ["supplier"]))
     suppliers = aggregate(labelled, ["supplier"], payments="count(*)")
     dealt = rank_all(suppliers, [F.desc("payments"), F.xxhash64("supplier"), "supplier"])
     fold_of = dealt.selectExpr("supplier", f"int((rank - 1) % {folds}) AS fold")
     folded = materialise(join_lookup(labelled, fold_of, ["supplier"]))
-    elsewhere = ", ".join(f"count_if(fold != {fold})" for fold in range(folds))
+    in_fold = {f"in_{fold}": f"count_if(fold = {fold})" for fold in range(folds)}
+    elsewhere = ", ".join(
+        f"IF(max({own}) OVER (PARTITION BY feature) > 0, in_all - {own}, 0)" for own in in_fold
+    )
+    features = _features(folded, "label", "fold")
     counts = (
-        aggregate(
-            _features(folded, "label", "fold"), ["feature", "label"], counts=f"array({elsewhere})"
-        )
+        aggregate(features, ["feature", "label"], in_all="count(*)", **in_fold)
+        .selectExpr("feature", "label", f"array({elsewhere}) AS counts")
         .selectExpr("feature", "label", "posexplode(counts) AS (fold, seen)")
         .where("seen > 0")
     )
@@ -103,6 +110,28 @@ def _features(payments: DataFrame, *kept: str) -> DataFrame:
     return payments.selectExpr(*kept, f"explode({features}) AS feature")
 
 
+def _with_weights(features: DataFrame, model: DataFrame, key: list[str]) -> DataFrame:
+    """Each feature with every ``label`` and ``weight`` it has, or else with a row of nulls.
+
+    Common features make nearly all these rows. Of a model too large to broadcast, those still are,
+    so only the rare ones are shuffled. Each of these keeps its row of nulls beside its weights.
+    """
+    model, fits = measure_lookup(model)
+    if fits:
+        return join_keys(features, F.broadcast(model), key, "left")
+    commonest_first = aggregate(model, key, weight="sum(weight)").orderBy(
+        F.col("feature") != _ON_EVERY_PAYMENT, F.desc("weight"), *key
+    )
+    room = broadcast_limit(model) // _FEATURE_BYTES
+    common = materialise(commonest_first.limit(room).select(key))
+
+    def part(frame: DataFrame, how: str) -> DataFrame:
+        return join_keys(frame, F.broadcast(common), key, how)
+
+    rare = join_lookup(materialise(part(features, "left_anti")), part(model, "left_anti"), key)
+    return join_lookup(features, part(model, "left_semi"), key, "left").unionByName(rare)
+
+
 def _weights(counts: DataFrame, per: list[str]) -> DataFrame:
     """Log-odds from counts, scaled so that a feature never seen with a label needs no row."""
     counts = materialise(counts)

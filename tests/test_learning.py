@@ -8,6 +8,8 @@ import pytest
 from pursewatch.learning import category_model, ceilings, forecast, segments, themes
 from pursewatch.plans import modelling
 from pursewatch.plans.catalogue import sql_definitions
+from pursewatch.primitives import joins
+from pursewatch.primitives.storage import materialise
 from tests import awkward
 from tests.builders import assert_same_rows, data_folder, ledger, numbered, payment, rows, run_sql
 
@@ -88,6 +90,39 @@ def test_the_model_beats_the_rules_on_unseen_suppliers(spark, sample):
     assert accuracy > np.mean([row.rule_category == row.label for row in found])
 
 
+def test_a_folds_model_holds_only_the_features_that_it_looks_up(spark, monkeypatch):
+    def predict(payments, model, per, predict=category_model.predict):
+        models.append(model)
+        return predict(payments, model, per)
+
+    models = []
+    monkeypatch.setattr(category_model, "predict", predict)
+    texts = {"A": "kerb", "B": "kerb", "C": "cloud"}
+    payments = [payment(supplier=name, description=text) for name, text in texts.items()]
+    labelled = ledger(spark, payments).selectExpr("*", "description AS label")
+    found = rows(category_model.cross_validate(labelled), "supplier", "predicted")
+    assert found == [("A", "kerb"), ("B", "kerb"), ("C", "kerb")]
+    assert {feature for (feature,) in rows(*models, "feature")} == {"*", "kerb", "sundry"}
+
+
+def test_a_large_model_shuffles_only_rare_features_and_scores_alike(spark, configure, monkeypatch):
+    def join_salted(features, *rest, join=joins._join_salted):
+        shuffled.update(feature for (feature,) in rows(features, "feature"))
+        return join(features, *rest)
+
+    payments = [
+        payment(supplier=f"FIRM {number}", description=("kerb", "cloud")[number % 2])
+        for number in range(2000)
+    ]
+    labelled = ledger(spark, payments).selectExpr("*", "description AS label")
+    model = materialise(category_model.train(labelled))
+    expected, shuffled = rows(category_model.predict(labelled, model)), set()
+    configure({joins.BROADCAST_SETTING: "20000"})
+    monkeypatch.setattr(joins, "_join_salted", join_salted)
+    assert rows(category_model.predict(labelled, model)) == expected
+    assert {feature.partition("=")[0] for feature in shuffled} == {"supplier"}
+
+
 def test_no_label_reaches_its_own_fold(spark):
     payments = ledger(spark, [payment(supplier=name) for name in "AAABBCDE"])
     labelled = payments.selectExpr("*", "supplier AS label")
