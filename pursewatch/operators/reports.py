@@ -11,12 +11,16 @@ from pursewatch.primitives.grouping import aggregate, roll_up, totals, with_mont
 from pursewatch.primitives.joins import with_scalars
 from pursewatch.primitives.quantiles import BAND, DISTRIBUTION, exact_quantiles
 from pursewatch.primitives.ranking import top_rows
+from pursewatch.primitives.sizing import in_parts_of
 from pursewatch.primitives.storage import materialise, side_by_side
 from pursewatch.schemas import UNCATEGORISED
 
 TOP = 5
 CUBE_DIMENSIONS = ("department", "expense_area", "category", "year")
 
+# A task holds each of its suppliers' cells once for every subset of the dimensions.
+CUBE_CELLS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Digest:
@@ -169,7 +173,8 @@ def spend_cube(classified: DataFrame) -> DataFrame:
 
     Sums are cubed from the finest cells. Counting distinct suppliers that way would shuffle each
     one once per cell it touches, so instead a supplier's finest cells are brought together and
-    rolled up where they lie, and the last step only has to count rows.
+    rolled up where they lie, and the last step only has to count rows. The number of tasks that do
+    so grows with the cells, so that the memory of each does not.
     """
     dimensioned = classified.fillna("", ["expense_area"]).withColumn("year", F.year("date"))
     finest = materialise(
@@ -183,10 +188,9 @@ def spend_cube(classified: DataFrame) -> DataFrame:
     )
     sums = {name: f"sum({name})" for name in ("transactions", "spend", "refunds")}
     amounts = _in_every_subset(aggregate(finest, CUBE_DIMENSIONS, **sums), *sums)
+    by_supplier = in_parts_of(finest, CUBE_CELLS_PER_TASK, "supplier")
     suppliers = aggregate(
-        _in_every_subset(finest.repartition("supplier"), "supplier").distinct(),
-        CUBE_DIMENSIONS,
-        suppliers="count(*)",
+        _in_every_subset(by_supplier, "supplier").distinct(), CUBE_DIMENSIONS, suppliers="count(*)"
     )
     both = amounts.unionByName(suppliers, allowMissingColumns=True)
     return aggregate(both, CUBE_DIMENSIONS, **sums, unique_suppliers="sum(suppliers)")

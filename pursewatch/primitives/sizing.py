@@ -34,6 +34,15 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(min(filled, shuffle_partitions(frame)), *keys)
 
 
+def in_parts_of(stored: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition a stored table by ``keys`` into parts of about ``rows`` rows at most.
+
+    Spark sizes partitions by the bytes shuffled, which is too coarse for work that multiplies rows.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(cores, stored.count() // rows + 1), *keys)
+
+
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Deal a small input out to more cores before costly work. A large one is left as it is."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from pursewatch.operators import ingest
+from pursewatch.operators import ingest, reports
 from pursewatch.plans.catalogue import jobs
 from pursewatch.primitives import storage
 from pursewatch.primitives.joins import BROADCAST_SETTING, join_lookup
@@ -90,6 +90,21 @@ def test_the_statistics_group_by_department_and_supplier_once(
     assert len(re.findall(r"Location: .*/payments.parquet", plans)) == 5
 
 
+def test_the_cube_counts_suppliers_in_more_tasks_as_they_grow(spark, explained, monkeypatch):
+    monkeypatch.setattr(reports, "CUBE_CELLS_PER_TASK", 10, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    classified = spark.range(10 * tasks).selectExpr(
+        "string(id) AS supplier",
+        *(f"'one' AS {name}" for name in ("department", "expense_area", "category")),
+        "DATE '2024-01-01' AS date",
+        "1 AS amount",
+    )
+    cube = reports.spend_cube(classified)
+    (planned,) = re.findall(r"hashpartitioning\(supplier#\d+, (\d+)\)", explained(cube))
+    assert int(planned) == tasks + 1
+    assert [row.unique_suppliers for row in cube.collect()] == 16 * [10 * tasks]
+
+
 def test_filters_reach_the_scan(plan_of):
     (pushed,) = re.findall(r"PushedFilters: (.+)", plan_of("recurring_payments"))
     assert "GreaterThan(amount,0.00)" in pushed
