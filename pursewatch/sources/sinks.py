@@ -25,6 +25,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Cells may hold line breaks, so a reader cannot split a file: one task has to take all of it.
+CSV_ROWS_PER_FILE = 100_000
+
 
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Store ``frame`` as Parquet and return the stored table."""
@@ -41,7 +44,8 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Publish ``frame`` as headed UTF-8 CSV files; without rows, only the header is written."""
-    _replacing(frame, folder).options(**_CSV_DIALECT, emptyValue="").csv(folder)
+    writer = _replacing(frame, folder).option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
+    writer.options(**_CSV_DIALECT, emptyValue="").csv(folder)
 
 
 def write_csv_packs(frame: DataFrame, folder: str, recipient: str, order: Sequence[str]) -> None:
