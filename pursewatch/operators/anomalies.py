@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pursewatch.functions.money import one_decimal, percent_or_null, pounds, share_above
 from pursewatch.primitives.grouping import aggregate, roll_up, totals
-from pursewatch.primitives.joins import join_lookup
-from pursewatch.primitives.storage import reusable
+from pursewatch.primitives.joins import bloom_filter, join_lookup, surely_small
+from pursewatch.primitives.storage import materialise, reusable
 from pursewatch.schemas import ANOMALY_COLUMNS
 
 HIGH_PAYMENT = "high_payment"
@@ -159,6 +159,8 @@ def payment_findings(
     payments: DataFrame, thresholds: DataFrame, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """High payments and duplicate patterns, which each depend on one series of payments alone."""
+    if not surely_small(payments):
+        payments = _suspects(payments, thresholds)
     high = high_payments(payments, thresholds).selectExpr(*ANOMALY_COLUMNS)
     return high.union(duplicate_patterns(payments, limits))
 
@@ -169,3 +171,18 @@ def detect_anomalies(
     """The findings of all detectors, stacked. One payment can contribute to several."""
     concentration = supplier_concentration(payments, limits)
     return payment_findings(payments, thresholds, limits).union(concentration)
+
+
+def _suspects(payments: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """All payments of the series that are high or were paid more than once, and a few others.
+
+    Most series are one ordinary payment. Counting hashes finds those far more cheaply than sorting
+    names and gathering dates does, and a clash of hashes only lets a harmless series through.
+    """
+    lines = payments.select(*SERIES_KEY, "date", F.xxhash64(*SERIES_KEY).alias("series"))
+    repeated = aggregate(lines, ["series"], count="count(*)").where("count > 1")
+    bloom, passes = bloom_filter(materialise(repeated.select("series")))
+    lowest = aggregate(thresholds, ["department"], threshold="min(threshold)")
+    screened = with_threshold(lines, lowest, "left").join(bloom, passes, "left")
+    suspects = screened.where("amount > threshold OR _word IS NOT NULL")
+    return materialise(suspects.select(*SERIES_KEY, "date"))

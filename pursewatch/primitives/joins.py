@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from pursewatch.primitives.sizing import estimated_bytes, shuffle_partitions
 from pursewatch.primitives.storage import materialise
@@ -14,6 +15,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 # Estimates come from compressed files, so they must be this many times under the limit.
 _COMPRESSION_ALLOWANCE = 8
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
+_HASHED_NUMBER_BYTES = 64
 _FEWEST_HOT_KEYS, _MOST_HOT_KEYS = 200, 20_000
 
 # With these, a Bloom filter lets about one stranger in a hundred pass until it has all its words.
@@ -39,28 +41,49 @@ def join_lookup(
 def join_sparse(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like ``join_keys``, where ``few`` matches a small part of ``rows``; the rest is not shuffled.
 
-    ``how`` is as in ``join_lookup``. If ``few`` comes from small files it is broadcast. Otherwise a
+    ``how`` is as in ``join_lookup``. If ``few`` is known to be small it is broadcast. Otherwise a
     Bloom filter of its keys is, whose size is bounded, and only the rows that pass it go on to the
     exact join. Both sides are then read more than once, so ``few`` should be a stored table.
     """
-    if _surely_small(few):
+    if surely_small(few) or _few_numbers(few):
         return join_keys(rows, F.broadcast(few), keys, how)
     alike = few.select([F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys])
-    bloom, passes = _bloom_filter(alike)
+    bloom, passes = bloom_filter(alike)
     joined = join_keys(rows.join(bloom, passes, "left_semi"), few, keys, how)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(rows.join(bloom, passes, "left_anti"), allowMissingColumns=True)
 
 
+def bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A table of ``_word`` and ``_bits``, and a condition on which a row joins one word at most.
+
+    Every row that has the values of a row of ``keys`` finds its word, and few others do.
+    """
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = f"shiftrightunsigned({key_hash}, {6 * _BITS_PER_KEY}) % {words}"
+    bits = " | ".join(
+        f"shiftleft(1L, int(shiftright({key_hash}, {6 * bit}) & 63))"
+        for bit in range(_BITS_PER_KEY)
+    )
+    table = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return F.broadcast(table), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+
+
 def broadcast_limit(frame: DataFrame) -> int:
     """The most bytes that a table may have in the session of ``frame`` and still be broadcast."""
     return int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def surely_small(frame: DataFrame) -> bool:
+    """Whether ``frame`` comes from files so small that it could be broadcast unseen."""
+    return estimated_bytes(frame) * _COMPRESSION_ALLOWANCE <= broadcast_limit(frame)
+
+
 def measure_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """The lookup, stored if that is needed to learn its size, and whether it can be broadcast."""
-    if _surely_small(lookup):
+    if surely_small(lookup):
         return lookup, True
     stored = materialise(lookup, _UNCOMPRESSED)
     return stored, estimated_bytes(stored) <= broadcast_limit(stored)
@@ -80,21 +103,11 @@ def with_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     return rows.select("*", scalars).selectExpr("* EXCEPT (_scalars)", "_scalars.*")
 
 
-def _surely_small(frame: DataFrame) -> bool:
-    return estimated_bytes(frame) * _COMPRESSION_ALLOWANCE <= broadcast_limit(frame)
-
-
-def _bloom_filter(keys: DataFrame) -> tuple[DataFrame, Column]:
-    """A table of 64-bit words, and a condition for joining it that every row of ``keys`` meets."""
-    words = min(keys.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
-    key_hash = f"xxhash64({', '.join(keys.columns)})"
-    word = f"shiftrightunsigned({key_hash}, {6 * _BITS_PER_KEY}) % {words}"
-    bits = " | ".join(
-        f"shiftleft(1L, int(shiftright({key_hash}, {6 * bit}) & 63))"
-        for bit in range(_BITS_PER_KEY)
-    )
-    table = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return F.broadcast(table), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0")
+def _few_numbers(frame: DataFrame) -> bool:
+    """Numbers have a fixed width, so their count tells whether they can be broadcast."""
+    if not all(isinstance(field.dataType, NumericType) for field in frame.schema):
+        return False
+    return frame.count() * len(frame.columns) * _HASHED_NUMBER_BYTES <= broadcast_limit(frame)
 
 
 def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,7 +54,10 @@ class KeyedTable:
         return bool(self._versions()["snapshot"])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before the given version."""
+        """The current rows, or the rows as they stood before the given version.
+
+        The bulk of the snapshot is not shuffled, and of the changes only the columns in use are.
+        """
         versions = self._versions(before)
         if not versions["snapshot"]:
             return self._nothing()
@@ -62,13 +65,10 @@ class KeyedTable:
         if not versions["changes"]:
             return snapshot
         changes = reduce(DataFrame.union, (self._read("changes", v) for v in versions["changes"]))
-        latest = (
-            changes.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*self._fields.names, "_deleted"), "_version").alias("_row"))
-            .select("_row.*")
-        )
-        untouched = join_keys(snapshot, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(latest.where("NOT _deleted").drop("_deleted"))
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        latest = changes.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
+        untouched = join_sparse(snapshot, changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.union(latest.where("NOT _deleted").select(self._fields.names))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
